@@ -1,0 +1,48 @@
+"""A Bloom filter of known URLs that is built and probed as a table.
+
+The filter is an array of 64-bit words, three bytes per URL. All of a URL's bits lie in the one
+word that its hash selects, so building is a grouped OR and probing an equi-join, and neither needs
+the whole filter in one place. A known URL always matches; about one new URL in a thousand does.
+Words are stored in shards, of which a crawl worker may load some or all.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+BITS_PER_URL = 24
+BITS_SET = 8
+WORDS_PER_SHARD = 8_192
+
+# The word is picked by one hash, and each bit in it by six bits of a second hash.
+_MASK = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64(url, 1), {6 * bit}) & 63))" for bit in range(BITS_SET))
+
+
+def build_url_filter(urls: DataFrame) -> DataFrame:
+    """The filter of a table's ``url`` column, as rows of ``(first_word, words)``."""
+    n_words = max(math.ceil(urls.count() * BITS_PER_URL / 64), 1)
+    blank = urls.sparkSession.range(n_words).selectExpr("id AS word_no", "0L AS mask")
+    return (
+        blank.union(urls.selectExpr(_word_no(n_words), _MASK))
+        .groupBy("word_no")
+        .agg(F.expr("bit_or(mask) AS word"))
+        .groupBy(F.expr(f"word_no - word_no % {WORDS_PER_SHARD} AS first_word"))
+        .agg(F.expr("sort_array(collect_list(struct(word_no, word))).word AS words"))
+    )
+
+
+def screen_urls(urls: DataFrame, url_filter: DataFrame) -> DataFrame:
+    """Each different ``url`` with ``maybe_seen``. False means that it is certainly new."""
+    n_words = url_filter.selectExpr("coalesce(sum(size(words)), 1)").first()[0]
+    words = url_filter.selectExpr("first_word", "posexplode(words) AS (offset, word)").selectExpr(
+        "first_word + offset AS word_no", "word"
+    )
+    probes = urls.select("url").distinct().selectExpr("url", f"{_word_no(n_words)} AS word_no", f"{_MASK} AS mask")
+    return probes.join(words, "word_no", "left").selectExpr("url", "(word & mask) <=> mask AS maybe_seen")
+
+
+def _word_no(n_words: int) -> str:
+    return f"pmod(xxhash64(url), {n_words})"
