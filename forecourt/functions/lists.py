@@ -7,7 +7,8 @@ from forecourt.functions.literals import text_literal
 
 def last_entry(entries: str, name_field: str, name: str) -> str:
     """The last entry of an attribute list that bears this name, even if it holds no value."""
-    return f"try_element_at(filter({entries}, entry -> entry.{name_field} = {text_literal(name)}), -1)"
+    from_the_end = f"array_position(reverse({entries}.{name_field}), {text_literal(name)})"
+    return f"get({entries}, array_size({entries}) - int({from_the_end}))"
 
 
 def quality_tags(**occurrences: str) -> str:

@@ -24,8 +24,8 @@ def is_present(value: str) -> str:
 def is_truthy(value: str) -> str:
     """False for a missing value, null, false, 0, "", [] and {}; true for all else, "0" too."""
     text = f"string({value})"
-    looks_falsy = f"{text} IN ('false', '0', '0.0', '-0.0', '[]', '{{}}')"
-    return f"coalesce({text} <> '' AND (NOT {looks_falsy} OR schema_of_variant({value}) = 'STRING'), false)"
+    looks_falsy = f"array_contains(array('', 'false', '0', '0.0', '-0.0', '[]', '{{}}'), {text})"
+    return f"coalesce(NOT {looks_falsy} OR {only_string(value)} <> '', false)"
 
 
 def first_truthy(*values: str) -> str:

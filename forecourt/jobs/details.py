@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.concurrency import in_parallel
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import detail_listings
 from forecourt.operators.reports import dataset_stats, parse_yield
@@ -43,7 +44,10 @@ def ingest_page_folder(
 
 def _load(store: Store, pages: DataFrame, order_by: Sequence[str], scraped_at: datetime | None) -> Outcome:
     parsed = materialize(detail_listings(pages, order_by, scraped_at, with_rejected=True))
-    store.write(REJECTED_PAGES, parsed.where("listing_id IS NULL").select("path"))
-    store.upsert(LISTINGS, parsed.where("listing_id <> ''"), order_by)
+    in_parallel(
+        store.spark,
+        lambda: store.upsert(LISTINGS, parsed.where("listing_id <> ''"), order_by),
+        lambda: store.replace(REJECTED_PAGES, parsed.where("listing_id IS NULL").select("path")),
+    )
     table = store.read(LISTINGS)
     return report("ad pages loaded", table, parse_yield(parsed), dataset_stats(table, store.read(SEEN_URLS)))

@@ -52,7 +52,7 @@ def frontier_cycle(spark: SparkSession, input_dir: str, store_dir: str, batch_si
     added = frontier.register_urls(store.read(SEEN_URLS), read_table(spark, input_dir, FOUND_URLS))
     changes = advance_frontier(store, added, _downloaded_urls(spark, input_dir))
     urls = store.read(SEEN_URLS)
-    batch = store.write(NEXT_BATCH, frontier.pending_urls(urls, batch_size))
+    batch = store.replace(NEXT_BATCH, frontier.pending_urls(urls, batch_size))
     rows = (
         urls.join(changes.select("url", "is_new"), "url", "left")
         .join(batch.selectExpr("url", "true AS in_next_batch"), "url", "left")

@@ -43,5 +43,5 @@ def estimate_unpriced_listings(spark: SparkSession, store_dir: str, start_from:
     store = Store(spark, store_dir, start_from)
     listings = store.read(LISTINGS)
     cars = priced_cars(listings)
-    estimates = store.write(PRICE_ESTIMATES, estimate_unpriced(listings, cars, train_on_all(cars)))
+    estimates = store.replace(PRICE_ESTIMATES, estimate_unpriced(listings, cars, train_on_all(cars)))
     return report("unpriced listings estimated", estimates, listings=estimates.count())

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.concurrency import in_parallel
 from forecourt.jobs.frontier import advance_frontier
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import identified_listings
@@ -45,21 +46,30 @@ def refresh_all_tables(
     store = open_store(spark, input_dir, store_dir, *_INPUTS, *_STORED, run_name=run_name)
     to_do = {table for table in _STORED if not store.written_by_this_run(table)}
 
-    if PAGE_CACHE in to_do:
-        store.insert_new(PAGE_CACHE, downloads(read_table(spark, input_dir, RESPONSES)), order_by=["response_seq"])
-    if LISTINGS in to_do:
-        ads = identified_listings(read_pages(spark, input_dir, DETAIL_PAGES), scraped_at)
-        store.upsert(LISTINGS, ads, order_by=["fetched_at", "path"])
-    if to_do & {SEARCH_LISTINGS, SEEN_URLS}:
+    def load_cache() -> None:
+        if PAGE_CACHE in to_do:
+            store.insert_new(PAGE_CACHE, downloads(read_table(spark, input_dir, RESPONSES)), order_by=["response_seq"])
+
+    def load_ads() -> None:
+        if LISTINGS in to_do:
+            ads = identified_listings(read_pages(spark, input_dir, DETAIL_PAGES), scraped_at)
+            store.upsert(LISTINGS, ads, order_by=["fetched_at", "path"])
+
+    def load_cards() -> DataFrame:
         visits = read_pages(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
-        cards = materialize(search_listings(visits, ["visit_seq", "page_url"], scraped_at))
+        cards = search_listings(visits, ["visit_seq", "page_url"], scraped_at)
         if SEARCH_LISTINGS in to_do:
+            cards = materialize(cards)
             store.insert_new(SEARCH_LISTINGS, cards, order_by=["visit_seq", "item_pos"])
-        if SEEN_URLS in to_do:
-            known = store.read(SEEN_URLS)
-            found = register_urls(known, read_table(spark, input_dir, FOUND_URLS)).select(SEEN_URLS.columns)
-            linked = discover_detail_urls(known.union(found), cards).select(SEEN_URLS.columns)
-            advance_frontier(store, found.union(linked))
+        return cards
+
+    cards, *_ = in_parallel(spark, load_cards, load_ads, load_cache)
+    # The frontier comes last: it takes URLs from the cards, and its flags from the updated cache.
+    if SEEN_URLS in to_do:
+        known = store.read(SEEN_URLS)
+        found = register_urls(known, read_table(spark, input_dir, FOUND_URLS)).select(SEEN_URLS.columns)
+        linked = discover_detail_urls(known.union(found), cards).select(SEEN_URLS.columns)
+        advance_frontier(store, found.union(linked))
 
     counts = materialize(
         side_by_side(

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.concurrency import in_parallel
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators import crawl
 from forecourt.operators.cache import new_cache_entries
@@ -15,6 +16,7 @@ from forecourt.operators.reports import search_summary
 from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import PAGE_CACHE, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, SEARCHES, Table
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_pages, read_table
 
@@ -49,14 +51,19 @@ def ingest_search_sample(
     store = open_store(spark, input_dir, store_dir, SEARCHES, RESPONSES, PAGE_CACHE, SEARCH_LISTINGS)
     plan = crawl.sample_pages(read_table(spark, input_dir, SEARCHES), draw)
     visits, downloaded = _visit(plan, store, read_table(spark, input_dir, RESPONSES), scraped_at)
-    store.append(PAGE_CACHE, downloaded)
-
-    order = ["search_id", "visit_no"]
-    ids = visits.selectExpr(*order, "search_page", "n_listings", "listings.listing_id AS listing_ids")
-    progress = crawl.crawl_progress(ids, store.read(SEARCH_LISTINGS), "search_id", order)
-    store.write(SAMPLE_VISITS, crawl.page_yield(progress).select(SAMPLE_VISITS.columns))
-
-    store.insert_new(SEARCH_LISTINGS, _listings_of(visits), order_by=[*order, "item_pos"])
+    order, stored = ["search_id", "visit_no"], store.read(SEARCH_LISTINGS)
+
+    def report_visits() -> None:
+        ids = visits.selectExpr(*order, "search_page", "n_listings", "listings.listing_id AS listing_ids")
+        progress = crawl.crawl_progress(ids, stored, "search_id", order)
+        store.replace(SAMPLE_VISITS, crawl.page_yield(progress).select(SAMPLE_VISITS.columns))
+
+    in_parallel(
+        spark,
+        lambda: store.insert_new(SEARCH_LISTINGS, _listings_of(visits), order_by=[*order, "item_pos"]),
+        lambda: store.append(PAGE_CACHE, downloaded),
+        report_visits,
+    )
     table = store.read(SEARCH_LISTINGS)
     return report("search sample loaded", table, _visit_totals(visits), search_summary(table))
 
@@ -79,9 +86,12 @@ def ingest_search_range(
     planned, downloaded = _visit(plan, store, read_table(spark, input_dir, RESPONSES), scraped_at)
     visits = materialize(crawl.until_first_empty_page(planned, "search_id", "visit_no"))
 
-    store.append(PAGE_CACHE, downloaded.join(visits.select("cache_key").distinct(), "cache_key", "left_semi"))
-    store.write(RANGE_VISITS, crawl.page_yield(visits).select(RANGE_VISITS.columns))
-    listings = store.write(RANGE_LISTINGS, _listings_of(visits).select(RANGE_LISTINGS.columns))
+    listings, *_ = in_parallel(
+        spark,
+        lambda: store.replace(RANGE_LISTINGS, _listings_of(visits).select(RANGE_LISTINGS.columns)),
+        lambda: store.replace(RANGE_VISITS, crawl.page_yield(visits).select(RANGE_VISITS.columns)),
+        lambda: store.append(PAGE_CACHE, downloaded.join(_keys_of(visits), "cache_key", "left_semi")),
+    )
     return report("search range crawled", listings, _visit_totals(visits))
 
 
@@ -94,13 +104,13 @@ def _visit(
     the pages that were downloaded. A page is parsed once, however many searches plan it.
     """
     plan = materialize(plan.drop("url"))
-    wanted = plan.select("cache_key").distinct()
+    wanted = _keys_of(plan)
     cached = store.read(PAGE_CACHE, matching=wanted)
     downloaded = new_cache_entries(cached, responses).join(wanted, "cache_key", "left_semi")
     downloaded = materialize(downloaded.select(PAGE_CACHE.columns))
 
     pages = cached.union(downloaded)
-    cards = search_listings(pages.selectExpr("*", "NULL AS search_page"), ["cache_key"], scraped_at)
+    cards = search_listings(spread(pages, "cache_key").selectExpr("*", "NULL AS search_page"), ["cache_key"], scraped_at)
     per_page = cards.groupBy("cache_key").agg(
         F.collect_list(F.struct(*cards.drop("cache_key", "search_page").columns)).alias("listings")
     )
@@ -109,6 +119,10 @@ def _visit(
     return materialize(salted_join(plan, fetched, ["cache_key"], ["search_id", "visit_no"])), downloaded
 
 
+def _keys_of(plan: DataFrame) -> DataFrame:
+    return plan.select("cache_key").distinct()
+
+
 def _listings_of(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("search_id", "visit_no", "search_page", "inline(listings)")
 

@@ -40,6 +40,6 @@ def update_coverage(spark: SparkSession, input_dir: str, store_dir: str) -> Outc
 def publish_url_filter(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Write a Bloom filter of the frontier, and screen the found URLs against the written copy."""
     store = open_store(spark, input_dir, store_dir, FOUND_URLS, SEEN_URLS)
-    url_filter = store.write(URL_FILTER, build_url_filter(store.read(SEEN_URLS)))
+    url_filter = store.replace(URL_FILTER, build_url_filter(store.read(SEEN_URLS)))
     screened = screen_urls(read_table(spark, input_dir, FOUND_URLS), url_filter)
     return report("URL filter published", screened, url_filter.selectExpr("8 * sum(size(words)) AS bytes"))

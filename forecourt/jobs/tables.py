@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from forecourt.jobs.outcome import Outcome, open_store, report
+from forecourt.concurrency import in_parallel
+from forecourt.jobs.outcome import Outcome, report
 from forecourt.operators import cleaning
 from forecourt.operators.reports import table_summary
 from forecourt.sources.export import flatten_for_export
-from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEEN_URLS, Table
+from forecourt.sources.schemas import LISTINGS, PAGE_CACHE, SEARCH_LISTINGS, SEEN_URLS, Table
+from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import check_inputs, read_table
 
@@ -40,45 +42,56 @@ def import_tables(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
     """Copy both listing tables and the frontier into a store, and describe what is read back."""
     tables = (LISTINGS, SEARCH_LISTINGS, SEEN_URLS)
     check_inputs(spark, input_dir, *tables)
-    store = Store(spark, store_dir)
-    summaries = []
-    for table in tables:
+
+    def copy(table: Table) -> DataFrame:
+        store = Store(spark, store_dir)
         rows_before = store.read(table).count()
         store.write(table, read_table(spark, input_dir, table))
-        summary = table_summary(store.read(table), *table.key)
-        summaries.append(summary.selectExpr(f"'{table.name}' AS table_name", f"{rows_before}L AS rows_before", "*"))
+        summary = table_summary(Store(spark, store_dir).read(table), *table.key)
+        return summary.selectExpr(f"'{table.name}' AS table_name", f"{rows_before}L AS rows_before", "*")
+
+    summaries = in_parallel(spark, *(partial(copy, table) for table in tables))
     return report("tables imported", reduce(lambda above, below: above.union(below), summaries), tables=len(tables))
 
 
+def compact_tables(spark: SparkSession, store_dir: str) -> Outcome:
+    """Merge the small folders that loads and streams have added to the four main tables."""
+    store = Store(spark, store_dir)
+    folders = {table.name: store.compact(table) for table in (LISTINGS, SEARCH_LISTINGS, SEEN_URLS, PAGE_CACHE)}
+    return report("folders merged", store.read(LISTINGS), **folders)
+
+
 def export_flat_tables(spark: SparkSession, store_dir: str, export_dir: str, start_from: str | None = None) -> Outcome:
     """Write both listing tables in flat form to new Parquet folders under ``export_dir``."""
     store = Store(spark, store_dir, start_from)
-    exported = {}
-    for table in (LISTINGS, SEARCH_LISTINGS):
+
+    def export(table: Table) -> DataFrame:
         flat, path = flatten_for_export(store.read(table)), f"{export_dir}/{table.name}"
         flat.write.parquet(path)
-        exported[table.name] = spark.read.schema(flat.schema).parquet(path)
-    totals = (rows.selectExpr(f"count(*) AS {name}") for name, rows in exported.items())
-    return report("tables exported", exported[LISTINGS.name], *totals)
+        return spark.read.schema(flat.schema).parquet(path)
+
+    detail, search = in_parallel(spark, partial(export, LISTINGS), partial(export, SEARCH_LISTINGS))
+    totals = detail.selectExpr("count(*) AS listings"), search.selectExpr("count(*) AS search_listings")
+    return report("tables exported", detail, *totals)
 
 
 def clean_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``clean_listings`` and count, per column, the values that failed their rule."""
     store = Store(spark, store_dir, start_from)
-    raw = store.read(LISTINGS)
-    cars = store.write(CLEAN_LISTINGS, cleaning.clean_listings(raw))
-    return report("values that failed their rule", cars, cleaning.rule_failures(raw))
+    failures = Observation()
+    cars = store.replace(CLEAN_LISTINGS, cleaning.clean_and_count_failures(spread(store.read(LISTINGS)), failures))
+    return report("values that failed their rule", cars, **failures.get)
 
 
 def clean_search_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``clean_search_listings``, the typed form of the search table."""
     store = Store(spark, store_dir, start_from)
-    cars = store.write(CLEAN_SEARCH_LISTINGS, cleaning.clean_search_listings(store.read(SEARCH_LISTINGS)))
+    cars = store.replace(CLEAN_SEARCH_LISTINGS, cleaning.clean_search_listings(store.read(SEARCH_LISTINGS)))
     return report("search listings cleaned", cars, listings=cars.count())
 
 
 def unify_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``unified_listings``: one row per listing with the freshest values of both tables."""
     store = Store(spark, store_dir, start_from)
-    unified = store.write(UNIFIED_LISTINGS, cleaning.unify_listings(store.read(LISTINGS), store.read(SEARCH_LISTINGS)))
+    unified = store.replace(UNIFIED_LISTINGS, cleaning.unify_listings(store.read(LISTINGS), store.read(SEARCH_LISTINGS)))
     return report("listings unified", unified, listings=unified.count())

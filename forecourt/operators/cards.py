@@ -87,30 +87,31 @@ def search_listings(pages: DataFrame, keep: Sequence[str] = (), scraped_at: date
     ``pages`` needs ``html`` and ``search_page``. Listings are not deduplicated, and quality tags
     never drop a row. Mileage is read from its text: the number beside it has no fixed unit.
     """
-    mileage_entries = f"filter(card.params.secondary, entry -> entry.key = '{MILEAGE_ATTRIBUTE}')"
-    cards = (
-        pivot_search_params(_identified(pages, [*keep, "search_page"], *_LISTING_FIELDS))
-        .selectExpr("*", f"transform({mileage_entries}, entry -> {as_text('entry.fullValue')}) AS mileage_texts")
-        .selectExpr("*", f"transform(mileage_texts, text -> {kilometres('text')}) AS mileages")
+    # The plain fields are typed first, so that the slower list steps have little left to carry along.
+    cards = pivot_search_params(_identified(pages, [*keep, "search_page"], *_LISTING_FIELDS)).selectExpr(
+        "* EXCEPT (card)",
+        f"{_URL} AS url",
+        f"{instant(scraped_at)} AS scraped_at",
+        f"{_PRICE} AS price_mad",
+        f"{is_present('card.price.value')} AS has_price",
+        f"{as_text('card.seller.type')} AS seller_type",
+        f"{as_text('card.category.id')} AS category_id",
+        f"bigint({photo_count('card.images')}) AS n_photos",
+        *(f"{as_text(f'card.{name}')} AS {column}" for column, name in CARD_TEXTS.items()),
+        *(f"{as_flag(f'card.{name}')} AS {column}" for column, name in CARD_FLAGS.items()),
+        "card.params.secondary AS entries",
     )
+    mileages = f"""transform(
+        transform(filter(entries, entry -> entry.key = '{MILEAGE_ATTRIBUTE}'), entry -> {as_text("entry.fullValue")}),
+        text -> struct(text AS text, {kilometres("text")} AS km))"""
+    unreadable = "array_size(mileages) - array_size(array_compact(mileages.km))"
     derived = {
-        "url": _URL,
-        "scraped_at": instant(scraped_at),
-        "price_mad": _PRICE,
-        "mileage_km": "try_element_at(mileages, -1)",
-        "mileage_text": "try_element_at(mileage_texts, -1)",
-        "seller_type": as_text("card.seller.type"),
-        "category_id": as_text("card.category.id"),
-        "n_photos": f"bigint({photo_count('card.images')})",
-        "parse_errors": quality_tags(
-            no_price=f"NOT {is_present('card.price.value')}",
-            bad_mileage="array_size(filter(mileages, km -> km IS NULL))",
-        ),
-        **{column: as_text(f"card.{name}") for column, name in CARD_TEXTS.items()},
-        **{column: as_flag(f"card.{name}") for column, name in CARD_FLAGS.items()},
+        "mileage_km": "try_element_at(mileages, -1).km",
+        "mileage_text": "try_element_at(mileages, -1).text",
+        "parse_errors": quality_tags(no_price="NOT has_price", bad_mileage=unreadable),
     }
     columns = (f"{derived.get(column, column)} AS {column}" for column in SEARCH_LISTINGS.columns)
-    return cards.selectExpr(*keep, "item_pos", *columns)
+    return cards.selectExpr("*", f"{mileages} AS mileages").selectExpr(*keep, "item_pos", *columns)
 
 
 def pivot_search_params(cards: DataFrame, mapping: Mapping[str, str] = CARD_ATTRIBUTES) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal, text_literal
 from forecourt.functions.text import squeeze
@@ -100,14 +101,11 @@ def clean_search_listings(search_listings: DataFrame, keep: Sequence[str] = ())
     return _apply(search_listings, SEARCH_LISTING_RULES, keep)
 
 
-def rule_failures(listings: DataFrame) -> DataFrame:
-    """One row that counts, per clean column, the raw values that were there but failed their rule."""
-    return listings.selectExpr(
-        *(
-            f"count_if({_RAW_NAMES.get(column, column)} IS NOT NULL AND {rule} IS NULL) AS {column}"
-            for column, rule in LISTING_RULES.items()
-        )
-    )
+def clean_and_count_failures(listings: DataFrame, failures: Observation) -> DataFrame:
+    """The clean listings. Computing them also counts, per column, the values that failed their rule."""
+    was_filled = [f"{_RAW_NAMES.get(column, column)} IS NOT NULL AS had_{column}" for column in LISTING_RULES]
+    counts = (F.expr(f"count_if(had_{column} AND {column} IS NULL) AS {column}") for column in LISTING_RULES)
+    return clean_listings(listings, was_filled).observe(failures, *counts).select("listing_id", *LISTING_RULES)
 
 
 def unify_listings(listings: DataFrame, search_listings: DataFrame) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.sources.sizes import will_be_broadcast
+
 ROWS_PER_SALT = 100_000
 MAX_SALTS = 4_096
 MAX_HOT_KEYS = 10_000
@@ -22,11 +24,15 @@ def salted_join(
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for an inner or left join with a skewed left side.
 
-    The rows of a frequent key are dealt out by a hash of ``spread_by``, and its lookup row is
-    copied to each share. Other keys are joined as they are. The only broadcast is two numbers for
-    each of the ``MAX_HOT_KEYS`` most frequent keys; any other key has less than one part in that
-    many of the rows. ``rows`` is read twice, so it should be a scan or materialized.
+    If Spark finds ``lookup`` small enough to broadcast, ``rows`` stays where it is. Otherwise the
+    rows of a frequent key are dealt out by a hash of ``spread_by``, and its lookup row is copied
+    to each share. That broadcasts two numbers for each of the ``MAX_HOT_KEYS`` most frequent keys;
+    any other key has less than one part in that many of the rows. It also reads ``rows`` twice,
+    which should therefore be a scan or materialized.
     """
+    if will_be_broadcast(lookup):
+        return rows.join(lookup, list(on), how)
+
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = F.broadcast(
         rows.groupBy(key_hash)

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import utc_date
-from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
 
 MILEAGE_BAND_KM = 50_000

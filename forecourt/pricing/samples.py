@@ -9,6 +9,7 @@ from forecourt.functions.times import utc_date
 from forecourt.operators.cleaning import IS_PLAUSIBLE_PRICE, clean_listings
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import spread
 
 FOLDS = frozenset(range(4))
 HELD_OUT_FOLD = 0
@@ -20,7 +21,8 @@ FOLD = f"int(conv(left(sha2(listing_id, 256), 1), 16, 10)) % {len(FOLDS)}"
 
 def priced_cars(listings: DataFrame) -> DataFrame:
     """The clean listings that have a price, with ``fold`` and ``scraped_at``, materialized for training."""
-    return materialize(clean_listings(listings.where(IS_PLAUSIBLE_PRICE), keep=[f"{FOLD} AS fold", "scraped_at"]))
+    priced = spread(listings.where(IS_PLAUSIBLE_PRICE), "listing_id")
+    return materialize(clean_listings(priced, keep=[f"{FOLD} AS fold", "scraped_at"]))
 
 
 def listing_features(listings: DataFrame) -> DataFrame:

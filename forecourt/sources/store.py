@@ -81,6 +81,13 @@ class Store:
         self._publish(table, manifest, parts=[path], patches=[])
         return written
 
+    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the whole table by rows whose keys the caller has already made unique."""
+        manifest = self._manifest(table)
+        path, written = self._write_part(table, manifest, rows)
+        self._publish(table, manifest, parts=[path], patches=[])
+        return written
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller has already made unique and found to be new."""
         manifest = self._manifest(table)
@@ -107,9 +114,12 @@ class Store:
         """Last wins: the latest row of each key replaces any stored one. Returns those rows."""
         return self.patch(table, keep_last(batch, table.key, order_by).select(table.columns))
 
-    def compact(self, table: Table) -> DataFrame:
-        """Rewrite a table as one folder, which makes reading it after many loads cheap again."""
-        return self.write(table, self.read(table))
+    def compact(self, table: Table) -> int:
+        """Rewrite a table of several folders as one, which is cheaper to read. Returns how many it had."""
+        manifest = self._manifest(table)
+        if (n_folders := len(manifest.parts) + len(manifest.patches)) > 1:
+            self.replace(table, self.read(table).hint("rebalance"))
+        return n_folders
 
     def written_by_this_run(self, table: Table) -> bool:
         """Whether the table's latest write bears this store's ``run_name``."""

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.concurrency import in_parallel
 from forecourt.sources.filesystem import Location
 from forecourt.sources.schemas import Table
+from forecourt.sources.sizes import spread
 
 
 class SchemaError(ValueError):
@@ -38,21 +42,18 @@ def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spread(read_table(spark, data_dir, table), *table.key)
 
 
-def spread(scan: DataFrame, *key: str) -> DataFrame:
-    """Deal a small scan out to all cores. One with enough splits is left alone, HTML and all."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
-
-
 def check_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> None:
     """Raise :class:`SchemaError` if a table's files lack a column or hold it with another type.
 
     Reading with a declared schema would turn a missing column into nulls without a word.
     """
-    for table in tables:
+
+    def check(table: Table) -> None:
         if path := find_table(spark, data_dir, table):
             check_columns(spark.read.parquet(path), table, allow_extra=True)
 
+    in_parallel(spark, *(partial(check, table) for table in tables))
+
 
 def check_columns(rows: DataFrame, table: Table, allow_extra: bool = False) -> None:
     """Raise :class:`SchemaError`, naming every difference, unless ``rows`` fit the table."""

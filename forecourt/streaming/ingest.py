@@ -25,8 +25,8 @@ from forecourt.sources.schemas import (
     Table,
 )
 from forecourt.sources.scratch import held
+from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
-from forecourt.sources.tables import spread
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
 # The page that each streamed listing was read from, against which later arrivals are compared.

@@ -16,8 +16,8 @@ from forecourt.pricing.model import PriceModel, train_on_all
 from forecourt.pricing.samples import priced_cars
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, Table
 from forecourt.sources.scratch import held
+from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
-from forecourt.sources.tables import spread
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
 FETCH_HEALTH = Table(

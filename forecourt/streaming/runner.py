@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from forecourt.session import set_defaults
 from forecourt.sources.schemas import Table
 from forecourt.sources.store import Store
 
@@ -46,7 +46,9 @@ def read_inbox(spark: SparkSession, inbox_dir: str, table: Table, pace: Pace) ->
 def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, name: str, pace: Pace) -> StreamingQuery:
     """Start or resume the stream ``name``, which hands each micro-batch's new or updated rows to ``commit``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    with _session_defaults(rows.sparkSession, _STATE_DEFAULTS):
+    # A stream copies the session's settings when it starts, so they can be put back afterwards.
+    borrowed = set_defaults(rows.sparkSession, _STATE_DEFAULTS)
+    try:
         return (
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_progress/{name}")
@@ -54,16 +56,6 @@ def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, na
             .foreachBatch(lambda batch, _: commit(batch))
             .start()
         )
-
-
-@contextmanager
-def _session_defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream copies them when it starts."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for setting in borrowed:
+            rows.sparkSession.conf.unset(setting)
