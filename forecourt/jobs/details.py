@@ -15,7 +15,7 @@ from forecourt.sources.files import read_html_pages
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEEN_URLS, Table
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_pages
+from forecourt.sources.tables import read_spread
 
 # The pages of the latest load that held no ad.
 REJECTED_PAGES = Table("rejected_pages", ("path",), "path string")
@@ -24,7 +24,7 @@ REJECTED_PAGES = Table("rejected_pages", ("path",), "path string")
 def ingest_details(spark: SparkSession, input_dir: str, store_dir: str, scraped_at: datetime | None = None) -> Outcome:
     """Upsert saved ad pages, so that each listing shows its latest fetch."""
     store = open_store(spark, input_dir, store_dir, DETAIL_PAGES, LISTINGS)
-    return _load(store, read_pages(spark, input_dir, DETAIL_PAGES), ["fetched_at", "path"], scraped_at)
+    return _load(store, read_spread(spark, input_dir, DETAIL_PAGES), ["fetched_at", "path"], scraped_at)
 
 
 def ingest_page_folder(

@@ -12,7 +12,7 @@ from forecourt.operators.reports import frontier_stats
 from forecourt.sources.schemas import FOUND_URLS, PAGE_CACHE, RESPONSES, SEARCH_VISITS, SEEN_URLS, Table
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 # The URLs that the downloader should fetch next.
 NEXT_BATCH = Table("next_batch", ("url",), "url string, discovered string, position int")
@@ -39,7 +39,7 @@ def mark_urls_fetched(spark: SparkSession, input_dir: str, store_dir: str) -> Ou
 def discover_detail_urls(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Add the ad URLs that the cards of the visited search pages link to."""
     store = open_store(spark, input_dir, store_dir, SEARCH_VISITS, SEEN_URLS)
-    visits = read_pages(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
+    visits = read_spread(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
     cards = card_links(visits, ["visit_seq", "page_url"])
     added = materialize(frontier.discover_detail_urls(store.read(SEEN_URLS), cards))
     store.append(SEEN_URLS, added.select(SEEN_URLS.columns))

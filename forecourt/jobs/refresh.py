@@ -25,7 +25,7 @@ from forecourt.sources.schemas import (
     SEEN_URLS,
 )
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 _INPUTS = (RESPONSES, DETAIL_PAGES, SEARCH_VISITS, FOUND_URLS)
 _STORED = (PAGE_CACHE, LISTINGS, SEARCH_LISTINGS, SEEN_URLS)
@@ -52,11 +52,11 @@ def refresh_all_tables(
 
     def load_ads() -> None:
         if LISTINGS in to_do:
-            ads = identified_listings(read_pages(spark, input_dir, DETAIL_PAGES), scraped_at)
+            ads = identified_listings(read_spread(spark, input_dir, DETAIL_PAGES), scraped_at)
             store.upsert(LISTINGS, ads, order_by=["fetched_at", "path"])
 
     def load_cards() -> DataFrame:
-        visits = read_pages(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
+        visits = read_spread(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
         cards = search_listings(visits, ["visit_seq", "page_url"], scraped_at)
         if SEARCH_LISTINGS in to_do:
             cards = materialize(cards)

@@ -18,7 +18,7 @@ from forecourt.sources.schemas import PAGE_CACHE, RESPONSES, SEARCH_LISTINGS, SE
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 _VISIT = "search_id bigint, visit_no bigint, search_page bigint, n_listings bigint, status string"
 
@@ -35,7 +35,7 @@ def ingest_search_visits(
 ) -> Outcome:
     """Load the log of visited search pages, keeping the first sighting of every listing."""
     store = open_store(spark, input_dir, store_dir, SEARCH_VISITS, SEARCH_LISTINGS)
-    cards = search_listings(read_pages(spark, input_dir, SEARCH_VISITS), ["visit_seq"], scraped_at)
+    cards = search_listings(read_spread(spark, input_dir, SEARCH_VISITS), ["visit_seq"], scraped_at)
     store.insert_new(SEARCH_LISTINGS, cards, order_by=["visit_seq", "item_pos"])
     table = store.read(SEARCH_LISTINGS)
     return report("search visits loaded", table, search_summary(table))

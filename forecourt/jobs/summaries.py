@@ -10,7 +10,7 @@ from forecourt.operators.crawl import explode_listing_ids
 from forecourt.operators.sketches import coverage, daily_sketches
 from forecourt.operators.url_filter import build_url_filter, screen_urls
 from forecourt.sources.schemas import FOUND_URLS, SEARCH_VISITS, SEEN_URLS, Table
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 # Each load adds a sketch for every day that it has cards of, marked with the last visit it read.
 DAILY_SKETCHES = Table(
@@ -28,7 +28,7 @@ def update_coverage(spark: SparkSession, input_dir: str, store_dir: str) -> Outc
     store = open_store(spark, input_dir, store_dir, SEARCH_VISITS)
     sketched = store.read(DAILY_SKETCHES).selectExpr("max(up_to_visit)").first()[0]
     is_new = "true" if sketched is None else f"visit_seq > {sketched}"
-    visits = read_pages(spark, input_dir, SEARCH_VISITS).where(is_new)
+    visits = read_spread(spark, input_dir, SEARCH_VISITS).where(is_new)
     last_visit = visits.selectExpr("max(visit_seq)").first()[0]
     if last_visit is not None:
         cards = explode_listing_ids(page_listing_ids(visits, ["visit_seq", "fetched_at"]).distinct(), "fetched_at")

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import salted_join
-from forecourt.operators.windows import group_sum, over_blocks, running_sum, with_blocks
+from forecourt.operators.windows import group_sum, over_blocks, running_sum
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import spread
 
 # A year of age sets two cars as far apart as this many kilometres.
 KM_PER_YEAR = 20_000
 
+# Lines are ranked in stretches of this many kilometres, each of which has few possible spots.
+_BLOCK_KM = 50_000
+
 _MODEL = ["brand", "model"]
 _SPOT = [*_MODEL, "year", "mileage_km"]
 _LINE = [*_MODEL, "line_year"]
@@ -31,9 +35,10 @@ def comparable_listings(cars: DataFrame, count: int = 5) -> DataFrame:
     offers = _first(cars.where("price_mad IS NOT NULL"), _SPOT, "listing_id", wanted).selectExpr(
         *_MODEL, "year AS line_year", "mileage_km", "listing_id AS comparable_id", "price_mad AS comparable_price"
     )
-    spots = cars.select(_SPOT).distinct()
+    offers, spots = materialize(offers), materialize(cars.select(_SPOT).distinct())
 
-    same_year = materialize(_nearest_on_lines(spots.selectExpr("*", "year AS line_year"), offers, wanted))
+    own_lines = spots.selectExpr("*", "year AS line_year", "bigint(NULL) AS bound")
+    same_year = materialize(_nearest_on_lines(own_lines, offers, wanted))
     bounds = same_year.where(f"place = {wanted}").selectExpr(*_SPOT, "distance AS bound")
     # Cleaning admits about two hundred different years, which bounds these lists.
     years = offers.groupBy(_MODEL).agg(F.expr("collect_set(line_year) AS years"))
@@ -42,18 +47,19 @@ def comparable_listings(cars: DataFrame, count: int = 5) -> DataFrame:
         .join(bounds, _SPOT, "left")
         .selectExpr(*_SPOT, "bound", "explode(years) AS line_year")
         .where(f"line_year <> year AND (bound IS NULL OR abs(line_year - year) * {KM_PER_YEAR} <= bound)")
-        .drop("bound")
     )
+    offer = "struct(distance, comparable_id, comparable_price)"
     nearest = (
-        same_year.unionByName(_nearest_on_lines(other_lines, offers, wanted))
+        same_year.unionByName(_nearest_on_lines(materialize(other_lines), offers, wanted))
         .groupBy(_SPOT)
-        .agg(F.expr("sort_array(collect_list(struct(distance, comparable_id, comparable_price))) AS nearest"))
+        .agg(F.expr(f"slice(sort_array(collect_list({offer})), 1, {wanted}) AS nearest"))
     )
     others = f"slice(filter(nearest, offer -> offer.comparable_id <> listing_id), 1, {count})"
     return (
         salted_join(cars, nearest, _SPOT, ["listing_id"], "inner")
         .selectExpr("listing_id", f"posexplode({others}) AS (place, offer)")
-        .selectExpr("listing_id", "place + 1 AS position", "offer.comparable_id", "offer.distance", "offer.comparable_price")
+        .selectExpr("listing_id", "place + 1 AS position", "offer.*")
+        .select("listing_id", "position", "comparable_id", "distance", "comparable_price")
     )
 
 
@@ -61,32 +67,24 @@ def _nearest_on_lines(probes: DataFrame, offers: DataFrame, wanted: int) -> Data
     """For each spot, the ``wanted`` nearest offers on the lines that it probes, with their ``place``."""
     order = ["mileage_km", "comparable_id"]
     is_offer = "int(comparable_id IS NOT NULL)"
-    ranked = over_blocks(
-        with_blocks(probes.unionByName(offers, allowMissingColumns=True), *_LINE, *order),
-        _LINE,
-        order,
-        rank=running_sum(is_offer),
-        line_size=group_sum(is_offer),
-    )
+    lines = probes.unionByName(offers, allowMissingColumns=True).selectExpr("*", f"mileage_km div {_BLOCK_KM} AS block")
+    ranked = over_blocks(lines, _LINE, order, rank=running_sum(is_offer), line_size=group_sum(is_offer))
     ranked = materialize(ranked.where("line_size > 0"))
     # Offers with equal mileage rank by id, and a tie goes to the lowest. Looking back therefore
     # has to reach the start of the farthest tie, at most another ``wanted`` - 1 ranks away.
     nearby_ranks = f"sequence(greatest(rank - {2 * wanted - 2}, 1), least(rank + {wanted}, line_size))"
     candidates = (
-        ranked.where("comparable_id IS NULL")
-        .selectExpr(*_SPOT, "line_year", f"explode({nearby_ranks}) AS rank")
+        spread(ranked.where("comparable_id IS NULL"), *_SPOT)
+        .selectExpr(*_SPOT, "line_year", "bound", f"explode({nearby_ranks}) AS rank")
         .join(
             ranked.where("comparable_id IS NOT NULL").selectExpr(
                 *_LINE, "rank", "mileage_km AS offer_km", "comparable_id", "comparable_price"
             ),
             [*_LINE, "rank"],
         )
-        .selectExpr(
-            *_SPOT,
-            f"abs(mileage_km - offer_km) + abs(year - line_year) * {KM_PER_YEAR} AS distance",
-            "comparable_id",
-            "comparable_price",
-        )
+        .selectExpr("*", f"abs(mileage_km - offer_km) + abs(year - line_year) * {KM_PER_YEAR} AS distance")
+        .where("bound IS NULL OR distance <= bound")
+        .select(*_SPOT, "distance", "comparable_id", "comparable_price")
     )
     return _first(candidates, _SPOT, "distance, comparable_id", wanted)
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.windows import group_sum, over_blocks, running_sum, with_blocks
+from forecourt.operators.windows import group_sum, over_blocks, running_sum
 
 
 def exact_quantiles(
@@ -20,8 +20,10 @@ def exact_quantiles(
     be null. Equal values are counted first, and running counts then locate the positions.
     """
     histogram = rows.where(f"{value} IS NOT NULL").groupBy(*by, value).agg(F.expr(f"sum({weight}) AS copies"))
+    # A block spans a tenth of a percent of its values' size, whatever their unit or sign.
+    block = f"coalesce(floor(1000 * signum({value}) * log1p(abs({value} * 1e9D))), 0) AS block"
     ranked = over_blocks(
-        with_blocks(histogram, *by, value), by, [value], reach=running_sum("copies"), n_values=group_sum("copies")
+        histogram.selectExpr("*", block), by, [value], reach=running_sum("copies"), n_values=group_sum("copies")
     )
 
     def value_at(position: str) -> str:

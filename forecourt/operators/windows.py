@@ -78,7 +78,7 @@ def over_blocks(rows: DataFrame, by: Sequence[str], order_by: Sequence[str], **m
         combined.append(f"{measure.combined.format(inside=inside, outside=outside)} AS {name}")
 
     carried = rows.groupBy(*block_key).agg(*map(F.expr, summaries)).selectExpr(*block_key, *across)
-    return rows.selectExpr("*", *within).join(carried, block_key, "left").selectExpr(*rows.columns, *combined)
+    return rows.selectExpr("*", *within).join(carried, block_key).selectExpr(*rows.columns, *combined)
 
 
 def _sum(value: str, frame: str) -> Measure:

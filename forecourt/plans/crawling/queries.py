@@ -25,7 +25,7 @@ from forecourt.sources.schemas import (
     URL_LISTS,
 )
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 
 def plan_page_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +103,7 @@ def seen_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_crawl_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every URL that the links of saved pages lead to from the start lists, with its depth."""
     start_urls = split_url_lists(read_table(spark, data_dir, URL_LISTS))
-    return link_depths(start_urls, read_pages(spark, data_dir, DETAIL_PAGES))
+    return link_depths(start_urls, read_spread(spark, data_dir, DETAIL_PAGES))
 
 
 def page_yield(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,4 +127,4 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return page_listing_ids(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq", "run_id", "search_page"])
+    return page_listing_ids(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq", "run_id", "search_page"])

@@ -7,43 +7,43 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import ads, cards, payloads, privacy
 from forecourt.plans.trial import PARSE_TIME
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, PAGE_CACHE, SEARCH_VISITS
-from forecourt.sources.tables import read_pages
+from forecourt.sources.tables import read_spread
 
 
 def extract_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The embedded JSON of every cached page, and what kind of page it is."""
-    return payloads.extract_payloads(read_pages(spark, data_dir, PAGE_CACHE).drop("saved_at"))
+    return payloads.extract_payloads(read_spread(spark, data_dir, PAGE_CACHE).drop("saved_at"))
 
 
 def identify_search_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card of the visited search pages with its listing id."""
-    return cards.identify_cards(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"]).distinct()
+    return cards.identify_cards(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"]).distinct()
 
 
 def search_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card that has an id as a typed listing row with quality tags."""
-    return cards.search_listings(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"], PARSE_TIME).distinct()
+    return cards.search_listings(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"], PARSE_TIME).distinct()
 
 
 def pivot_search_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attribute list of every card that has an id, as one column per attribute."""
-    return cards.card_attributes(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"]).distinct()
+    return cards.card_attributes(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"]).distinct()
 
 
 def normalize_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every mileage text on a card beside its reading in whole kilometres."""
-    texts = cards.card_mileage_texts(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
+    texts = cards.card_mileage_texts(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
     return cards.normalize_mileage(texts.distinct())
 
 
 def select_published_ads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved page holds an ad, and the ad's id."""
-    return ads.page_outcomes(read_pages(spark, data_dir, DETAIL_PAGES), ["path"])
+    return ads.page_outcomes(read_spread(spark, data_dir, DETAIL_PAGES), ["path"])
 
 
 def detail_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved ad page as a typed listing row with a redacted description and quality tags."""
-    return ads.detail_listings(read_pages(spark, data_dir, DETAIL_PAGES), ["path"], PARSE_TIME)
+    return ads.detail_listings(read_spread(spark, data_dir, DETAIL_PAGES), ["path"], PARSE_TIME)
 
 
 def pivot_ad_params(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def redact_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.published_ads(read_pages(spark, data_dir, DETAIL_PAGES), ["path"])
+    return ads.published_ads(read_spread(spark, data_dir, DETAIL_PAGES), ["path"])

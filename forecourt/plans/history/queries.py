@@ -10,38 +10,38 @@ from forecourt.operators.crawl import explode_listing_ids
 from forecourt.plans.trial import trial_store
 from forecourt.sources.schemas import DETAIL_PAGES, SEARCH_VISITS
 from forecourt.sources.scratch import materialize
-from forecourt.sources.tables import read_pages
+from forecourt.sources.tables import read_spread
 
 _WHEN = ["visit_seq", "fetched_at"]
 
 
 def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which each listing kept one price."""
-    return history.price_history(cards.card_prices(read_pages(spark, data_dir, SEARCH_VISITS), _WHEN))
+    return history.price_history(cards.card_prices(read_spread(spark, data_dir, SEARCH_VISITS), _WHEN))
 
 
 def listing_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each listing was seen on the market, over search and ad pages."""
-    visits = cards.page_listing_ids(read_pages(spark, data_dir, SEARCH_VISITS), _WHEN).distinct()
-    pages = ads.published_ads(read_pages(spark, data_dir, DETAIL_PAGES), ["fetched_at"])
+    visits = cards.page_listing_ids(read_spread(spark, data_dir, SEARCH_VISITS), _WHEN).distinct()
+    pages = ads.published_ads(read_spread(spark, data_dir, DETAIL_PAGES), ["fetched_at"])
     return history.listing_lifetimes(explode_listing_ids(visits, "fetched_at"), pages.where("listing_id <> ''"))
 
 
 def run_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that are new, kept or gone in each run, against the search's run before."""
-    visits = cards.page_listing_ids(read_pages(spark, data_dir, SEARCH_VISITS), ["search_id", "run_id", *_WHEN])
+    visits = cards.page_listing_ids(read_spread(spark, data_dir, SEARCH_VISITS), ["search_id", "run_id", *_WHEN])
     return history.run_churn(materialize(visits.distinct()))
 
 
 def detail_price_asof_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ad page's price beside that of the listing's latest earlier card."""
-    pages = ads.identified_listings(read_pages(spark, data_dir, DETAIL_PAGES))
-    return history.price_as_of_card(pages, cards.card_prices(read_pages(spark, data_dir, SEARCH_VISITS), _WHEN))
+    pages = ads.identified_listings(read_spread(spark, data_dir, DETAIL_PAGES))
+    return history.price_as_of_card(pages, cards.card_prices(read_spread(spark, data_dir, SEARCH_VISITS), _WHEN))
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ads that offer the same car under different ids, going by their photos."""
-    return links.repost_groups(cards.card_photos(read_pages(spark, data_dir, SEARCH_VISITS)))
+    return links.repost_groups(cards.card_photos(read_spread(spark, data_dir, SEARCH_VISITS)))
 
 
 def approx_unique_listings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from forecourt.operators.merge import insert_new
 from forecourt.plans.trial import PARSE_TIME, trial_store
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS, SEEN_URLS
 from forecourt.sources.scratch import scratch_path
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 
 def ingest_search_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,5 +57,5 @@ def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many unique listings the search table holds once the visits are loaded, and how many have a price."""
     stored = read_table(spark, data_dir, SEARCH_LISTINGS).select("listing_id", "price_mad")
-    cards = card_prices(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
+    cards = card_prices(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
     return reports.search_summary(insert_new(stored, cards, ["listing_id"], ["visit_seq", "item_pos"]))

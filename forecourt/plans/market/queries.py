@@ -8,7 +8,7 @@ from forecourt.jobs import tables
 from forecourt.operators import cleaning, comparables, market, sketches
 from forecourt.plans.trial import trial_store
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_spread, read_table
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,4 +62,4 @@ def depreciation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cars(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_listings(read_table(spark, data_dir, LISTINGS))
+    return cleaning.clean_listings(read_spread(spark, data_dir, LISTINGS))

@@ -7,19 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.operators import ads, cards, quality, reports
 from forecourt.operators.privacy import phone_leaks
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS
-from forecourt.sources.tables import read_pages, read_table
+from forecourt.sources.tables import read_spread, read_table
 
 
 def parse_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many saved pages are rejected, parse, and would be stored."""
-    return reports.parse_yield(ads.select_published_ads(read_pages(spark, data_dir, DETAIL_PAGES), []))
+    return reports.parse_yield(ads.select_published_ads(read_spread(spark, data_dir, DETAIL_PAGES), []))
 
 
 def quality_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often freshly parsed rows lack a price or a readable mileage."""
-    search_rows = cards.search_listings(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
+    search_rows = cards.search_listings(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq"])
     search_rows = search_rows.select("visit_seq", "item_pos", "parse_errors").distinct()
-    detail_rows = ads.detail_listings(read_pages(spark, data_dir, DETAIL_PAGES))
+    detail_rows = ads.detail_listings(read_spread(spark, data_dir, DETAIL_PAGES))
     return quality.tag_counts(search_rows, "search", ["no_price", "bad_mileage"]).union(
         quality.tag_counts(detail_rows, "detail", ["no_price", "no_mileage"])
     )
@@ -27,8 +27,8 @@ def quality_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which attribute keys the site sends week by week, and whether the parsers read them."""
-    on_cards = cards.card_attribute_names(read_pages(spark, data_dir, SEARCH_VISITS), ["visit_seq", "fetched_at"])
-    on_ads = ads.with_attribute_names(ads.published_ads(read_pages(spark, data_dir, DETAIL_PAGES), ["fetched_at"]))
+    on_cards = cards.card_attribute_names(read_spread(spark, data_dir, SEARCH_VISITS), ["visit_seq", "fetched_at"])
+    on_ads = ads.with_attribute_names(ads.published_ads(read_spread(spark, data_dir, DETAIL_PAGES), ["fetched_at"]))
     return quality.attribute_drift(on_cards.distinct(), on_ads)
 
 
@@ -49,7 +49,7 @@ def phone_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which listings loading the ad pages would insert or change, and how many values it would erase."""
-    batch = ads.identified_listings(read_pages(spark, data_dir, DETAIL_PAGES))
+    batch = ads.identified_listings(read_spread(spark, data_dir, DETAIL_PAGES))
     return quality.upsert_changes(read_table(spark, data_dir, LISTINGS), batch, ["fetched_at", "path"])
 
 

@@ -10,7 +10,7 @@ from forecourt.plans.trial import trial_store
 from forecourt.pricing import appraisal, effects, evaluation, samples, titles
 from forecourt.pricing.model import train_on_all
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS
-from forecourt.sources.tables import read_table
+from forecourt.sources.tables import read_spread, read_table
 
 
 def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ def listing_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The separate effects of model, year, mileage, fuel, gearbox, condition, city and month on price."""
-    return effects.factor_effects(clean_listings(read_table(spark, data_dir, LISTINGS)))
+    return effects.factor_effects(clean_listings(read_spread(spark, data_dir, LISTINGS)))
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def price_factor_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def explain_price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing's estimated price, split into the contributions of its attributes."""
     market = _priced_cars(spark, data_dir)
-    cars = clean_listings(read_table(spark, data_dir, LISTINGS))
+    cars = clean_listings(read_spread(spark, data_dir, LISTINGS))
     return appraisal.explain_estimates(cars, train_on_all(market), market)
 
 

@@ -69,10 +69,10 @@ def attribute_importance(cars: DataFrame) -> DataFrame:
     """
     model = train_on_all(cars, terms=CAR_TERMS)
     # The tiny addend shares importance out evenly when nothing varies.
-    variances = (f"coalesce(var_pop(effects[{place}]), 0) + 1e-18" for place in range(len(model.attributes)))
+    variances = (f"coalesce(var_pop({attribute}), 0) + 1e-18" for attribute in model.attributes)
     names = json_literal(model.attributes, "array<string>")
     return (
-        cars.selectExpr(f"{model.log_effects()} AS effects")
+        _effects(cars, model)
         .selectExpr(f"array({', '.join(variances)}) AS variances")
         .selectExpr("posexplode_outer(variances) AS (place, variance)")
         .selectExpr(f"{names}[place] AS attribute", "variance / sum(variance) OVER () AS importance")
@@ -87,15 +87,13 @@ def explain_estimates(cars: DataFrame, model: PriceModel, market: DataFrame) ->
     is the attribute's effect as a multiplier, and ``contribution_mad`` its part of the difference
     in dirhams: ``typical_mad`` plus a car's contributions is its ``estimate_mad``.
     """
-    places = range(len(model.attributes))
-    means = market.selectExpr(f"{model.log_effects()} AS effects")
-    means = list(means.selectExpr(*(f"coalesce(avg(effects[{place}]), 0)" for place in places)).first())
-    typical = f"{model.weights[0][0] + sum(means)!r}D"
-    shifts = f"zip_with({model.log_effects()}, {json_literal(means, 'array<double>')}, (own, mean) -> own - mean)"
+    means = [mean or 0.0 for mean in _effects(market, model).groupBy().avg().first()]
+    typical = f"{model.intercepts[0] + sum(means)!r}D"
+    shifts = ", ".join(f"{effect} - {mean!r}D" for effect, mean in zip(model.log_effects(), means))
     # Dirhams per unit of log price, averaged over the way from the typical price to the estimate.
     rate = "IF(abs(total_shift) < 1e-9, typical_mad, (estimate_mad - typical_mad) / total_shift)"
     return (
-        cars.selectExpr("listing_id", f"{shifts} AS shifts")
+        cars.selectExpr("listing_id", f"array({shifts}) AS shifts")
         .selectExpr("*", "aggregate(shifts, 0D, (total, shift) -> total + shift) AS total_shift")
         .withColumns(
             {
@@ -113,3 +111,7 @@ def explain_estimates(cars: DataFrame, model: PriceModel, market: DataFrame) ->
             "estimate_mad",
         )
     )
+
+
+def _effects(cars: DataFrame, model: PriceModel) -> DataFrame:
+    return cars.selectExpr(*model.log_effects()).toDF(*model.attributes)

@@ -21,10 +21,10 @@ from forecourt.pricing.samples import FOLDS
 from forecourt.sources.scratch import materialize
 
 CANDIDATES = (
-    Settings(penalty=0.01),
-    Settings(penalty=0.1),
-    Settings(penalty=1.0),
-    Settings(penalty=1.0, outlier_scale=math.inf),
+    Settings(penalty=0.03),
+    Settings(penalty=0.3),
+    Settings(penalty=3.0),
+    Settings(penalty=0.3, outlier_scale=math.inf),
 )
 
 

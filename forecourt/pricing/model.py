@@ -7,8 +7,8 @@ well. It also explains itself exactly, and applying it is a plain column express
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal
 from forecourt.operators.cleaning import MAX_PRICE, MIN_PRICE
-from forecourt.pricing.regression import Fit, Settings, fit_ridge
+from forecourt.pricing.regression import DEFAULT_SETTINGS, Fit, Settings, fit_ridge
 from forecourt.pricing.samples import FOLDS
 from forecourt.sources.store import Store
 
@@ -38,6 +38,10 @@ class Term(NamedTuple):
     value: str = "1"
     is_list: bool = False
 
+    @property
+    def level_text(self) -> str:
+        return f"coalesce(string({self.level}), '')"
+
 
 _CAR_MODEL = "brand || '/' || model"
 _DECADES = "(year - 2015) / 10"
@@ -59,20 +63,17 @@ CAR_TERMS = {
 TERMS = {
     **CAR_TERMS,
     "seller_type": Term("seller_type", "seller_type"),
-    "market_trend": Term("listed_at", value="unix_seconds(listed_at) / 31557600 + 1970 - 2025"),
+    "market_trend": Term("listed_at", value="1970 + unix_seconds(listed_at) / (365.25D * 86400) - 2025"),
 }
 
-_INTERCEPT = ("", "")
-_LOG_PRICE_RANGE = f"{math.log(MIN_PRICE)!r}D", f"{math.log(MAX_PRICE)!r}D"
-
 
 @dataclass(frozen=True)
 class PriceModel:
-    """The ``weights`` of one or more fits for the same ``features``, which are (term, level) pairs."""
+    """One or more fits of the same terms. ``intercepts`` and ``weights[term][level]`` hold a number per fit."""
 
     terms: Mapping[str, Term]
-    features: Sequence[tuple[str, str]]
-    weights: Sequence[Sequence[float]]
+    intercepts: Sequence[float]
+    weights: Mapping[str, Mapping[str, Sequence[float]]]
 
     @property
     def attributes(self) -> list[str]:
@@ -80,50 +81,67 @@ class PriceModel:
 
     def estimate(self, cars: DataFrame, fit: str = "0") -> DataFrame:
         """Add ``estimate_mad``, always a plausible price. ``fit`` is SQL for the fit that prices a row."""
-        weights = f"{json_literal(self.weights, 'array<array<double>>')}[{fit}]"
-        log_price = _weighted_sum(_encode(self.terms, self.features), weights)
+        intercept = f"{json_literal(self.intercepts, 'array<double>')}[{fit}]"
+        log_price = " + ".join([intercept, *self.log_effects(fit)])
         return cars.selectExpr("*", f"{plausible_price(log_price)} AS estimate_mad")
 
-    def log_effects(self) -> str:
-        """SQL for the list of what each of ``attributes`` adds to a car's log price in the first fit."""
-        weights = json_literal(self.weights[0], "array<double>")
-
-        def effect(attribute: str) -> str:
-            terms = {name: term for name, term in self.terms.items() if term.attribute == attribute}
-            return _weighted_sum(_encode(terms, self.features, intercept=0), weights)
-
-        return f"array({', '.join(map(effect, self.attributes))})"
+    def log_effects(self, fit: str = "0") -> list[str]:
+        """SQL for what each of ``attributes`` adds to a car's log price."""
+        return [
+            " + ".join(self._effect(name, fit) for name, term in self.terms.items() if term.attribute == attribute)
+            for attribute in self.attributes
+        ]
 
     def only(self, fit: int) -> PriceModel:
-        return replace(self, weights=[self.weights[fit]])
+        weights = {name: {level: [own[fit]] for level, own in levels.items()} for name, levels in self.weights.items()}
+        return PriceModel(self.terms, [self.intercepts[fit]], weights)
 
     def save(self, store: Store, name: str) -> None:
         """Publish the weights together with the terms and levels that prepare their input."""
-        terms = {name: term._asdict() for name, term in self.terms.items()}
-        store.write_document(name, {"terms": terms, "features": self.features, "weights": self.weights})
+        terms = {term_name: term._asdict() for term_name, term in self.terms.items()}
+        store.write_document(name, {"terms": terms, "intercepts": self.intercepts, "weights": self.weights})
 
     @classmethod
     def load(cls, store: Store, name: str) -> PriceModel:
         if (saved := store.read_document(name)) is None:
             raise FileNotFoundError(f"no model named {name} in {store.root}")
-        terms = {name: Term(**term) for name, term in saved["terms"].items()}
-        return cls(terms, [tuple(feature) for feature in saved["features"]], saved["weights"])
+        terms = {term_name: Term(**term) for term_name, term in saved["terms"].items()}
+        return cls(terms, saved["intercepts"], saved["weights"])
+
+    def _effect(self, name: str, fit: str) -> str:
+        term, weights = self.terms[name], json_literal(self.weights[name], "map<string, array<double>>")
+
+        def of(level: str) -> str:
+            return f"coalesce(try_element_at({weights}, {level})[{fit}] * ({term.value}), 0D)"
+
+        if term.is_list:
+            return f"aggregate({term.level}, 0D, (total, level) -> total + {of('level')})"
+        return of(term.level_text)
 
 
 def train(
     cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term] = TERMS, max_features: int = MAX_FEATURES
 ) -> PriceModel:
     """Make all fits on priced, materialized ``cars``. No row outside a fit's folds affects it."""
-    frequent = _frequent_features(cars, fits, terms, max_features)
-    features = [_INTERCEPT, *frequent]
-    usable = np.ones((len(fits), len(features)), dtype=bool)
-    for slot, users in enumerate(frequent.values(), start=1):
+    features = _frequent_features(cars, fits, terms, max_features)
+    slots: dict[str, dict[str, int]] = {name: {} for name in terms}
+    usable = np.ones((len(fits), len(features) + 1), dtype=bool)
+    for slot, ((name, level), users) in enumerate(features.items(), start=1):
+        slots[name][level] = slot
         usable[:, slot] = np.isin(range(len(fits)), users)
-    design = cars.selectExpr("fold", "ln(price_mad) AS target", f"{_encode(terms, features)} AS features")
-    return PriceModel(terms, features, fit_ridge(design, fits, usable).tolist())
+
+    def entry(name: str, level: str) -> str:
+        slot = f"try_element_at({json_literal(slots[name], 'map<string, int>')}, {level})"
+        return f"struct({slot} AS slot, double({terms[name].value}) AS value)"
+
+    entries = f"filter({_per_level(terms, entry)}, entry -> entry.slot IS NOT NULL AND entry.value <> 0)"
+    solved = fit_ridge(cars.selectExpr("fold", "ln(price_mad) AS target", f"{entries} AS features"), fits, usable)
+    by_slot = solved.T.tolist()
+    weights = {name: {level: by_slot[slot] for level, slot in levels.items()} for name, levels in slots.items()}
+    return PriceModel(terms, by_slot[0], weights)
 
 
-def train_on_all(cars: DataFrame, settings: Settings = Settings(), terms: Mapping[str, Term] = TERMS) -> PriceModel:
+def train_on_all(cars: DataFrame, settings: Settings = DEFAULT_SETTINGS, terms: Mapping[str, Term] = TERMS) -> PriceModel:
     return train(cars, [Fit(FOLDS, settings)], terms)
 
 
@@ -136,15 +154,17 @@ def fits_using_fold(fits: Sequence[Fit]) -> str:
 
 def plausible_price(log_price: str) -> str:
     """SQL for the price with this logarithm, held within the range of real asking prices."""
-    lowest, highest = _LOG_PRICE_RANGE
-    return f"exp(least(greatest({log_price}, {lowest}), {highest}))"
+    return f"exp(least(greatest({log_price}, {math.log(MIN_PRICE)!r}D), {math.log(MAX_PRICE)!r}D))"
 
 
 def _frequent_features(
     cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term], limit: int
 ) -> dict[tuple[str, str], list[int]]:
-    """The features that are among some fit's ``limit`` most frequent, commonest first, with those fits."""
-    pairs = _per_level(terms, lambda name, term, level: f"struct('{name}' AS term, {level} AS level)")
+    """The (term, level) pairs among some fit's ``limit`` most frequent, with those fits.
+
+    The commonest come first, since Spark searches a map from its start.
+    """
+    pairs = _per_level(terms, lambda name, level: f"struct('{name}' AS term, {level} AS level)")
     features = (
         cars.selectExpr("fold", f"inline({pairs})")
         .groupBy("fold", "term", "level")
@@ -161,28 +181,10 @@ def _frequent_features(
     return users
 
 
-def _encode(terms: Mapping[str, Term], features: Sequence[tuple[str, str]], intercept: int = 1) -> str:
-    """SQL for a car's ``(slot, value)`` list. Levels without a slot and zero values are left out."""
-
-    def entry(name: str, term: Term, level: str) -> str:
-        slots = {known: slot for slot, (owner, known) in enumerate(features) if owner == name}
-        slot = f"try_element_at({json_literal(slots, 'map<string, int>')}, {level})"
-        return f"struct({slot} AS slot, double({term.value}) AS value)"
-
-    entries = f"array_prepend({_per_level(terms, entry)}, struct(0 AS slot, {intercept}D AS value))"
-    return f"filter({entries}, feature -> feature.slot IS NOT NULL AND feature.value <> 0)"
-
-
-def _per_level(terms: Mapping[str, Term], element) -> str:
-    """SQL for a list with ``element(name, term, level)`` for every level that a car has."""
-    single = [
-        element(name, term, f"coalesce(string({term.level}), '')") for name, term in terms.items() if not term.is_list
-    ]
+def _per_level(terms: Mapping[str, Term], element: Callable[[str, str], str]) -> str:
+    """SQL for a list with ``element(term name, level)`` for every level that a car has."""
+    single = ", ".join(element(name, term.level_text) for name, term in terms.items() if not term.is_list)
     lists = [
-        f"transform({term.level}, level -> {element(name, term, 'level')})" for name, term in terms.items() if term.is_list
+        f"transform({term.level}, level -> {element(name, 'level')})" for name, term in terms.items() if term.is_list
     ]
-    return f"concat({', '.join([f'array({", ".join(single)})', *lists])})"
-
-
-def _weighted_sum(features: str, weights: str) -> str:
-    return f"aggregate({features}, 0D, (total, feature) -> total + {weights}[feature.slot] * feature.value)"
+    return f"concat({', '.join([f'array({single})', *lists])})"

@@ -24,28 +24,32 @@ SCANS = 3
 class Settings:
     """``penalty`` shrinks weights towards zero. A row that is off by ``outlier_scale`` counts half."""
 
-    penalty: float = 0.1
+    penalty: float = 0.3
     outlier_scale: float = 0.3
 
 
+DEFAULT_SETTINGS = Settings()
+
+
 @dataclass(frozen=True)
 class Fit:
     """One regression: the folds that it learns from, and how."""
 
     folds: frozenset[int]
-    settings: Settings = Settings()
+    settings: Settings = DEFAULT_SETTINGS
 
 
 def fit_ridge(design: DataFrame, fits: Sequence[Fit], usable: np.ndarray, scans: int = SCANS) -> np.ndarray:
     """The weights of every fit, as a matrix of fits by slots.
 
-    ``design`` has ``fold``, ``target`` and ``features``, a list of ``(slot, value)`` without
-    repeated slots. Slot 0 is the intercept, which is not penalised. ``usable`` has the shape of
-    the result and tells which slots each fit may use; it bounds the size of its system.
+    ``design`` has ``fold``, ``target`` and ``features``, a list of ``(slot, value)`` with
+    different slots from 1 up. Slot 0 is the intercept, which is not penalised. ``usable`` has the
+    shape of the result and tells which slots each fit may use; it bounds the size of its system.
     """
     n_fits, n_slots = usable.shape
     # The target joins the features in one more slot, so that its products are summed like theirs.
-    rows = design.selectExpr("fold", f"array_append(features, struct({n_slots} AS slot, target AS value)) AS features")
+    fixed = f"array(struct(0 AS slot, 1D AS value), struct({n_slots} AS slot, target AS value))"
+    rows = design.selectExpr("fold", f"concat({fixed}, features) AS features")
     columns = [f"fit_{number}" for number in range(n_fits)]
     schema = ", ".join(["cell bigint", *(f"{column} double" for column in columns)])
     weights = np.zeros(usable.shape)

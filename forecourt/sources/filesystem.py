@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
@@ -16,7 +17,7 @@ class Location:
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    @property
+    @cached_property
     def uri(self) -> str:
         """The absolute form, which means the same to every process."""
         return self._fs.makeQualified(self._path).toString()
@@ -47,9 +48,16 @@ class Location:
         if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"{self.uri} has been written by another job")
 
-    def new_temporary_child(self, prefix: str) -> str:
-        """Make a folder of a new name in this one, to be removed when the application ends."""
-        child = self._new_path(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return self._fs.makeQualified(child).toString()
+
+class TemporaryFolder(Location):
+    """A folder of a new name, made here and now. These are the only folders that the library removes."""
+
+    def __init__(self, spark: SparkSession | SparkContext, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)

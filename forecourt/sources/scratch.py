@@ -1,4 +1,7 @@
-"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+"""Intermediate results in the cluster's shared folder, where they outlive any executor.
+
+Each application makes a folder of its own under ``spark.checkpoint.dir`` and removes it when it ends.
+"""
 
 from __future__ import annotations
 
@@ -6,39 +9,44 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.sources.filesystem import Location
+from forecourt.sources.filesystem import TemporaryFolder
+
+_scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path that nothing uses yet and that lasts as long as the application."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """A path that nothing uses yet. It lasts as long as the enclosing :func:`scratch_scope` or the application."""
+    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return f"{folder.uri}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and continue from the written copy.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and continue from the written copy, in the session ``spark`` if given.
 
     Besides cutting the lineage, the copy gives the optimizer a true size to choose joins by and
     lets every later reader prune columns.
     """
     path = scratch_path(rows.sparkSession, "rows")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def held(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached, at a known size, for the length of a block. Lost parts are computed again."""
-    rows.persist()
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Discard what is materialized within the block at its end, so that a stream does not pile it up."""
+    folder = TemporaryFolder(spark, _application_folder(spark.sparkContext, _shared_folder(spark)).uri, "scope")
+    outer = _scope.set(folder)
     try:
-        rows.write.format("noop").mode("append").save()
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _scope.reset(outer)
+        folder.remove()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -52,5 +60,7 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 @cache
-def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    return Location(context, shared_folder).new_temporary_child("forecourt")
+def _application_folder(context: SparkContext, shared_folder: str) -> TemporaryFolder:
+    folder = TemporaryFolder(context, shared_folder, "forecourt")
+    folder.remove_at_exit()
+    return folder

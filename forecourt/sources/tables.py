@@ -37,8 +37,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, table, path) if path else read_parquet(spark, table)
 
 
-def read_pages(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of pages that are about to be parsed."""
+def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table whose rows are about to be parsed or cleaned, in enough partitions to keep all cores busy."""
     return spread(read_table(spark, data_dir, table), *table.key)
 
 

@@ -10,7 +10,7 @@ from forecourt.functions.times import seconds_between
 from forecourt.operators.cache import IS_SUCCESS
 from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import FOUND_URLS, RESPONSES, SEEN_URLS, Table
-from forecourt.sources.scratch import held
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -41,23 +41,24 @@ def stream_frontier(
     )
 
     def commit(batch: DataFrame) -> None:
-        with held(batch) as updates:
-            stored = store.read(SEEN_URLS, matching=updates.select("url"))
-            rows = updates.join(stored, "url", "left").where("fetched IS NOT NULL OR first_offer IS NOT NULL")
-            # URLs are claimed before they are added, so that a repeated batch still knows them as its own.
-            store.append_missing(STREAMED_URLS, rows.where("fetched IS NULL"))
-            own = store.read(STREAMED_URLS, matching=updates.select("url")).selectExpr("url", "true AS is_own")
-            changes = (
-                rows.join(own, "url", "left")
-                .selectExpr(
-                    "url",
-                    "struct(discovered, fetched) AS before",
-                    "IF(is_own, first_offer.discovered, discovered) AS discovered",
-                    "downloaded OR fetched <=> true AS fetched",
-                )
-                .where("NOT before <=> struct(discovered, fetched)")
+        # The session of a stateful stream has adaptive execution turned off; the store's has not.
+        updates = materialize(batch, spark)
+        stored = store.read(SEEN_URLS, matching=updates.select("url"))
+        rows = updates.join(stored, "url", "left").where("fetched IS NOT NULL OR first_offer IS NOT NULL")
+        # URLs are claimed before they are added, so that a repeated batch still knows them as its own.
+        store.append_missing(STREAMED_URLS, rows.where("fetched IS NULL"))
+        own = store.read(STREAMED_URLS, matching=updates.select("url")).selectExpr("url", "true AS is_own")
+        changes = (
+            rows.join(own, "url", "left")
+            .selectExpr(
+                "url",
+                "struct(discovered, fetched) AS before",
+                "IF(is_own, first_offer.discovered, discovered) AS discovered",
+                "downloaded OR fetched <=> true AS fetched",
             )
-            store.patch(SEEN_URLS, changes.drop("before"))
+            .where("NOT before <=> struct(discovered, fetched)")
+        )
+        store.patch(SEEN_URLS, changes.drop("before"))
 
     return start(states, commit, store, "frontier", pace)
 
@@ -75,23 +76,23 @@ def stream_discovery_latency(
     successes = read_inbox(spark, inbox_dir, RESPONSES, pace).where(IS_SUCCESS).select("url", "fetched_at")
 
     def commit(batch: DataFrame) -> None:
-        with held(batch.groupBy("url", "fetched_at").agg(F.expr("min(found_at) AS found_at"))) as events:
-            store.append_missing(DOWNLOAD_TIMES, events.where("fetched_at IS NOT NULL"))
-            touched = events.select("url").distinct()
-            found = (
-                store.read(DISCOVERY_LATENCY, matching=touched)
-                .selectExpr("url", "first_found_at AS found_at")
-                .union(events.where("found_at IS NOT NULL").select("url", "found_at"))
-                .groupBy("url")
-                .agg(F.expr("min(found_at) AS first_found_at"))
-            )
-            times = store.read(DOWNLOAD_TIMES, matching=touched).unionByName(touched, allowMissingColumns=True)
-            waits = (
-                salted_join(times, found, ["url"], ["fetched_at"], "inner")
-                .groupBy("url", "first_found_at")
-                .agg(F.expr("min(fetched_at) FILTER (WHERE fetched_at >= first_found_at) AS fetched_at"))
-                .selectExpr("*", f"{seconds_between('first_found_at', 'fetched_at')} AS wait_seconds")
-            )
-            store.patch(DISCOVERY_LATENCY, waits)
+        events = materialize(batch.groupBy("url", "fetched_at").agg(F.expr("min(found_at) AS found_at")))
+        store.append_missing(DOWNLOAD_TIMES, events.where("fetched_at IS NOT NULL"))
+        touched = events.select("url").distinct()
+        found = (
+            store.read(DISCOVERY_LATENCY, matching=touched)
+            .selectExpr("url", "first_found_at AS found_at")
+            .union(events.where("found_at IS NOT NULL").select("url", "found_at"))
+            .groupBy("url")
+            .agg(F.expr("min(found_at) AS first_found_at"))
+        )
+        times = store.read(DOWNLOAD_TIMES, matching=touched).unionByName(touched, allowMissingColumns=True)
+        waits = (
+            salted_join(times, found, ["url"], ["fetched_at"], "inner")
+            .groupBy("url", "first_found_at")
+            .agg(F.expr("min(fetched_at) FILTER (WHERE fetched_at >= first_found_at) AS fetched_at"))
+            .selectExpr("*", f"{seconds_between('first_found_at', 'fetched_at')} AS wait_seconds")
+        )
+        store.patch(DISCOVERY_LATENCY, waits)
 
     return start(findings.unionByName(successes, allowMissingColumns=True), commit, store, "discovery_latency", pace)

@@ -24,7 +24,7 @@ from forecourt.sources.schemas import (
     SEARCH_VISITS,
     Table,
 )
-from forecourt.sources.scratch import held
+from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
@@ -51,8 +51,8 @@ def stream_search_ingest(
 
     def commit(visits: DataFrame) -> None:
         cards = search_listings(spread(visits, "visit_seq"), ["visit_seq"], scraped_at)
-        with held(keep_first(cards, ["listing_id"], ["visit_seq", "item_pos"])) as firsts:
-            store.append_missing(SEARCH_LISTINGS, firsts)
+        firsts = materialize(keep_first(cards, ["listing_id"], ["visit_seq", "item_pos"]))
+        store.append_missing(SEARCH_LISTINGS, firsts)
 
     return start(read_inbox(spark, inbox_dir, SEARCH_VISITS, pace), commit, store, "search_ingest", pace)
 
@@ -70,13 +70,13 @@ def stream_detail_upsert(
 
     def commit(pages: DataFrame) -> None:
         ads = identified_listings(spread(pages, "path"), scraped_at)
-        with held(keep_last(ads, ["listing_id"], ["fetched_at", "path"])) as latest:
-            sources = store.read(LISTING_SOURCES, matching=latest.select("listing_id"))
-            shown = sources.selectExpr("listing_id", "struct(fetched_at, path) AS shown")
-            newer = latest.join(shown, "listing_id", "left").where("shown IS NULL OR shown < struct(fetched_at, path)")
-            # The sources go last: a batch that stops between the two writes does both again.
-            store.patch(LISTINGS, newer.select(LISTINGS.columns))
-            store.patch(LISTING_SOURCES, newer.select(LISTING_SOURCES.columns))
+        latest = materialize(keep_last(ads, ["listing_id"], ["fetched_at", "path"]))
+        sources = store.read(LISTING_SOURCES, matching=latest.select("listing_id"))
+        shown = sources.selectExpr("listing_id", "struct(fetched_at, path) AS shown")
+        newer = latest.join(shown, "listing_id", "left").where("shown IS NULL OR shown < struct(fetched_at, path)")
+        # The sources go last: a batch that stops between the two writes does both again.
+        store.patch(LISTINGS, newer.select(LISTINGS.columns))
+        store.patch(LISTING_SOURCES, newer.select(LISTING_SOURCES.columns))
 
     return start(read_inbox(spark, inbox_dir, DETAIL_PAGES, pace), commit, store, "detail_upsert", pace)
 
@@ -88,10 +88,10 @@ def stream_cache_updates(
     store = Store(spark, store_dir, start_from)
 
     def commit(successes: DataFrame) -> None:
-        with held(keep_first(successes, ["cache_key"], ["response_seq"])) as firsts:
-            entries = store.missing(PAGE_CACHE, firsts)
-            # The log goes first: once an entry is cached, a repeated batch no longer finds it new.
-            store.append_missing(CACHE_LOG, entries.selectExpr("*", "bigint(length(html)) AS n_chars"))
-            store.append(PAGE_CACHE, entries.select(PAGE_CACHE.columns))
+        firsts = materialize(keep_first(successes, ["cache_key"], ["response_seq"]))
+        entries = store.missing(PAGE_CACHE, firsts)
+        # The log goes first: once an entry is cached, a repeated batch no longer finds it new.
+        store.append_missing(CACHE_LOG, entries.selectExpr("*", "bigint(length(html)) AS n_chars"))
+        store.append(PAGE_CACHE, entries.select(PAGE_CACHE.columns))
 
     return start(downloads(read_inbox(spark, inbox_dir, RESPONSES, pace)), commit, store, "cache_updates", pace)

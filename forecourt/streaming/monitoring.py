@@ -15,7 +15,7 @@ from forecourt.operators.reports import hourly_fetch_health
 from forecourt.pricing.model import PriceModel, train_on_all
 from forecourt.pricing.samples import priced_cars
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, Table
-from forecourt.sources.scratch import held
+from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
@@ -63,13 +63,13 @@ def stream_price_drops(
 
     def commit(visits: DataFrame) -> None:
         priced = card_prices(spread(visits, "visit_seq"), ["visit_seq", "fetched_at"]).where(IS_PLAUSIBLE_PRICE)
-        with held(priced.distinct()) as cards:
-            ids = cards.select("listing_id").distinct()
-            known = store.read(KNOWN_PRICES, matching=ids)
-            stored = store.read(SEARCH_LISTINGS, matching=ids).where(IS_PLAUSIBLE_PRICE).select("listing_id", "price_mad")
-            # The alerts go first: once the prices are updated, a repeated batch raises none.
-            store.append_missing(PRICE_DROPS, price_drops(cards, known.unionByName(stored, allowMissingColumns=True)))
-            store.upsert(KNOWN_PRICES, known.union(cards.select(known.columns)), order_by=["visit_seq", "item_pos"])
+        cards = materialize(priced.distinct())
+        ids = cards.select("listing_id").distinct()
+        known = store.read(KNOWN_PRICES, matching=ids)
+        stored = store.read(SEARCH_LISTINGS, matching=ids).where(IS_PLAUSIBLE_PRICE).select("listing_id", "price_mad")
+        # The alerts go first: once the prices are updated, a repeated batch raises none.
+        store.append_missing(PRICE_DROPS, price_drops(cards, known.unionByName(stored, allowMissingColumns=True)))
+        store.upsert(KNOWN_PRICES, known.union(cards.select(known.columns)), order_by=["visit_seq", "item_pos"])
 
     return start(read_inbox(spark, inbox_dir, SEARCH_VISITS, pace), commit, store, "price_drops", pace)
 
@@ -88,7 +88,7 @@ def stream_price_estimates(
 
     def commit(pages: DataFrame) -> None:
         cars = clean_listings(identified_listings(spread(pages, "path")), keep=["path"])
-        with held(model.estimate(cars).select(PAGE_ESTIMATES.columns).dropDuplicates(["path"])) as estimates:
-            store.append_missing(PAGE_ESTIMATES, estimates)
+        estimates = materialize(model.estimate(cars).select(PAGE_ESTIMATES.columns).dropDuplicates(["path"]))
+        store.append_missing(PAGE_ESTIMATES, estimates)
 
     return start(read_inbox(spark, inbox_dir, DETAIL_PAGES, pace), commit, store, "price_estimates", pace)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.session import set_defaults
 from forecourt.sources.schemas import Table
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.store import Store
 
 # State that never expires has to live on disk, and be saved as changes rather than as a whole.
@@ -46,6 +47,11 @@ def read_inbox(spark: SparkSession, inbox_dir: str, table: Table, pace: Pace) ->
 def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, name: str, pace: Pace) -> StreamingQuery:
     """Start or resume the stream ``name``, which hands each micro-batch's new or updated rows to ``commit``."""
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
+
+    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+        with scratch_scope(store.spark):
+            commit(batch)
+
     # A stream copies the session's settings when it starts, so they can be put back afterwards.
     borrowed = set_defaults(rows.sparkSession, _STATE_DEFAULTS)
     try:
@@ -53,7 +59,7 @@ def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, na
             rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{store.root}/_progress/{name}")
             .trigger(**trigger)
-            .foreachBatch(lambda batch, _: commit(batch))
+            .foreachBatch(commit_batch)
             .start()
         )
     finally:
