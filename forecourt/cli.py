@@ -8,8 +8,11 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from importlib import import_module
 
-from forecourt.jobs import cache, details, frontier, pricing, refresh, search, summaries, tables
+from pyspark.sql import SparkSession
+
+from forecourt.jobs import cache, details, frontier, maintenance, pricing, refresh, search, summaries, tables
 from forecourt.session import build_session
 from forecourt.streaming import frontier as frontier_streams
 from forecourt.streaming import ingest, monitoring
@@ -32,13 +35,14 @@ JOBS = (
     summaries.update_coverage,
     summaries.publish_url_filter,
     tables.import_tables,
-    tables.compact_tables,
+    maintenance.compact_tables,
     tables.export_flat_tables,
     tables.clean_listings,
     tables.clean_search_listings,
     tables.unify_listings,
     pricing.train_price_model,
     pricing.tune_price_model,
+    pricing.price_listings,
     pricing.estimate_unpriced_listings,
 )
 STREAMS = (
@@ -52,6 +56,8 @@ STREAMS = (
     monitoring.stream_price_estimates,
 )
 
+TOPICS = ("extraction", "crawling", "loading", "quality", "history", "market", "valuation")
+
 # Parameter -> how its option is read, and its help text.
 _OPTIONS: dict[str, tuple[Callable, str]] = {
     "input_dir": (str, "data folder with the input tables, each named <table>.parquet"),
@@ -70,6 +76,25 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
 }
 
 
+def named_queries() -> dict[str, Callable]:
+    """The public functions of each topic's ``queries`` module, by name."""
+    modules = (import_module(f"forecourt.plans.{topic}.queries") for topic in TOPICS)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def run_query(spark: SparkSession, name: str, data_dir: str, output_dir: str | None) -> None:
+    rows = named_queries()[name](spark, data_dir)
+    if output_dir:
+        rows.write.parquet(output_dir)
+    else:
+        rows.show()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="forecourt", description="Used-car ads from fetched pages to fair prices.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -90,6 +115,11 @@ def build_parser() -> argparse.ArgumentParser:
                     default=argparse.SUPPRESS,
                     help=explanation,
                 )
+    query = commands.add_parser("query", help="Answer a named query about a data folder or a store.")
+    query.set_defaults(function=run_query)
+    query.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    query.add_argument("--data-dir", required=True, help="data folder or store to read")
+    query.add_argument("--output-dir", help="new folder for the result as Parquet (default: show its first rows)")
     return parser
 
 
@@ -100,7 +130,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("forecourt").setLevel(logging.INFO)
     spark = build_session()
-    if function in STREAMS:
+    if function is run_query:
+        run_query(spark, **options)
+    elif function in STREAMS:
         pace = Pace(options.pop("interval"), options.pop("max_files"))
         function(spark, pace=pace, **options).awaitTermination()
     else:

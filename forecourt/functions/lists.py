@@ -5,10 +5,9 @@ from __future__ import annotations
 from forecourt.functions.literals import text_literal
 
 
-def last_entry(entries: str, name_field: str, name: str) -> str:
-    """The last entry of an attribute list that bears this name, even if it holds no value."""
-    from_the_end = f"array_position(reverse({entries}.{name_field}), {text_literal(name)})"
-    return f"get({entries}, array_size({entries}) - int({from_the_end}))"
+def first_named(entries: str, names: str, name: str) -> str:
+    """The first of the ``entries`` whose counterpart in the list ``names`` is ``name``, or null."""
+    return f"get({entries}, int(array_position({names}, {text_literal(name)})) - 1)"
 
 
 def quality_tags(**occurrences: str) -> str:

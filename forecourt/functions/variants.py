@@ -41,7 +41,8 @@ def only_string(value: str) -> str:
 
 def as_text(value: str) -> str:
     """A string as it is, a number as its digits; null for booleans, arrays and objects."""
-    return f"IF(left(schema_of_variant({value}), 6) IN ('STRING', 'BIGINT', 'DECIMA', 'DOUBLE'), string({value}), NULL)"
+    is_string_or_number = f"left(schema_of_variant({value}), 6) IN ('STRING', 'BIGINT', 'DECIMA', 'DOUBLE')"
+    return f"IF({is_string_or_number}, string({value}), NULL)"
 
 
 def as_integer(value: str) -> str:
@@ -49,9 +50,9 @@ def as_integer(value: str) -> str:
     return f"try_cast(try_cast(string({value}) AS decimal(38, 18)) AS bigint)"
 
 
-def as_double(value: str) -> str:
-    """A number or numeric text as a double. Words such as NaN are not numeric text."""
-    return f"IF(string({value}) RLIKE {_NUMBER}, try_cast(string({value}) AS double), NULL)"
+def text_as_double(text: str) -> str:
+    """Numeric text as a double. Words such as NaN are not numeric text."""
+    return f"IF({text} RLIKE {_NUMBER}, try_cast({text} AS double), NULL)"
 
 
 def as_flag(value: str) -> str:

@@ -45,6 +45,5 @@ def compact_page_folder(spark: SparkSession, page_dir: str, store_dir: str) -> O
     """Copy a folder's many small ``.html`` files into the ``page_files`` table, skipping known ones."""
     store = Store(spark, store_dir)
     pages = read_html_pages(spark, page_dir).selectExpr("*", "bigint(length(html)) AS n_chars")
-    # Reading gives a task per few dozen files; rebalancing is what makes the output files large.
-    added = store.append(PAGE_FILES, pages.join(store.read(PAGE_FILES), "file_name", "left_anti").hint("rebalance"))
+    added = store.append(PAGE_FILES, pages.join(store.read(PAGE_FILES), "file_name", "left_anti"))
     return report("page folder compacted", store.read(PAGE_FILES), added.selectExpr("count(*) AS added"))

@@ -46,7 +46,9 @@ def discover_detail_urls(spark: SparkSession, input_dir: str, store_dir: str) ->
     return report("ad URLs discovered", added, urls_added=added.count())
 
 
-def frontier_cycle(spark: SparkSession, input_dir: str, store_dir: str, batch_size: int = frontier.BATCH_SIZE) -> Outcome:
+def frontier_cycle(
+    spark: SparkSession, input_dir: str, store_dir: str, batch_size: int = frontier.BATCH_SIZE
+) -> Outcome:
     """Register found URLs, mark those whose page is at hand and write the ``next_batch`` to fetch."""
     store = open_store(spark, input_dir, store_dir, FOUND_URLS, RESPONSES, SEEN_URLS, PAGE_CACHE)
     added = frontier.register_urls(store.read(SEEN_URLS), read_table(spark, input_dir, FOUND_URLS))

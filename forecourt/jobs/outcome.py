@@ -22,7 +22,9 @@ class Outcome(NamedTuple):
     figures: dict[str, float]
 
 
-def open_store(spark: SparkSession, input_dir: str, store_dir: str, *inputs: Table, run_name: str | None = None) -> Store:
+def open_store(
+    spark: SparkSession, input_dir: str, store_dir: str, *inputs: Table, run_name: str | None = None
+) -> Store:
     """Check the schemas of a job's inputs, before anything is written, and open its store."""
     check_inputs(spark, input_dir, *inputs)
     return Store(spark, store_dir, start_from=input_dir, run_name=run_name)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from forecourt.jobs.outcome import Outcome, report
+from forecourt.operators.cleaning import clean_listings
 from forecourt.pricing.appraisal import estimate_unpriced
 from forecourt.pricing.evaluation import cross_validate, held_out_errors
 from forecourt.pricing.model import PriceModel, train, train_on_all
@@ -17,6 +18,7 @@ PRICE_MODEL = "price_model"
 PRICE_ESTIMATES = Table(
     "price_estimates", ("listing_id",), "listing_id string, reason string, n_peers bigint, estimate_mad double"
 )
+FAIR_PRICES = Table("fair_prices", ("listing_id",), "listing_id string, price_mad bigint, estimate_mad double")
 
 
 def train_price_model(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
@@ -25,7 +27,7 @@ def train_price_model(spark: SparkSession, store_dir: str, start_from: str | Non
     cars, fits = priced_cars(store.read(LISTINGS)), [Fit(TRAINING_FOLDS)]
     train(cars, fits).save(store, PRICE_MODEL)
     model = PriceModel.load(store, PRICE_MODEL)
-    estimates = model.estimate(cars.where(f"fold = {HELD_OUT_FOLD}")).select("listing_id", "price_mad", "estimate_mad")
+    estimates = model.estimate(cars.where(f"fold = {HELD_OUT_FOLD}")).select(FAIR_PRICES.columns)
     return report("price model trained", estimates, held_out_errors(cars, model, fits, [HELD_OUT_FOLD]).drop("fit"))
 
 
@@ -38,6 +40,14 @@ def tune_price_model(spark: SparkSession, store_dir: str, start_from: str | None
     return report("price model tuned", errors, chosen)
 
 
+def price_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
+    """Write ``fair_prices`` for all listings, with the model that training or tuning saved last."""
+    store = Store(spark, store_dir, start_from)
+    estimates = PriceModel.load(store, PRICE_MODEL).estimate(clean_listings(store.read(LISTINGS)))
+    prices = store.replace(FAIR_PRICES, estimates.select(FAIR_PRICES.columns))
+    return report("listings priced", prices, listings=prices.count())
+
+
 def estimate_unpriced_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``price_estimates`` for the listings that show no price, or only a placeholder."""
     store = Store(spark, store_dir, start_from)

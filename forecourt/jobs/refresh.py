@@ -13,7 +13,7 @@ from forecourt.operators.ads import identified_listings
 from forecourt.operators.cache import downloads
 from forecourt.operators.cards import search_listings
 from forecourt.operators.frontier import discover_detail_urls, register_urls
-from forecourt.operators.reports import dataset_stats, side_by_side
+from forecourt.operators.reports import dataset_stats, search_summary, side_by_side
 from forecourt.sources.schemas import (
     DETAIL_PAGES,
     FOUND_URLS,
@@ -74,7 +74,7 @@ def refresh_all_tables(
     counts = materialize(
         side_by_side(
             store.read(PAGE_CACHE).selectExpr("count(*) AS cached_pages"),
-            store.read(SEARCH_LISTINGS).selectExpr("count(*) AS search_listings", "count(price_mad) AS search_with_price"),
+            search_summary(store.read(SEARCH_LISTINGS)).toDF("search_listings", "search_with_price"),
             dataset_stats(store.read(LISTINGS), store.read(SEEN_URLS)),
         )
     )

@@ -26,7 +26,9 @@ _VISIT = "search_id bigint, visit_no bigint, search_page bigint, n_listings bigi
 RANGE_VISITS = Table("range_visits", ("search_id", "visit_no"), _VISIT)
 SAMPLE_VISITS = Table("sample_visits", ("search_id", "visit_no"), f"{_VISIT}, seen bigint, unique_listings bigint")
 RANGE_LISTINGS = Table(
-    "range_listings", ("search_id", "search_page", "item_pos"), f"search_id bigint, item_pos int, {SEARCH_LISTINGS.schema}"
+    "range_listings",
+    key=("search_id", "search_page", "item_pos"),
+    schema=f"search_id bigint, item_pos int, {SEARCH_LISTINGS.schema}",
 )
 
 
@@ -109,8 +111,9 @@ def _visit(
     downloaded = new_cache_entries(cached, responses).join(wanted, "cache_key", "left_semi")
     downloaded = materialize(downloaded.select(PAGE_CACHE.columns))
 
-    pages = cached.union(downloaded)
-    cards = search_listings(spread(pages, "cache_key").selectExpr("*", "NULL AS search_page"), ["cache_key"], scraped_at)
+    # The page number belongs to the visit, not to the page, and is added from the plan later.
+    pages = cached.union(downloaded).selectExpr("*", "NULL AS search_page")
+    cards = search_listings(spread(pages, "cache_key"), ["cache_key"], scraped_at)
     per_page = cards.groupBy("cache_key").agg(
         F.collect_list(F.struct(*cards.drop("cache_key", "search_page").columns)).alias("listings")
     )

@@ -11,7 +11,7 @@ from forecourt.jobs.outcome import Outcome, report
 from forecourt.operators import cleaning
 from forecourt.operators.reports import table_summary
 from forecourt.sources.export import flatten_for_export
-from forecourt.sources.schemas import LISTINGS, PAGE_CACHE, SEARCH_LISTINGS, SEEN_URLS, Table
+from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEEN_URLS, Table
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import check_inputs, read_table
@@ -54,13 +54,6 @@ def import_tables(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
     return report("tables imported", reduce(lambda above, below: above.union(below), summaries), tables=len(tables))
 
 
-def compact_tables(spark: SparkSession, store_dir: str) -> Outcome:
-    """Merge the small folders that loads and streams have added to the four main tables."""
-    store = Store(spark, store_dir)
-    folders = {table.name: store.compact(table) for table in (LISTINGS, SEARCH_LISTINGS, SEEN_URLS, PAGE_CACHE)}
-    return report("folders merged", store.read(LISTINGS), **folders)
-
-
 def export_flat_tables(spark: SparkSession, store_dir: str, export_dir: str, start_from: str | None = None) -> Outcome:
     """Write both listing tables in flat form to new Parquet folders under ``export_dir``."""
     store = Store(spark, store_dir, start_from)
@@ -86,12 +79,13 @@ def clean_listings(spark: SparkSession, store_dir: str, start_from: str | None =
 def clean_search_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``clean_search_listings``, the typed form of the search table."""
     store = Store(spark, store_dir, start_from)
-    cars = store.replace(CLEAN_SEARCH_LISTINGS, cleaning.clean_search_listings(store.read(SEARCH_LISTINGS)))
+    cars = store.replace(CLEAN_SEARCH_LISTINGS, cleaning.clean_search_listings(spread(store.read(SEARCH_LISTINGS))))
     return report("search listings cleaned", cars, listings=cars.count())
 
 
 def unify_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
     """Write ``unified_listings``: one row per listing with the freshest values of both tables."""
     store = Store(spark, store_dir, start_from)
-    unified = store.replace(UNIFIED_LISTINGS, cleaning.unify_listings(store.read(LISTINGS), store.read(SEARCH_LISTINGS)))
+    combined = cleaning.unify_listings(store.read(LISTINGS), store.read(SEARCH_LISTINGS))
+    unified = store.replace(UNIFIED_LISTINGS, combined)
     return report("listings unified", unified, listings=unified.count())

@@ -12,11 +12,10 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.lists import last_entry, photo_count, quality_tags
+from forecourt.functions.lists import first_named, photo_count, quality_tags
 from forecourt.functions.text import redact
 from forecourt.functions.times import instant
 from forecourt.functions.variants import (
-    as_double,
     as_flag,
     as_integer,
     as_text,
@@ -26,9 +25,10 @@ from forecourt.functions.variants import (
     is_truthy,
     member_count,
     only_string,
+    text_as_double,
 )
 from forecourt.operators.cards import MILEAGE_ATTRIBUTE
-from forecourt.operators.payloads import ENTITIES_PATH, payload_field, with_payload
+from forecourt.operators.payloads import ENTITIES_PATH, may_mention, payload_field, with_payload
 from forecourt.sources.schemas import LISTINGS
 
 # The entity that lists a page's queries, and the name of the query that returns the ad.
@@ -63,15 +63,17 @@ def select_published_ads(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
 
     # Variants sort their keys, so a page with several ad queries is read again for their order.
     names_as_written = f"json_object_keys(get_json_object(script, '$.{ENTITIES_PATH}.{ROOT_ENTITY}'))"
-    query_key = f"get(IF(array_size(names) > 1, {ad_queries(names_as_written)}, names), 0)"
+    candidates = ad_queries("map_keys(queries)")
+    query_key = f"get(IF(array_size({candidates}) > 1, {ad_queries(names_as_written)}, {candidates}), 0)"
     queries = payload_field(f"{ENTITIES_PATH}.{ROOT_ENTITY}", "map<string, struct<ad: variant>>")
+    entities = payload_field(ENTITIES_PATH, "map<string, variant>")
     listing_id = first_truthy(field("ad", "listId"), field("ad", "adId"))
     return (
-        with_payload(pages)
-        .selectExpr("*", f"{payload_field(ENTITIES_PATH, 'map<string, variant>')} AS entities", f"{queries} AS queries")
-        .selectExpr("*", f"{ad_queries('map_keys(queries)')} AS names")
+        with_payload(pages.selectExpr(*keep, f"IF({may_mention(AD_QUERY)}, html, NULL) AS html"))
+        .selectExpr("*", f"{queries} AS queries")
         .selectExpr("*", f"{query_key} AS query_key")
-        .selectExpr("*", f"{resolve_ref('try_element_at(queries, query_key).ad')} AS found")
+        .selectExpr("*", f"{entities} AS entities", "try_element_at(queries, query_key).ad AS node")
+        .selectExpr("*", f"{resolve_ref('node')} AS found")
         .selectExpr(*keep, "entities", "query_key", f"IF({member_count('found')} > 0, found, NULL) AS ad")
         .selectExpr("*", f"IF(ad IS NULL, NULL, {listing_id}) AS listing_id")
     )
@@ -116,22 +118,24 @@ def pivot_detail_params(ads: DataFrame, mapping: Mapping[str, str] = AD_ATTRIBUT
     The last entry of an id wins. Its value is its text, or its number where it has no text.
     Mileage stays unscaled, because the site sends both kilometres and thousands of them.
     """
-    entries = f"""transform(
-        {_attribute_entries("id: string, textValue: variant, numericValue: variant, unit: variant")},
-        entry -> struct(
-            entry.id AS id,
-            IF({is_present("entry.textValue")}, entry.textValue, entry.numericValue) AS value,
-            entry.unit AS unit))"""
-    wanted = {**mapping, "mileage": MILEAGE_ATTRIBUTE}
+    entries = _attribute_entries("id: string, textValue: variant, numericValue: variant, unit: variant")
+    value = f"IF({is_present('entry.textValue')}, entry.textValue, entry.numericValue)"
+    readings = f"transform(entries, entry -> struct({as_text(value)} AS text, {is_present(value)} AS is_present))"
+    mileage = first_named("readings", "ids", MILEAGE_ATTRIBUTE)
     return (
-        ads.selectExpr("*", f"{entries} AS entries")
-        .selectExpr("*", *(f"{last_entry('entries', 'id', name)} AS {column}_entry" for column, name in wanted.items()))
+        ads.selectExpr("*", f"reverse({entries}) AS entries")
         .selectExpr(
-            *ads.columns,
-            *(f"{as_text(f'{column}_entry.value')} AS {column}" for column in mapping),
-            f"{as_double('mileage_entry.value')} AS mileage_raw",
-            f"{as_text('mileage_entry.unit')} AS mileage_unit",
-            f"{is_present('mileage_entry.value')} AS has_mileage",
+            "* EXCEPT (entries)",
+            "entries.id AS ids",
+            f"{readings} AS readings",
+            f"{first_named('entries', 'entries.id', MILEAGE_ATTRIBUTE)}.unit AS unit",
+        )
+        .selectExpr(
+            "* EXCEPT (ids, readings, unit)",
+            *(f"{first_named('readings', 'ids', name)}.text AS {column}" for column, name in mapping.items()),
+            f"{text_as_double(f'{mileage}.text')} AS mileage_raw",
+            f"{as_text('unit')} AS mileage_unit",
+            f"{mileage}.is_present <=> true AS has_mileage",
         )
     )
 
@@ -154,9 +158,7 @@ def count_photos(ads: DataFrame) -> DataFrame:
 
 def with_free_text(ads: DataFrame) -> DataFrame:
     """Add the ``title`` and ``description`` as the seller wrote them, phone numbers included."""
-    return ads.selectExpr("*", f"{field('ad', 'title')} AS title", f"{field('ad', 'description')} AS description").selectExpr(
-        *ads.columns, f"{as_text('title')} AS title", f"{as_text('description')} AS description"
-    )
+    return ads.selectExpr("*", *(f"{as_text(field('ad', name))} AS {name}" for name in ("title", "description")))
 
 
 def with_attribute_names(ads: DataFrame) -> DataFrame:

@@ -11,11 +11,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from forecourt.functions.lists import last_entry, photo_count, quality_tags
+from forecourt.functions.lists import first_named, photo_count, quality_tags
 from forecourt.functions.text import kilometres
 from forecourt.functions.times import instant
 from forecourt.functions.variants import as_flag, as_integer, as_text, first_truthy, is_present, is_truthy, only_string
-from forecourt.operators.payloads import CARDS_PATH, payload_field, with_payload
+from forecourt.operators.payloads import CARDS_PATH, may_mention, payload_field, with_payload
 from forecourt.sources.schemas import SEARCH_LISTINGS
 
 # Listing column -> the card field or attribute key under which the site sends it.
@@ -54,8 +54,9 @@ def explode_search_items(pages: DataFrame, keep: Sequence[str], *fields: str) ->
     ``card`` holds the ids and the declared ``fields``; ``listing_id`` is ``''`` for a card without
     an id. List elements that are not objects count for ``item_pos`` but give no row.
     """
+    # Spark pushes this filter down to the scan, so other kinds of page are neither shuffled nor parsed.
     return (
-        with_payload(pages)
+        with_payload(pages.where(may_mention("componentProps")))
         .selectExpr(*keep, f"posexplode({_cards(*fields)}) AS (item_pos, card)")
         .where("card IS NOT NULL")
         .selectExpr("*", f"{_LISTING_ID} AS listing_id")
@@ -116,9 +117,9 @@ def search_listings(pages: DataFrame, keep: Sequence[str] = (), scraped_at: date
 
 def pivot_search_params(cards: DataFrame, mapping: Mapping[str, str] = CARD_ATTRIBUTES) -> DataFrame:
     """Add one text column per entry of ``mapping``, from the card's last attribute with that key."""
-    entries = (f"{last_entry('card.params.secondary', 'key', key)}.value AS {name}" for name, key in mapping.items())
-    texts = (f"{as_text(name)} AS {name}" for name in mapping)
-    return cards.selectExpr("*", *entries).selectExpr(*cards.columns, *texts)
+    values, keys = "reverse(card.params.secondary.value)", "reverse(card.params.secondary.key)"
+    picked = cards.selectExpr("*", *(f"{first_named(values, keys, key)} AS {name}" for name, key in mapping.items()))
+    return picked.selectExpr(*cards.columns, *(f"{as_text(name)} AS {name}" for name in mapping))
 
 
 def card_attributes(pages: DataFrame, keep: Sequence[str], mapping: Mapping[str, str] = CARD_ATTRIBUTES) -> DataFrame:

@@ -77,7 +77,7 @@ LISTING_RULES = {
     "city": _label("city"),
     "seller_type": _label("seller_type"),
     "listed_at": _iso_instant("list_time"),
-    "equipment": "sort_array(array_except(coalesce(equipment, array()), array(string(NULL))))",
+    "equipment": "sort_array(array_distinct(array_compact(coalesce(equipment, array()))))",
 }
 SEARCH_LISTING_RULES = {
     "price_mad": _PRICE,
@@ -116,7 +116,10 @@ def unify_listings(listings: DataFrame, search_listings: DataFrame) -> DataFrame
             coalesce(card.{column}, detail.{column}), coalesce(detail.{column}, card.{column})) AS {column}"""
         for column in _SHARED_COLUMNS
     )
-    source = "CASE WHEN card.scraped_at IS NULL THEN 'detail' WHEN detail.scraped_at IS NULL THEN 'search' ELSE 'both' END"
+    source = """CASE
+        WHEN card.scraped_at IS NULL THEN 'detail'
+        WHEN detail.scraped_at IS NULL THEN 'search'
+        ELSE 'both' END"""
     return both.selectExpr(
         "listing_id",
         f"{source} AS source",

@@ -84,7 +84,9 @@ def crawl_progress(visits: DataFrame, stored: DataFrame, run: str, order_by: Seq
     visits = visits.drop("listing_ids")
     steps = with_blocks(visits.join(gains, list(order_by), "left"), *order_by)
     steps = over_blocks(steps, [], order_by, gained=running_sum("coalesce(n_new, 0)"))
-    steps = over_blocks(steps, [run], order_by, run_visits=running_sum("1"), seen=running_sum("coalesce(n_listings, 0)"))
+    steps = over_blocks(
+        steps, [run], order_by, run_visits=running_sum("1"), seen=running_sum("coalesce(n_listings, 0)")
+    )
     return steps.selectExpr(
         *visits.columns,
         "run_visits",
@@ -97,9 +99,11 @@ def _pages(searches: DataFrame, first_page: int, last_page: int) -> DataFrame:
     """One row per search and ``search_page``. A long range is expanded by many tasks."""
     ranges = searches.fillna({"first_page": first_page, "last_page": last_page}).where("first_page <= last_page")
     block_end = f"block_start + least(last_page - block_start, {PAGES_PER_BLOCK - 1})"
+    # The number is given because Spark would merge partitions that are still tiny at this point.
+    n_tasks = int(searches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         ranges.selectExpr("*", f"explode(sequence(first_page, last_page, {PAGES_PER_BLOCK})) AS block_start")
-        .repartition(searches.sparkSession.sparkContext.defaultParallelism, "search_id", "block_start")
+        .repartition(n_tasks, "search_id", "block_start")
         .selectExpr(*ranges.columns, f"explode(sequence(block_start, {block_end})) AS search_page")
     )
 

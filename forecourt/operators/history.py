@@ -26,7 +26,8 @@ def price_history(cards: DataFrame) -> DataFrame:
         price_before=previous("price_mad"),
         seen_next=following("fetched_at"),
     )
-    versions = over_blocks(neighbours, ["listing_id"], order, version=running_sum("int(NOT price_mad <=> price_before)"))
+    is_change = "int(NOT price_mad <=> price_before)"
+    versions = over_blocks(neighbours, ["listing_id"], order, version=running_sum(is_change))
     return versions.groupBy("listing_id", F.expr("int(version) AS version"), "price_mad").agg(
         F.expr("min(fetched_at) AS valid_from"),
         F.expr("IF(count(seen_next) = count(*), max(seen_next), NULL) AS valid_to"),
@@ -131,15 +132,13 @@ def price_as_of_card(ads: DataFrame, cards: DataFrame) -> DataFrame:
     Pages and cards go on one timeline per listing and each page takes the card before it, which
     avoids pairing every page with every card. Ties go to the later visit, then the higher card.
     """
-    timeline = materialize(
-        cards.selectExpr(
-            "listing_id",
-            "fetched_at",
-            "struct(visit_seq, -item_pos AS height, price_mad, fetched_at) AS card",
-        ).unionByName(ads.select("listing_id", "fetched_at", "path", "price_mad"), allowMissingColumns=True)
+    best_cards = cards.groupBy("listing_id", "fetched_at").agg(
+        F.expr("max_by(struct(visit_seq, price_mad, fetched_at), struct(visit_seq, -item_pos)) AS card")
     )
+    pages = ads.select("listing_id", "fetched_at", "path", "price_mad")
+    timeline = materialize(best_cards.unionByName(pages, allowMissingColumns=True))
     # Cards have no path and nulls sort first, so a card precedes the pages of the same instant.
-    order = ["fetched_at", "path", "card"]
+    order = ["fetched_at", "path"]
     matched = over_blocks(with_blocks(timeline, "listing_id", *order), ["listing_id"], order, latest=previous("card"))
     return matched.where("path IS NOT NULL").selectExpr(
         "path",

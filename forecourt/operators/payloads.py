@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from forecourt.functions.html import script_text
+from forecourt.functions.literals import text_literal
 
 # The id of the script element that holds the payload, and where each kind of page keeps its data.
 SCRIPT_ID = "__NEXT_DATA__"
@@ -31,6 +32,12 @@ def with_payload(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     )
 
 
+def may_mention(name: str) -> str:
+    r"""SQL for a cheap test that is false only if ``html`` holds this name neither plainly nor in ``\u`` escapes."""
+    escapes = sorted({f"\\u{ord(letter) >> 4:03x}" for letter in name})
+    return f"({' OR '.join(f'contains(html, {text_literal(text)})' for text in [name, *escapes])})"
+
+
 def payload_field(path: str, data_type: str) -> str:
     """SQL for a part of the payload. Whatever does not fit ``data_type`` is null, at any depth."""
     return f"try_variant_get(document, '$[0].{path}', '{data_type}')"

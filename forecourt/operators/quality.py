@@ -40,11 +40,10 @@ def attribute_drift(cards: DataFrame, ads: DataFrame) -> DataFrame:
         ads.selectExpr("'detail'", "fetched_at", "attributes")
     )
     # Every record also counts under a null attribute, which gives the totals in the same pass.
+    attributes = "explode(array_append(coalesce(attributes, array()), NULL)) AS attribute"
     counts = materialize(
-        records.selectExpr(
-            "source", f"{utc_monday('fetched_at')} AS week", "explode(array_append(coalesce(attributes, array()), NULL))"
-        )
-        .groupBy("source", "week", F.col("col").alias("attribute"))
+        records.selectExpr("source", f"{utc_monday('fetched_at')} AS week", attributes)
+        .groupBy("source", "week", "attribute")
         .agg(F.expr("count(*) AS n_records"))
     )
     totals = counts.where("attribute IS NULL").selectExpr("source", "week", "n_records AS all_records")
@@ -98,7 +97,8 @@ def upsert_changes(
     """What a last-wins load of ``batch`` would do to each of its listings, without doing it."""
     compared = sorted(set(stored.columns) - {"listing_id", *ignore})
     content = f"struct({', '.join(compared)})"
-    latest = keep_last(batch.selectExpr("listing_id", *order_by, f"{content} AS new"), ["listing_id"], order_by, "n_pages")
+    pages = batch.selectExpr("listing_id", *order_by, f"{content} AS new")
+    latest = keep_last(pages, ["listing_id"], order_by, count_as="n_pages")
     changed = ", ".join(f"IF(old.{column} <=> new.{column}, NULL, '{column}')" for column in compared)
     erased = " + ".join(f"int(old.{column} IS NOT NULL AND new.{column} IS NULL)" for column in compared)
     action = "CASE WHEN old IS NULL THEN 'inserted' WHEN size(changed_columns) > 0 THEN 'changed' ELSE 'unchanged' END"

@@ -32,6 +32,9 @@ def salted_join(
     """
     if will_be_broadcast(lookup):
         return rows.join(lookup, list(on), how)
+    # A left join cannot broadcast its left side, but a few keys can thin out the right one in place.
+    if will_be_broadcast(keys := rows.select(*on)):
+        lookup = lookup.join(keys, list(on), "left_semi")
 
     key_hash = F.xxhash64(*on).alias("_key_hash")
     hot_keys = F.broadcast(

@@ -17,7 +17,8 @@ WITH lists AS (
         *,
         [coalesce(entry ->> 'textValue', entry ->> 'numericValue') FOR entry IN latest] AS params,
         [CASE WHEN json_type(item) NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN item ->> '$' END FOR item IN
-            json_extract(ad, ['$.title', '$.description', '$.price.withCurrency', '$.sellerType', '$.listTime']) || places
+            json_extract(ad, ['$.title', '$.description', '$.price.withCurrency', '$.sellerType', '$.listTime'])
+            || places
         ] AS texts,
         [CASE (ad -> name)::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
             FOR name IN ['isPremium', 'isUrgent']] AS flags

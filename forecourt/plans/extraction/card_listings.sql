@@ -13,8 +13,10 @@ WITH mileage AS (
     SELECT
         *,
         [CASE WHEN json_type(item) NOT IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN item ->> '$' END FOR item IN
-            json_extract(card, ['$.href', '$.subject', '$.location', '$.cityId', '$.areaId', '$.seller.type', '$.date', '$.category.id'])
-            || [[entry FOR entry IN entries IF (entry ->> 'key') = name][-1] -> 'value' FOR name IN ['regdate', 'bv', 'fuel']]
+            json_extract(card, ['$.href', '$.subject', '$.location', '$.cityId', '$.areaId',
+                '$.seller.type', '$.date', '$.category.id'])
+            || [[entry FOR entry IN entries IF (entry ->> 'key') = name][-1] -> 'value'
+                FOR name IN ['regdate', 'bv', 'fuel']]
         ] AS texts,
         [CASE (card -> name)::VARCHAR WHEN 'true' THEN true WHEN 'false' THEN false END
             FOR name IN ['isShop', 'isPremium', 'isUrgent', 'isHighlighted', 'isCarChecked']] AS flags

@@ -5,7 +5,8 @@ WITH pages AS (
 ), scripts AS (
     SELECT html, regexp_extract([
         element FOR element IN regexp_extract_all(html, '(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)')
-        IF regexp_matches(element, '^<(?i:script)[^>]*\s(?i:id)\s*=\s*("__NEXT_DATA__"|''__NEXT_DATA__''|__NEXT_DATA__[\s>])')
+        IF regexp_matches(
+            element, '^<(?i:script)[^>]*\s(?i:id)\s*=\s*("__NEXT_DATA__"|''__NEXT_DATA__''|__NEXT_DATA__[\s>])')
     ][1], '(?is)^[^>]*>(.*?)(?:</script\s*>)?$', 1) AS script
     FROM pages
 )

@@ -1,6 +1,8 @@
 -- uses: visit_cards
 WITH RECURSIVE images AS (
-    SELECT DISTINCT listing_id, unnest(json_extract(card, '$.images[*]')) AS photo FROM visit_cards WHERE listing_id <> ''
+    SELECT DISTINCT listing_id, unnest(json_extract(card, '$.images[*]')) AS photo
+    FROM visit_cards
+    WHERE listing_id <> ''
 ), photos AS (
     SELECT * FROM images
     WHERE json_type(photo) = 'VARCHAR' AND (photo ->> '$') <> ''

@@ -1,6 +1,10 @@
 -- uses: visit_cards
 WITH runs AS (
-    SELECT search_id, run_id, min(fetched_at) AS started_at, count(DISTINCT visit_seq) FILTER (html IS NULL) AS failed_visits
+    SELECT
+        search_id,
+        run_id,
+        min(fetched_at) AS started_at,
+        count(DISTINCT visit_seq) FILTER (html IS NULL) AS failed_visits
     FROM search_visits
     GROUP BY ALL
 ), members AS (

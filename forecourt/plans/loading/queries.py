@@ -9,8 +9,10 @@ from forecourt.operators import reports
 from forecourt.operators.cards import card_prices
 from forecourt.operators.merge import insert_new
 from forecourt.plans.trial import PARSE_TIME, trial_store
+from forecourt.sources.export import flatten_for_export
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS, SEEN_URLS
 from forecourt.sources.scratch import scratch_path
+from forecourt.sources.store import Store
 from forecourt.sources.tables import read_spread, read_table
 
 
@@ -29,6 +31,20 @@ def ingest_search_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.ingest_search_range(spark, data_dir, trial_store(spark), scraped_at=PARSE_TIME).rows
 
 
+def search_sample_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each visit of the sampled crawl went, with running totals of seen and unique listings."""
+    store = Store(spark, trial_store(spark))
+    search.ingest_search_sample(spark, data_dir, store.root)
+    return store.read(search.SAMPLE_VISITS)
+
+
+def search_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each visit of the range crawl went: failed, its number of listings, or the empty page that ends it."""
+    store = Store(spark, trial_store(spark))
+    search.ingest_search_range(spark, data_dir, store.root)
+    return store.read(search.RANGE_VISITS)
+
+
 def ingest_detail_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings table after the saved ad pages are upserted."""
     return details.ingest_details(spark, data_dir, trial_store(spark), PARSE_TIME).rows
@@ -49,6 +65,11 @@ def export_flat_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.export_flat_tables(spark, trial_store(spark), scratch_path(spark, "export"), data_dir).rows
 
 
+def export_flat_search_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search listings in the flat form in which they are exported."""
+    return flatten_for_export(read_table(spark, data_dir, SEARCH_LISTINGS))
+
+
 def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of stored and priced listings, and of known and pending URLs."""
     return reports.dataset_stats(read_table(spark, data_dir, LISTINGS), read_table(spark, data_dir, SEEN_URLS))

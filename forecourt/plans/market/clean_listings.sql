@@ -3,7 +3,8 @@ WITH tidy AS (
         listing_id, price_mad, equipment,
         round(CASE WHEN mileage_raw < 1000 THEN mileage_raw * 1000 ELSE mileage_raw END) AS km,
         nullif(trim(regexp_replace(columns(['brand', 'model', 'year', 'fuel', 'transmission', 'doors', 'fiscal_power',
-            'condition', 'origin', 'first_owner', 'city', 'seller_type', 'list_time']), '[\s\v\x{85}\p{Z}]+', ' ', 'g')), '')
+            'condition', 'origin', 'first_owner', 'city', 'seller_type', 'list_time']),
+            '[\s\v\x{85}\p{Z}]+', ' ', 'g')), '')
     FROM listings
 )
 SELECT

@@ -1,7 +1,8 @@
 -- uses: rated_cars
 SELECT
-    CASE grouping(car.brand, car.model, car.year) WHEN 0 THEN 'year' WHEN 1 THEN 'model' WHEN 3 THEN 'brand' ELSE 'all' END
-        AS level,
+    CASE grouping(car.brand, car.model, car.year)
+        WHEN 0 THEN 'year' WHEN 1 THEN 'model' WHEN 3 THEN 'brand' ELSE 'all'
+    END AS level,
     coalesce(car.brand, '*') AS brand,
     coalesce(car.model, '*') AS model,
     coalesce(car.year::VARCHAR, '*') AS year,

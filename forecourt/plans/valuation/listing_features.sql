@@ -1,6 +1,9 @@
 -- uses: clean_listings
 WITH cars AS (
-    SELECT car.*, ('0x' || sha256(listing_id)[1])::INTEGER % 4 AS fold, year(scraped_at AT TIME ZONE 'UTC') - car.year AS age
+    SELECT
+        car.*,
+        ('0x' || sha256(listing_id)[1])::INTEGER % 4 AS fold,
+        year(scraped_at AT TIME ZONE 'UTC') - car.year AS age
     FROM clean_listings car JOIN listings USING (listing_id)
 )
 SELECT

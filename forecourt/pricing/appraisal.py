@@ -51,14 +51,9 @@ def price_ranges(cars: DataFrame, coverage: float = 0.8) -> DataFrame:
     points = {"low": (1 - coverage) / 2, "mid": 0.5, "high": (1 + coverage) / 2}
     found = {row.is_vague: row for row in exact_quantiles(ratios, ["is_vague"], "ratio", points).collect()}
     spreads = [found.get(is_vague) or found.get(1 - is_vague) or dict.fromkeys(points, 1.0) for is_vague in (0, 1)]
-    return estimates.where(f"fold = {HELD_OUT_FOLD}").selectExpr(
-        "listing_id",
-        "price_mad",
-        *(
-            f"estimate_mad * {json_literal([spread[point] for spread in spreads], 'array<double>')}[is_vague] AS {point}_mad"
-            for point in points
-        ),
-    )
+    factors = {point: json_literal([spread[point] for spread in spreads], "array<double>") for point in points}
+    bounds = (f"estimate_mad * {factor}[is_vague] AS {point}_mad" for point, factor in factors.items())
+    return estimates.where(f"fold = {HELD_OUT_FOLD}").selectExpr("listing_id", "price_mad", *bounds)
 
 
 def attribute_importance(cars: DataFrame) -> DataFrame:

@@ -33,7 +33,8 @@ def held_out_errors(cars: DataFrame, model: PriceModel, fits: Sequence[Fit], tes
 
     A fit whose fold is empty gives no row.
     """
-    training_prices = cars.groupBy("fold", "price_mad").count().selectExpr("*", f"explode({fits_using_fold(fits)}) AS fit")
+    prices = cars.groupBy("fold", "price_mad").count()
+    training_prices = prices.selectExpr("*", f"explode({fits_using_fold(fits)}) AS fit")
     medians = exact_quantiles(training_prices, ["fit"], "price_mad", {"median": 0.5}, weight="count")
     by_fit = {row.fit: row.asDict() for row in medians.collect()}
     baselines = [by_fit.get(number) for number in range(len(fits))]

@@ -141,7 +141,9 @@ def train(
     return PriceModel(terms, by_slot[0], weights)
 
 
-def train_on_all(cars: DataFrame, settings: Settings = DEFAULT_SETTINGS, terms: Mapping[str, Term] = TERMS) -> PriceModel:
+def train_on_all(
+    cars: DataFrame, settings: Settings = DEFAULT_SETTINGS, terms: Mapping[str, Term] = TERMS
+) -> PriceModel:
     return train(cars, [Fit(FOLDS, settings)], terms)
 
 

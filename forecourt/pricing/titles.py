@@ -17,30 +17,36 @@ from forecourt.operators.skew import salted_join
 from forecourt.pricing.samples import FOLD, HELD_OUT_FOLD
 from forecourt.sources.scratch import materialize
 
-PIECE_LENGTH = 4
+# A word, a word with the next one, and any four letters in a row.
+CLUE_PATTERNS = (r"(\w+)", r"\b(?=(\w++\W++\w++))", r"(?=(\p{L}{4}))")
 
 # A vote is a clue's reliability to this power, so that one sure clue outweighs many vague ones.
 # Votes are whole numbers, whose sums do not depend on the order of addition.
 SHARPNESS = 4
 FULL_VOTE = 10**9
 
+_TEXT_ID = "unhex(md5(text)) AS text_id"
+
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """``(clue, brand, model, vote)`` from examples with a ``title``, ``brand`` and ``model``."""
+    # Counting one miss against every clue keeps those seen once or twice from looking sure.
+    vote = f"ceil({FULL_VOTE} * pow(best.n / (total + 1), {SHARPNESS}))"
     return (
         _clues(examples.groupBy(F.expr("lower(title) AS text"), "brand", "model").count())
         .groupBy("clue", "brand", "model")
         .agg(F.expr("sum(count) AS n"))
         .groupBy("clue")
         .agg(F.expr("max(struct(n, brand, model)) AS best"), F.expr("sum(n) AS total"))
-        .selectExpr("clue", "best.brand", "best.model", f"ceil({FULL_VOTE} * pow(best.n / (total + 1), {SHARPNESS})) AS vote")
+        .selectExpr("clue", "best.brand", "best.model", f"{vote} AS vote")
     )
 
 
 def predict_models(listings: DataFrame, votes: DataFrame) -> DataFrame:
     """``(listing_id, brand, model)`` for every listing, by its ``title``; null where it has none."""
     titles = listings.selectExpr("listing_id", "lower(title) AS text")
-    clues = materialize(_clues(titles.where("text <> ''").select("text").distinct()).selectExpr("xxhash64(text) AS text_id", "clue"))
+    texts = titles.where("text <> ''").select("text").distinct().selectExpr("text", _TEXT_ID)
+    clues = materialize(_clues(texts).drop("text"))
     winners = (
         salted_join(clues, votes, ["clue"], ["text_id"], "inner")
         .groupBy("text_id", "brand", "model")
@@ -48,8 +54,8 @@ def predict_models(listings: DataFrame, votes: DataFrame) -> DataFrame:
         .groupBy("text_id")
         .agg(F.expr("max(struct(votes, brand, model)) AS winner"))
     )
-    keyed = titles.selectExpr("listing_id", "xxhash64(text) AS text_id")
-    return salted_join(keyed, winners, ["text_id"], ["listing_id"]).select("listing_id", "winner.brand", "winner.model")
+    predicted = salted_join(titles.selectExpr("listing_id", _TEXT_ID), winners, ["text_id"], ["listing_id"])
+    return predicted.select("listing_id", "winner.brand", "winner.model")
 
 
 def infer_models(listings: DataFrame, search_listings: DataFrame) -> DataFrame:
@@ -58,8 +64,9 @@ def infer_models(listings: DataFrame, search_listings: DataFrame) -> DataFrame:
     ``held_out`` marks the predictions that can be checked against a listing that was not learned from.
     """
     cars = clean_listings(listings, keep=["title", f"{FOLD} = {HELD_OUT_FOLD} AS is_held_out"])
-    labelled = materialize(cars.select("listing_id", "title", "brand", "model", "is_held_out")).dropna(subset=["brand", "model"])
-    votes = learn_votes(labelled.where("NOT is_held_out AND title <> ''"))
+    cars = materialize(cars.select("listing_id", "title", "brand", "model", "is_held_out"))
+    labelled = cars.dropna(subset=["brand", "model"])
+    votes = materialize(learn_votes(labelled.where("NOT is_held_out AND title <> ''")))
     return (
         predict_models(search_listings, votes)
         .join(labelled.where("is_held_out").select("listing_id", "is_held_out"), "listing_id", "left")
@@ -69,8 +76,5 @@ def infer_models(listings: DataFrame, search_listings: DataFrame) -> DataFrame:
 
 def _clues(texts: DataFrame) -> DataFrame:
     """One row per different ``clue`` of each ``text``. All have the empty clue, so some model always wins."""
-    word = unicode_pattern(r"\w+")
-    piece = unicode_pattern(rf"(?=(\w{{{PIECE_LENGTH}}}))")
-    pair = unicode_pattern(r"\b(?=(\w++\W++\w++))")
-    found = (f"regexp_extract_all(text, {pattern}, {group})" for pattern, group in [(word, 0), (piece, 1), (pair, 1)])
-    return texts.selectExpr("*", f"explode(array_distinct(concat(array(''), {', '.join(found)}))) AS clue")
+    found = ", ".join(f"regexp_extract_all(text, {unicode_pattern(pattern)}, 1)" for pattern in CLUE_PATTERNS)
+    return texts.selectExpr("*", f"explode(array_distinct(concat(array(''), {found}))) AS clue")

@@ -6,6 +6,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.literals import text_literal
 from forecourt.functions.times import utc_text
 
 
@@ -28,6 +29,6 @@ def flatten_for_export(rows: DataFrame, null_if_empty: Collection[str] = ("equip
 
 
 def _json_list(items: str) -> str:
-    """JSON text with a space after each comma, which ``to_json`` on the whole list would omit."""
-    elements = f"transform({items}, item -> coalesce(to_json(cast(item AS variant)), 'null'))"
-    return f"concat('[', array_join({elements}, ', '), ']')"
+    """JSON text with a space after each comma between elements, which ``to_json`` omits."""
+    element_and_comma = text_literal(r'\G\[?(?:null|"(?:[^"\\]|\\.)*+"),')
+    return f"regexp_replace(to_json({items}), {element_and_comma}, '$0 ')"

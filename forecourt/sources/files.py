@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.text import strip
 from forecourt.sources.filesystem import Location
 
+# Spark would start a task for every few dozen files, which costs more than reading them.
+FILES_PER_TASK = 2_000
+
 
 def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     """``(file_name, content)`` for each file directly in ``folder`` whose name ends in ``suffix``.
@@ -19,15 +22,22 @@ def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     depth = len([step for step in Location(spark, str(folder)).uri.split("/") if step]) + 1
     is_direct_child = f"size(split(uri, '/+')) = {depth}"
     file_name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
+    listed = _listed_files(files)
+    n_tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
 
     filled = (
         files.selectExpr("_metadata.file_path AS uri", "content")
         .where(is_direct_child)
         .selectExpr(file_name, "string(content) AS content")
+        .coalesce(n_tasks)
     )
     # Spark lists files of zero bytes but gives no row for them, so they are taken from its listing.
-    listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    empty = listed.where(is_direct_child).selectExpr(file_name, "'' AS content").join(filled, "file_name", "left_anti")
+    empty = (
+        spark.createDataFrame(listed)
+        .where(is_direct_child)
+        .selectExpr(file_name, "'' AS content")
+        .join(filled, "file_name", "left_anti")
+    )
     return filled.unionByName(empty)
 
 
@@ -54,3 +64,9 @@ def split_url_lists(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("file_name", f"posexplode({urls}) AS (position, url)").selectExpr(
         "file_name", "position + 1 AS url_no", "url"
     )
+
+
+def _listed_files(scan: DataFrame) -> pa.Table:
+    """The ``uri`` of every file in a scan, fetched in one call where ``inputFiles`` makes one per file."""
+    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
+    return pa.table({"uri": strings.join(" ", scan._jdf.inputFiles()).split(" ")})  # a URI has no spaces

@@ -25,6 +25,10 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files under this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
         matches = self._fs.globStatus(self._new_path(self._path, pattern))

@@ -17,8 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.merge import keep_last, new_rows, replace_rows
 from forecourt.sources.filesystem import Location
+from forecourt.sources.parquet import find_table, read_parquet
 from forecourt.sources.schemas import Table
-from forecourt.sources.tables import check_columns, find_table, read_parquet
+
+# A folder of this size is not worth rewriting just to have fewer folders.
+LARGE_FOLDER_BYTES = 4 * 1024**3
 
 
 class KeyViolation(ValueError):
@@ -27,7 +30,10 @@ class KeyViolation(ValueError):
 
 @dataclass
 class _Manifest:
-    """``parts`` share no key. ``patches`` replace rows by key, a later patch an earlier one."""
+    """``parts`` share no key. ``patches`` replace rows by key, a later patch an earlier one.
+
+    Each is the name of a folder beside the manifest, or the URI of a linked table.
+    """
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
@@ -36,7 +42,7 @@ class _Manifest:
 
 
 class Store:
-    """The tables under ``root``.
+    """The tables under ``root``. Every write returns the rows that it wrote, as read back.
 
     A table that the store does not have yet starts as the one in the data folder ``start_from``,
     which is linked and not copied, or else empty. Writes are signed with ``run_name``.
@@ -56,43 +62,37 @@ class Store:
         """
         manifest = self._manifest(table)
 
-        def scan(paths: list[str], *extra: str) -> DataFrame:
-            rows = read_parquet(self.spark, table, *paths).selectExpr("*", *extra)
-            if matching is None:
-                return rows
-            return rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
 
+        parts = wanted(self._scan(table, *manifest.parts))
         if not manifest.patches:
-            return scan(manifest.parts)
-        patches = scan(manifest.patches, "_metadata.file_path AS patch_file")
+            return parts
+        patches = wanted(self._scan(table, *manifest.patches).selectExpr("*", "_metadata.file_path AS patch_file"))
         if len(manifest.patches) > 1:
             patches = keep_last(patches, table.key, ["patch_file"])
-        return replace_rows(scan(manifest.parts), patches, table.key)
+        return replace_rows(parts, patches, table.key)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of a batch's ``rows`` whose key the table lacks, found without shuffling the table."""
+        """Those of a batch's ``rows`` whose key the table lacks. ``rows`` is read twice."""
         return rows.join(self.read(table, matching=rows.select(*table.key)), list(table.key), "left_anti")
 
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table, refusing unknown columns and repeated or null keys."""
-        manifest = self._manifest(table)
-        path, written = self._write_part(table, manifest, rows)
-        _check_keys(written, table)
-        self._publish(table, manifest, parts=[path], patches=[])
+    def write(self, table: Table, rows: DataFrame, check_keys: bool = True) -> DataFrame:
+        """Replace the whole table. Unknown columns are refused, and under ``check_keys`` repeated or null keys."""
+        manifest, folder, written = self._write_folder(table, rows)
+        if check_keys:
+            _check_keys(written, table)
+        self._publish(table, manifest, parts=[folder], patches=[])
         return written
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the whole table by rows whose keys the caller has already made unique."""
-        manifest = self._manifest(table)
-        path, written = self._write_part(table, manifest, rows)
-        self._publish(table, manifest, parts=[path], patches=[])
-        return written
+        return self.write(table, rows, check_keys=False)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller has already made unique and found to be new."""
-        manifest = self._manifest(table)
-        path, written = self._write_part(table, manifest, rows)
-        self._publish(table, manifest, [*manifest.parts, path], manifest.patches)
+        manifest, folder, written = self._write_folder(table, rows)
+        self._publish(table, manifest, [*manifest.parts, folder], manifest.patches)
         return written
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -101,25 +101,31 @@ class Store:
 
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add or replace rows whose keys the caller has already made unique."""
-        manifest = self._manifest(table)
-        path, written = self._write_part(table, manifest, rows)
-        self._publish(table, manifest, manifest.parts, [*manifest.patches, path])
+        manifest, folder, written = self._write_folder(table, rows)
+        self._publish(table, manifest, manifest.parts, [*manifest.patches, folder])
         return written
 
     def insert_new(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """First wins: add the earliest row of each key that the table lacks, and return those."""
+        """First wins: add the earliest row of each key that the table lacks."""
         return self.append(table, new_rows(self.read(table), batch, table.key, order_by).select(table.columns))
 
     def upsert(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
-        """Last wins: the latest row of each key replaces any stored one. Returns those rows."""
+        """Last wins: the latest row of each key replaces any stored one."""
         return self.patch(table, keep_last(batch, table.key, order_by).select(table.columns))
 
     def compact(self, table: Table) -> int:
-        """Rewrite a table of several folders as one, which is cheaper to read. Returns how many it had."""
-        manifest = self._manifest(table)
-        if (n_folders := len(manifest.parts) + len(manifest.patches)) > 1:
+        """Apply a table's patches, or else merge its small folders. Returns how many folders became one."""
+        before = self._manifest(table)
+        if before.patches:
             self.replace(table, self.read(table).hint("rebalance"))
-        return n_folders
+            return len(before.parts) + len(before.patches)
+        sizes = {part: Location(self.spark, self._uri(table, part)).size() for part in before.parts}
+        small = [part for part in before.parts if sizes[part] < LARGE_FOLDER_BYTES]
+        if len(small) < 2:
+            return 0
+        _, folder, _ = self._write_folder(table, self._scan(table, *small).hint("rebalance"))
+        self._publish(table, before, [*(part for part in before.parts if part not in small), folder], [])
+        return len(small)
 
     def written_by_this_run(self, table: Table) -> bool:
         """Whether the table's latest write bears this store's ``run_name``."""
@@ -142,19 +148,26 @@ class Store:
         initial = self.start_from and find_table(self.spark, self.start_from, table)
         return _Manifest(parts=[initial] if initial else [])
 
-    def _write_part(self, table: Table, manifest: _Manifest, rows: DataFrame) -> tuple[str, DataFrame]:
-        check_columns(rows, table)
+    def _uri(self, table: Table, folder: str) -> str:
+        return folder if "/" in folder else f"{self.root}/{table.name}/{folder}"
+
+    def _scan(self, table: Table, *folders: str) -> DataFrame:
+        return read_parquet(self.spark, table, *(self._uri(table, folder) for folder in folders))
+
+    def _write_folder(self, table: Table, rows: DataFrame) -> tuple[_Manifest, str, DataFrame]:
+        table.check(rows)
+        manifest = self._manifest(table)
         # Folder names sort by version, which is what orders the patches.
-        path = f"{self.root}/{table.name}/{manifest.version + 1:010d}-{uuid.uuid4().hex}"
-        rows.select(table.columns).write.parquet(path)
-        return path, read_parquet(self.spark, table, path)
+        folder = f"{manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.select(table.columns).write.parquet(self._uri(table, folder))
+        return manifest, folder, self._scan(table, folder)
 
     def _publish(self, table: Table, previous: _Manifest, parts: list[str], patches: list[str]) -> None:
         self._publish_document(table.name, asdict(_Manifest(previous.version + 1, parts, patches, self.run_name)))
 
     def _publish_document(self, name: str, content: dict) -> None:
         path = f"{self.root}/{name}/version-{content['version']:010d}.json"
-        Location(self.spark, path).publish_text(json.dumps(content, indent=1))
+        Location(self.spark, path).publish_text(json.dumps(content))
 
 
 def _check_keys(rows: DataFrame, table: Table) -> None:

@@ -1,4 +1,4 @@
-"""Reading a data folder, which holds each table as a Parquet file or folder ``<name>.parquet``."""
+"""Reading the tables that a job or query is given."""
 
 from __future__ import annotations
 
@@ -7,34 +7,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import in_parallel
-from forecourt.sources.filesystem import Location
+from forecourt.sources.parquet import find_table
 from forecourt.sources.schemas import Table
 from forecourt.sources.sizes import spread
-
-
-class SchemaError(ValueError):
-    """Rows do not have the columns or types of their table."""
-
-
-def find_table(spark: SparkSession, data_dir: str, table: Table) -> str | None:
-    """Where the folder holds this table, or None. A missing folder is an error, not empty data."""
-    location = Location(spark, f"{data_dir}/{table.name}.parquet")
-    if location.exists():
-        return location.uri
-    if not Location(spark, str(data_dir)).exists():
-        raise FileNotFoundError(f"no such data folder: {data_dir}")
-    return None
-
-
-def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
-    """The rows under ``paths`` with the table's declared schema; no paths give an empty table."""
-    return spark.read.schema(table.schema).parquet(*paths)
+from forecourt.sources.store import Store
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder. One that was never written is empty."""
-    path = find_table(spark, data_dir, table)
-    return read_parquet(spark, table, path) if path else read_parquet(spark, table)
+    """A table of a data folder or of a store, with its declared schema. One never written is empty."""
+    return Store(spark, data_dir, start_from=data_dir).read(table)
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -43,27 +24,13 @@ def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> None:
-    """Raise :class:`SchemaError` if a table's files lack a column or hold it with another type.
+    """Raise ``SchemaError`` if a table's files lack a column or hold it with another type.
 
     Reading with a declared schema would turn a missing column into nulls without a word.
     """
 
     def check(table: Table) -> None:
         if path := find_table(spark, data_dir, table):
-            check_columns(spark.read.parquet(path), table, allow_extra=True)
+            table.check(spark.read.parquet(path), allow_extra=True)
 
     in_parallel(spark, *(partial(check, table) for table in tables))
-
-
-def check_columns(rows: DataFrame, table: Table, allow_extra: bool = False) -> None:
-    """Raise :class:`SchemaError`, naming every difference, unless ``rows`` fit the table."""
-    found, declared = dict(rows.dtypes), table.types
-    problems = [
-        f"{name} is {found.get(name, 'missing')}, expected {data_type}"
-        for name, data_type in declared.items()
-        if found.get(name) != data_type
-    ]
-    if not allow_extra:
-        problems += [f"{name} is unknown" for name in found if name not in declared]
-    if problems:
-        raise SchemaError(f"{table.name}: {'; '.join(problems)}")

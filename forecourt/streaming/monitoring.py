@@ -65,10 +65,10 @@ def stream_price_drops(
         priced = card_prices(spread(visits, "visit_seq"), ["visit_seq", "fetched_at"]).where(IS_PLAUSIBLE_PRICE)
         cards = materialize(priced.distinct())
         ids = cards.select("listing_id").distinct()
-        known = store.read(KNOWN_PRICES, matching=ids)
         stored = store.read(SEARCH_LISTINGS, matching=ids).where(IS_PLAUSIBLE_PRICE).select("listing_id", "price_mad")
+        known = materialize(store.read(KNOWN_PRICES, matching=ids).unionByName(stored, allowMissingColumns=True))
         # The alerts go first: once the prices are updated, a repeated batch raises none.
-        store.append_missing(PRICE_DROPS, price_drops(cards, known.unionByName(stored, allowMissingColumns=True)))
+        store.append_missing(PRICE_DROPS, materialize(price_drops(cards, known)))
         store.upsert(KNOWN_PRICES, known.union(cards.select(known.columns)), order_by=["visit_seq", "item_pos"])
 
     return start(read_inbox(spark, inbox_dir, SEARCH_VISITS, pace), commit, store, "price_drops", pace)

@@ -38,7 +38,8 @@ def cache_key(url: str) -> str:
 def arrow_table(schema: str, rows: Iterable[tuple | dict]) -> pa.Table:
     """Rows given as tuples, or as dicts whose missing columns are null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    named = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, fields)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[tuple | dict]) -> DataFrame:

@@ -10,7 +10,7 @@ from forecourt.operators import cleaning, crawl, history, market, quality
 from forecourt.operators.comparables import KM_PER_YEAR, comparable_listings
 from forecourt.operators.links import repost_groups
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEARCHES
-from tests.support import at, cache_key, frame, listing, records, tuples
+from tests.support import at, cache_key, frame, listing, tuples
 
 CARDS = "listing_id string, fetched_at timestamp, visit_seq bigint, item_pos int, price_mad bigint"
 CARS = "listing_id string, brand string, model string, year int, mileage_km bigint, price_mad bigint"
@@ -18,7 +18,9 @@ CARS = "listing_id string, brand string, model string, year int, mileage_km bigi
 
 def test_sample_of_a_long_search_is_ranked_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(crawl, "PAGES_PER_BLOCK", 64)
-    searches = frame(spark, SEARCHES.schema, [(1, "é%{page}/{page}", 1, 2999, None), (2, "x", 1, 9, 0), (3, "x", 3, 2, 5)])
+    searches = frame(
+        spark, SEARCHES.schema, [(1, "é%{page}/{page}", 1, 2999, None), (2, "x", 1, 9, 0), (3, "x", 3, 2, 5)]
+    )
     pages = sorted(range(1, 3000), key=lambda page: cache_key(f"42:{page}"))[:900]
     expected = [(1, n, page, f"é%{page}/{page}", cache_key(f"é%{page}/{page}")) for n, page in enumerate(pages, 1)]
     assert tuples(crawl.sample_pages(searches)) == expected
@@ -36,7 +38,8 @@ def test_price_history_splits_where_the_price_changes(spark, as_if_large):
 
 def test_an_ad_page_takes_the_latest_card_up_to_its_own_time(spark, as_if_large):
     cards = [("a", at(1), 9, 0, 10), ("a", at(2), 1, 0, 20), ("a", at(2), 2, 1, 30), ("a", at(2), 2, 0, None)]
-    ads = [("a", at(0), "before", 10), ("a", at(1.5), "between", 10), ("a", at(2), "same", 10), ("b", at(9), "other", 10)]
+    ads = [("a", at(0), "before", 10), ("a", at(1.5), "between", 10), ("a", at(2), "same", 10)]
+    ads += [("b", at(9), "other", 10)]
     ads = frame(spark, "listing_id string, fetched_at timestamp, path string, price_mad bigint", ads)
     matched = history.price_as_of_card(ads, frame(spark, CARDS, cards * 2))
     assert tuples(matched.drop("listing_id", "detail_price")) == [
@@ -57,10 +60,10 @@ def test_stock_photos_link_no_reposts(spark):
     "raw_column, column, cases",
     [
         ("price_mad", "price_mad", {4_999: None, 5_000: 5_000, 5_000_000: 5_000_000, 5_000_001: None}),
-        ("brand", "brand", {" TAMBURO \tÉolde\n": "tamburo éolde", "　": None}),
+        ("brand", "brand", {" TAMBURO\u00a0\tÉolde\n": "tamburo éolde", "\u3000": None}),
         ("year", "year", {" 2017\n": 2017, "1899": None, "2101": None, "٢٠١٧": None, "2017 ou avant": None}),
         ("doors", "doors", {"5": 5, "3/5": None, "10": None}),
-        ("fiscal_power", "fiscal_power", {"12  cv": 12, "7CV": None, "Plus de 30 CV": None}),
+        ("fiscal_power", "fiscal_power", {"12\u00a0 cv": 12, "7CV": None, "Plus de 30 CV": None}),
         ("first_owner", "first_owner", {"OUI": True, "non ": False, "Ne sait pas": None}),
         ("mileage_raw", "mileage_km", {62.2: 62_200, 0.0005: 1, 1000.5: 1_001, -1.0: None, 3e6: None, math.nan: None}),
         (
@@ -82,7 +85,8 @@ def test_cleaning_rules(spark, raw_column, column, cases):
 
 
 def test_relative_ages_become_posting_times(spark):
-    hours = {"À l'instant": 0, " Il y a 30 minutes": 0.5, "il y a 1 jours": 24, "il y a 2 mois": 1440, "il y a 1 an": 8760}
+    hours = {"À l'instant": 0, " Il y a\u00a030 minutes": 0.5, "il y a 1 jours": 24}
+    hours |= {"il y a 2 mois": 1440, "il y a 1 an": 8760}
     texts = [*hours, "il y a 1000 jours", "il y a 2 moi", "il y a 3 jours environ", None]
     raw = frame(spark, SEARCH_LISTINGS.schema, [listing(str(n), date_text=text) for n, text in enumerate(texts)])
     posted = [time for _, time in tuples(cleaning.clean_search_listings(raw), "listing_id", "posted_at")]
@@ -125,6 +129,5 @@ def test_outliers_need_five_peers_and_more_than_a_factor_of_two(spark):
 
 
 def test_an_empty_table_is_profiled_column_by_column(spark):
-    profile = records(quality.field_completeness(frame(spark, LISTINGS.schema, []), "listings"))
-    assert sorted(row["column_name"] for row in profile) == sorted(LISTINGS.columns)
-    assert {(row["n_rows"], row["n_null"], row["n_distinct"], row["filled_share"]) for row in profile} == {(0, 0, 0, None)}
+    profile = quality.field_completeness(frame(spark, LISTINGS.schema, []), "listings")
+    assert tuples(profile) == [("listings", column, 0, 0, 0, 0, None) for column in sorted(LISTINGS.columns)]

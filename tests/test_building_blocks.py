@@ -47,9 +47,8 @@ def test_merges_equal_loading_row_by_row(spark, stored, observations):
 @pytest.mark.parametrize("by", [["key"], []])
 def test_windows_over_blocks_equal_plain_windows(skewed, as_if_large, by):
     blocked = with_blocks(skewed, *by, "n")
-    found = over_blocks(
-        blocked, by, ["n"], so_far=running_sum("n"), size=group_sum("1"), before=previous("value"), after=following("value")
-    )
+    sums = {"so_far": running_sum("n"), "size": group_sum("1")}
+    found = over_blocks(blocked, by, ["n"], **sums, before=previous("value"), after=following("value"))
     window = "PARTITION BY key" if by else ""
     expected = skewed.selectExpr(
         "*",
@@ -65,7 +64,9 @@ def test_windows_over_blocks_equal_plain_windows(skewed, as_if_large, by):
 def test_exact_quantiles_interpolate_like_numpy(skewed, as_if_large):
     points = {"lowest": 0.0, "p25": 0.25, "median": 0.5, "p90": 0.9, "highest": 1.0}
     groups = skewed.toPandas().dropna().groupby("key")["value"]
-    expected = [(key, len(values), *map(pytest.approx, np.quantile(values, [*points.values()]))) for key, values in groups]
+    expected = [
+        (key, len(values), *map(pytest.approx, np.quantile(values, [*points.values()]))) for key, values in groups
+    ]
     assert tuples(exact_quantiles(skewed, ["key"], "value", points)) == expected
 
 

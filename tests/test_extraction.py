@@ -3,9 +3,9 @@
 import pytest
 
 from forecourt.operators import ads, cards
-from forecourt.operators.payloads import extract_payloads
+from forecourt.operators.payloads import SCRIPT_ID, extract_payloads
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS
-from forecourt.sources.tables import check_columns, read_table
+from forecourt.sources.tables import read_table
 from tests.support import ad_page, at, card, frame, page, physical_plan, records, search_page, tuples
 
 SELLER = {"type": "PRIVATE", "numberOfActiveAds": 3, "name": "SECRET", "phone": "SECRET"}
@@ -44,7 +44,7 @@ def test_a_full_card_fills_every_column_but_not_with_the_seller(spark):
     full |= {"date": "hier", "isShop": False, "isPremium": True, "isUrgent": 1, "isHighlighted": None}
     full |= {"images": ["a", None], "category": {"id": "10"}, "seller": SELLER, "params": {"secondary": entries}}
     rows = cards.search_listings(pages(spark, search_page(full)), scraped_at=at()).drop("item_pos")
-    check_columns(rows, SEARCH_LISTINGS)
+    SEARCH_LISTINGS.check(rows)
     assert tuples(rows) == [
         ("1001", "ad/1", at(), 7, "[Promo] citadine", 85_000, "2017", 120_000, "120,000 km", "Manuelle", "Diesel")
         + ("Rabat", "12", "7", "PRIVATE", False, True, None, None, None, 2, "hier", "10", [])
@@ -64,6 +64,13 @@ def test_cards_are_objects_and_their_id_is_the_first_truthy_one(spark):
     assert [n for _, n in tuples(cards.page_listing_ids(visited, ["n"]), "n", "n_listings")] == [3, None, 0, 0, 0, 0]
 
 
+def test_names_written_with_escapes_are_still_found(spark):
+    search = search_page(card(1)).replace("componentProps", r"component\u0050rops")
+    ad = ad_page({"listId": 2}).replace("getPublishedAd", r"\u0067etPublishedAd")
+    assert tuples(cards.search_listings(pages(spark, search, ad)), "listing_id") == [("1",)]
+    assert tuples(ads.detail_listings(pages(spark, search, ad)), "listing_id") == [("2",)]
+
+
 def test_card_tags_test_the_raw_values(spark):
     def with_mileage(*texts):
         return {"secondary": ["badge", *({"key": "mileage_exact", "fullValue": text} for text in texts)]}
@@ -107,7 +114,7 @@ def test_a_full_ad_fills_every_column_but_not_with_the_seller(spark):
     }
     html = ad_page({"__ref": "Ad:9"}, {"Ad:9": ad, "City:12": {"name": "Rabat"}})
     rows = ads.detail_listings(pages(spark, html), keep=[], scraped_at=at())
-    check_columns(rows, LISTINGS)
+    LISTINGS.check(rows)
     assert tuples(rows) == [
         ("1001", "0.html", at(), "Citadine 0600000001", "Tel [PHONE]", 85_000, "85 000 DH", "B", "M", "2017", 120.0)
         + ("km", "Diesel", "Manuelle", "5", "6 CV", "Bon", "Importée", "Oui", "Rabat", "Centre", "PRIVATE", 3, True)
@@ -163,7 +170,8 @@ def test_the_last_attribute_entry_wins_even_without_a_value(spark):
     }
     bare = {"params": None, "description": "", "seller": {"__ref": "S"}, "media": {"defaultImage": {}}}
     rows = ads.detail_listings(pages(spark, ad_page({"params": params}), ad_page(bare, {"S": SELLER})))
-    filled = {row["path"]: {k: v for k, v in row.items() if v is not None} for row in records(rows.drop("scraped_at", "url"))}
+    found = records(rows.drop("scraped_at", "url"))
+    filled = {row["path"]: {column: value for column, value in row.items() if value is not None} for row in found}
     common = {"listing_id": "", "n_photos": 0}
     assert filled == {
         "0.html": {"path": "0.html", **common, "doors": "", "mileage_unit": "km", "parse_errors": ["no_price"]},
@@ -171,9 +179,11 @@ def test_the_last_attribute_entry_wins_even_without_a_value(spark):
     }
 
 
-@pytest.mark.parametrize("table, parse", [(SEARCH_VISITS, cards.search_listings), (DETAIL_PAGES, ads.identified_listings)])
+@pytest.mark.parametrize(
+    "table, parse", [(SEARCH_VISITS, cards.search_listings), (DETAIL_PAGES, ads.identified_listings)]
+)
 def test_a_page_is_parsed_once_without_shuffle_or_python(spark, data_dir, table, parse):
     plan = physical_plan(parse(read_table(spark, data_dir, table)).where("price_mad > 0 AND fuel = 'Diesel'"))
-    assert plan.count("regexp_extract(html") == 1
+    assert plan.count("parseJson(") == plan.count(f"'{SCRIPT_ID}'") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan

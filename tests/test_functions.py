@@ -17,8 +17,8 @@ def test_mileage_is_the_first_figure_before_km(spark):
         text.kilometres("x"),
         {
             "87,250 km": 87_250,
-            "2 400 km": 2_400,
-            "2 400 KM": 2_400,
+            "2\u00a0400 km": 2_400,
+            "2\u202f400 KM": 2_400,
             "0km": 0,
             "١٢٠ km": 120,
             "۴۵ km": 45,
@@ -42,7 +42,7 @@ def test_mileage_is_the_first_figure_before_km(spark):
 def test_phone_numbers_are_redacted_and_stay_so(spark):
     cases = {
         "Tel 0600000001": "Tel [PHONE]",
-        "06 00 00 00 01": "[PHONE]",
+        "06\u00a000 00 00 01": "[PHONE]",
         "05.00.00.00.01 ou +212 7-00-00-00-01": "[PHONE] ou [PHONE]",
         "00212600000001": "[PHONE]",
         "06٠٠٠٠٠٠٠١": "[PHONE]",
@@ -67,8 +67,8 @@ def test_text_constants_survive_quotes_escapes_and_variables(spark):
 
 
 def test_unicode_white_space(spark):
-    check(spark, text.strip("x"), {"\t a  b 　": "a  b", " ": ""})
-    check(spark, text.squeeze("x"), {"\t a \n b ": "a b"})
+    check(spark, text.strip("x"), {"\t a  b\u00a0\u3000": "a  b", " ": ""})
+    check(spark, text.squeeze("x"), {"\t a\u2009\n b\u00a0": "a b"})
 
 
 def test_script_is_found_in_any_spelling_and_past_decoys(spark):
@@ -125,7 +125,8 @@ def test_json_values_are_read_by_their_type(spark):
     check(spark, variants.as_text(value), {"5": "5", "1.5": "1.5", '"true"': "true", '"[x]"': "[x]", '""': "", **unfit})
     unfit |= dict.fromkeys(['"Sur demande"', '""', '"NaN"', '"12d"'])
     check(spark, variants.as_integer(value), {"7.9": 7, "-7.9": -7, '"7.9"': 7, "1e3": 1000, str(2**63): None, **unfit})
-    check(spark, variants.as_double(value), {"62.2": 62.2, '"120"': 120.0, '"1e3"': 1000.0, **unfit})
+    as_double = variants.text_as_double(variants.as_text(value))
+    check(spark, as_double, {"62.2": 62.2, '"120"': 120.0, '"1e3"': 1000.0, **unfit})
     check(spark, variants.as_flag(value), {"true": True, "false": False, "1": None, '"true"': None, "null": None})
 
 

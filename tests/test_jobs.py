@@ -16,10 +16,10 @@ from forecourt.sources.schemas import (
     SEARCH_VISITS,
     SEARCHES,
     SEEN_URLS,
+    SchemaError,
     Table,
 )
 from forecourt.sources.store import Store
-from forecourt.sources.tables import SchemaError
 from tests.support import (
     at,
     cache_key,
@@ -57,7 +57,8 @@ def test_range_crawl_skips_failures_stops_when_empty_and_caches_only_visited_pag
 
     rows, figures = search.ingest_search_range(spark, inputs, store_dir)
     store = Store(spark, store_dir)
-    assert tuples(rows, "search_id", "search_page", "listing_id") == [(1, 1, "a"), (1, 1, "a"), (1, 3, "b"), (2, 5, "c")]
+    found = tuples(rows, "search_id", "search_page", "listing_id")
+    assert found == [(1, 1, "a"), (1, 1, "a"), (1, 3, "b"), (2, 5, "c")]
     assert [row[-1] for row in tuples(store.read(search.RANGE_VISITS))] == ["ok", "failed", "ok", "empty", "ok"]
     assert tuples(store.read(PAGE_CACHE), "cache_key") == sorted((cache_key(f"s/{n}"),) for n in (1, 3, 4, 5))
     assert figures == {"visits": 5, "failed": 1, "seen": 4}
@@ -105,7 +106,8 @@ def test_latest_ad_page_replaces_the_whole_row(spark, inputs, store_dir):
 def test_page_folder_is_loaded_by_name_and_compacted_once(spark, tmp_path, store_dir):
     folder = tmp_path / "pages"
     folder.mkdir()
-    for name, html in {"b": priced_ad_page(1, 20), "a": priced_ad_page(1, 10), "c": search_page(card(2)), "d": ""}.items():
+    pages = {"b": priced_ad_page(1, 20), "a": priced_ad_page(1, 10), "c": search_page(card(2)), "d": ""}
+    for name, html in pages.items():
         (folder / f"{name}.html").write_text(html)
     rows, figures = details.ingest_page_folder(spark, str(folder), store_dir)
     assert tuples(rows, "listing_id", "url", "price_mad") == [("1", "b.html", 20)]
@@ -196,8 +198,12 @@ def test_export_refuses_to_overwrite(spark, inputs, store_dir, tmp_path):
     assert tuples(flat, "is_shop", "parse_errors") == [(1, '["no_price"]')]
 
 
-def test_command_line_runs_a_job_and_prints_its_figures(spark, inputs, store_dir, capsys):
-    deliver(inputs, SEARCH_VISITS, visit(1, search_page(card(1, 5))))
-    cli.main(["ingest-search-visits", "--input-dir", inputs, "--store-dir", store_dir, "--scraped-at", at().isoformat()])
+def test_command_line_runs_a_job_and_queries_its_store(spark, inputs, store_dir, tmp_path, capsys):
+    deliver(inputs, SEARCH_VISITS, visit(1, search_page(card(1, 5, cityId=7))))
+    cli.main(
+        ["ingest-search-visits", "--input-dir", inputs, "--store-dir", store_dir, "--scraped-at", at().isoformat()]
+    )
     assert json.loads(capsys.readouterr().out) == {"unique_listings": 1, "with_price": 1}
     assert tuples(Store(spark, store_dir).read(SEARCH_LISTINGS), "scraped_at") == [(at(),)]
+    cli.main(["query", "city_supply", "--data-dir", store_dir, "--output-dir", str(tmp_path / "cities")])
+    assert tuples(spark.read.parquet(str(tmp_path / "cities")), "city_id", "n_listings") == [("7", 1)]

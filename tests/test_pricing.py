@@ -50,7 +50,7 @@ def test_ridge_fits_equal_direct_solutions(spark):
     targets = values @ [3, 1, -2, 0, 0.5] + chance.standard_cauchy(300) / 10
     folds = chance.integers(3, size=300)
     rows = [
-        (int(fold), target, [{"slot": int(slot), "value": row[slot]} for slot in chance.permutation(np.flatnonzero(row))])
+        (int(fold), target, [(int(slot), row[slot]) for slot in chance.permutation(np.flatnonzero(row)[1:])])
         for fold, target, row in zip(folds, targets, values)
     ]
     design = frame(spark, "fold int, target double, features array<struct<slot: int, value: double>>", rows)
@@ -75,6 +75,7 @@ def test_saved_model_prices_held_out_listings_well(spark, data_dir, store_dir, c
     assert figures["model_error"] == pytest.approx(error(held_out["estimate_mad"], held_out["price_mad"]))
     assert figures["baseline_error"] == pytest.approx(error(training["price_mad"].median(), held_out["price_mad"]))
     assert figures["model_error"] < figures["baseline_error"] / 4
+    assert set(tuples(rows)) < set(tuples(jobs.price_listings(spark, store_dir, data_dir).rows))
 
 
 def test_rows_outside_a_fit_do_not_affect_it_even_through_the_vocabulary(cars):
@@ -110,13 +111,14 @@ def test_odd_cars_get_plausible_estimates_that_their_explanations_add_up_to(spar
 def test_tuning_chooses_and_saves_the_least_mean_error(spark, data_dir, store_dir, cars):
     trials, prices = table(jobs.tune_price_model(spark, store_dir, data_dir).rows), table(cars)
     assert len(trials) == 16 and trials["settings"].nunique() == 4
-    assert (trials["chosen"] == (trials["candidate"] == trials.groupby("candidate")["model_error"].mean().idxmin())).all()
+    best = trials.groupby("candidate")["model_error"].mean().idxmin()
+    assert (trials["chosen"] == (trials["candidate"] == best)).all()
     for trial in trials.itertuples():
         test, training = (prices[(prices["fold"] == trial.fold) == side]["price_mad"] for side in (True, False))
         assert (trial.n_train, trial.n_test) == (len(training), len(test))
         assert trial.baseline_error == pytest.approx(error(training.median(), test))
         assert trial.model_error < trial.baseline_error / 2
-    assert len(PriceModel.load(Store(spark, store_dir), jobs.PRICE_MODEL).weights) == 1
+    assert len(PriceModel.load(Store(spark, store_dir), jobs.PRICE_MODEL).intercepts) == 1
 
 
 def test_backtest_trains_on_earlier_months_only(cars):
@@ -137,7 +139,8 @@ def test_ranges_cover_about_four_in_five_held_out_prices(cars):
 
 def test_halving_a_price_makes_a_bargain_without_moving_its_estimate(cars):
     before = table(appraisal.find_bargains(cars)).set_index("listing_id")
-    assert error(before["estimate_mad"], before["price_mad"]) < error(before["price_mad"].median(), before["price_mad"]) / 4
+    prices = before["price_mad"]
+    assert error(before["estimate_mad"], prices) < error(prices.median(), prices) / 4
     fair = (before["price_ratio"] - 1).abs().idxmin()
     cheaper = cars.withColumn("price_mad", F.expr(f"IF(listing_id = '{fair}', price_mad div 2, price_mad)"))
     after = table(appraisal.find_bargains(cheaper)).set_index("listing_id")
@@ -193,7 +196,8 @@ def test_titles_tell_the_model_of_held_out_listings(spark, data_dir, listings):
 
 
 def test_titles_survive_typos_case_and_shared_model_names(spark, as_if_large):
-    examples = [(f"{b} {m} diesel", b, m) for b, m in [("alpha", "van")] * 3 + [("beta", "van"), ("beta", "roadster")] * 2]
+    labels = [("alpha", "van")] * 3 + [("beta", "van"), ("beta", "roadster")] * 2
+    examples = [(f"{brand} {name} diesel", brand, name) for brand, name in labels]
     votes = titles.learn_votes(frame(spark, "title string, brand string, model string", examples))
     answers = {"BETA VAN": ("beta", "van"), "roadstr": ("beta", "roadster"), "؟": ("alpha", "van")}
     answers |= dict.fromkeys(["", None], (None, None))

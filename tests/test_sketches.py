@@ -14,7 +14,8 @@ from tests.support import at, deliver, frame, records, tuples
 
 def test_coverage_is_within_five_percent(spark):
     cards = spark.range(300_000).selectExpr(
-        "timestamp_seconds(id * 4) AS fetched_at", "IF(id % 3 = 0, 'promoted', string(id div 5 + id % 999)) AS listing_id"
+        "timestamp_seconds(id * 4) AS fetched_at",
+        "IF(id % 3 = 0, 'promoted', string(id div 5 + id % 999)) AS listing_id",
     )
     exact = cards.selectExpr("unix_seconds(fetched_at) div 86400 AS day", "listing_id").toArrow().to_pandas()
     rows = tuples(sketches.coverage(sketches.daily_sketches(cards)))
@@ -26,7 +27,9 @@ def test_coverage_is_within_five_percent(spark):
 
 
 def test_price_spread_is_within_one_percent_of_the_rank(spark):
-    listings = spark.range(60_000).selectExpr("IF(id % 3 = 0, NULL, string(id % 4)) AS fuel", "id * id % 999983 AS price_mad")
+    listings = spark.range(60_000).selectExpr(
+        "IF(id % 3 = 0, NULL, string(id % 4)) AS fuel", "id * id % 999983 AS price_mad"
+    )
     exact = listings.where("price_mad >= 5000").fillna("").toArrow().to_pandas().groupby("fuel")["price_mad"]
     rows = tuples(sketches.price_spread(listings, ["fuel"]))
     assert [row[:2] for row in rows] == list(exact.size().items())

@@ -1,17 +1,19 @@
 """The store, data folders, file folders and the flat export."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.jobs.maintenance import compact_tables
 from forecourt.sources.export import flatten_for_export
 from forecourt.sources.files import read_html_pages, read_seed_urls
 from forecourt.sources.filesystem import Location
-from forecourt.sources.schemas import LISTINGS, SEEN_URLS, Table
-from forecourt.sources.scratch import materialize
+from forecourt.sources.schemas import LISTINGS, SEEN_URLS, SchemaError, Table
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import KeyViolation, Store
-from forecourt.sources.tables import SchemaError, check_inputs, read_table
+from forecourt.sources.tables import check_inputs, read_table
 from tests.support import at, deliver, frame, stop_before_publishing, tuples
 
 A, B, C = ("a", "first", True), ("b", None, False), ("c", "", False)
@@ -68,10 +70,30 @@ def test_loads_write_only_their_changes_and_later_patches_win(spark, inputs, sto
     assert tuples(reopened.read(SEEN_URLS)) == expected
     assert tuples(reopened.read(SEEN_URLS, matching=urls(spark, A, B).select("url"))) == expected[:2]
     assert tuples(at_first) == [A]
-    assert [reopened.compact(SEEN_URLS), reopened.compact(SEEN_URLS)] == [4, 1]
+    assert [reopened.compact(SEEN_URLS), reopened.compact(SEEN_URLS)] == [4, 0]
     assert tuples(reopened.read(SEEN_URLS)) == expected
 
 
+def test_compaction_leaves_large_folders_and_a_store_can_be_copied(spark, store_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.store.LARGE_FOLDER_BYTES", 50_000)
+    store = Store(spark, store_dir)
+    many = spark.range(5_000).selectExpr("sha(string(id)) AS url", "'' AS discovered", "true AS fetched")
+    large = store.write(SEEN_URLS, many)
+    for row in (A, B):
+        store.append(SEEN_URLS, urls(spark, row))
+    assert compact_tables(spark, store_dir).figures[SEEN_URLS.name] == 2
+    assert set(large.inputFiles()) < set(store.read(SEEN_URLS).inputFiles())
+    assert read_table(spark, str(shutil.copytree(store_dir, tmp_path / "copy")), SEEN_URLS).count() == 5_002
+
+
+def test_scratch_of_a_scope_is_discarded_and_no_other(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = materialize(kept).inputFiles()
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert kept.count() == 3
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     location = Location(spark, str(tmp_path / "note.json"))
     location.publish_text("première")
@@ -88,7 +110,7 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 def test_a_page_folder_gives_its_own_html_files_whole(spark, tmp_path):
     folder = tmp_path / "saved pages"
-    pages = {"a": "﻿é\r\n🚗\n", "empty": "", "b c+%41.x": "text", "à vide": ""}
+    pages = {"a": "\ufeffé\r\n🚗\n", "empty": "", "b c+%41.x": "text", "à vide": ""}
     for subfolder in ("day=1", "more.html"):
         (folder / subfolder).mkdir(parents=True)
         (folder / subfolder / "nested.html").write_text("nested")
@@ -101,10 +123,12 @@ def test_a_page_folder_gives_its_own_html_files_whole(spark, tmp_path):
 
 
 def test_url_lists_lose_comments_and_blanks_but_not_repeats(spark, tmp_path):
-    (tmp_path / "a.txt").write_bytes("\n  # note\r\nu#top\r\t u # why\n \nnot a URL ".encode())
+    (tmp_path / "a.txt").write_bytes("\n  # note\r\nu#top\r\t u\u00a0# why\n \nnot a URL ".encode())
     (tmp_path / "comments.txt").write_text("# nothing here")
     (tmp_path / "empty.txt").touch()
-    assert tuples(read_seed_urls(spark, str(tmp_path))) == [("a.txt", 1, "u"), ("a.txt", 2, "u"), ("a.txt", 3, "not a URL")]
+    assert tuples(read_seed_urls(spark, str(tmp_path))) == [
+        ("a.txt", 1, "u"), ("a.txt", 2, "u"), ("a.txt", 3, "not a URL")
+    ]
 
 
 def test_flat_form_of_lists_flags_and_times(spark):

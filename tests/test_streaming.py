@@ -63,9 +63,13 @@ def test_search_ingest_commits_each_batch_and_resumes(inputs, store, catch_up):
 
 def test_a_late_ad_page_never_replaces_a_newer_one(inputs, store, catch_up):
     deliver(inputs, LISTINGS, listing("a", price_mad=1, scraped_at=at(999)), listing("kept", price_mad=2))
-    deliver(inputs, DETAIL_PAGES, ("p", None, at(5), priced_ad_page("a", None)), ("q", None, at(5), priced_ad_page("b", 3)))
+    deliver(
+        inputs, DETAIL_PAGES, ("p", None, at(5), priced_ad_page("a", None)), ("q", None, at(5), priced_ad_page("b", 3))
+    )
     catch_up(ingest.stream_detail_upsert, start_from=inputs)
-    deliver(inputs, DETAIL_PAGES, ("z", None, at(4), priced_ad_page("a", 4)), ("r", None, at(5), priced_ad_page("b", 5)))
+    deliver(
+        inputs, DETAIL_PAGES, ("z", None, at(4), priced_ad_page("a", 4)), ("r", None, at(5), priced_ad_page("b", 5))
+    )
     with stop_before_publishing(ingest.LISTING_SOURCES):
         catch_up(ingest.stream_detail_upsert, start_from=inputs)
     catch_up(ingest.stream_detail_upsert, start_from=inputs)
@@ -123,7 +127,9 @@ def test_fetch_health_corrects_old_hours_and_counts_copies_once(inputs, store, c
         catch_up(monitoring.stream_fetch_health)
     deliver(inputs, RESPONSES, success, (4, "u", None, at(), None), (5, "u", 200, at(0.5), None))
     catch_up(monitoring.stream_fetch_health)
-    assert tuples(store.read(monitoring.FETCH_HEALTH)) == [(at(), 4, 1, 1, 0, 1, 1, 0.75), (at(999), 1, 0, 0, 1, 0, 0, 1.0)]
+    assert tuples(store.read(monitoring.FETCH_HEALTH)) == [
+        (at(), 4, 1, 1, 0, 1, 1, 0.75), (at(999), 1, 0, 0, 1, 0, 0, 1.0)
+    ]
 
 
 def test_each_price_drop_is_raised_exactly_once(inputs, store, catch_up):
