@@ -23,6 +23,7 @@ JOBS = (
     search.ingest_search_visits,
     search.ingest_search_sample,
     search.ingest_search_range,
+    details.parse_details,
     details.ingest_details,
     details.ingest_page_folder,
     cache.update_page_cache,

@@ -17,10 +17,19 @@ from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_spread
 
-# The pages of the latest load that held no ad.
+# The pages of the latest run that held no ad.
 REJECTED_PAGES = Table("rejected_pages", ("path",), "path string")
 
 
+def parse_details(spark: SparkSession, input_dir: str, store_dir: str, scraped_at: datetime | None = None) -> Outcome:
+    """Parse saved ad pages without loading them: count them, and list those that hold no ad."""
+    store = open_store(spark, input_dir, store_dir, DETAIL_PAGES)
+    parsed = _parse(read_spread(spark, input_dir, DETAIL_PAGES), ["path"], scraped_at)
+    _list_rejected(store, parsed)
+    totals = parsed.selectExpr("count(*) AS pages", "count(listing_id) AS parsed")
+    return report("ad pages parsed", parsed.where("listing_id IS NOT NULL"), totals)
+
+
 def ingest_details(spark: SparkSession, input_dir: str, store_dir: str, scraped_at: datetime | None = None) -> Outcome:
     """Upsert saved ad pages, so that each listing shows its latest fetch."""
     store = open_store(spark, input_dir, store_dir, DETAIL_PAGES, LISTINGS)
@@ -43,11 +52,19 @@ def ingest_page_folder(
 
 
 def _load(store: Store, pages: DataFrame, order_by: Sequence[str], scraped_at: datetime | None) -> Outcome:
-    parsed = materialize(detail_listings(pages, order_by, scraped_at, with_rejected=True))
+    parsed = _parse(pages, order_by, scraped_at)
     in_parallel(
         store.spark,
         lambda: store.upsert(LISTINGS, parsed.where("listing_id <> ''"), order_by),
-        lambda: store.replace(REJECTED_PAGES, parsed.where("listing_id IS NULL").select("path")),
+        lambda: _list_rejected(store, parsed),
     )
     table = store.read(LISTINGS)
     return report("ad pages loaded", table, parse_yield(parsed), dataset_stats(table, store.read(SEEN_URLS)))
+
+
+def _parse(pages: DataFrame, keep: Sequence[str], scraped_at: datetime | None) -> DataFrame:
+    return materialize(detail_listings(pages, keep, scraped_at, with_rejected=True))
+
+
+def _list_rejected(store: Store, parsed: DataFrame) -> None:
+    store.replace(REJECTED_PAGES, parsed.where("listing_id IS NULL").select("path"))

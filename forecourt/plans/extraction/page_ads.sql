@@ -10,7 +10,11 @@ WITH states AS (
         try_cast(entities['ROOT_QUERY'] AS MAP(VARCHAR, JSON))[query_key] -> 'ad' AS node
     FROM states
 ), resolved AS (
-    SELECT *, CASE WHEN json_exists(node, '__ref') THEN entities[node ->> '__ref'] ELSE node END AS found FROM queries
+    SELECT *, CASE
+        WHEN json_type(node, '__ref') = 'VARCHAR' THEN entities[node ->> '__ref']
+        WHEN NOT json_exists(node, '__ref') THEN node
+    END AS found
+    FROM queries
 )
 SELECT
     html,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.jobs.details import parse_details
 from forecourt.operators import ads, cards, payloads, privacy
-from forecourt.plans.trial import PARSE_TIME
+from forecourt.plans.trial import PARSE_TIME, trial_store
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, PAGE_CACHE, SEARCH_VISITS
 from forecourt.sources.tables import read_spread
 
@@ -43,7 +44,7 @@ def select_published_ads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_page_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every saved ad page as a typed listing row with a redacted description and quality tags."""
-    return ads.detail_listings(read_spread(spark, data_dir, DETAIL_PAGES), ["path"], PARSE_TIME)
+    return parse_details(spark, data_dir, trial_store(spark), PARSE_TIME).rows
 
 
 def pivot_ad_params(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 WITH ways AS (
     SELECT html, [
         CASE
-            WHEN json_exists(node, '__ref') THEN if(map_contains(entities, node ->> '__ref'), 'pointer', 'dangling')
+            WHEN json_type(node, '__ref') = 'VARCHAR' AND map_contains(entities, node ->> '__ref') THEN 'pointer'
+            WHEN json_exists(node, '__ref') THEN 'dangling'
             WHEN len(json_keys(node)) > 0 THEN 'inline'
             ELSE 'absent'
         END FOR node IN json_extract(ad, ['$.location.city', '$.location.area'])] AS via

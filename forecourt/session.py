@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 TUNING = {
     # The default of 4,096 rows would hold hundreds of megabytes of HTML in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM does not compile longer methods, so wide projections are faster split up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Splitting a hot join key is worth one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
@@ -23,6 +25,11 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply those of the settings that the session leaves unset, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]

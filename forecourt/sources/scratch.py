@@ -15,6 +15,7 @@ from functools import cache
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.session import is_local
 from forecourt.sources.filesystem import TemporaryFolder
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
@@ -50,11 +51,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder
-    if context.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
 

@@ -8,18 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.session import set_defaults
+from forecourt.session import is_local, set_defaults
+from forecourt.sources.filesystem import Location
+from forecourt.sources.parquet import find_table
 from forecourt.sources.schemas import Table
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.store import Store
 
-# State that never expires has to live on disk, and be saved as changes rather than as a whole.
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -37,11 +33,14 @@ CATCH_UP = Pace()
 
 
 def read_inbox(spark: SparkSession, inbox_dir: str, table: Table, pace: Pace) -> DataFrame:
-    """The Parquet files that arrive for a table, with its declared schema."""
+    """The Parquet files that arrive for a table, with its declared schema. None need have arrived yet."""
+    folder = Location(spark, f"{inbox_dir}/{table.name}.parquet")
+    if not find_table(spark, inbox_dir, table):
+        folder.make_folder()
     reader = spark.readStream.schema(table.schema)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
-    return reader.parquet(f"{inbox_dir}/{table.name}.parquet")
+    return reader.parquet(folder.uri)
 
 
 def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, name: str, pace: Pace) -> StreamingQuery:
@@ -53,7 +52,7 @@ def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, na
             commit(batch)
 
     # A stream copies the session's settings when it starts, so they can be put back afterwards.
-    borrowed = set_defaults(rows.sparkSession, _STATE_DEFAULTS)
+    borrowed = set_defaults(rows.sparkSession, _state_settings(rows.sparkSession))
     try:
         return (
             rows.writeStream.outputMode("update")
@@ -65,3 +64,15 @@ def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, na
     finally:
         for setting in borrowed:
             rows.sparkSession.conf.unset(setting)
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """State that never expires has to live on disk, and be saved as changes rather than as a whole."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Every partition is a database of its own, and the default of 200 swamps one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings

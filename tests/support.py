@@ -144,8 +144,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     def in_order(table: pa.Table) -> list[dict]:
         return sorted(table.to_pylist(), key=lambda row: repr([v for v in row.values() if not isinstance(v, float)]))
 
-    assert actual.column_names == expected.column_names
-    assert actual.num_rows == expected.num_rows
+    assert actual.column_names == expected.column_names, f"{actual.column_names} != {expected.column_names}"
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows instead of {expected.num_rows}"
     for found, wanted in zip(in_order(actual), in_order(expected.cast(actual.schema))):
         loosely = {name: pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for name, v in wanted.items()}
-        assert found == loosely, f"{found} != {wanted}"
+        differences = {name: (found[name], wanted[name]) for name in found if found[name] != loosely[name]}
+        assert not differences, f"{differences} in {found}"

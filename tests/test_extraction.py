@@ -3,7 +3,7 @@
 import pytest
 
 from forecourt.operators import ads, cards
-from forecourt.operators.payloads import SCRIPT_ID, extract_payloads
+from forecourt.operators.payloads import extract_payloads
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS
 from forecourt.sources.tables import read_table
 from tests.support import ad_page, at, card, frame, page, physical_plan, records, search_page, tuples
@@ -184,6 +184,6 @@ def test_the_last_attribute_entry_wins_even_without_a_value(spark):
 )
 def test_a_page_is_parsed_once_without_shuffle_or_python(spark, data_dir, table, parse):
     plan = physical_plan(parse(read_table(spark, data_dir, table)).where("price_mad > 0 AND fuel = 'Diesel'"))
-    assert plan.count("parseJson(") == plan.count(f"'{SCRIPT_ID}'") == 1
+    assert plan.count("parseJson(") == plan.count(r"\A(?:[^<]+|") == 1
     assert "Exchange" not in plan
     assert "Python" not in plan

@@ -120,6 +120,12 @@ def test_a_late_finding_moves_the_wait_to_an_earlier_download(inputs, store, cat
     ]
 
 
+def test_a_stream_starts_before_one_of_its_inputs_has_delivered(inputs, store, catch_up):
+    deliver(inputs, FOUND_URLS, (1, "a", None, at()))
+    catch_up(frontier.stream_discovery_latency)
+    assert tuples(store.read(frontier.DISCOVERY_LATENCY)) == [("a", at(), None, None)]
+
+
 def test_fetch_health_corrects_old_hours_and_counts_copies_once(inputs, store, catch_up):
     success = (1, "u", 200, at(0.1), "")
     deliver(inputs, RESPONSES, success, success, (2, "u", 429, at(0.9), "slow down"), (3, "u", 500, at(999), ""))
