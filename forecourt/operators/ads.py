@@ -2,7 +2,7 @@
 
 An ad page carries a map of *entities* that refer to each other by ``{"__ref": key}`` pointers.
 Pointers mean nothing outside their page, so they are resolved within the row and the whole
-extraction is one narrow stage. The seller's name and phone are never read.
+extraction is one narrow stage. The seller's name and phone reach no column.
 """
 
 from __future__ import annotations

@@ -30,6 +30,9 @@ CARD_FLAGS = {
 CARD_ATTRIBUTES = {"year": "regdate", "transmission": "bv", "fuel": "fuel"}
 MILEAGE_ATTRIBUTE = "mileage_exact"
 
+# The step of the path to the cards that only search pages have.
+_SEARCH_PAGE_KEY = "componentProps"
+
 _LINK_FIELD = "href: variant"
 _PRICE_FIELD = "price: struct<value: variant>"
 _PARAMS_FIELD = "params: struct<secondary: array<struct<key: string, value: variant, fullValue: variant>>>"
@@ -56,7 +59,7 @@ def explode_search_items(pages: DataFrame, keep: Sequence[str], *fields: str) ->
     """
     # Spark pushes this filter down to the scan, so other kinds of page are neither shuffled nor parsed.
     return (
-        with_payload(pages.where(may_mention("componentProps")))
+        with_payload(pages.where(may_mention(_SEARCH_PAGE_KEY)))
         .selectExpr(*keep, f"posexplode({_cards(*fields)}) AS (item_pos, card)")
         .where("card IS NOT NULL")
         .selectExpr("*", f"{_LISTING_ID} AS listing_id")

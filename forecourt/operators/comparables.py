@@ -1,9 +1,10 @@
 """The exact nearest priced listings of every car, without comparing all cars of a model.
 
-The priced cars of one model and year lie on a *line*, ordered by mileage, and the nearest ones on
-a line are next to where a car's own mileage would fall. A first search on the car's own line
-bounds how far away its comparables can be. A second visits only the other years within that
-bound, which on a dense market is usually none.
+Cars of the same model, year and mileage stand on one *spot* and share their neighbours. The priced
+cars of a model and year, the *offers*, lie on a *line* ordered by mileage, and the nearest ones on
+a line are next to where a spot's own mileage would fall. A first search on the spot's own line
+bounds how far away its neighbours can be. A second visits only the other years within that bound,
+which on a dense market is usually none.
 """
 
 from __future__ import annotations
@@ -12,14 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import salted_join
-from forecourt.operators.windows import group_sum, over_blocks, running_sum
+from forecourt.operators.windows import over_blocks, running_sum
 from forecourt.sources.scratch import materialize
-from forecourt.sources.sizes import spread
 
 # A year of age sets two cars as far apart as this many kilometres.
 KM_PER_YEAR = 20_000
 
-# Lines are ranked in stretches of this many kilometres, each of which has few possible spots.
+# Lines are ranked in blocks of this many kilometres, which bounds the spots in one task.
 _BLOCK_KM = 50_000
 
 _MODEL = ["brand", "model"]
@@ -30,33 +30,37 @@ _LINE = [*_MODEL, "line_year"]
 def comparable_listings(cars: DataFrame, count: int = 5) -> DataFrame:
     """For each car, the ``count`` nearest other priced cars of its model; ties go to the lower id."""
     cars = materialize(cars.select("listing_id", *_SPOT, "price_mad")).dropna(subset=_SPOT)
-    # Cars on one spot share their neighbours. One spare covers a car being among its own.
+    # One spare neighbour covers a car being among those of its own spot.
     wanted = count + 1
-    offers = _first(cars.where("price_mad IS NOT NULL"), _SPOT, "listing_id", wanted).selectExpr(
-        *_MODEL, "year AS line_year", "mileage_km", "listing_id AS comparable_id", "price_mad AS comparable_price"
+    # Of the offers on one spot only the lowest ids can ever win. Spark keeps just those in every
+    # task before it shuffles, however crowded the spot.
+    offers = materialize(
+        cars.where("price_mad IS NOT NULL")
+        .selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(_SPOT)} ORDER BY listing_id) AS place")
+        .where(f"place <= {wanted}")
+        .selectExpr(*_MODEL, "year AS line_year", "mileage_km", "listing_id", "price_mad")
     )
-    offers, spots = materialize(offers), materialize(cars.select(_SPOT).distinct())
 
-    own_lines = spots.selectExpr("*", "year AS line_year", "bigint(NULL) AS bound")
+    own_lines = cars.select(_SPOT).distinct().selectExpr("*", "year AS line_year")
     same_year = materialize(_nearest_on_lines(own_lines, offers, wanted))
-    bounds = same_year.where(f"place = {wanted}").selectExpr(*_SPOT, "distance AS bound")
-    # Cleaning admits about two hundred different years, which bounds these lists.
+
+    # Cleaning admits about two hundred different years, which bounds the lists below.
     years = offers.groupBy(_MODEL).agg(F.expr("collect_set(line_year) AS years"))
     other_lines = (
-        salted_join(spots, years, _MODEL, _SPOT, "inner")
-        .join(bounds, _SPOT, "left")
-        .selectExpr(*_SPOT, "bound", "explode(years) AS line_year")
+        salted_join(same_year, years, _MODEL, _SPOT, "inner")
+        .selectExpr(*_SPOT, f"get(nearest, {wanted - 1}).distance AS bound", "explode(years) AS line_year")
         .where(f"line_year <> year AND (bound IS NULL OR abs(line_year - year) * {KM_PER_YEAR} <= bound)")
+        .drop("bound")
     )
-    offer = "struct(distance, comparable_id, comparable_price)"
     nearest = (
-        same_year.unionByName(_nearest_on_lines(materialize(other_lines), offers, wanted))
+        same_year.union(_nearest_on_lines(other_lines, offers, wanted))
         .groupBy(_SPOT)
-        .agg(F.expr(f"slice(sort_array(collect_list({offer})), 1, {wanted}) AS nearest"))
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list(nearest))), 1, {wanted}) AS nearest"))
     )
+
     others = f"slice(filter(nearest, offer -> offer.comparable_id <> listing_id), 1, {count})"
     return (
-        salted_join(cars, nearest, _SPOT, ["listing_id"], "inner")
+        salted_join(cars, nearest, _SPOT, ["listing_id"])
         .selectExpr("listing_id", f"posexplode({others}) AS (place, offer)")
         .selectExpr("listing_id", "place + 1 AS position", "offer.*")
         .select("listing_id", "position", "comparable_id", "distance", "comparable_price")
@@ -64,32 +68,30 @@ def comparable_listings(cars: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _nearest_on_lines(probes: DataFrame, offers: DataFrame, wanted: int) -> DataFrame:
-    """For each spot, the ``wanted`` nearest offers on the lines that it probes, with their ``place``."""
-    order = ["mileage_km", "comparable_id"]
-    is_offer = "int(comparable_id IS NOT NULL)"
+    """For each probe, a spot with a ``line_year``: the ``nearest`` offers on that line, or null for none."""
     lines = probes.unionByName(offers, allowMissingColumns=True).selectExpr("*", f"mileage_km div {_BLOCK_KM} AS block")
-    ranked = over_blocks(lines, _LINE, order, rank=running_sum(is_offer), line_size=group_sum(is_offer))
-    ranked = materialize(ranked.where("line_size > 0"))
-    # Offers with equal mileage rank by id, and a tie goes to the lowest. Looking back therefore
-    # has to reach the start of the farthest tie, at most another ``wanted`` - 1 ranks away.
-    nearby_ranks = f"sequence(greatest(rank - {2 * wanted - 2}, 1), least(rank + {wanted}, line_size))"
-    candidates = (
-        spread(ranked.where("comparable_id IS NULL"), *_SPOT)
-        .selectExpr(*_SPOT, "line_year", "bound", f"explode({nearby_ranks}) AS rank")
-        .join(
-            ranked.where("comparable_id IS NOT NULL").selectExpr(
-                *_LINE, "rank", "mileage_km AS offer_km", "comparable_id", "comparable_price"
-            ),
-            [*_LINE, "rank"],
-        )
-        .selectExpr("*", f"abs(mileage_km - offer_km) + abs(year - line_year) * {KM_PER_YEAR} AS distance")
-        .where("bound IS NULL OR distance <= bound")
-        .select(*_SPOT, "distance", "comparable_id", "comparable_price")
-    )
-    return _first(candidates, _SPOT, "distance, comparable_id", wanted)
-
+    offers_so_far = running_sum("int(listing_id IS NOT NULL)")
+    ranked = materialize(over_blocks(lines, _LINE, ["mileage_km", "listing_id"], rank=offers_so_far))
 
-def _first(rows: DataFrame, by: list[str], order: str, limit: int) -> DataFrame:
-    """The first rows of each group. Spark applies the limit in every task before it shuffles."""
-    place = f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order}) AS place"
-    return rows.selectExpr("*", place).where(f"place <= {limit}")
+    # A probe needs the ``wanted`` offers on either side of its rank. Looking back, it also needs
+    # those that tie with the farthest one, because they have lower ids.
+    ahead, back = wanted, 2 * wanted - 2
+    # Ranks are cut into stretches, each with a short list of all the offers that its probes need.
+    length = 2 * wanted
+    stretches = f"sequence(greatest(rank - {ahead}, 0) div {length}, (rank + {back}) div {length})"
+    shortlists = (
+        ranked.where("listing_id IS NOT NULL")
+        .selectExpr("*", f"explode({stretches}) AS stretch")
+        .groupBy(*_LINE, "stretch")
+        .agg(F.expr("collect_list(struct(mileage_km, listing_id, price_mad)) AS shortlist"))
+    )
+    measured = f"""transform(shortlist, offer -> struct(
+        abs(mileage_km - offer.mileage_km) + abs(year - line_year) * {KM_PER_YEAR} AS distance,
+        offer.listing_id AS comparable_id,
+        offer.price_mad AS comparable_price))"""
+    return (
+        ranked.where("listing_id IS NULL")
+        .selectExpr(*_SPOT, "line_year", f"rank div {length} AS stretch")
+        .transform(salted_join, shortlists, [*_LINE, "stretch"], _SPOT)
+        .selectExpr(*_SPOT, f"slice(sort_array({measured}), 1, {wanted}) AS nearest")
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import seconds_between, utc_date
 from forecourt.operators.crawl import explode_listing_ids
 from forecourt.operators.skew import salted_join
-from forecourt.operators.windows import following, over_blocks, previous, running_sum, with_blocks
+from forecourt.operators.windows import following, group_sum, over_blocks, previous, running_sum, with_blocks
 from forecourt.sources.scratch import materialize
 
 
@@ -19,20 +19,27 @@ def price_history(cards: DataFrame) -> DataFrame:
     """One row per period in which a listing kept one price. Cards without a price interrupt nothing."""
     order = ["fetched_at", "visit_seq", "item_pos"]
     sightings = cards.where("price_mad IS NOT NULL").select("listing_id", *order, "price_mad").distinct()
-    neighbours = over_blocks(
+    numbered = over_blocks(
         with_blocks(sightings, "listing_id", *order),
         ["listing_id"],
         order,
+        place=running_sum("1"),
+        total=group_sum("1"),
         price_before=previous("price_mad"),
-        seen_next=following("fetched_at"),
     )
-    is_change = "int(NOT price_mad <=> price_before)"
-    versions = over_blocks(neighbours, ["listing_id"], order, version=running_sum(is_change))
-    return versions.groupBy("listing_id", F.expr("int(version) AS version"), "price_mad").agg(
-        F.expr("min(fetched_at) AS valid_from"),
-        F.expr("IF(count(seen_next) = count(*), max(seen_next), NULL) AS valid_to"),
-        F.expr("count(*) AS n_sightings"),
-        F.expr("max(nullif(try_subtract(price_mad, price_before), 0)) AS change_mad"),
+    # A period is its first sighting; the start of the next one tells where it ends.
+    starts = materialize(numbered.where("NOT price_mad <=> price_before"))
+    periods = over_blocks(
+        starts, ["listing_id"], ["place"], version=running_sum("1"), next=following("struct(place, fetched_at)")
+    )
+    return periods.selectExpr(
+        "listing_id",
+        "int(version) AS version",
+        "price_mad",
+        "fetched_at AS valid_from",
+        "next.fetched_at AS valid_to",
+        "coalesce(next.place, total + 1) - place AS n_sightings",
+        "try_subtract(price_mad, price_before) AS change_mad",
     )
 
 
