@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize, scratch_path
+from forecourt.sources.sizes import will_be_broadcast
 
 
 def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
@@ -53,7 +54,12 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
         if level.isEmpty():
             return reached
         neighbours = edges.join(level.toDF("source"), "source", "left_semi").selectExpr("target AS node")
-        level, depth = neighbours.distinct().join(reached, "node", "left_anti"), depth + 1
+        neighbours = neighbours.distinct()
+        if not will_be_broadcast(reached) and will_be_broadcast(level):
+            # In the long tail of small levels, all that was reached is scanned but not shuffled.
+            neighbours = materialize(neighbours)
+            reached = reached.join(neighbours, "node", "left_semi")
+        level, depth = neighbours.join(reached, "node", "left_anti"), depth + 1
 
 
 def _cluster_partition(seed: int):

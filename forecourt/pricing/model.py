@@ -155,8 +155,12 @@ def fits_using_fold(fits: Sequence[Fit]) -> str:
 
 
 def plausible_price(log_price: str) -> str:
-    """SQL for the price with this logarithm, held within the range of real asking prices."""
-    return f"exp(least(greatest({log_price}, {math.log(MIN_PRICE)!r}D), {math.log(MAX_PRICE)!r}D))"
+    """SQL for the price with this logarithm, held within the range of real asking prices.
+
+    It is given to the centime, which hides the last digits that depend on the order of summation.
+    """
+    bounded = f"least(greatest({log_price}, {math.log(MIN_PRICE)!r}D), {math.log(MAX_PRICE)!r}D)"
+    return f"rint(100 * exp({bounded})) / 100"
 
 
 def _frequent_features(

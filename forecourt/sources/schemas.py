@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-
 
 class SchemaError(ValueError):
     """Rows do not have the columns or types of their table."""
@@ -30,16 +29,15 @@ class Table:
     def columns(self) -> list[str]:
         return list(self.types)
 
-    def check(self, rows: DataFrame, allow_extra: bool = False) -> None:
-        """Raise :class:`SchemaError`, naming every difference, unless ``rows`` fit this table."""
-        found, declared = dict(rows.dtypes), self.types
+    def check(self, found: Mapping[str, str]) -> None:
+        """Raise :class:`SchemaError`, naming every difference, unless these are the table's column types."""
+        declared = self.types
         problems = [
             f"{name} is {found.get(name, 'missing')}, expected {data_type}"
             for name, data_type in declared.items()
             if found.get(name) != data_type
         ]
-        if not allow_extra:
-            problems += [f"{name} is unknown" for name in found if name not in declared]
+        problems += [f"{name} is unknown" for name in found if name not in declared]
         if problems:
             raise SchemaError(f"{self.name}: {'; '.join(problems)}")
 

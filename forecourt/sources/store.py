@@ -12,6 +12,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ from forecourt.sources.filesystem import Location
 from forecourt.sources.parquet import find_table, read_parquet
 from forecourt.sources.schemas import Table
 
-# A folder of this size is not worth rewriting just to have fewer folders.
+# Every so many writes, a table's small folders are merged, so that a stream does not slow down.
+WRITES_BETWEEN_MERGES = 30
 LARGE_FOLDER_BYTES = 4 * 1024**3
 
 
@@ -61,17 +63,10 @@ class Store:
         returned, so that a small batch does not shuffle a large table.
         """
         manifest = self._manifest(table)
-
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-
-        parts = wanted(self._scan(table, *manifest.parts))
+        parts = _restrict(self._scan(table, *manifest.parts), matching)
         if not manifest.patches:
             return parts
-        patches = wanted(self._scan(table, *manifest.patches).selectExpr("*", "_metadata.file_path AS patch_file"))
-        if len(manifest.patches) > 1:
-            patches = keep_last(patches, table.key, ["patch_file"])
-        return replace_rows(parts, patches, table.key)
+        return replace_rows(parts, self._latest_rows(table, manifest.patches, matching), table.key)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of a batch's ``rows`` whose key the table lacks. ``rows`` is read twice."""
@@ -93,6 +88,7 @@ class Store:
         """Add rows whose keys the caller has already made unique and found to be new."""
         manifest, folder, written = self._write_folder(table, rows)
         self._publish(table, manifest, [*manifest.parts, folder], manifest.patches)
+        self._merge_if_due(table, manifest)
         return written
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -103,6 +99,7 @@ class Store:
         """Add or replace rows whose keys the caller has already made unique."""
         manifest, folder, written = self._write_folder(table, rows)
         self._publish(table, manifest, manifest.parts, [*manifest.patches, folder])
+        self._merge_if_due(table, manifest)
         return written
 
     def insert_new(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
@@ -116,16 +113,10 @@ class Store:
     def compact(self, table: Table) -> int:
         """Apply a table's patches, or else merge its small folders. Returns how many folders became one."""
         before = self._manifest(table)
-        if before.patches:
-            self.replace(table, self.read(table).hint("rebalance"))
-            return len(before.parts) + len(before.patches)
-        sizes = {part: Location(self.spark, self._uri(table, part)).size() for part in before.parts}
-        small = [part for part in before.parts if sizes[part] < LARGE_FOLDER_BYTES]
-        if len(small) < 2:
-            return 0
-        _, folder, _ = self._write_folder(table, self._scan(table, *small).hint("rebalance"))
-        self._publish(table, before, [*(part for part in before.parts if part not in small), folder], [])
-        return len(small)
+        if not before.patches:
+            return self._merge_small_folders(table)
+        self.replace(table, self.read(table).hint("rebalance"))
+        return len(before.parts) + len(before.patches)
 
     def written_by_this_run(self, table: Table) -> bool:
         """Whether the table's latest write bears this store's ``run_name``."""
@@ -154,8 +145,36 @@ class Store:
     def _scan(self, table: Table, *folders: str) -> DataFrame:
         return read_parquet(self.spark, table, *(self._uri(table, folder) for folder in folders))
 
+    def _latest_rows(self, table: Table, patches: list[str], matching: DataFrame | None = None) -> DataFrame:
+        rows = _restrict(self._scan(table, *patches).selectExpr("*", "_metadata.file_path AS patch_file"), matching)
+        return (keep_last(rows, table.key, ["patch_file"]) if len(patches) > 1 else rows).drop("patch_file")
+
+    def _merge_if_due(self, table: Table, before_write: _Manifest) -> None:
+        if (before_write.version + 1) % WRITES_BETWEEN_MERGES == 0:
+            self._merge_small_folders(table)
+
+    def _merge_small_folders(self, table: Table) -> int:
+        def is_small(folder: str) -> bool:
+            return Location(self.spark, self._uri(table, folder)).size() < LARGE_FOLDER_BYTES
+
+        def rewrite(rows: DataFrame) -> str:
+            return self._write_folder(table, rows.hint("rebalance"))[1]
+
+        before = self._manifest(table)
+        parts, patches, n_merged = before.parts, before.patches, 0
+        if len(small := list(filter(is_small, parts))) > 1:
+            parts = [*(part for part in parts if part not in small), rewrite(self._scan(table, *small))]
+            n_merged += len(small)
+        # A merged patch counts as the latest, so only the latest ones can be merged.
+        if len(latest := list(takewhile(is_small, reversed(patches)))) > 1:
+            patches = [*patches[: -len(latest)], rewrite(self._latest_rows(table, latest))]
+            n_merged += len(latest)
+        if n_merged:
+            self._publish(table, before, parts, patches)
+        return n_merged
+
     def _write_folder(self, table: Table, rows: DataFrame) -> tuple[_Manifest, str, DataFrame]:
-        table.check(rows)
+        table.check(dict(rows.dtypes))
         manifest = self._manifest(table)
         # Folder names sort by version, which is what orders the patches.
         folder = f"{manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
@@ -170,6 +189,10 @@ class Store:
         Location(self.spark, path).publish_text(json.dumps(content))
 
 
+def _restrict(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _check_keys(rows: DataFrame, table: Table) -> None:
     is_bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in table.key)])
     if bad := rows.groupBy(*table.key).count().where(is_bad).first():

@@ -12,6 +12,9 @@ from forecourt.sources.schemas import Table
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 
+# (Type in the file, declared type) for the conversions that the Parquet reader makes without loss.
+_READ_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
+
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder or of a store, with its declared schema. One never written is empty."""
@@ -24,13 +27,20 @@ def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 
 def check_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> None:
-    """Raise ``SchemaError`` if a table's files lack a column or hold it with another type.
+    """Raise ``SchemaError`` if a table's files lack a column or hold it with a type that does not fit.
 
     Reading with a declared schema would turn a missing column into nulls without a word.
     """
 
     def check(table: Table) -> None:
         if path := find_table(spark, data_dir, table):
-            table.check(spark.read.parquet(path), allow_extra=True)
+            in_files = dict(spark.read.parquet(path).dtypes)
+            table.check(
+                {
+                    name: declared if (in_files[name], declared) in _READ_AS else in_files[name]
+                    for name, declared in table.types.items()
+                    if name in in_files
+                }
+            )
 
     in_parallel(spark, *(partial(check, table) for table in tables))

@@ -3,9 +3,9 @@
 import random
 from collections import deque
 
+import hypothesis
 import numpy as np
 import pytest
-from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from forecourt.operators.graphs import connected_components, hop_counts
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.skew import salted_join
 from forecourt.operators.windows import following, group_sum, over_blocks, previous, running_sum, with_blocks
-from tests.support import frame, tuples
+from tests.support import frame, settings, tuples
 
 KEYS = st.sampled_from(["", "a", "A", "a ", "b"])
 VALUES = st.none() | st.integers(0, 9)
@@ -32,8 +32,8 @@ def skewed(spark):
     return frame(spark, "key string, n int, value int", rows)
 
 
-@settings(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(KEYS, VALUES), st.lists(st.tuples(KEYS, VALUES), max_size=12))
+@hypothesis.settings(max_examples=6, deadline=None, database=None, derandomize=True)
+@hypothesis.given(st.dictionaries(KEYS, VALUES), st.lists(st.tuples(KEYS, VALUES), max_size=12))
 def test_merges_equal_loading_row_by_row(spark, stored, observations):
     numbered = [(key, value, n) for n, (key, value) in enumerate(observations)]
     existing = frame(spark, "key string, value int", stored.items())
@@ -101,3 +101,11 @@ def test_hop_counts_equal_breadth_first_search(spark):
     starts = frame(spark, "node string", [("0",), ("0",), ("alone",)])
     assert max(depths.values()) > 3
     assert tuples(hop_counts(frame(spark, "source string, target string", edges), starts)) == sorted(depths.items())
+
+
+def test_hop_counts_follow_a_thin_tail_off_a_large_start(spark):
+    starts = spark.range(5_000).selectExpr("string(id) AS node")
+    edges = frame(spark, "source string, target string", [("0", "a"), ("a", "b"), ("a", "7"), ("b", "a"), ("b", "c")])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        depths = hop_counts(edges, starts)
+    assert tuples(depths.where("depth > 0")) == [("a", 1), ("b", 2), ("c", 3)]

@@ -44,7 +44,7 @@ def test_a_full_card_fills_every_column_but_not_with_the_seller(spark):
     full |= {"date": "hier", "isShop": False, "isPremium": True, "isUrgent": 1, "isHighlighted": None}
     full |= {"images": ["a", None], "category": {"id": "10"}, "seller": SELLER, "params": {"secondary": entries}}
     rows = cards.search_listings(pages(spark, search_page(full)), scraped_at=at()).drop("item_pos")
-    SEARCH_LISTINGS.check(rows)
+    assert rows.dtypes == list(SEARCH_LISTINGS.types.items())
     assert tuples(rows) == [
         ("1001", "ad/1", at(), 7, "[Promo] citadine", 85_000, "2017", 120_000, "120,000 km", "Manuelle", "Diesel")
         + ("Rabat", "12", "7", "PRIVATE", False, True, None, None, None, 2, "hier", "10", [])
@@ -114,7 +114,7 @@ def test_a_full_ad_fills_every_column_but_not_with_the_seller(spark):
     }
     html = ad_page({"__ref": "Ad:9"}, {"Ad:9": ad, "City:12": {"name": "Rabat"}})
     rows = ads.detail_listings(pages(spark, html), keep=[], scraped_at=at())
-    LISTINGS.check(rows)
+    assert rows.dtypes == list(LISTINGS.types.items())
     assert tuples(rows) == [
         ("1001", "0.html", at(), "Citadine 0600000001", "Tel [PHONE]", 85_000, "85 000 DH", "B", "M", "2017", 120.0)
         + ("km", "Diesel", "Manuelle", "5", "6 CV", "Bon", "Importée", "Oui", "Rabat", "Centre", "PRIVATE", 3, True)

@@ -10,7 +10,7 @@ from forecourt.jobs.maintenance import compact_tables
 from forecourt.sources.export import flatten_for_export
 from forecourt.sources.files import read_html_pages, read_seed_urls
 from forecourt.sources.filesystem import Location
-from forecourt.sources.schemas import LISTINGS, SEEN_URLS, SchemaError, Table
+from forecourt.sources.schemas import FOUND_URLS, LISTINGS, SEEN_URLS, SchemaError, Table
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import KeyViolation, Store
 from forecourt.sources.tables import check_inputs, read_table
@@ -41,6 +41,13 @@ def test_inputs_with_missing_or_mistyped_columns_are_named(spark, inputs):
         check_inputs(spark, inputs, LISTINGS, SEEN_URLS)
 
 
+def test_inputs_may_have_extra_columns_and_narrower_types(spark, inputs):
+    schema = "note string, batch_seq int, url string, discovered string, found_at timestamp_ntz"
+    deliver(inputs, Table(FOUND_URLS.name, FOUND_URLS.key, schema), ("x", 1, "a", None, at().replace(tzinfo=None)))
+    check_inputs(spark, inputs, FOUND_URLS)
+    assert tuples(read_table(spark, inputs, FOUND_URLS)) == [(1, "a", None, at())]
+
+
 def test_refused_and_failed_writes_leave_the_earlier_table(spark, store_dir):
     store = Store(spark, store_dir)
     store.write(SEEN_URLS, urls(spark, A).select("fetched", "url", "discovered"))
@@ -86,6 +93,19 @@ def test_compaction_leaves_large_folders_and_a_store_can_be_copied(spark, store_
     assert read_table(spark, str(shutil.copytree(store_dir, tmp_path / "copy")), SEEN_URLS).count() == 5_002
 
 
+def test_small_folders_are_merged_as_they_pile_up(spark, store_dir, monkeypatch):
+    monkeypatch.setattr("forecourt.sources.store.WRITES_BETWEEN_MERGES", 4)
+    store = Store(spark, store_dir)
+    store.append(SEEN_URLS, urls(spark, A))
+    store.patch(SEEN_URLS, urls(spark, ("a", "early", True), C))
+    store.append(SEEN_URLS, urls(spark, B))
+    store.patch(SEEN_URLS, urls(spark, ("a", "late", True)))
+    store.patch(SEEN_URLS, urls(spark, ("c", "latest", True)))
+    manifest = store.read_document(SEEN_URLS.name)
+    assert (len(manifest["parts"]), len(manifest["patches"])) == (1, 2)
+    assert tuples(store.read(SEEN_URLS)) == [("a", "late", True), B, ("c", "latest", True)]
+
+
 def test_scratch_of_a_scope_is_discarded_and_no_other(spark):
     kept = materialize(spark.range(3))
     with scratch_scope(spark):
