@@ -22,16 +22,17 @@ CLUE_PATTERNS = (r"(\w+)", r"\b(?=(\w++\W++\w++))", r"(?=(\p{L}{4}))")
 
 # A vote is a clue's reliability to this power, so that one sure clue outweighs many vague ones.
 # Votes are whole numbers, whose sums do not depend on the order of addition.
-SHARPNESS = 4
+SHARPNESS = 8
 FULL_VOTE = 10**9
+# This much of a miss is counted against every clue, so that one seen once does not look sure.
+DOUBT = 0.25
 
 _TEXT_ID = "unhex(md5(text)) AS text_id"
 
 
 def learn_votes(examples: DataFrame) -> DataFrame:
     """``(clue, brand, model, vote)`` from examples with a ``title``, ``brand`` and ``model``."""
-    # Counting one miss against every clue keeps those seen once or twice from looking sure.
-    vote = f"ceil({FULL_VOTE} * pow(best.n / (total + 1), {SHARPNESS}))"
+    vote = f"ceil({FULL_VOTE} * pow(best.n / (total + {DOUBT}D), {SHARPNESS}))"
     return (
         _clues(examples.groupBy(F.expr("lower(title) AS text"), "brand", "model").count())
         .groupBy("clue", "brand", "model")
