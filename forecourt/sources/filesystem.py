@@ -44,12 +44,12 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish(self, content: bytes) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = self._new_path(self._path.getParent(), f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._fs.rename(draft, self._path):

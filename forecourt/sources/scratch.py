@@ -7,10 +7,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,13 @@ _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet. It lasts as long as the enclosing :func:`scratch_scope` or the application."""
-    folder = _scope.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
-    return f"{folder.uri}/{label}-{uuid.uuid4().hex}"
+    scope = _scope.get()
+    return f"{scope.uri}/{label}-{uuid.uuid4().hex}" if scope else application_path(spark, label)
+
+
+def application_path(spark: SparkSession, label: str) -> str:
+    """A path that nothing uses yet and that lasts as long as the application."""
+    return f"{_application_folder(spark.sparkContext, _shared_folder(spark)).uri}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -50,6 +55,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many steps: its result is materialized, and what it wrote on the way is discarded."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *arguments, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, operator.__name__.strip("_"))
+        with scratch_scope(spark):
+            result = operator(rows, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
 def _shared_folder(spark: SparkSession) -> str:
     if folder := spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
         return folder

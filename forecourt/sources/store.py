@@ -186,7 +186,7 @@ class Store:
 
     def _publish_document(self, name: str, content: dict) -> None:
         path = f"{self.root}/{name}/version-{content['version']:010d}.json"
-        Location(self.spark, path).publish_text(json.dumps(content))
+        Location(self.spark, path).publish(json.dumps(content).encode())
 
 
 def _restrict(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
