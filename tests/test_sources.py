@@ -116,9 +116,9 @@ def test_scratch_of_a_scope_is_discarded_and_no_other(spark):
 
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     location = Location(spark, str(tmp_path / "note.json"))
-    location.publish_text("première")
+    location.publish("première".encode())
     with pytest.raises(FileExistsError):
-        location.publish_text("seconde")
+        location.publish(b"seconde")
     assert location.read_text() == "première"
 
 
