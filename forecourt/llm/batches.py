@@ -16,14 +16,12 @@ from forecourt.shipping import ship_library
 # Array code needs a few dozen bytes of working memory per byte of text, and is fastest within the CPU's cache.
 BATCH_BYTES = 1024 * 1024
 
-Columns = Mapping[str, object]
+# Lists or arrays by column name, or a list of rows.
+Columns = Mapping[str, object] | list[dict]
 
 
 def map_batches(rows: DataFrame, step: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
-    """Apply ``step`` to runs of consecutive rows that hold about ``BATCH_BYTES`` of text, or one longer text.
-
-    ``step`` returns the columns of ``schema`` by name, as lists or arrays.
-    """
+    """Apply ``step`` to runs of consecutive rows that hold about ``BATCH_BYTES`` of text, or one longer text."""
     return map_partitions(rows, lambda batches: map(step, batches), schema)
 
 
@@ -35,7 +33,8 @@ def map_partitions(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(piece for batch in batches for piece in _pieces(batch)):
-            yield pa.RecordBatch.from_pydict(columns, fields)
+            build = pa.RecordBatch.from_pylist if isinstance(columns, list) else pa.RecordBatch.from_pydict
+            yield build(columns, fields)
 
     return rows.mapInArrow(run, schema)
 

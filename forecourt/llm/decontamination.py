@@ -23,7 +23,7 @@ from forecourt.llm.documents import doc_key, without
 from forecourt.sources.scratch import keeps_only_result, materialize
 
 # A word, a number, a sign that serves as a unit, or one character of a script written without spaces.
-TOKEN = r"[぀-ヿ一-鿿]|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
+TOKEN = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
 
 # Signs that are a unit wherever they stand, and words that are one after a number.
 UNIT_SIGNS = "% $ € £ ¥ °".split()

@@ -2,16 +2,29 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.llm.decontamination import contamination_report
+from forecourt.llm.licenses import license_report
 from forecourt.llm.mixing import cyclic_weights, mix_report
 from forecourt.llm.near_duplicates import near_duplicate_report
 from forecourt.llm.quality import quality_report
 from forecourt.llm.repeats import repeats_report
+from forecourt.llm.url_filter import judge_urls, rule_table
+from forecourt.llm.warc import read_archives, resolve_revisits, write_archives
+from forecourt.sources.scratch import scratch_path
 from forecourt.sources.sizes import spread
 
 SOURCE_WEIGHTS = (5, 2, 1)
+URL_RULES = [
+    ("allow", "com", "/"),
+    ("block", "example.com", "/en/"),
+    ("allow", "www.example.com", "/en/"),
+    ("block", "net", "/es/"),
+    ("block", "net", "/fr/"),
+]
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +63,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, at a similarity of 0.8 over shingles of five words."""
     return near_duplicate_report(read_documents(spark, data_dir))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document states, and the terms that follow for it."""
+    return license_report(read_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rule or else by its host's trust and distrust."""
+    return judge_urls(read_pages(spark, data_dir), rule_table(spark, URL_RULES))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's record, as it is read back and verified after all pages were written to WARC archives."""
+    folder = scratch_path(spark, "archives")
+    write_archives(read_pages(spark, data_dir), folder, datetime.now(UTC))
+    return resolve_revisits(read_archives(spark, folder))
