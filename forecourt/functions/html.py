@@ -17,6 +17,8 @@ _COMMENT = r"<!(?=--)(?s:.*?)(?:-->|\z)"
 
 # Elements whose content is text, even where it looks like markup.
 _TEXT_ELEMENTS = ("script", "style", "textarea", "title")
+# Inline SVG has these too, and there they may close themselves.
+_SVG_ELEMENTS = ("style", "title")
 
 
 def _opening(tag: str) -> str:
@@ -28,7 +30,8 @@ def _content(tag: str) -> str:
 
 
 def _element(tag: str) -> str:
-    return rf"{_opening(tag)}{_REST_OF_TAG}>?{_content(tag)}"
+    stays_open = "(?<!/)" if tag in _SVG_ELEMENTS else ""
+    return rf"{_opening(tag)}{_REST_OF_TAG}{stays_open}>?{_content(tag)}"
 
 
 def _up_to_value(tag: str, attribute: str) -> str:

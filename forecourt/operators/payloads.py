@@ -14,20 +14,20 @@ ENTITIES_PATH = "props.pageProps.apolloState"
 
 # Spark's JSON parser stops after the first value and ignores the rest. The text is therefore
 # parsed as the first element of an array: only if it is exactly one value is this the second.
-_END_MARK = "</script>"
+# The mark is a hash of the text, so the text cannot bring it along.
+_END_MARK = "string(xxhash64(script))"
 
 
 def with_payload(pages: DataFrame, script_id: str = SCRIPT_ID) -> DataFrame:
     """Add ``script``, the payload's text, and ``document``, for :func:`payload_field` to read.
 
-    ``document`` is null for a failed fetch, a page without the script and invalid JSON.
+    ``document`` is null for a failed fetch, a page without the script and invalid JSON. JSON that
+    repeats a key needs a session from :func:`forecourt.session.prepare_session`.
     """
-    # Valid JSON may repeat a key. Spark rejects that unless told to let the last one win.
-    pages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = '{_END_MARK}'"
+    is_whole = f"try_variant_get(parsed, '$[1]', 'string') = {_END_MARK}"
     return (
         pages.selectExpr("*", f"{script_text('html', script_id)} AS script")
-        .selectExpr("*", f"""try_parse_json(concat('[', script, ',"{_END_MARK}"]')) AS parsed""")
+        .selectExpr("*", f"""try_parse_json(concat('[', script, ',"', {_END_MARK}, '"]')) AS parsed""")
         .selectExpr("* EXCEPT (parsed)", f"IF({is_whole}, parsed, NULL) AS document")
     )
 

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# None of these changes a result; the library runs on any session.
+# None of these changes a result.
 TUNING = {
     # The default of 4,096 rows would hold hundreds of megabytes of HTML in every task.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
@@ -22,6 +22,15 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     builder = SparkSession.builder.appName("forecourt").config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
     set_defaults(spark, TUNING)
+    return prepare_session(spark)
+
+
+def prepare_session(spark: SparkSession) -> SparkSession:
+    """Make the one setting that results depend on. Jobs, streams and named queries do this as they open their input.
+
+    Valid JSON may repeat a key, and Spark rejects that unless told to let the last one win.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return spark
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import in_parallel
+from forecourt.session import prepare_session
 from forecourt.sources.parquet import find_table
 from forecourt.sources.schemas import Table
 from forecourt.sources.sizes import spread
@@ -18,7 +19,7 @@ _READ_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table of a data folder or of a store, with its declared schema. One never written is empty."""
-    return Store(spark, data_dir, start_from=data_dir).read(table)
+    return Store(prepare_session(spark), data_dir, start_from=data_dir).read(table)
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.session import is_local, set_defaults
+from forecourt.session import is_local, prepare_session, set_defaults
 from forecourt.sources.filesystem import Location
 from forecourt.sources.parquet import find_table
 from forecourt.sources.schemas import Table
@@ -37,7 +37,7 @@ def read_inbox(spark: SparkSession, inbox_dir: str, table: Table, pace: Pace) ->
     folder = Location(spark, f"{inbox_dir}/{table.name}.parquet")
     if not find_table(spark, inbox_dir, table):
         folder.make_folder()
-    reader = spark.readStream.schema(table.schema)
+    reader = prepare_session(spark).readStream.schema(table.schema)
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)
     return reader.parquet(folder.uri)

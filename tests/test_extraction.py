@@ -4,9 +4,10 @@ import pytest
 
 from forecourt.operators import ads, cards
 from forecourt.operators.payloads import extract_payloads
-from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEARCH_LISTINGS, SEARCH_VISITS
+from forecourt.plans.extraction import queries
+from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, PAGE_CACHE, SEARCH_LISTINGS, SEARCH_VISITS
 from forecourt.sources.tables import read_table
-from tests.support import ad_page, at, card, frame, page, physical_plan, records, search_page, tuples
+from tests.support import ad_page, at, card, deliver, frame, page, physical_plan, records, search_page, settings, tuples
 
 SELLER = {"type": "PRIVATE", "numberOfActiveAds": 3, "name": "SECRET", "phone": "SECRET"}
 
@@ -26,12 +27,27 @@ def test_payload_must_be_exactly_one_json_value(spark):
         '{"props": {"pageProps": {"apolloState": {}, "componentProps": {"ads": {"ads": []}}}}}': "search",
         '{"props": {"pageProps": {"componentProps": {"ads": {"ads": "[]"}}}}}': "other",
         **dict.fromkeys(["", "{} junk", "{} {}", "{},{}", "{}]", '{"a": ', "{'a': 1}", "NaN", "[" * 9999], "unusable"),
+        **dict.fromkeys([r'{},"<\/script>"', r'{},"<\/script>"]'], "unusable"),
     }
     found = extract_payloads(pages(spark, *(f"<script id=__NEXT_DATA__>{text}</script>" for text in kinds)))
     expected = [(n, kind, None if kind == "unusable" else text) for n, (text, kind) in enumerate(kinds.items())]
     assert tuples(found, "n", "kind", "payload") == expected
 
 
+def test_a_self_closing_title_or_style_does_not_hide_the_payload(spark):
+    openings = ['<svg><title/><path d="M0"/></svg>', "<svg><style /></svg>", '<title lang="a/">', "<textarea/>"]
+    found = extract_payloads(pages(spark, *(opening + search_page() for opening in openings)))
+    assert [kind for _, kind in tuples(found, "n", "kind")] == ["search", "search", "unusable", "unusable"]
+
+
+def test_repeated_json_keys_are_allowed_by_entry_points_and_not_by_operators(spark, inputs):
+    deliver(inputs, PAGE_CACHE, ("key", at(), '<script id=__NEXT_DATA__>{"a": 1, "a": 2}</script>'))
+    with settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"}):
+        extract_payloads(pages(spark))
+        assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+        assert tuples(queries.extract_payloads(spark, inputs), "kind") == [("other",)]
+
+
 def test_a_full_card_fills_every_column_but_not_with_the_seller(spark):
     entries = [
         {"key": "regdate", "value": 2017},
