@@ -23,9 +23,11 @@ JOBS = (
     search.ingest_search_visits,
     search.ingest_search_sample,
     search.ingest_search_range,
+    search.crawl_page_folder,
     details.parse_details,
     details.ingest_details,
     details.ingest_page_folder,
+    details.crawl_ad_frontier,
     cache.update_page_cache,
     cache.fetch_url_lists,
     cache.compact_page_folder,
@@ -45,6 +47,7 @@ JOBS = (
     pricing.tune_price_model,
     pricing.price_listings,
     pricing.estimate_unpriced_listings,
+    pricing.estimate_search_only_listings,
 )
 STREAMS = (
     ingest.stream_search_ingest,
@@ -66,7 +69,9 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
     "store_dir": (str, "root folder of the store"),
     "start_from": (str, "data folder that supplies the tables which the store does not have yet"),
     "page_dir": (str, "folder of .html files"),
-    "list_dir": (str, "folder of .txt files with one URL per line"),
+    "list_dir": (str, "folder of .txt files with one URL per line, or one such file"),
+    "seed_file": (str, "file with one URL per line"),
+    "discovered": (str, "label that new URLs get in the frontier"),
     "export_dir": (str, "folder in which to create the export"),
     "scraped_at": (datetime.fromisoformat, "parse time in ISO-8601 (default: now)"),
     "run_name": (str, "name of this run; give it again to skip the tables that it finished"),

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.cache import new_cache_entries, page_sources, with_cache_key
 from forecourt.sources.files import read_html_pages, read_seed_urls
-from forecourt.sources.schemas import PAGE_CACHE, RESPONSES, Table
+from forecourt.sources.schemas import PAGE_CACHE, RESPONSES
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
 
-PAGE_FILES = Table("page_files", ("file_name",), "file_name string, cache_key string, html string, n_chars bigint")
-
 
 def update_page_cache(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Cache the first successful download of every URL that is not cached yet."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, PAGE_CACHE)
     before = store.read(PAGE_CACHE)
-    entries = new_cache_entries(before, read_table(spark, input_dir, RESPONSES))
-    added = store.append(PAGE_CACHE, entries.select(PAGE_CACHE.columns))
+    added = store.append(PAGE_CACHE, new_cache_entries(before, read_table(spark, input_dir, RESPONSES)))
     cache = before.selectExpr("*", "false AS added").union(added.selectExpr("*", "true"))
     return report("cache updated", cache, cache.selectExpr("count_if(added) AS added", "count(*) AS cached_pages"))
 
@@ -29,10 +26,8 @@ def fetch_url_lists(spark: SparkSession, list_dir: str, input_dir: str, store_di
     """Serve the URLs in a folder of start lists from the cache or their download, and cache the latter."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, PAGE_CACHE)
     requests = materialize(with_cache_key(read_seed_urls(spark, list_dir)))
-    wanted = requests.select("cache_key").distinct()
     cache = store.read(PAGE_CACHE)
-    entries = new_cache_entries(cache, read_table(spark, input_dir, RESPONSES)).join(wanted, "cache_key", "left_semi")
-    downloaded = store.append(PAGE_CACHE, entries.select(PAGE_CACHE.columns))
+    downloaded = cache_downloads(store, read_table(spark, input_dir, RESPONSES), requests)
     return report(
         "start lists served",
         page_sources(requests, cache, downloaded),
@@ -41,9 +36,21 @@ def fetch_url_lists(spark: SparkSession, list_dir: str, input_dir: str, store_di
     )
 
 
-def compact_page_folder(spark: SparkSession, page_dir: str, store_dir: str) -> Outcome:
-    """Copy a folder's many small ``.html`` files into the ``page_files`` table, skipping known ones."""
-    store = Store(spark, store_dir)
-    pages = read_html_pages(spark, page_dir).selectExpr("*", "bigint(length(html)) AS n_chars")
-    added = store.append(PAGE_FILES, pages.join(store.read(PAGE_FILES), "file_name", "left_anti"))
-    return report("page folder compacted", store.read(PAGE_FILES), added.selectExpr("count(*) AS added"))
+def compact_page_folder(spark: SparkSession, page_dir: str, store_dir: str, start_from: str | None = None) -> Outcome:
+    """Adopt a folder's many small ``<cache_key>.html`` files into ``page_cache``, where crawls and lookups find them.
+
+    An entry that is already cached stays as it is.
+    """
+    store = Store(spark, store_dir, start_from)
+    pages = read_html_pages(spark, page_dir).selectExpr("cache_key", "current_timestamp() AS saved_at", "html")
+    added = store.append(PAGE_CACHE, pages.join(store.read(PAGE_CACHE), "cache_key", "left_anti"))
+    files = store.read(PAGE_CACHE).selectExpr(
+        "cache_key || '.html' AS file_name", "cache_key", "html", "bigint(length(html)) AS n_chars"
+    )
+    return report("page folder compacted", files, added.selectExpr("count(*) AS added"))
+
+
+def cache_downloads(store: Store, responses: DataFrame, requests: DataFrame) -> DataFrame:
+    """Cache the first success of each materialized request's ``cache_key`` that is new; returns those entries."""
+    entries = new_cache_entries(store.read(PAGE_CACHE), responses, requests.select("cache_key"))
+    return store.append(PAGE_CACHE, entries)

@@ -6,16 +6,22 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.concurrency import in_parallel
+from forecourt.jobs.cache import cache_downloads
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import detail_listings
+from forecourt.operators.bloom import thin
+from forecourt.operators.cache import with_cache_key
+from forecourt.operators.merge import keep_last
 from forecourt.operators.reports import dataset_stats, parse_yield
-from forecourt.sources.files import read_html_pages
-from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, SEEN_URLS, Table
+from forecourt.sources.files import read_html_pages, read_seed_file
+from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, PAGE_CACHE, RESPONSES, SEEN_URLS, Table
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
-from forecourt.sources.tables import read_spread
+from forecourt.sources.tables import read_spread, read_table
 
 # The pages of the latest run that held no ad.
 REJECTED_PAGES = Table("rejected_pages", ("path",), "path string")
@@ -51,6 +57,53 @@ def ingest_page_folder(
     return _load(Store(spark, store_dir, start_from), pages, ["path"], scraped_at)
 
 
+def crawl_ad_frontier(
+    spark: SparkSession,
+    seed_file: str,
+    discovered: str,
+    input_dir: str,
+    store_dir: str,
+    scraped_at: datetime | None = None,
+) -> Outcome:
+    """Register the URLs of a seed file, then serve every pending URL, store its ad and mark it fetched.
+
+    A page comes from the cache or else from its first successful download. Of the pages of one listing,
+    that with the greatest cache key wins. The result tells what became of each URL that was tried.
+    """
+    store = open_store(spark, input_dir, store_dir, SEEN_URLS, PAGE_CACHE, RESPONSES, LISTINGS)
+    known, cache, stored = store.read(SEEN_URLS), store.read(PAGE_CACHE), store.read(LISTINGS)
+    seeds = read_seed_file(spark, seed_file).distinct().join(known, "url", "left_anti")
+    added = seeds.select("url", F.lit(discovered).cast("string").alias("discovered"), F.lit(True).alias("is_new"))
+    tried = materialize(with_cache_key(added.union(known.where("NOT fetched").selectExpr("url", "discovered", "false"))))
+
+    downloaded = cache_downloads(store, read_table(spark, input_dir, RESPONSES), tried)
+    pages = cache.selectExpr("*", "'cache' AS source").union(downloaded.selectExpr("*", "'download'"))
+    # The cache keeps no URLs, so they are put in once the pages are parsed.
+    pages = spread(thin(pages, tried.select("cache_key")), "cache_key").selectExpr("*", "'' AS url", "'' AS path")
+    parsed = _parse(pages, ["cache_key", "source"], scraped_at).drop("url")
+    served = tried.join(parsed, "cache_key", "left").selectExpr("*", "source IS NOT NULL AS fetched")
+    winners = materialize(keep_last(served.where("listing_id <> ''"), LISTINGS.key, ["cache_key"]))
+
+    # The frontier goes last: until it is written, a rerun tries the same URLs again.
+    listings = store.merge(LISTINGS, winners)
+    urls = store.merge(SEEN_URLS, materialize(served.where("is_new OR fetched").select(SEEN_URLS.columns)))
+
+    actions = winners.join(stored.selectExpr("listing_id", "true AS was_stored"), "listing_id", "left").selectExpr(
+        "cache_key", "IF(was_stored, 'replaced', 'inserted') AS action"
+    )
+    rows = served.join(actions, "cache_key", "left").selectExpr(
+        "url",
+        "cache_key",
+        "coalesce(source, 'failed') AS source",
+        "fetched",
+        "listing_id",
+        "price_mad",
+        "coalesce(action, IF(listing_id <> '', 'superseded', 'skipped')) AS action",
+    )
+    n_added = tried.selectExpr("count_if(is_new) AS urls_added")
+    return report("ad frontier crawled", rows, n_added, dataset_stats(listings, urls))
+
+
 def _load(store: Store, pages: DataFrame, order_by: Sequence[str], scraped_at: datetime | None) -> Outcome:
     parsed = _parse(pages, order_by, scraped_at)
     in_parallel(

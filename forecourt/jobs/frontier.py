@@ -32,8 +32,8 @@ def register_urls(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
 def mark_urls_fetched(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Mark the known URLs that were downloaded successfully as fetched."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, SEEN_URLS)
-    marked = store.patch(SEEN_URLS, frontier.newly_fetched(store.read(SEEN_URLS), _downloaded_urls(spark, input_dir)))
-    return report("URLs marked", store.read(SEEN_URLS), urls_marked=marked.count())
+    marked = materialize(frontier.newly_fetched(store.read(SEEN_URLS), _downloaded_urls(spark, input_dir)))
+    return report("URLs marked", store.merge(SEEN_URLS, marked), urls_marked=marked.count())
 
 
 def discover_detail_urls(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
@@ -71,7 +71,7 @@ def advance_frontier(store: Store, added: DataFrame, downloaded: DataFrame | Non
     if downloaded is not None:
         marked = frontier.mark_fetched(marked, downloaded)
     changes = materialize(marked.where("is_new OR fetched"))
-    store.patch(SEEN_URLS, changes.drop("is_new"))
+    store.merge(SEEN_URLS, changes)
     return changes
 
 

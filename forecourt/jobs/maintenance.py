@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from forecourt.jobs.cache import PAGE_FILES
 from forecourt.jobs.outcome import Outcome, report
-from forecourt.jobs.summaries import DAILY_SKETCHES
+from forecourt.jobs.summaries import DAILY_SKETCHES, SKETCHED_VISITS
 from forecourt.sources.schemas import LISTINGS, PAGE_CACHE, SEARCH_LISTINGS, SEEN_URLS
 from forecourt.sources.store import Store
 from forecourt.streaming import frontier, ingest, monitoring
@@ -17,8 +16,8 @@ GROWING_TABLES = (
     SEARCH_LISTINGS,
     SEEN_URLS,
     PAGE_CACHE,
-    PAGE_FILES,
     DAILY_SKETCHES,
+    SKETCHED_VISITS,
     ingest.LISTING_SOURCES,
     ingest.CACHE_LOG,
     frontier.STREAMED_URLS,

@@ -6,12 +6,12 @@ from pyspark.sql import SparkSession
 
 from forecourt.jobs.outcome import Outcome, report
 from forecourt.operators.cleaning import clean_listings
-from forecourt.pricing.appraisal import estimate_unpriced
+from forecourt.pricing.appraisal import estimate_search_only, estimate_unpriced
 from forecourt.pricing.evaluation import cross_validate, held_out_errors
 from forecourt.pricing.model import PriceModel, train, train_on_all
 from forecourt.pricing.regression import Fit
 from forecourt.pricing.samples import HELD_OUT_FOLD, TRAINING_FOLDS, priced_cars
-from forecourt.sources.schemas import LISTINGS, Table
+from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, Table
 from forecourt.sources.store import Store
 
 PRICE_MODEL = "price_model"
@@ -19,6 +19,7 @@ PRICE_ESTIMATES = Table(
     "price_estimates", ("listing_id",), "listing_id string, reason string, n_peers bigint, estimate_mad double"
 )
 FAIR_PRICES = Table("fair_prices", ("listing_id",), "listing_id string, price_mad bigint, estimate_mad double")
+CARD_ESTIMATES = Table("card_estimates", FAIR_PRICES.key, FAIR_PRICES.schema)
 
 
 def train_price_model(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
@@ -27,7 +28,7 @@ def train_price_model(spark: SparkSession, store_dir: str, start_from: str | Non
     cars, fits = priced_cars(store.read(LISTINGS)), [Fit(TRAINING_FOLDS)]
     train(cars, fits).save(store, PRICE_MODEL)
     model = PriceModel.load(store, PRICE_MODEL)
-    estimates = model.estimate(cars.where(f"fold = {HELD_OUT_FOLD}")).select(FAIR_PRICES.columns)
+    estimates = model.estimate(cars.where(f"fold = {HELD_OUT_FOLD}"))
     return report("price model trained", estimates, held_out_errors(cars, model, fits, [HELD_OUT_FOLD]).drop("fit"))
 
 
@@ -44,7 +45,7 @@ def price_listings(spark: SparkSession, store_dir: str, start_from: str | None =
     """Write ``fair_prices`` for all listings, with the model that training or tuning saved last."""
     store = Store(spark, store_dir, start_from)
     estimates = PriceModel.load(store, PRICE_MODEL).estimate(clean_listings(store.read(LISTINGS)))
-    prices = store.replace(FAIR_PRICES, estimates.select(FAIR_PRICES.columns))
+    prices = store.replace(FAIR_PRICES, estimates)
     return report("listings priced", prices, listings=prices.count())
 
 
@@ -55,3 +56,10 @@ def estimate_unpriced_listings(spark: SparkSession, store_dir: str, start_from:
     cars = priced_cars(listings)
     estimates = store.replace(PRICE_ESTIMATES, estimate_unpriced(listings, cars, train_on_all(cars)))
     return report("unpriced listings estimated", estimates, listings=estimates.count())
+
+
+def estimate_search_only_listings(spark: SparkSession, store_dir: str, start_from: str | None = None) -> Outcome:
+    """Write ``card_estimates`` for the listings that are known only from a search card."""
+    store = Store(spark, store_dir, start_from)
+    estimates = store.replace(CARD_ESTIMATES, estimate_search_only(store.read(LISTINGS), store.read(SEARCH_LISTINGS)))
+    return report("search-only listings estimated", estimates, listings=estimates.count())

@@ -10,7 +10,7 @@ from forecourt.concurrency import in_parallel
 from forecourt.jobs.frontier import advance_frontier
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import identified_listings
-from forecourt.operators.cache import downloads
+from forecourt.operators.cache import new_cache_entries
 from forecourt.operators.cards import search_listings
 from forecourt.operators.frontier import discover_detail_urls, register_urls
 from forecourt.operators.reports import dataset_stats, search_summary, side_by_side
@@ -44,11 +44,11 @@ def refresh_all_tables(
     the tables that this run has finished.
     """
     store = open_store(spark, input_dir, store_dir, *_INPUTS, *_STORED, run_name=run_name)
-    to_do = {table for table in _STORED if not store.written_by_this_run(table)}
+    to_do = {table for table in _STORED if run_name is None or store.manifest(table).run_name != run_name}
 
     def load_cache() -> None:
         if PAGE_CACHE in to_do:
-            store.insert_new(PAGE_CACHE, downloads(read_table(spark, input_dir, RESPONSES)), order_by=["response_seq"])
+            store.append(PAGE_CACHE, new_cache_entries(store.read(PAGE_CACHE), read_table(spark, input_dir, RESPONSES)))
 
     def load_ads() -> None:
         if LISTINGS in to_do:

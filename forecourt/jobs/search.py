@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.concurrency import in_parallel
+from forecourt.jobs.cache import cache_downloads, compact_page_folder
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators import crawl
+from forecourt.operators.bloom import restrict, thin
 from forecourt.operators.cache import new_cache_entries
-from forecourt.operators.cards import search_listings
+from forecourt.operators.cards import page_listing_ids, search_listings
 from forecourt.operators.reports import search_summary
 from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import PAGE_CACHE, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, SEARCHES, Table
@@ -20,6 +22,8 @@ from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_spread, read_table
 
+_VISIT_ORDER = ["search_id", "visit_no"]
+_CARD_ORDER = [*_VISIT_ORDER, "item_pos"]
 _VISIT = "search_id bigint, visit_no bigint, search_page bigint, n_listings bigint, status string"
 
 # How each page of the latest crawl went. The one empty page of a range crawl is its stop.
@@ -51,21 +55,19 @@ def ingest_search_sample(
     Failed and empty pages do not stop the crawl. Each visit is reported in ``sample_visits``.
     """
     store = open_store(spark, input_dir, store_dir, SEARCHES, RESPONSES, PAGE_CACHE, SEARCH_LISTINGS)
-    plan = crawl.sample_pages(read_table(spark, input_dir, SEARCHES), draw)
-    visits, downloaded = _visit(plan, store, read_table(spark, input_dir, RESPONSES), scraped_at)
-    order, stored = ["search_id", "visit_no"], store.read(SEARCH_LISTINGS)
-
-    def report_visits() -> None:
-        ids = visits.selectExpr(*order, "search_page", "n_listings", "listings.listing_id AS listing_ids")
-        progress = crawl.crawl_progress(ids, stored, "search_id", order)
-        store.replace(SAMPLE_VISITS, crawl.page_yield(progress).select(SAMPLE_VISITS.columns))
-
-    in_parallel(
-        spark,
-        lambda: store.insert_new(SEARCH_LISTINGS, _listings_of(visits), order_by=[*order, "item_pos"]),
-        lambda: store.append(PAGE_CACHE, downloaded),
-        report_visits,
-    )
+    plan = materialize(crawl.sample_pages(read_table(spark, input_dir, SEARCHES), draw).drop("url"))
+    cache_downloads(store, read_table(spark, input_dir, RESPONSES), plan)
+    pages, stored = thin(store.read(PAGE_CACHE), plan.select("cache_key")), store.read(SEARCH_LISTINGS)
+    parsed = _parse(pages, scraped_at)
+    cards = _visited(plan, parsed, "inner")
+
+    def report_visits() -> DataFrame:
+        counted = pages.selectExpr("cache_key", "0 AS n").union(parsed.selectExpr("cache_key", "1"))
+        visits = _visited(plan, counted.groupBy("cache_key").agg(F.expr("sum(n) AS n_listings")))
+        progress = crawl.crawl_progress(visits, cards, stored, "search_id", _VISIT_ORDER)
+        return store.replace(SAMPLE_VISITS, crawl.page_yield(progress).selectExpr(*SAMPLE_VISITS.columns))
+
+    visits, _ = in_parallel(spark, report_visits, lambda: store.insert_new(SEARCH_LISTINGS, cards, _CARD_ORDER))
     table = store.read(SEARCH_LISTINGS)
     return report("search sample loaded", table, _visit_totals(visits), search_summary(table))
 
@@ -84,53 +86,60 @@ def ingest_search_range(
     each visit is reported in ``range_visits``.
     """
     store = open_store(spark, input_dir, store_dir, SEARCHES, RESPONSES, PAGE_CACHE)
-    plan = crawl.page_range(read_table(spark, input_dir, SEARCHES), first_page, last_page)
-    planned, downloaded = _visit(plan, store, read_table(spark, input_dir, RESPONSES), scraped_at)
-    visits = materialize(crawl.until_first_empty_page(planned, "search_id", "visit_no"))
+    plan = materialize(crawl.page_range(read_table(spark, input_dir, SEARCHES), first_page, last_page).drop("url"))
+    cache, planned = store.read(PAGE_CACHE), plan.select("cache_key")
+    downloaded = materialize(new_cache_entries(cache, read_table(spark, input_dir, RESPONSES), planned))
+
+    # The ids alone tell where each search stops, and only the pages before that are read in full.
+    counts = page_listing_ids(spread(thin(cache, planned).union(downloaded), "cache_key"), ["cache_key"])
+    reached = crawl.until_first_empty_page(_visited(plan, materialize(counts.drop("listing_ids"))), *_VISIT_ORDER)
+    visits = materialize(crawl.page_yield(reached))
+
+    def write_listings() -> DataFrame:
+        pages = thin(cache.union(downloaded), visits.where("status = 'ok'").select("cache_key"))
+        cards = _visited(visits, _parse(pages, scraped_at), "inner")
+        return store.replace(RANGE_LISTINGS, cards.selectExpr(*RANGE_LISTINGS.columns))
 
     listings, *_ = in_parallel(
         spark,
-        lambda: store.replace(RANGE_LISTINGS, _listings_of(visits).select(RANGE_LISTINGS.columns)),
-        lambda: store.replace(RANGE_VISITS, crawl.page_yield(visits).select(RANGE_VISITS.columns)),
-        lambda: store.append(PAGE_CACHE, downloaded.join(_keys_of(visits), "cache_key", "left_semi")),
+        write_listings,
+        lambda: store.replace(RANGE_VISITS, visits.drop("cache_key")),
+        lambda: store.append(PAGE_CACHE, restrict(downloaded, visits.select("cache_key"))),
     )
     return report("search range crawled", listings, _visit_totals(visits))
 
 
-def _visit(
-    plan: DataFrame, store: Store, responses: DataFrame, scraped_at: datetime | None
-) -> tuple[DataFrame, DataFrame]:
-    """Serve a plan from the cache and the downloads.
+def crawl_page_folder(
+    spark: SparkSession, page_dir: str, input_dir: str, store_dir: str, scraped_at: datetime | None = None
+) -> Outcome:
+    """Adopt a folder of saved pages into the cache, and add the unseen listings of all planned search pages.
 
-    Returns its rows with their page's ``listings`` and ``n_listings``, and the cache entries of
-    the pages that were downloaded. A page is parsed once, however many searches plan it.
+    Nothing is downloaded: pages that the cache lacks are skipped, and empty ones stop no search.
     """
-    plan = materialize(plan.drop("url"))
-    wanted = _keys_of(plan)
-    cached = store.read(PAGE_CACHE, matching=wanted)
-    downloaded = new_cache_entries(cached, responses).join(wanted, "cache_key", "left_semi")
-    downloaded = materialize(downloaded.select(PAGE_CACHE.columns))
-
-    # The page number belongs to the visit, not to the page, and is added from the plan later.
-    pages = cached.union(downloaded).selectExpr("*", "NULL AS search_page")
-    cards = search_listings(spread(pages, "cache_key"), ["cache_key"], scraped_at)
-    per_page = cards.groupBy("cache_key").agg(
-        F.collect_list(F.struct(*cards.drop("cache_key", "search_page").columns)).alias("listings")
-    )
-    fetched = pages.select("cache_key").join(per_page, "cache_key", "left")
-    fetched = fetched.selectExpr("*", "coalesce(array_size(listings), 0L) AS n_listings")
-    return materialize(salted_join(plan, fetched, ["cache_key"], ["search_id", "visit_no"])), downloaded
+    store = open_store(spark, input_dir, store_dir, SEARCHES, SEARCH_LISTINGS)
+    adopted = compact_page_folder(spark, page_dir, store_dir).figures["added"]
+    plan = materialize(crawl.page_range(read_table(spark, input_dir, SEARCHES)).drop("url"))
+    pages = thin(store.read(PAGE_CACHE), plan.select("cache_key"))
+    store.insert_new(SEARCH_LISTINGS, _visited(plan, _parse(pages, scraped_at), "inner"), _CARD_ORDER)
+
+    served = _visited(plan, pages.select("cache_key", "saved_at"))
+    totals = served.selectExpr("count(saved_at) AS pages_served", "count_if(saved_at IS NULL) AS pages_missing")
+    table = store.read(SEARCH_LISTINGS)
+    return report("page folder crawled", table, totals, search_summary(table), files_adopted=adopted)
 
 
-def _keys_of(plan: DataFrame) -> DataFrame:
-    return plan.select("cache_key").distinct()
+def _parse(pages: DataFrame, scraped_at: datetime | None) -> DataFrame:
+    """The cards of cached pages, parsed where the pages are read and once, however many searches plan them."""
+    # The page number belongs to the visit, not to the page.
+    pages = spread(pages, "cache_key").selectExpr("*", "NULL AS search_page")
+    return materialize(search_listings(pages, ["cache_key"], scraped_at).drop("search_page"))
 
 
-def _listings_of(visits: DataFrame) -> DataFrame:
-    return visits.selectExpr("search_id", "visit_no", "search_page", "inline(listings)")
+def _visited(plan: DataFrame, by_page: DataFrame, how: str = "left") -> DataFrame:
+    return salted_join(plan, by_page, ["cache_key"], _VISIT_ORDER, how)
 
 
 def _visit_totals(visits: DataFrame) -> DataFrame:
     return visits.selectExpr(
-        "count(*) AS visits", "count_if(n_listings IS NULL) AS failed", "coalesce(sum(n_listings), 0) AS seen"
+        "count(*) AS visits", "count_if(status = 'failed') AS failed", "coalesce(sum(n_listings), 0) AS seen"
     )

@@ -2,37 +2,44 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 from forecourt.jobs.outcome import Outcome, open_store, report
+from forecourt.operators.bloom import build_url_filter, screen_urls, thin
 from forecourt.operators.cards import page_listing_ids
-from forecourt.operators.crawl import explode_listing_ids
 from forecourt.operators.sketches import coverage, daily_sketches
-from forecourt.operators.url_filter import build_url_filter, screen_urls
+from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import FOUND_URLS, SEARCH_VISITS, SEEN_URLS, Table
-from forecourt.sources.tables import read_spread, read_table
+from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import spread
+from forecourt.sources.tables import read_table
 
-# Each load adds a sketch for every day that it has cards of, marked with the last visit it read.
-DAILY_SKETCHES = Table(
-    "daily_sketches", ("day", "up_to_visit"), "day date, up_to_visit bigint, n_cards bigint, sketch binary"
-)
+# Each load adds a sketch for every day that it has visits of. A visit is sketched once its load has sketches.
+DAILY_SKETCHES = Table("daily_sketches", ("day", "load"), "day date, load string, n_cards bigint, sketch binary")
+SKETCHED_VISITS = Table("sketched_visits", ("visit_seq", "load"), "visit_seq bigint, load string")
 URL_FILTER = Table("url_filter", ("first_word",), "first_word bigint, words array<bigint>")
 
 
 def update_coverage(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
-    """Sketch the visits logged since the last run, and estimate the different listings per day.
+    """Sketch the visits that no earlier run has, and estimate the different listings per day.
 
-    Visits are new if their ``visit_seq`` is, so old pages are not read again, and a visit that is
-    logged days late still counts for the day of its fetch.
+    Visits may be logged in any order, and each counts for the day of its fetch. Their numbers tell
+    which are new, so old pages are not parsed again and files that hold only older ones are skipped.
     """
     store = open_store(spark, input_dir, store_dir, SEARCH_VISITS)
-    sketched = store.read(DAILY_SKETCHES).selectExpr("max(up_to_visit)").first()[0]
-    is_new = "true" if sketched is None else f"visit_seq > {sketched}"
-    visits = read_spread(spark, input_dir, SEARCH_VISITS).where(is_new)
-    last_visit = visits.selectExpr("max(visit_seq)").first()[0]
-    if last_visit is not None:
-        cards = explode_listing_ids(page_listing_ids(visits, ["visit_seq", "fetched_at"]).distinct(), "fetched_at")
-        store.append(DAILY_SKETCHES, daily_sketches(cards).selectExpr("*", f"{last_visit}L AS up_to_visit"))
+    visits, load = read_table(spark, input_dir, SEARCH_VISITS), f"'{uuid.uuid4().hex}' AS load"
+    loads = store.read(DAILY_SKETCHES).select("load").distinct()
+    sketched = salted_join(store.read(SKETCHED_VISITS), loads, ["load"], ["visit_seq"], "inner")
+    new = materialize(visits.select("visit_seq").distinct().join(sketched, "visit_seq", "left_anti"))
+    first, last = new.selectExpr("min(visit_seq)", "max(visit_seq)").first()
+    if first is not None:
+        pages = spread(thin(visits.where(f"visit_seq BETWEEN {first} AND {last}"), new), "visit_seq")
+        ids = page_listing_ids(pages, ["visit_seq", "fetched_at"]).join(new, "visit_seq", "left_semi").distinct()
+        cards = ids.selectExpr("fetched_at", "explode_outer(array_remove(listing_ids, '')) AS listing_id")
+        store.append(SKETCHED_VISITS, new.selectExpr("*", load))
+        store.append(DAILY_SKETCHES, daily_sketches(cards).selectExpr("*", load))
     sketches = store.read(DAILY_SKETCHES)
     return report("coverage updated", coverage(sketches), sketches=sketches.count())
 

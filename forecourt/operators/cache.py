@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.merge import new_rows
+from forecourt.operators.bloom import restrict, thin
 from forecourt.operators.skew import salted_join
+from forecourt.sources.schemas import PAGE_CACHE
+from forecourt.sources.scratch import materialize
 
 # A download counts if it has a 2xx status and a body, even an empty one or a block notice.
 IS_SUCCESS = "status BETWEEN 200 AND 299 AND html IS NOT NULL"
@@ -23,15 +25,27 @@ def downloads(responses: DataFrame) -> DataFrame:
     return with_cache_key(successes)
 
 
-def new_cache_entries(cache: DataFrame, responses: DataFrame) -> DataFrame:
-    """The first success of every URL that is not cached yet. Failures stay misses."""
-    return new_rows(cache, downloads(responses), ["cache_key"], ["response_seq"])
+def new_cache_entries(cache: DataFrame, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The first success of every URL that is not cached yet, or of those whose ``cache_key`` is ``wanted``.
+
+    Failures stay misses. The winners are picked by key and number, and only their bodies are fetched.
+    """
+    successes = downloads(responses)
+    offers = successes.select("cache_key", "response_seq")
+    offers = offers if wanted is None else offers.join(wanted, "cache_key", "left_semi")
+    firsts = offers.groupBy("cache_key").agg(F.expr("min(response_seq) AS response_seq"))
+    winners = materialize(firsts.join(cache, "cache_key", "left_anti").select("response_seq"))
+    return restrict(successes, winners).dropDuplicates(["response_seq"]).selectExpr(*PAGE_CACHE.columns)
 
 
 def lookup_cached_pages(requests: DataFrame, cache: DataFrame) -> DataFrame:
-    """Add ``cache_key``, ``hit``, ``n_chars`` and ``html`` to every request, which has a ``url``."""
-    found = salted_join(with_cache_key(requests), cache.select("cache_key", "html"), ["cache_key"], requests.columns)
-    return found.selectExpr(
+    """Add ``cache_key``, ``hit``, ``n_chars`` and ``html`` to every request, which has a ``url``.
+
+    Pages that nobody asks for are dropped where they are read.
+    """
+    keyed = materialize(with_cache_key(requests))
+    pages = thin(cache.select("cache_key", "html"), keyed.select("cache_key"))
+    return salted_join(keyed, pages, ["cache_key"], requests.columns, bulky="html").selectExpr(
         *requests.columns, "cache_key", "html IS NOT NULL AS hit", "coalesce(length(html), 0L) AS n_chars", "html"
     )
 

@@ -68,20 +68,20 @@ def explode_listing_ids(visits: DataFrame, *keep: str) -> DataFrame:
     return visits.selectExpr(*keep, "posexplode_outer(listing_ids) AS (item_pos, listing_id)").where("listing_id <> ''")
 
 
-def crawl_progress(visits: DataFrame, stored: DataFrame, run: str, order_by: Sequence[str]) -> DataFrame:
-    """Replace each visit's ``listing_ids`` by running totals, which are null for a failed visit.
+def crawl_progress(
+    visits: DataFrame, cards: DataFrame, stored: DataFrame, run: str, order_by: Sequence[str]
+) -> DataFrame:
+    """Add running totals to the visits, whose ``cards`` have ``listing_id`` and the ``order_by`` columns.
 
-    ``run_visits`` and ``seen`` count the visits and cards of the visit's run so far.
-    ``unique_listings`` is the size that the ``stored`` table has reached, over all runs.
+    ``run_visits`` and ``seen`` count the visits and cards of the visit's run so far. ``unique_listings``
+    is the size that the ``stored`` table has reached, over all runs. A failed visit has neither of those two.
     """
     first_sightings = (
-        explode_listing_ids(visits, *order_by)
-        .groupBy("listing_id")
+        cards.groupBy("listing_id")
         .agg(F.expr(f"min(struct({', '.join(order_by)})) AS visit"))
         .join(stored, "listing_id", "left_anti")
     )
     gains = first_sightings.select("visit.*").groupBy(*order_by).agg(F.expr("count(*) AS n_new"))
-    visits = visits.drop("listing_ids")
     steps = with_blocks(visits.join(gains, list(order_by), "left"), *order_by)
     steps = over_blocks(steps, [], order_by, gained=running_sum("coalesce(n_new, 0)"))
     steps = over_blocks(

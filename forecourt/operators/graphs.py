@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import thin
 from forecourt.operators.skew import salted_join
-from forecourt.sources.scratch import materialize, scratch_path
+from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import will_be_broadcast
 
 
@@ -41,25 +44,35 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
 def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, depth)`` for every node that directed edges lead to from a ``node`` of ``starts``.
 
-    A breadth-first search that writes each level once and never rewrites the earlier ones.
-    ``edges`` is read once per level and should be materialized.
+    A breadth-first search. The materialized ``edges`` are partitioned and sorted by source once, so each
+    level shuffles only itself. Finished levels are merged as the bits of a counter carry, so at any
+    depth they are a logarithmic number of tables.
     """
-    spark = edges.sparkSession
-    folder = scratch_path(spark, "levels")
-    level, depth = starts.distinct(), 0
-    while True:
-        level.write.parquet(f"{folder}/depth={depth}")
-        level = spark.read.schema("node string").parquet(f"{folder}/depth={depth}")
-        reached = spark.read.schema("node string, depth int").parquet(folder)
-        if level.isEmpty():
-            return reached
-        neighbours = edges.join(level.toDF("source"), "source", "left_semi").selectExpr("target AS node")
-        neighbours = neighbours.distinct()
-        if not will_be_broadcast(reached) and will_be_broadcast(level):
-            # In the long tail of small levels, all that was reached is scanned but not shuffled.
-            neighbours = materialize(neighbours)
-            reached = reached.join(neighbours, "node", "left_semi")
-        level, depth = neighbours.join(reached, "node", "left_anti"), depth + 1
+    by_source = edges.repartition("source").sortWithinPartitions("source").persist()
+    level, finished = materialize(starts.distinct()), []
+    try:
+        for depth in count():
+            finished.append(level.withColumn("depth", F.lit(depth)))
+            if (n_carries := ((depth + 1) & ~depth).bit_length() - 1) > 0:
+                finished[-n_carries - 1 :] = [reduce(_union, finished[-n_carries - 1 :])]
+                if n_carries > 2:
+                    finished[-1] = materialize(finished[-1].hint("rebalance"))
+            reached = reduce(_union, finished)
+            if level.isEmpty():
+                return reached
+            neighbours = by_source.join(level.toDF("source"), "source", "left_semi").selectExpr("target AS node")
+            neighbours = neighbours.distinct()
+            if not will_be_broadcast(reached):
+                # All that was reached is scanned, but only what may be a neighbour is shuffled.
+                neighbours = materialize(neighbours)
+                reached = thin(reached, neighbours)
+            level = materialize(neighbours.join(reached, "node", "left_anti"))
+    finally:
+        by_source.unpersist()
+
+
+def _union(above: DataFrame, below: DataFrame) -> DataFrame:
+    return above.union(below)
 
 
 def _cluster_partition(seed: int):

@@ -18,7 +18,7 @@ HLL_PRECISION = 15
 def daily_sketches(cards: DataFrame) -> DataFrame:
     """Per UTC ``day``: the exact ``n_cards`` and a HyperLogLog ``sketch`` of their listing ids."""
     return cards.groupBy(F.expr(f"{utc_date('fetched_at')} AS day")).agg(
-        F.expr("count(*) AS n_cards"), F.expr(f"hll_sketch_agg(listing_id, {HLL_PRECISION}) AS sketch")
+        F.expr("count(listing_id) AS n_cards"), F.expr(f"hll_sketch_agg(listing_id, {HLL_PRECISION}) AS sketch")
     )
 
 
@@ -32,7 +32,7 @@ def coverage(sketches: DataFrame) -> DataFrame:
     def unique_since(start: str) -> str:
         return f"hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY unix_date(day) RANGE {start} PRECEDING))"
 
-    return days.selectExpr(
+    return days.where("n_cards > 0").selectExpr(
         "day",
         "n_cards",
         "hll_sketch_estimate(sketch) AS unique_day",

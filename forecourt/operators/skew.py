@@ -21,6 +21,7 @@ def salted_join(
     spread_by: Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    bulky: str | None = None,
 ) -> DataFrame:
     """``rows.join(lookup, on, how)`` for an inner or left join with a skewed left side.
 
@@ -28,9 +29,10 @@ def salted_join(
     rows of a frequent key are dealt out by a hash of ``spread_by``, and its lookup row is copied
     to each share. That broadcasts two numbers for each of the ``MAX_HOT_KEYS`` most frequent keys;
     any other key has less than one part in that many of the rows. It also reads ``rows`` twice,
-    which should therefore be a scan or materialized.
+    which should therefore be a scan or materialized. ``bulky`` names a column of ``lookup`` that is
+    far larger in memory than on disk.
     """
-    if will_be_broadcast(lookup):
+    if will_be_broadcast(lookup, bulky):
         return rows.join(lookup, list(on), how)
     # A left join cannot broadcast its left side, but a few keys can thin out the right one in place.
     if will_be_broadcast(keys := rows.select(*on)):

@@ -120,7 +120,8 @@ def until_first_empty_page(spark: SparkSession, data_dir: str) -> DataFrame:
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """After every visited page: the listings its run has seen, and the size of the search table."""
     visits = materialize(_visits(spark, data_dir).distinct())
-    progress = crawl.crawl_progress(visits, read_table(spark, data_dir, SEARCH_LISTINGS), "run_id", ["visit_seq"])
+    cards, stored = crawl.explode_listing_ids(visits, "visit_seq"), read_table(spark, data_dir, SEARCH_LISTINGS)
+    progress = crawl.crawl_progress(visits.drop("listing_ids"), cards, stored, "run_id", ["visit_seq"])
     return progress.selectExpr(
         "visit_seq", "run_id", "run_visits AS visit_no", "search_page", "n_listings", "seen", "unique_listings"
     )

@@ -38,6 +38,11 @@ def estimate_unpriced_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing_jobs.estimate_unpriced_listings(spark, trial_store(spark), data_dir).rows
 
 
+def estimate_search_only_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A fair price for every listing known only from a search card, whose title tells brand and model."""
+    return pricing_jobs.estimate_search_only_listings(spark, trial_store(spark), data_dir).rows
+
+
 def backtest_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how well a model trained on the past prices newly collected listings."""
     return evaluation.backtest(_priced_cars(spark, data_dir))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal
-from forecourt.operators.cleaning import IS_PLAUSIBLE_PRICE, clean_listings
+from forecourt.operators.cleaning import IS_PLAUSIBLE_PRICE, clean_listings, clean_search_listings
 from forecourt.operators.market import PEER_KEY
 from forecourt.operators.quantiles import exact_quantiles
 from forecourt.operators.skew import salted_join
-from forecourt.pricing.model import CAR_TERMS, PriceModel, plausible_price, train, train_on_all
-from forecourt.pricing.regression import Fit
-from forecourt.pricing.samples import FOLDS, HELD_OUT_FOLD, TRAINING_FOLDS
+from forecourt.pricing.model import CAR_TERMS, CARD_TERMS, PriceModel, plausible_price, train, train_on_all
+from forecourt.pricing.regression import INTERCEPT, Fit
+from forecourt.pricing.samples import FOLDS, HELD_OUT_FOLD, TRAINING_FOLDS, priced_cars
+from forecourt.pricing.titles import learn_votes, predict_models
 from forecourt.sources.scratch import materialize
 
 BARGAIN_RATIO = 0.8
@@ -22,17 +23,31 @@ def estimate_unpriced(listings: DataFrame, cars: DataFrame, model: PriceModel) -
     """A fair price for each raw listing without a plausible one, and its number of peers among ``cars``."""
     reason = "IF(price_mad IS NULL, 'no_price', 'implausible') AS reason"
     unpriced = clean_listings(listings.where(f"price_mad IS NULL OR NOT {IS_PLAUSIBLE_PRICE}"), keep=[reason])
-    estimates = materialize(model.estimate(unpriced).select("listing_id", *PEER_KEY, "reason", "estimate_mad"))
+    estimates = materialize(model.estimate(unpriced, ["listing_id", *PEER_KEY, "reason"]))
     return salted_join(estimates, cars.groupBy(PEER_KEY).count(), PEER_KEY, ["listing_id"]).selectExpr(
         "listing_id", "reason", "coalesce(count, 0) AS n_peers", "estimate_mad"
     )
 
 
+def estimate_search_only(listings: DataFrame, search_listings: DataFrame) -> DataFrame:
+    """``(listing_id, price_mad, estimate_mad)`` for the search listings that have no row in ``listings``.
+
+    A card has no brand or model, so they are inferred from its title. Titles and prices are learned
+    from ``listings`` alone, and only from the attributes that cards have too.
+    """
+    titled = clean_listings(listings.where("title <> ''"), keep=["title"]).dropna(subset=["brand", "model"])
+    cards = materialize(
+        clean_search_listings(search_listings.join(listings, "listing_id", "left_anti"), keep=["title"])
+    )
+    named = materialize(cards.join(predict_models(cards, materialize(learn_votes(titled))), "listing_id"))
+    return train_on_all(priced_cars(listings), terms=CARD_TERMS).estimate(named)
+
+
 def find_bargains(cars: DataFrame, bargain_ratio: float = BARGAIN_RATIO) -> DataFrame:
     """Compare each asking price with the estimate of a model that saw no price of the car's fold."""
     model = train(cars, [Fit(FOLDS - {fold}) for fold in sorted(FOLDS)])
     return (
-        model.estimate(cars, fit="fold")
+        model.estimate(cars, ["listing_id", "price_mad", "fold"], fit="fold")
         .selectExpr("listing_id", "price_mad", "estimate_mad", "price_mad / estimate_mad AS price_ratio")
         .selectExpr("*", f"price_ratio <= {bargain_ratio!r}D AS is_bargain")
     )
@@ -46,7 +61,8 @@ def price_ranges(cars: DataFrame, coverage: float = 0.8) -> DataFrame:
     """
     # Fit n leaves out fold n, so the fit of the held-out fold is the one on all training folds.
     model = train(cars, [Fit(TRAINING_FOLDS - {fold}) for fold in sorted(FOLDS)])
-    estimates = model.estimate(cars, fit="fold").selectExpr("*", "int(model IS NULL OR year IS NULL) AS is_vague")
+    cars = cars.selectExpr("*", "int(model IS NULL OR year IS NULL) AS is_vague")
+    estimates = materialize(model.estimate(cars, ["listing_id", "price_mad", "fold", "is_vague"], fit="fold"))
     ratios = estimates.where(f"fold <> {HELD_OUT_FOLD}").selectExpr("is_vague", "price_mad / estimate_mad AS ratio")
     points = {"low": (1 - coverage) / 2, "mid": 0.5, "high": (1 + coverage) / 2}
     found = {row.is_vague: row for row in exact_quantiles(ratios, ["is_vague"], "ratio", points).collect()}
@@ -67,7 +83,7 @@ def attribute_importance(cars: DataFrame) -> DataFrame:
     variances = (f"coalesce(var_pop({attribute}), 0) + 1e-18" for attribute in model.attributes)
     names = json_literal(model.attributes, "array<string>")
     return (
-        _effects(cars, model)
+        model.log_effects(cars)
         .selectExpr(f"array({', '.join(variances)}) AS variances")
         .selectExpr("posexplode_outer(variances) AS (place, variance)")
         .selectExpr(f"{names}[place] AS attribute", "variance / sum(variance) OVER () AS importance")
@@ -82,13 +98,14 @@ def explain_estimates(cars: DataFrame, model: PriceModel, market: DataFrame) ->
     is the attribute's effect as a multiplier, and ``contribution_mad`` its part of the difference
     in dirhams: ``typical_mad`` plus a car's contributions is its ``estimate_mad``.
     """
-    means = [mean or 0.0 for mean in _effects(market, model).groupBy().avg().first()]
-    typical = f"{model.intercepts[0] + sum(means)!r}D"
-    shifts = ", ".join(f"{effect} - {mean!r}D" for effect, mean in zip(model.log_effects(), means))
+    means = [mean or 0.0 for mean in model.log_effects(market).groupBy().avg(*model.attributes).first()]
+    typical = f"{INTERCEPT} + {sum(means)!r}D"
+    shifts = ", ".join(f"{attribute} - {mean!r}D" for attribute, mean in zip(model.attributes, means))
     # Dirhams per unit of log price, averaged over the way from the typical price to the estimate.
     rate = "IF(abs(total_shift) < 1e-9, typical_mad, (estimate_mad - typical_mad) / total_shift)"
     return (
-        cars.selectExpr("listing_id", f"array({shifts}) AS shifts")
+        model.log_effects(cars)
+        .selectExpr("listing_id", INTERCEPT, f"array({shifts}) AS shifts")
         .selectExpr("*", "aggregate(shifts, 0D, (total, shift) -> total + shift) AS total_shift")
         .withColumns(
             {
@@ -106,7 +123,3 @@ def explain_estimates(cars: DataFrame, model: PriceModel, market: DataFrame) ->
             "estimate_mad",
         )
     )
-
-
-def _effects(cars: DataFrame, model: PriceModel) -> DataFrame:
-    return cars.selectExpr(*model.log_effects()).toDF(*model.attributes)

@@ -6,12 +6,12 @@ are counts of how often two levels occur together, which grow with the levels an
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import utc_date
+from forecourt.pricing.model import Term, features
+from forecourt.pricing.regression import Fit, Settings, fit_ridge
 from forecourt.sources.scratch import materialize
 
 MILEAGE_BAND_KM = 50_000
@@ -28,78 +28,20 @@ FACTORS = {
     "month": f"left(string({utc_date('listed_at')}), 7)",
 }
 
-# Up to this many levels the equations are solved as a dense matrix, which then takes 72 MB.
-MAX_DENSE_LEVELS = 3_000
 
-
-def factor_effects(cars: DataFrame, max_dense_levels: int = MAX_DENSE_LEVELS) -> DataFrame:
+def factor_effects(cars: DataFrame) -> DataFrame:
     """Per factor and level: ``n_listings``, and the ``price_factor`` against the factor's average."""
-    levels = ", ".join(f"'{factor}:' || coalesce(string({level}), '')" for factor, level in FACTORS.items())
-    pairs = materialize(
-        cars.where("price_mad IS NOT NULL")
-        .selectExpr(f"array({levels}) AS levels", "ln(price_mad) AS log_price")
-        .selectExpr("explode_outer(levels) AS level", "*")
-        .selectExpr("level", "explode_outer(levels) AS other", "log_price")
-        .groupBy("level", "other")
-        .agg(F.expr("count(*) AS n"), F.expr("sum(log_price) AS total"))
-    )
-    own_pairs = pairs.where("level = other")
-    n_levels, mean = own_pairs.selectExpr("count(*)", "coalesce(sum(total) / sum(n), 0)").first()
-    equations = pairs.selectExpr(
-        "level",
-        "other",
-        "n + int(level = other) AS coefficient",
-        f"IF(level = other, total - n * {mean!r}D, NULL) AS target",
-    )
-    effects = _solve_dense(equations) if n_levels <= max_dense_levels else _solve_iteratively(equations)
+    levels = (f"{level} AS {factor}" for factor, level in FACTORS.items())
+    priced = materialize(cars.where("price_mad IS NOT NULL").selectExpr(*levels, "ln(price_mad) AS log_price"))
+    (mean,) = priced.selectExpr("coalesce(avg(log_price), 0)").first()
+    terms = {factor: Term(factor, factor) for factor in FACTORS}
+    design = priced.selectExpr("0 AS fold", f"log_price - {mean!r}D AS target", f"{features(terms)} AS features")
     effects = materialize(
-        own_pairs.join(effects, "level").selectExpr(
-            "substring_index(level, ':', 1) AS factor",
-            "substr(level, instr(level, ':') + 1) AS level",
-            "n AS n_listings",
-            "effect",
+        fit_ridge(design, [Fit(frozenset({0}), Settings(penalty=1))], scans=1).selectExpr(
+            "term AS factor", "level", "n_rows AS n_listings", "weights[0] AS effect"
         )
     )
     averages = effects.groupBy("factor").agg(F.expr("sum(effect * n_listings) / sum(n_listings) AS average"))
     return effects.join(F.broadcast(averages), "factor").selectExpr(  # one average per factor
         "factor", "level", "n_listings", "exp(effect - average) AS price_factor"
     )
-
-
-def _solve_dense(equations: DataFrame) -> DataFrame:
-    def solve(cells: pd.DataFrame) -> pd.DataFrame:
-        own = cells[cells["level"] == cells["other"]]
-        levels = pd.Index(own["level"])
-        matrix = np.zeros((len(levels), len(levels)))
-        matrix[levels.get_indexer(cells["level"]), levels.get_indexer(cells["other"])] = cells["coefficient"]
-        return pd.DataFrame({"level": levels, "effect": np.linalg.solve(matrix, own["target"])})
-
-    return equations.groupBy().applyInPandas(solve, "level string, effect double")
-
-
-def _solve_iteratively(equations: DataFrame, tolerance: float = 1e-10) -> DataFrame:
-    """Conjugate gradients with diagonal scaling, in which the matrix and all vectors stay tables."""
-    state = materialize(
-        equations.where("level = other").selectExpr(
-            "level", "coefficient AS scale", "0D AS effect", "target AS residual", "target / coefficient AS direction"
-        )
-    )
-    size = initial_size = state.selectExpr("sum(residual * residual / scale)").first()[0]
-    while size > tolerance**2 * initial_size:
-        images = (
-            equations.join(state.selectExpr("level AS other", "direction"), "other")
-            .groupBy("level")
-            .agg(F.expr("sum(coefficient * direction) AS image"))
-        )
-        state = materialize(state.join(images, "level"))
-        step = size / state.selectExpr("sum(direction * image)").first()[0]
-        state = state.selectExpr(
-            "level",
-            "scale",
-            f"effect + {step!r}D * direction AS effect",
-            f"residual - {step!r}D * image AS residual",
-            "direction",
-        )
-        size, size_before = state.selectExpr("sum(residual * residual / scale)").first()[0], size
-        state = state.withColumn("direction", F.expr(f"residual / scale + {size / size_before!r}D * direction"))
-    return state.select("level", "effect")

@@ -41,7 +41,8 @@ def held_out_errors(cars: DataFrame, model: PriceModel, fits: Sequence[Fit], tes
     baseline = f"{json_literal(baselines, 'array<struct<n_values: bigint, median: double>>')}[fit]"
 
     testers = fits_using_fold([Fit(frozenset({fold})) for fold in tested_folds])
-    errors = model.estimate(cars.selectExpr("*", f"explode({testers}) AS fit"), "fit").selectExpr(
+    tested = cars.selectExpr("*", f"explode({testers}) AS fit")
+    errors = model.estimate(tested, ["listing_id", "price_mad", "fit"], "fit").selectExpr(
         "fit",
         f"""stack(2,
             true, abs(estimate_mad / price_mad - 1),

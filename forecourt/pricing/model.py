@@ -1,29 +1,31 @@
 """The price model: the log of a car's price is a sum of effects of its attributes.
 
 Used-car prices multiply (a year of age takes a share off, not a sum), so this form fits them
-well. It also explains itself exactly, and applying it is a plain column expression.
+well, and it explains itself exactly. The weights are a table with a row for every level that occurs
+in training, however many there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.literals import json_literal
 from forecourt.operators.cleaning import MAX_PRICE, MIN_PRICE
-from forecourt.pricing.regression import DEFAULT_SETTINGS, Fit, Settings, fit_ridge
+from forecourt.operators.skew import salted_join
+from forecourt.pricing.regression import DEFAULT_SETTINGS, INTERCEPT, Fit, Settings, fit_ridge
 from forecourt.pricing.samples import FOLDS
+from forecourt.sources.schemas import Table
+from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 
-# A fit gives weights to its most frequent levels, which bounds the size of a model. Rarer ones
-# count as unseen, so that a rare car model, for instance, is priced by its brand.
-MAX_FEATURES = 3_000
+# Effects are added up as whole multiples of this, so that their sum does not depend on their order.
+_GRAIN = "1e-12"
 
 
 class Term(NamedTuple):
@@ -48,6 +50,7 @@ _DECADES = "(year - 2015) / 10"
 _PLAIN = ("fuel", "transmission", "doors", "fiscal_power", "condition", "origin", "first_owner", "city")
 
 CAR_TERMS = {
+    INTERCEPT: Term(INTERCEPT),
     "brand": Term("car_model", "brand"),
     "car_model": Term("car_model", _CAR_MODEL),
     "year_unknown": Term("year", value="int(year IS NULL)"),
@@ -60,6 +63,11 @@ CAR_TERMS = {
     **{attribute: Term(attribute, attribute) for attribute in _PLAIN},
     "equipment": Term("equipment", "equipment", is_list=True),
 }
+CARD_TERMS = {
+    name: term
+    for name, term in CAR_TERMS.items()
+    if term.attribute in (INTERCEPT, "car_model", "year", "mileage_km", "fuel", "transmission", "city")
+}
 TERMS = {
     **CAR_TERMS,
     "seller_type": Term("seller_type", "seller_type"),
@@ -69,76 +77,61 @@ TERMS = {
 
 @dataclass(frozen=True)
 class PriceModel:
-    """One or more fits of the same terms. ``intercepts`` and ``weights[term][level]`` hold a number per fit."""
+    """One or more fits of the same terms. The table ``weights`` has ``(term, level, weights)``, with one per fit."""
 
     terms: Mapping[str, Term]
-    intercepts: Sequence[float]
-    weights: Mapping[str, Mapping[str, Sequence[float]]]
+    weights: DataFrame
 
     @property
     def attributes(self) -> list[str]:
-        return list(dict.fromkeys(term.attribute for term in self.terms.values()))
+        return list(dict.fromkeys(term.attribute for name, term in self.terms.items() if name != INTERCEPT))
+
+    def estimate(self, cars: DataFrame, keep: Sequence[str] = ("listing_id", "price_mad"), fit: str = "0") -> DataFrame:
+        """The ``keep`` columns, which must tell the cars apart, and ``estimate_mad``, always a plausible price.
+
+        ``fit`` is SQL over the ``keep`` columns for the fit that prices a car.
+        """
+        price = plausible_price(f"sum(effect) * {_GRAIN}")
+        return self._effects(cars, keep, fit).groupBy(*keep).agg(F.expr(f"{price} AS estimate_mad"))
 
-    def estimate(self, cars: DataFrame, fit: str = "0") -> DataFrame:
-        """Add ``estimate_mad``, always a plausible price. ``fit`` is SQL for the fit that prices a row."""
-        intercept = f"{json_literal(self.intercepts, 'array<double>')}[{fit}]"
-        log_price = " + ".join([intercept, *self.log_effects(fit)])
-        return cars.selectExpr("*", f"{plausible_price(log_price)} AS estimate_mad")
+    def log_effects(self, cars: DataFrame) -> DataFrame:
+        """Per ``listing_id``, the intercept and what each of ``attributes`` adds to the log price."""
 
-    def log_effects(self, fit: str = "0") -> list[str]:
-        """SQL for what each of ``attributes`` adds to a car's log price."""
-        return [
-            " + ".join(self._effect(name, fit) for name, term in self.terms.items() if term.attribute == attribute)
-            for attribute in self.attributes
-        ]
+        def total(attribute: str):
+            own = F.col("term").isin([name for name, term in self.terms.items() if term.attribute == attribute])
+            return (F.sum(F.when(own, F.col("effect")).otherwise(0)) * F.expr(_GRAIN)).alias(attribute)
+
+        return self._effects(cars, ["listing_id"]).groupBy("listing_id").agg(*map(total, [INTERCEPT, *self.attributes]))
 
     def only(self, fit: int) -> PriceModel:
-        weights = {name: {level: [own[fit]] for level, own in levels.items()} for name, levels in self.weights.items()}
-        return PriceModel(self.terms, [self.intercepts[fit]], weights)
+        return PriceModel(self.terms, self.weights.withColumn("weights", F.slice("weights", fit + 1, 1)))
 
     def save(self, store: Store, name: str) -> None:
-        """Publish the weights together with the terms and levels that prepare their input."""
+        """Publish the weights in one step with the terms that prepare their input."""
         terms = {term_name: term._asdict() for term_name, term in self.terms.items()}
-        store.write_document(name, {"terms": terms, "intercepts": self.intercepts, "weights": self.weights})
+        store.replace(weights_table(name), self.weights, note=terms)
 
     @classmethod
     def load(cls, store: Store, name: str) -> PriceModel:
-        if (saved := store.read_document(name)) is None:
+        if (terms := store.manifest(weights_table(name)).note) is None:
             raise FileNotFoundError(f"no model named {name} in {store.root}")
-        terms = {term_name: Term(**term) for term_name, term in saved["terms"].items()}
-        return cls(terms, saved["intercepts"], saved["weights"])
+        return cls({term_name: Term(**term) for term_name, term in terms.items()}, store.read(weights_table(name)))
 
-    def _effect(self, name: str, fit: str) -> str:
-        term, weights = self.terms[name], json_literal(self.weights[name], "map<string, array<double>>")
+    def _effects(self, cars: DataFrame, keep: Sequence[str], fit: str = "0") -> DataFrame:
+        """One row per car and level that it has. An unseen level has no effect."""
+        levels = cars.selectExpr(*keep, f"inline({features(self.terms)})")
+        weighted = salted_join(levels, self.weights, ["term", "level"], keep[:1])
+        return weighted.selectExpr(*keep, "term", f"coalesce(bigint(weights[{fit}] * value / {_GRAIN}), 0) AS effect")
 
-        def of(level: str) -> str:
-            return f"coalesce(try_element_at({weights}, {level})[{fit}] * ({term.value}), 0D)"
 
-        if term.is_list:
-            return f"aggregate({term.level}, 0D, (total, level) -> total + {of('level')})"
-        return of(term.level_text)
+def weights_table(name: str) -> Table:
+    return Table(name, ("term", "level"), "term string, level string, weights array<double>")
 
 
-def train(
-    cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term] = TERMS, max_features: int = MAX_FEATURES
-) -> PriceModel:
+def train(cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term] = TERMS) -> PriceModel:
     """Make all fits on priced, materialized ``cars``. No row outside a fit's folds affects it."""
-    features = _frequent_features(cars, fits, terms, max_features)
-    slots: dict[str, dict[str, int]] = {name: {} for name in terms}
-    usable = np.ones((len(fits), len(features) + 1), dtype=bool)
-    for slot, ((name, level), users) in enumerate(features.items(), start=1):
-        slots[name][level] = slot
-        usable[:, slot] = np.isin(range(len(fits)), users)
-
-    def entry(name: str, level: str) -> str:
-        slot = f"try_element_at({json_literal(slots[name], 'map<string, int>')}, {level})"
-        return f"struct({slot} AS slot, double({terms[name].value}) AS value)"
-
-    entries = f"filter({_per_level(terms, entry)}, entry -> entry.slot IS NOT NULL AND entry.value <> 0)"
-    solved = fit_ridge(cars.selectExpr("fold", "ln(price_mad) AS target", f"{entries} AS features"), fits, usable)
-    by_slot = solved.T.tolist()
-    weights = {name: {level: by_slot[slot] for level, slot in levels.items()} for name, levels in slots.items()}
-    return PriceModel(terms, by_slot[0], weights)
+    design = cars.selectExpr("fold", "ln(price_mad) AS target", f"{features(terms)} AS features")
+    return PriceModel(terms, materialize(fit_ridge(design, fits).drop("n_rows")))
 
 
 def train_on_all(
@@ -163,34 +156,14 @@ def plausible_price(log_price: str) -> str:
     return f"rint(100 * exp({bounded})) / 100"
 
 
-def _frequent_features(
-    cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term], limit: int
-) -> dict[tuple[str, str], list[int]]:
-    """The (term, level) pairs among some fit's ``limit`` most frequent, with those fits.
+def features(terms: Mapping[str, Term]) -> str:
+    """SQL for the list of ``(term, level, value)`` of a clean listing."""
 
-    The commonest come first, since Spark searches a map from its start.
-    """
-    pairs = _per_level(terms, lambda name, level: f"struct('{name}' AS term, {level} AS level)")
-    features = (
-        cars.selectExpr("fold", f"inline({pairs})")
-        .groupBy("fold", "term", "level")
-        .count()
-        .selectExpr(f"explode({fits_using_fold(fits)}) AS fit", "term", "level", "count")
-        .groupBy("fit", "term", "level")
-        .agg(F.expr("sum(count) AS n"))
-        .selectExpr("*", "row_number() OVER (PARTITION BY fit ORDER BY n DESC, term, level) AS place")
-        .where(f"place <= {limit}")
-    )
-    users: dict[tuple[str, str], list[int]] = {}
-    for row in sorted(features.collect(), key=lambda row: (row.place, row.fit)):
-        users.setdefault((row.term, row.level), []).append(row.fit)
-    return users
-
-
-def _per_level(terms: Mapping[str, Term], element: Callable[[str, str], str]) -> str:
-    """SQL for a list with ``element(term name, level)`` for every level that a car has."""
-    single = ", ".join(element(name, term.level_text) for name, term in terms.items() if not term.is_list)
+    def feature(name: str, level: str) -> str:
+        return f"struct('{name}' AS term, {level} AS level, double({terms[name].value}) AS value)"
+
+    single = ", ".join(feature(name, term.level_text) for name, term in terms.items() if not term.is_list)
     lists = [
-        f"transform({term.level}, level -> {element(name, 'level')})" for name, term in terms.items() if term.is_list
+        f"transform({term.level}, level -> {feature(name, 'level')})" for name, term in terms.items() if term.is_list
     ]
     return f"concat({', '.join([f'array({single})', *lists])})"

@@ -1,9 +1,9 @@
-"""Many outlier-resistant ridge regressions from the same few scans.
+"""Many outlier-resistant ridge regressions on sparse features, from the same few scans.
 
 Cross-validation, tuning and backtests fit one model on many subsets of the same rows. A linear
-fit needs only sums of feature products, so one scan adds up those sums for all fits at once, and
-one small system per fit is then solved. Further scans repeat this with less weight on the rows
-that the previous solution misses by far, such as prices with a zero too many.
+fit needs only the sums of products of the features that occur together, so one scan adds up those
+sums for all fits at once, as a sparse table. Further scans repeat this with less weight on the
+rows that the previous solution misses by far, such as prices with a zero too many.
 """
 
 from __future__ import annotations
@@ -15,10 +15,17 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+
+from forecourt.concurrency import in_parallel
+from forecourt.pricing.solver import add_up, as_lists, solve
+from forecourt.shipping import ship_library
+from forecourt.sources.scratch import materialize
 
 SCANS = 3
 
+# A feature of this term is not penalised.
+INTERCEPT = "intercept"
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -39,84 +46,71 @@ class Fit:
     settings: Settings = DEFAULT_SETTINGS
 
 
-def fit_ridge(design: DataFrame, fits: Sequence[Fit], usable: np.ndarray, scans: int = SCANS) -> np.ndarray:
-    """The weights of every fit, as a matrix of fits by slots.
+def fit_ridge(design: DataFrame, fits: Sequence[Fit], scans: int = SCANS) -> DataFrame:
+    """``(term, level, n_rows, weights)`` for every feature that occurs, with a weight per fit.
 
-    ``design`` has ``fold``, ``target`` and ``features``, a list of ``(slot, value)`` with
-    different slots from 1 up. Slot 0 is the intercept, which is not penalised. ``usable`` has the
-    shape of the result and tells which slots each fit may use; it bounds the size of its system.
+    ``design`` has ``fold``, ``target`` and ``features``, a list of different ``(term, level, value)``.
+    It is read twice. A feature that a fit's folds lack has the weight 0 in it.
     """
-    n_fits, n_slots = usable.shape
-    # The target joins the features in one more slot, so that its products are summed like theirs.
-    fixed = f"array(struct(0 AS slot, 1D AS value), struct({n_slots} AS slot, target AS value))"
-    rows = design.selectExpr("fold", f"concat({fixed}, features) AS features")
-    columns = [f"fit_{number}" for number in range(n_fits)]
-    schema = ", ".join(["cell bigint", *(f"{column} double" for column in columns)])
-    weights = np.zeros(usable.shape)
+    spark = design.sparkSession
+    ship_library(spark)
+    levels = design.selectExpr("inline(features)").groupBy("term", "level").count()
+    in_use = "filter(features, feature -> feature.value <> 0)"
+    keyed = f"transform({in_use}, feature -> struct(xxhash64(feature.term, feature.level) AS key, feature.value AS value))"
+    levels, rows = in_parallel(
+        spark,
+        lambda: materialize(levels.selectExpr("*", "xxhash64(term, level) AS key")),
+        lambda: materialize(design.selectExpr("fold", "target", f"{keyed} AS features")),
+    )
+    unknowns = levels.selectExpr("key", "count", f"term <> '{INTERCEPT}' AS is_penalised").toArrow()
+    unknowns = unknowns.sort_by([("count", "descending"), ("key", "ascending")])
+    keys = unknowns["key"].to_numpy()
+    ridge = np.outer(unknowns["is_penalised"].to_numpy(), [float(fit.settings.penalty) for fit in fits])
+
+    weights = np.zeros(ridge.shape)
     for scan in range(scans):
         scales = np.array([fit.settings.outlier_scale if scan else np.inf for fit in fits])
-        solutions = (
-            rows.mapInArrow(_sum_products([sorted(fit.folds) for fit in fits], scales, weights, usable), schema)
-            .groupBy("cell")
-            .agg(F.expr(f"array({', '.join(f'sum({column})' for column in columns)}) AS totals"))
-            .selectExpr("cell", "posexplode_outer(totals) AS (fit, total)")
-            .where("total <> 0")
-            .groupBy("fit")
-            .applyInPandas(_solve([fit.settings.penalty for fit in fits], usable), "fit int, weights array<double>")
+        products = rows.mapInArrow(
+            _sum_products(keys, [sorted(fit.folds) for fit in fits], scales, weights),
+            "row bigint, column bigint, values array<double>",
         )
-        weights = np.zeros(usable.shape)
-        for solution in solutions.collect():
-            weights[solution.fit] = solution.weights
-    return weights
+        weights = solve(materialize(add_up(products, ["row", "column"], len(fits))), ridge)
+    solved = spark.createDataFrame(pa.table({"key": keys, "weights": as_lists(weights)}))
+    return levels.join(solved, "key").selectExpr("term", "level", "count AS n_rows", "weights")
 
 
-def _sum_products(folds: list[list[int]], scales: np.ndarray, weights: np.ndarray, usable: np.ndarray) -> Callable:
-    """A task function that gives, per *cell* (pair of slots) and fit, the weighted sum of products."""
-    width = usable.shape[1] + 1
-    to_error = np.vstack([weights.T, np.full(len(folds), -1.0)])
-    in_use = np.vstack([usable.T, np.full(len(folds), True)])
+def _sum_products(keys: np.ndarray, folds: list[list[int]], scales: np.ndarray, weights: np.ndarray) -> Callable:
+    """A task function that gives, per pair of features and fit, the weighted sum of their products.
+
+    The target counts as one more feature, so that its products are summed like the others.
+    """
+    target_slot, to_error = len(keys), np.vstack([weights, np.full(len(folds), -1.0)])
 
     def sums_of(fold: np.ndarray, slots: np.ndarray, values: np.ndarray) -> pd.DataFrame:
         """The sums over rows that have equally many features, given as matrices with a line per row."""
         errors = np.einsum("rs,rsf->rf", values, to_error[slots])
         trust = np.column_stack([np.isin(fold, own) for own in folds]) / (1 + (errors / scales) ** 2)
-        left, right = np.triu_indices(slots.shape[1])
-        codes, cells = pd.factorize((slots[:, left] * width + slots[:, right]).ravel())
+        left, right = (side[:-1] for side in np.triu_indices(slots.shape[1]))
+        pairs = np.minimum(slots[:, left], slots[:, right]) << 32 | np.maximum(slots[:, left], slots[:, right])
+        codes, cells = pd.factorize(pairs.ravel())
         products = values[:, left] * values[:, right]
         sums = [np.bincount(codes, (products * row_trust[:, None]).ravel()) for row_trust in trust.T]
-        return pd.DataFrame(np.column_stack(sums) * (in_use[cells // width] & in_use[cells % width]), index=cells)
+        return pd.DataFrame(np.column_stack(sums), index=cells, dtype=float)
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = []
+        slot_of = pd.Index(keys)
         for batch in batches:
-            fold = batch["fold"].to_numpy()
+            fold, target = batch["fold"].to_numpy(), batch["target"].to_numpy()
             lengths, features = batch["features"].value_lengths().to_numpy(), batch["features"].flatten()
-            slots, values = features.field("slot").to_numpy().astype(np.int64), features.field("value").to_numpy()
-            starts = np.cumsum(lengths) - lengths
+            slots, values = slot_of.get_indexer(features.field("key").to_numpy()), features.field("value").to_numpy()
+            starts, sums = np.cumsum(lengths) - lengths, []
             for length in np.unique(lengths):
                 alike = lengths == length
-                positions = starts[alike, None] + np.arange(length)
-                sums.append(sums_of(fold[alike], slots[positions], values[positions]))
-            sums = [pd.concat(sums).groupby(level=0).sum()]
-        for total in sums:
-            yield pa.record_batch({"cell": total.index.to_numpy(), **{f"fit_{fit}": total[fit] for fit in total}})
+                places = starts[alike, None] + np.arange(length)
+                own_slots = np.insert(slots[places], length, target_slot, axis=1)
+                sums.append(sums_of(fold[alike], own_slots, np.column_stack([values[places], target[alike]])))
+            total = pd.concat(sums).groupby(level=0).sum()
+            row, column = np.divmod(total.index.to_numpy(), 2**32)
+            yield pa.record_batch({"row": row, "column": column, "values": as_lists(total.to_numpy())})
 
     return accumulate
-
-
-def _solve(penalties: list[float], usable: np.ndarray) -> Callable:
-    """A task function that solves the normal equations of one fit."""
-    n_slots = usable.shape[1]
-
-    def solve(key: tuple, sums: pd.DataFrame) -> pd.DataFrame:
-        (fit,) = key
-        slots = np.flatnonzero(usable[fit])
-        cells = np.searchsorted(slots, np.divmod(sums["cell"].to_numpy(), n_slots + 1))
-        products = np.zeros((len(slots) + 1,) * 2)
-        products[tuple(cells)] = sums["total"]
-        products = products + products.T - np.diag(products.diagonal())
-        weights = np.zeros(n_slots)
-        weights[slots] = np.linalg.solve(products[:-1, :-1] + np.diag(penalties[fit] * (slots > 0)), products[:-1, -1])
-        return pd.DataFrame({"fit": [fit], "weights": [weights]})
-
-    return solve

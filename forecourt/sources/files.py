@@ -2,55 +2,56 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.text import strip
-from forecourt.sources.filesystem import Location
+from forecourt.session import prepare_session
+from forecourt.shipping import ship_library
+from forecourt.sources.filesystem import Location, open_in_task
 
 # Spark would start a task for every few dozen files, which costs more than reading them.
 FILES_PER_TASK = 2_000
 
+_URL = strip("substring_index(line, '#', 1)")
 
-def read_text_files(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
-    """``(file_name, content)`` for each file directly in ``folder`` whose name ends in ``suffix``.
 
-    As everywhere in Spark, names that start with a dot or an underscore are hidden.
-    """
-    # Recursive lookup turns off partition discovery, which a subfolder named a=b would set off.
-    files = spark.read.load(str(folder), "binaryFile", pathGlobFilter=f"*{suffix}", recursiveFileLookup=True)
-    depth = len([step for step in Location(spark, str(folder)).uri.split("/") if step]) + 1
-    is_direct_child = f"size(split(uri, '/+')) = {depth}"
-    file_name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B')) AS file_name"
-    listed = _listed_files(files)
-    n_tasks = max(spark.sparkContext.defaultParallelism, len(listed) // FILES_PER_TASK)
+def read_text_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
+    """``(file_name, content)`` for each file directly in a folder whose name ends in ``suffix``, or for one file.
 
-    filled = (
-        files.selectExpr("_metadata.file_path AS uri", "content")
-        .where(is_direct_child)
-        .selectExpr(file_name, "string(content) AS content")
-        .coalesce(n_tasks)
-    )
-    # Spark lists files of zero bytes but gives no row for them, so they are taken from its listing.
-    empty = (
-        spark.createDataFrame(listed)
-        .where(is_direct_child)
-        .selectExpr(file_name, "'' AS content")
-        .join(filled, "file_name", "left_anti")
-    )
-    return filled.unionByName(empty)
+    Spark hides names that start with a dot or an underscore and cannot open those with a colon, so
+    tasks read these by themselves. A file that cannot be read fails the job; none is skipped.
+    """
+    location = _existing(spark, path)
+    if location.is_file():
+        return _read_directly(spark, [location.uri]) if _is_awkward(location) else _scan(spark, location, "*")
+    scanned, awkward = _scan(spark, location, f"*{suffix}"), location.files(f"{{[._],*:}}*{suffix}")
+    return scanned.union(_read_directly(spark, awkward)) if awkward else scanned
 
 
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_name, cache_key, html)`` for each ``<cache_key>.html`` file of a page folder."""
-    return read_text_files(spark, folder, ".html").selectExpr(
+    return read_text_files(prepare_session(spark), folder, ".html").selectExpr(
         "file_name", "left(file_name, length(file_name) - length('.html')) AS cache_key", "content AS html"
     )
 
 
-def read_seed_urls(spark: SparkSession, folder: str) -> DataFrame:
-    """The start URLs in a folder of ``.txt`` lists; see :func:`split_url_lists`."""
-    return split_url_lists(read_text_files(spark, folder, ".txt"))
+def read_seed_urls(spark: SparkSession, path: str) -> DataFrame:
+    """The start URLs in a folder of ``.txt`` lists or in one list; see :func:`split_url_lists`."""
+    return split_url_lists(read_text_files(spark, path, ".txt"))
+
+
+def read_seed_file(spark: SparkSession, path: str) -> DataFrame:
+    """The ``url`` of each line of one list. They are not numbered, so many tasks can share a long file."""
+    location = _existing(spark, path)
+    if not location.is_file():
+        raise IsADirectoryError(f"expected one file of URLs: {path}")
+    if _is_awkward(location):
+        return read_seed_urls(spark, path).select("url")
+    return spark.read.text(_literal(location)).toDF("line").selectExpr(f"{_URL} AS url").where("url <> ''")
 
 
 def split_url_lists(lists: DataFrame) -> DataFrame:
@@ -59,14 +60,62 @@ def split_url_lists(lists: DataFrame) -> DataFrame:
     A line is cut at its first ``#``, which removes URL fragments too. Repeats stay.
     """
     lines = r"split(content, '[\\r\\n]+')"
-    url = strip("substring_index(line, '#', 1)")
-    urls = f"array_remove(transform({lines}, line -> {url}), '')"
+    urls = f"array_remove(transform({lines}, line -> {_URL}), '')"
     return lists.selectExpr("file_name", f"posexplode({urls}) AS (position, url)").selectExpr(
         "file_name", "position + 1 AS url_no", "url"
     )
 
 
-def _listed_files(scan: DataFrame) -> pa.Table:
-    """The ``uri`` of every file in a scan, fetched in one call where ``inputFiles`` makes one per file."""
-    strings = getattr(scan.sparkSession._jvm, "org.apache.hadoop.util.StringUtils")
-    return pa.table({"uri": strings.join(" ", scan._jdf.inputFiles()).split(" ")})  # a URI has no spaces
+def _existing(spark: SparkSession, path: str) -> Location:
+    location = Location(spark, str(path))
+    if not location.exists():
+        raise FileNotFoundError(f"no such file or folder: {path}")
+    return location
+
+
+def _is_awkward(file: Location) -> bool:
+    return bool(re.match(r"[._]|.*:", file.uri.rpartition("/")[2]))
+
+
+def _literal(location: Location) -> str:
+    """The path in a form that Spark does not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location.uri)
+
+
+def _scan(spark: SparkSession, location: Location, pattern: str) -> DataFrame:
+    # Recursive lookup turns off partition discovery, which a subfolder named a=b would set off.
+    files = spark.read.load(_literal(location), "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    depth = len([step for step in location.uri.split("/") if step]) + (not location.is_file())
+    name = "url_decode(replace(substring_index(uri, '/', -1), '+', '%2B'))"
+    is_wanted = f"size(split(uri, '/+')) = {depth} AND NOT contains({name}, ':')"
+
+    # Spark lists files of zero bytes but gives no row for them. Its listing becomes a table within the JVM.
+    listing = getattr(spark._jvm, "java.util.Arrays").asList(files._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    n_tasks = max(spark.sparkContext.defaultParallelism, listing.size() // FILES_PER_TASK)
+    uris = spark._jsparkSession.createDataset(spark._jsc.parallelize(listing, n_tasks).rdd(), as_text)
+    listed = DataFrame(uris.toDF(), spark).toDF("uri").where(is_wanted).selectExpr(f"{name} AS file_name", "''")
+
+    filled = (
+        files.selectExpr("_metadata.file_path AS uri", "content")
+        .where(is_wanted)
+        .selectExpr(f"{name} AS file_name", "string(content) AS content")
+        .coalesce(n_tasks)
+    )
+    return filled.union(listed.join(filled, "file_name", "left_anti"))
+
+
+def _read_directly(spark: SparkSession, uris: list[str]) -> DataFrame:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
+            try:
+                files, path = open_in_task(uri)
+                with files.open_input_file(path) as file:
+                    content = file.read()
+            except (OSError, pa.ArrowException) as error:
+                raise OSError(f"cannot read {uri}; rename it without a colon or leading dot or underscore") from error
+            yield pa.record_batch({"file_name": [uri.rpartition("/")[2]], "content": [content]})
+
+    ship_library(spark)
+    paths = spark.createDataFrame(pa.table({"uri": uris})).repartition(len(uris) // FILES_PER_TASK + 1)
+    return paths.mapInArrow(read, "file_name string, content binary").selectExpr("file_name", "string(content) content")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 from functools import cached_property
+from urllib.parse import quote, urlsplit
 
+from pyarrow.fs import FileSystem
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
@@ -13,7 +15,8 @@ class Location:
     """A file or folder on the file system that its URI names."""
 
     def __init__(self, spark: SparkSession | SparkContext, path: str):
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._new_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,14 +31,13 @@ class Location:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def size(self) -> int:
-        """The bytes in this file, or in all files under this folder."""
-        return self._fs.getContentSummary(self._path).getLength()
+    def is_file(self) -> bool:
+        return self._fs.getFileStatus(self._path).isFile()
 
-    def last_child(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern."""
-        matches = self._fs.globStatus(self._new_path(self._path, pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def files(self, pattern: str) -> list[str]:
+        """The URIs of the files directly in this folder whose names match a glob pattern."""
+        matches = self._fs.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+        return [match.getPath().toString() for match in matches if match.isFile()]
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
@@ -68,3 +70,10 @@ class TemporaryFolder(Location):
 
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._path)
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which Python in a task reaches a :class:`Location`'s ``uri``."""
+    scheme, authority = urlsplit(uri)[:2]
+    path = uri.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")

@@ -14,10 +14,15 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(cores, *key) if _estimated_bytes(rows) < cores * _BUSY_BYTES_PER_CORE else rows
 
 
-def will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def will_be_broadcast(rows: DataFrame, bulky: str | None = None) -> bool:
+    """Whether ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The optimizer goes by compressed files. Where that looks small enough, a ``bulky`` text column is measured.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= threshold
+    if _estimated_bytes(rows) > threshold:
+        return False
+    return not bulky or rows.selectExpr(f"coalesce(sum(octet_length({bulky})), 0)").first()[0] <= threshold
 
 
 def _estimated_bytes(rows: DataFrame) -> int:

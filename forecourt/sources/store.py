@@ -1,9 +1,8 @@
 """Keyed Parquet tables that change all or nothing.
 
 Every write goes to a new folder and then publishes a small manifest naming the folders that make
-up the table. Until then readers see the earlier table, so a job may stop at any point. A load
-writes only the rows that it adds or changes, and nothing is overwritten or deleted. A table takes
-one writer at a time.
+up the table. Until then readers see the earlier table, so a job may stop at any point. Nothing is
+overwritten or deleted. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -12,18 +11,17 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
-from itertools import takewhile
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forecourt.concurrency import in_parallel
+from forecourt.operators.bloom import restrict
 from forecourt.operators.merge import keep_last, new_rows, replace_rows
 from forecourt.sources.filesystem import Location
 from forecourt.sources.parquet import find_table, read_parquet
 from forecourt.sources.schemas import Table
-
-# Every so many writes, a table's small folders are merged, so that a stream does not slow down.
-WRITES_BETWEEN_MERGES = 30
-LARGE_FOLDER_BYTES = 4 * 1024**3
+from forecourt.sources.scratch import materialize
 
 
 class KeyViolation(ValueError):
@@ -31,23 +29,21 @@ class KeyViolation(ValueError):
 
 
 @dataclass
-class _Manifest:
-    """``parts`` share no key. ``patches`` replace rows by key, a later patch an earlier one.
-
-    Each is the name of a folder beside the manifest, or the URI of a linked table.
-    """
+class Manifest:
+    """``parts`` are folders that share no key. ``patches``, which only streams write, replace rows by key."""
 
     version: int = 0
     parts: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
     run_name: str | None = None
+    note: dict | None = None
 
 
 class Store:
     """The tables under ``root``. Every write returns the rows that it wrote, as read back.
 
-    A table that the store does not have yet starts as the one in the data folder ``start_from``,
-    which is linked and not copied, or else empty. Writes are signed with ``run_name``.
+    A table that the store does not have yet starts as the one in the data folder ``start_from``, or
+    else empty. Its first write copies those rows in. Writes are signed with ``run_name``.
     """
 
     def __init__(self, spark: SparkSession, root: str, start_from: str | None = None, run_name: str | None = None):
@@ -55,145 +51,113 @@ class Store:
         self.root = Location(spark, str(root)).uri
         self.start_from = start_from
         self.run_name = run_name
+        self._known_versions: dict[str, int] = {}
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, unaffected by later writes.
+        """The table as it is now, unaffected by later writes; with ``matching`` only the rows with those keys."""
+
+        def scan(folders: list[str], *more: str) -> DataFrame:
+            rows = self._scan(table, folders) if manifest.version else read_parquet(self.spark, table, *folders)
+            rows = rows.selectExpr("*", *more) if more else rows
+            return rows if matching is None else restrict(rows, matching)
 
-        With ``matching``, a DataFrame of key columns, only the rows with those keys are merged and
-        returned, so that a small batch does not shuffle a large table.
-        """
-        manifest = self._manifest(table)
-        parts = _restrict(self._scan(table, *manifest.parts), matching)
+        manifest = self.manifest(table)
+        parts = scan(manifest.parts if manifest.version else self._starting_paths(table))
         if not manifest.patches:
             return parts
-        return replace_rows(parts, self._latest_rows(table, manifest.patches, matching), table.key)
+        patches = scan(manifest.patches, "_metadata.file_path AS patch_file")
+        return replace_rows(parts, keep_last(patches, table.key, ["patch_file"]), table.key)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Those of a batch's ``rows`` whose key the table lacks. ``rows`` is read twice."""
         return rows.join(self.read(table, matching=rows.select(*table.key)), list(table.key), "left_anti")
 
-    def write(self, table: Table, rows: DataFrame, check_keys: bool = True) -> DataFrame:
-        """Replace the whole table. Unknown columns are refused, and under ``check_keys`` repeated or null keys."""
-        manifest, folder, written = self._write_folder(table, rows)
-        if check_keys:
-            _check_keys(written, table)
-        self._publish(table, manifest, parts=[folder], patches=[])
-        return written
-
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
+    def write(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Replace the whole table. Unknown columns and repeated or null keys are refused."""
+        before = self.manifest(table)
+        parts = self._write_folder(table, before, rows)
+        is_bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in table.key)])
+        if bad := self._scan(table, parts).groupBy(*table.key).count().where(is_bad).first():
+            raise KeyViolation(f"{table.name}: null or repeated key, such as {bad.asDict()}")
+        self._publish(table, before, parts)
+        return self._scan(table, parts)
+
+    def replace(self, table: Table, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Replace the whole table by rows whose keys the caller has already made unique."""
-        return self.write(table, rows, check_keys=False)
+        before = self.manifest(table)
+        parts = self._write_folder(table, before, rows)
+        self._publish(table, before, parts, note=note)
+        return self._scan(table, parts)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows whose keys the caller has already made unique and found to be new."""
-        manifest, folder, written = self._write_folder(table, rows)
-        self._publish(table, manifest, [*manifest.parts, folder], manifest.patches)
-        self._merge_if_due(table, manifest)
-        return written
+        before, parts, added = self._write_addition(table, rows)
+        self._publish(table, before, parts + added, before.patches)
+        return self._scan(table, added)
+
+    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add or replace a micro-batch's uniquely keyed rows, and leave the merge to readers or :meth:`compact`."""
+        before, parts, added = self._write_addition(table, rows)
+        self._publish(table, before, parts, before.patches + added)
+        return self._scan(table, added)
+
+    def merge(self, table: Table, changes: DataFrame) -> DataFrame:
+        """Write the table anew with these materialized, uniquely keyed rows added or put in place."""
+        return self.replace(table, replace_rows(self.read(table), changes, table.key))
 
     def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add those of a batch's uniquely keyed ``rows`` that the table lacks; doing it twice adds none."""
         return self.append(table, self.missing(table, rows).select(table.columns))
 
-    def patch(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add or replace rows whose keys the caller has already made unique."""
-        manifest, folder, written = self._write_folder(table, rows)
-        self._publish(table, manifest, manifest.parts, [*manifest.patches, folder])
-        self._merge_if_due(table, manifest)
-        return written
-
     def insert_new(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """First wins: add the earliest row of each key that the table lacks."""
         return self.append(table, new_rows(self.read(table), batch, table.key, order_by).select(table.columns))
 
     def upsert(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Last wins: the latest row of each key replaces any stored one."""
-        return self.patch(table, keep_last(batch, table.key, order_by).select(table.columns))
+        return self.merge(table, materialize(keep_last(batch, table.key, order_by).select(table.columns)))
 
     def compact(self, table: Table) -> int:
-        """Apply a table's patches, or else merge its small folders. Returns how many folders became one."""
-        before = self._manifest(table)
-        if not before.patches:
-            return self._merge_small_folders(table)
+        """Rewrite a table of several folders as one, and return how many there were."""
+        before = self.manifest(table)
+        if len(before.parts) < 2 and not before.patches:
+            return 0
         self.replace(table, self.read(table).hint("rebalance"))
-        return len(before.parts) + len(before.patches)
-
-    def written_by_this_run(self, table: Table) -> bool:
-        """Whether the table's latest write bears this store's ``run_name``."""
-        return self.run_name is not None and self._manifest(table).run_name == self.run_name
-
-    def read_document(self, name: str) -> dict | None:
-        """The latest version of a small JSON document, such as a model, or None."""
-        folder = f"{self.root}/{name}"
-        latest = Location(self.spark, folder).last_child("version-*.json")
-        return json.loads(Location(self.spark, f"{folder}/{latest}").read_text()) if latest else None
-
-    def write_document(self, name: str, content: dict) -> None:
-        """Publish the next version of a document, all or nothing."""
-        latest = self.read_document(name)
-        self._publish_document(name, {**content, "version": latest["version"] + 1 if latest else 1})
-
-    def _manifest(self, table: Table) -> _Manifest:
-        if document := self.read_document(table.name):
-            return _Manifest(**document)
-        initial = self.start_from and find_table(self.spark, self.start_from, table)
-        return _Manifest(parts=[initial] if initial else [])
-
-    def _uri(self, table: Table, folder: str) -> str:
-        return folder if "/" in folder else f"{self.root}/{table.name}/{folder}"
-
-    def _scan(self, table: Table, *folders: str) -> DataFrame:
-        return read_parquet(self.spark, table, *(self._uri(table, folder) for folder in folders))
-
-    def _latest_rows(self, table: Table, patches: list[str], matching: DataFrame | None = None) -> DataFrame:
-        rows = _restrict(self._scan(table, *patches).selectExpr("*", "_metadata.file_path AS patch_file"), matching)
-        return (keep_last(rows, table.key, ["patch_file"]) if len(patches) > 1 else rows).drop("patch_file")
-
-    def _merge_if_due(self, table: Table, before_write: _Manifest) -> None:
-        if (before_write.version + 1) % WRITES_BETWEEN_MERGES == 0:
-            self._merge_small_folders(table)
-
-    def _merge_small_folders(self, table: Table) -> int:
-        def is_small(folder: str) -> bool:
-            return Location(self.spark, self._uri(table, folder)).size() < LARGE_FOLDER_BYTES
-
-        def rewrite(rows: DataFrame) -> str:
-            return self._write_folder(table, rows.hint("rebalance"))[1]
-
-        before = self._manifest(table)
-        parts, patches, n_merged = before.parts, before.patches, 0
-        if len(small := list(filter(is_small, parts))) > 1:
-            parts = [*(part for part in parts if part not in small), rewrite(self._scan(table, *small))]
-            n_merged += len(small)
-        # A merged patch counts as the latest, so only the latest ones can be merged.
-        if len(latest := list(takewhile(is_small, reversed(patches)))) > 1:
-            patches = [*patches[: -len(latest)], rewrite(self._latest_rows(table, latest))]
-            n_merged += len(latest)
-        if n_merged:
-            self._publish(table, before, parts, patches)
-        return n_merged
-
-    def _write_folder(self, table: Table, rows: DataFrame) -> tuple[_Manifest, str, DataFrame]:
+        return len(before.parts + before.patches)
+
+    def manifest(self, table: Table) -> Manifest:
+        """The latest manifest. Versions have no gaps, so a few probes from the last one seen find it."""
+        version, stride = self._known_versions.get(table.name, 0), 1
+        while stride:
+            found = self._manifest_file(table, version + stride).exists()
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        self._known_versions[table.name] = version
+        return Manifest(**json.loads(self._manifest_file(table, version).read_text())) if version else Manifest()
+
+    def _manifest_file(self, table: Table, version: int) -> Location:
+        return Location(self.spark, f"{self.root}/{table.name}/version-{version:010d}.json")
+
+    def _starting_paths(self, table: Table) -> list[str]:
+        return list(filter(None, [self.start_from and find_table(self.spark, self.start_from, table)]))
+
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        return read_parquet(self.spark, table, *(f"{self.root}/{table.name}/{folder}" for folder in folders))
+
+    def _write_addition(self, table: Table, rows: DataFrame) -> tuple[Manifest, list[str], list[str]]:
+        """The manifest so far, the parts that the table has before ``rows``, and the folder of ``rows``."""
+        before = self.manifest(table)
+        if before.version or not self._starting_paths(table):
+            return before, before.parts, self._write_folder(table, before, rows)
+        writes = (partial(self._write_folder, table, before, own) for own in (self.read(table), rows))
+        return before, *in_parallel(self.spark, *writes)
+
+    def _write_folder(self, table: Table, before: Manifest, rows: DataFrame) -> list[str]:
         table.check(dict(rows.dtypes))
-        manifest = self._manifest(table)
         # Folder names sort by version, which is what orders the patches.
-        folder = f"{manifest.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.select(table.columns).write.parquet(self._uri(table, folder))
-        return manifest, folder, self._scan(table, folder)
-
-    def _publish(self, table: Table, previous: _Manifest, parts: list[str], patches: list[str]) -> None:
-        self._publish_document(table.name, asdict(_Manifest(previous.version + 1, parts, patches, self.run_name)))
-
-    def _publish_document(self, name: str, content: dict) -> None:
-        path = f"{self.root}/{name}/version-{content['version']:010d}.json"
-        Location(self.spark, path).publish(json.dumps(content).encode())
-
-
-def _restrict(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-
+        folder = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        rows.selectExpr(*table.columns).write.parquet(f"{self.root}/{table.name}/{folder}")
+        return [folder]
 
-def _check_keys(rows: DataFrame, table: Table) -> None:
-    is_bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in table.key)])
-    if bad := rows.groupBy(*table.key).count().where(is_bad).first():
-        raise KeyViolation(f"{table.name}: null or repeated key, such as {bad.asDict()}")
+    def _publish(self, table: Table, before: Manifest, parts: list[str], patches: Sequence[str] = (), note=None) -> None:
+        manifest = Manifest(before.version + 1, parts, list(patches), self.run_name, note)
+        self._manifest_file(table, manifest.version).publish(json.dumps(asdict(manifest)).encode())

@@ -11,8 +11,9 @@ from forecourt.operators.cache import IS_SUCCESS
 from forecourt.operators.cards import card_prices
 from forecourt.operators.cleaning import IS_PLAUSIBLE_PRICE, clean_listings
 from forecourt.operators.history import price_drops
+from forecourt.operators.merge import keep_last
 from forecourt.operators.reports import hourly_fetch_health
-from forecourt.pricing.model import PriceModel, train_on_all
+from forecourt.pricing.model import PriceModel, train_on_all, weights_table
 from forecourt.pricing.samples import priced_cars
 from forecourt.sources.schemas import DETAIL_PAGES, LISTINGS, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, Table
 from forecourt.sources.scratch import materialize
@@ -69,7 +70,8 @@ def stream_price_drops(
         known = materialize(store.read(KNOWN_PRICES, matching=ids).unionByName(stored, allowMissingColumns=True))
         # The alerts go first: once the prices are updated, a repeated batch raises none.
         store.append_missing(PRICE_DROPS, materialize(price_drops(cards, known)))
-        store.upsert(KNOWN_PRICES, known.union(cards.select(known.columns)), order_by=["visit_seq", "item_pos"])
+        sightings = known.union(cards.select(known.columns))
+        store.patch(KNOWN_PRICES, keep_last(sightings, KNOWN_PRICES.key, ["visit_seq", "item_pos"]))
 
     return start(read_inbox(spark, inbox_dir, SEARCH_VISITS, pace), commit, store, "price_drops", pace)
 
@@ -82,13 +84,13 @@ def stream_price_estimates(
     The first start trains a model on the stored listings and saves it; every start loads that one.
     """
     store = Store(spark, store_dir, start_from)
-    if store.read_document(STREAM_MODEL) is None:
+    if not store.manifest(weights_table(STREAM_MODEL)).version:
         train_on_all(priced_cars(store.read(LISTINGS))).save(store, STREAM_MODEL)
     model = PriceModel.load(store, STREAM_MODEL)
 
     def commit(pages: DataFrame) -> None:
         cars = clean_listings(identified_listings(spread(pages, "path")), keep=["path"])
-        estimates = materialize(model.estimate(cars).select(PAGE_ESTIMATES.columns).dropDuplicates(["path"]))
-        store.append_missing(PAGE_ESTIMATES, estimates)
+        new_cars = store.missing(PAGE_ESTIMATES, materialize(cars.dropDuplicates(["path"])))
+        store.append(PAGE_ESTIMATES, model.estimate(new_cars, ["path", "listing_id", "price_mad"]))
 
     return start(read_inbox(spark, inbox_dir, DETAIL_PAGES, pace), commit, store, "price_estimates", pace)

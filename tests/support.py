@@ -17,7 +17,8 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic import dataframe as classic
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -131,6 +132,34 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans():
+    """Gather the physical plans of all that is written or collected within the block, from any thread."""
+    plans = []
+
+    def record(owner: type, action: str, rows_of) -> None:
+        original = getattr(owner, action)
+
+        def recorded(self, *arguments, **options):
+            plans.append(physical_plan(rows_of(self)))
+            return original(self, *arguments, **options)
+
+        patch.setattr(owner, action, recorded)
+
+    with pytest.MonkeyPatch.context() as patch:
+        record(DataFrameWriter, "parquet", lambda writer: writer._df)
+        for action in ("collect", "count", "toArrow"):
+            record(classic.DataFrame, action, lambda rows: rows)
+        yield plans
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """How much the application has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def run_in_duckdb(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         for path in Path(data_dir).glob("*.parquet"):

@@ -64,6 +64,59 @@ def test_range_crawl_skips_failures_stops_when_empty_and_caches_only_visited_pag
     assert figures == {"visits": 5, "failed": 1, "seen": 4}
 
 
+@pytest.mark.parametrize("icon", ['<svg><title/><path d="M0"/></svg>', "<svg><STYLE type='a' /></svg>"])
+def test_a_compacted_page_folder_serves_a_crawl_that_goes_on_past_an_inline_icon(spark, inputs, store_dir, tmp_path, icon):
+    for page, html in enumerate([icon + search_page(card("a")), search_page(card("b")), "", search_page(card("c"))], 1):
+        (tmp_path / f"{cache_key(f's/{page}')}.html").write_text(html)
+    deliver(inputs, SEARCHES, (1, "s/{page}", None, None, None))
+    cache.compact_page_folder(spark, str(tmp_path), store_dir)
+    assert tuples(search.ingest_search_range(spark, inputs, store_dir).rows, "listing_id") == [("a",), ("b",)]
+
+
+def test_a_page_folder_is_crawled_without_stopping_and_never_refreshes_the_cache(spark, inputs, store_dir, tmp_path):
+    saved = {"t/1": search_page(card("a", 9)), "s/1": "", "s/3": search_page(card("a"), card("old", 2)), "x": "other"}
+    for url, html in saved.items():
+        (tmp_path / f"{cache_key(url)}.html").write_text(html)
+    deliver(inputs, SEARCHES, (1, "s/{page}", 1, 3, None), (2, "t/{page}", 1, 1, None))
+    deliver(inputs, SEARCH_LISTINGS, listing("old", price_mad=1))
+    for n_adopted in (4, 0):
+        rows, figures = search.crawl_page_folder(spark, str(tmp_path), inputs, store_dir)
+        assert tuples(rows, "listing_id", "search_page", "price_mad") == [("a", 3, None), ("old", 1, 1)]
+        assert list(figures.values()) == [n_adopted, 3, 1, 2, 1]
+        (tmp_path / f"{cache_key('s/1')}.html").write_text(search_page(card("later")))
+
+
+def test_the_ad_frontier_is_worked_off_and_survives_a_stop(spark, inputs, store_dir, tmp_path):
+    (tmp_path / "seeds").write_text("done\nb\nb # again\nc\nblank\nlost")
+    deliver(inputs, SEEN_URLS, ("done", "old", True), ("a", "old", False))
+    deliver(inputs, PAGE_CACHE, cached("a", priced_ad_page("stored", None)), cached("done", priced_ad_page("no", 1)))
+    downloads = {"b": priced_ad_page("new", 5), "c": priced_ad_page("new", 6), "blank": "", "unasked": "x"}
+    deliver(inputs, RESPONSES, *((n, url, 200, at(), html) for n, (url, html) in enumerate(downloads.items())))
+    deliver(inputs, LISTINGS, listing("stored", price_mad=1))
+    assert cache_key("b") > cache_key("c")
+
+    def crawl(store_dir):
+        return details.crawl_ad_frontier(spark, str(tmp_path / "seeds"), "by hand", inputs, store_dir, at())
+
+    rows, figures = crawl(store_dir)
+    assert tuples(rows, "url", "source", "fetched", "action") == [
+        ("a", "cache", True, "replaced"),
+        ("b", "download", True, "inserted"),
+        ("blank", "download", True, "skipped"),
+        ("c", "download", True, "superseded"),
+        ("lost", "failed", False, "skipped"),
+    ]
+    assert figures == {"urls_added": 4, "listings": 2, "with_price": 1, "urls_known": 6, "urls_pending": 1}
+    store, resumed = Store(spark, store_dir), Store(spark, f"{store_dir}-resumed")
+    assert tuples(store.read(LISTINGS), "listing_id", "url", "price_mad") == [("new", "b", 5), ("stored", "a", None)]
+    assert tuples(store.read(SEEN_URLS))[:2] == [("a", "old", True), ("b", "by hand", True)]
+
+    with stop_before_publishing(SEEN_URLS):
+        crawl(resumed.root)
+    crawl(resumed.root)
+    assert all(tuples(resumed.read(table)) == tuples(store.read(table)) for table in (LISTINGS, SEEN_URLS, PAGE_CACHE))
+
+
 def test_sampled_crawl_goes_on_past_empty_pages_and_survives_a_stop(spark, inputs, store_dir):
     order = sorted(range(1, 6), key=lambda page: cache_key(f"7:{page}"))
     htmls = [search_page(card("a"), card("b")), None, "", search_page(card("b", 9), card("c")), search_page(card("x"))]
@@ -150,6 +203,17 @@ def test_frontier_keeps_labels_and_flags(spark, inputs, store_dir):
     assert tuples(frontier.register_urls(spark, inputs, store_dir).rows) == [(1, 3, 2, 0, 5), (2, 3, 3, 0, 5)]
 
 
+def test_registered_and_discovered_urls_are_in_the_stored_frontier(spark, inputs, store_dir):
+    deliver(inputs, SEEN_URLS, ("known", "stored", True))
+    deliver(inputs, FOUND_URLS, (2, "found", "late", at()), (1, "found", "early", at()), (1, "known", "again", at()))
+    deliver(inputs, SEARCH_VISITS, visit(7, search_page(card(1, href="linked"), card(2, href="found"), card(3))))
+    frontier.register_urls(spark, inputs, store_dir)
+    registered = [("found", "early", False), ("known", "stored", True)]
+    assert tuples(Store(spark, store_dir).read(SEEN_URLS)) == registered
+    frontier.discover_detail_urls(spark, inputs, store_dir)
+    assert tuples(Store(spark, store_dir).read(SEEN_URLS)) == [*registered, ("linked", "search/7", False)]
+
+
 def test_refresh_resumes_after_a_stop_without_redoing_finished_tables(spark, inputs, store_dir):
     deliver(inputs, RESPONSES, (1, "ad/1", 200, at(), "page"))
     deliver(inputs, SEARCH_VISITS, visit(1, search_page(card(1, 5, href="ad/1"), card(2, href="ad/2"))))
@@ -161,7 +225,7 @@ def test_refresh_resumes_after_a_stop_without_redoing_finished_tables(spark, inp
     store = Store(spark, store_dir)
     assert tuples(rows) == [(1, 2, 1, 1, 1, 2, 1)]
     assert tuples(store.read(SEEN_URLS)) == [("ad/1", "search/1", True), ("ad/2", "by hand", False)]
-    assert {store.read_document(table.name)["version"] for table in (PAGE_CACHE, LISTINGS, SEARCH_LISTINGS)} == {1}
+    assert {store.manifest(table).version for table in (PAGE_CACHE, LISTINGS, SEARCH_LISTINGS)} == {1}
 
 
 def test_refresh_writes_nothing_if_an_input_has_the_wrong_schema(spark, inputs, store_dir, tmp_path):
@@ -182,11 +246,21 @@ def test_coverage_grows_from_new_visits_alone(spark, inputs, store_dir, tmp_path
     assert [row[1:] for row in tuples(rows)] == [(4, 3, 3, 3), (1, 1, 4, 4), (1, 1, 2, 5)]
 
 
+def test_coverage_counts_a_visit_that_is_logged_after_a_later_one_exactly_once(spark, inputs, store_dir):
+    deliver(inputs, SEARCH_VISITS, visit(5, search_page(card("a"))), visit(6, None, hours=48))
+    summaries.update_coverage(spark, inputs, store_dir)
+    deliver(inputs, SEARCH_VISITS, visit(3, search_page(*map(card, range(1, 21)))))
+    with stop_before_publishing(summaries.DAILY_SKETCHES):
+        summaries.update_coverage(spark, inputs, store_dir)
+    for _ in range(2):
+        assert tuples(summaries.update_coverage(spark, inputs, store_dir).rows, "n_cards", "unique_day") == [(21, 21)]
+
+
 def test_cleaning_counts_failures_and_leaves_the_raw_table(spark, inputs, store_dir):
     deliver(inputs, LISTINGS, listing("a", price_mad=1, year="1980 ou avant", brand=" "), listing("b", year="2020"))
     _, failures = tables.clean_listings(spark, store_dir, start_from=inputs)
     assert {column: n for column, n in failures.items() if n} == {"price_mad": 1, "year": 1, "brand": 1}
-    assert Store(spark, store_dir).read_document(LISTINGS.name) is None
+    assert Store(spark, store_dir).manifest(LISTINGS).version == 0
 
 
 def test_export_refuses_to_overwrite(spark, inputs, store_dir, tmp_path):

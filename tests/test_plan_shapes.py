@@ -1,17 +1,31 @@
 """What the physical plans must look like for the queries to hold up on large tables."""
 
+import random
 import re
 
 import pytest
 
 from forecourt.cli import named_queries
+from forecourt.jobs import cache, details, search
 from forecourt.operators.merge import keep_first
-from forecourt.sources.schemas import FOUND_URLS, LISTINGS
+from forecourt.sources.schemas import DETAIL_PAGES, FOUND_URLS, LISTINGS, PAGE_CACHE, RESPONSES, SEARCHES
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
-from tests.support import physical_plan, settings
+from tests.support import (
+    at,
+    cache_key,
+    card,
+    deliver,
+    listing,
+    physical_plan,
+    priced_ad_page,
+    search_page,
+    settings,
+    shuffled_bytes,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -55,6 +69,35 @@ def test_looking_up_a_small_batch_does_not_shuffle_the_table(spark, data_dir, st
     assert "hashpartitioning" not in plan
 
 
+def test_a_table_is_a_plain_scan_after_an_upsert(spark, as_if_large, inputs, store_dir):
+    deliver(inputs, LISTINGS, listing("a"), listing("b"))
+    deliver(inputs, DETAIL_PAGES, ("p", None, at(), priced_ad_page("a", 5)))
+    plan = physical_plan(details.ingest_details(spark, inputs, store_dir).rows)
+    assert "Exchange" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("job", ["range", "sample", "update", "lookup"])
+def test_unwanted_pages_are_dropped_before_any_shuffle(spark, as_if_large, inputs, store_dir, job):
+    def bulk(seed):
+        return "componentProps" + random.Random(seed).randbytes(100_000).hex()
+
+    deliver(inputs, SEARCHES, (1, "s/{page}", 1, 2, None))
+    deliver(inputs, FOUND_URLS, (1, "s/1", None, at()))
+    unplanned = [(cache_key(f"other/{n}"), at(), bulk(n)) for n in range(40)]
+    deliver(inputs, PAGE_CACHE, (cache_key("s/1"), at(), search_page(card("a"))), *unplanned)
+    needless = [(n, ["s/1", "s/2", f"other/{n}"][n % 3], 200, at(), bulk(-n)) for n in range(1, 40)]
+    deliver(inputs, RESPONSES, (0, "s/2", 200, at(), search_page(card("b"))), *needless)
+    jobs = {
+        "range": lambda: search.ingest_search_range(spark, inputs, store_dir).rows,
+        "sample": lambda: search.ingest_search_sample(spark, inputs, store_dir).rows,
+        "update": lambda: cache.update_page_cache(spark, inputs, store_dir).rows.where("added"),
+        "lookup": lambda: named_queries()["lookup_cached_pages"](spark, inputs).where("hit"),
+    }
+    before = shuffled_bytes(spark)
+    assert len(tuples(jobs[job]())) == (2 if job in ("range", "sample") else 1)
+    assert 0 < shuffled_bytes(spark) - before < 2 * len(bulk(0))
+
+
 def test_only_small_inputs_are_dealt_out(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10), "id"))
     assert "Exchange" not in physical_plan(spread(spark.range(10**12), "id"))

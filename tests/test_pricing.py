@@ -1,6 +1,7 @@
 """Price models against direct solutions, on held-out listings, and against leaks."""
 
 import random
+import string
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import pricing as jobs
 from forecourt.operators.cleaning import clean_listings
-from forecourt.pricing import appraisal, effects, evaluation, titles
+from forecourt.pricing import appraisal, effects, evaluation, solver, titles
 from forecourt.pricing.model import PriceModel, train, train_on_all
-from forecourt.pricing.regression import Fit, Settings, fit_ridge
+from forecourt.pricing.regression import INTERCEPT, Fit, Settings, fit_ridge
 from forecourt.pricing.samples import TRAINING_FOLDS, priced_cars
 from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS
 from forecourt.sources.store import Store
@@ -49,23 +50,47 @@ def test_ridge_fits_equal_direct_solutions(spark):
     values = np.c_[np.ones(300), chance.normal(size=(300, 4)) * (chance.random((300, 4)) < 0.6)]
     targets = values @ [3, 1, -2, 0, 0.5] + chance.standard_cauchy(300) / 10
     folds = chance.integers(3, size=300)
+    values[folds == 2, 3] = 0
+    terms = [INTERCEPT, "x1", "x2", "x3", "x4"]
     rows = [
-        (int(fold), target, [(int(slot), row[slot]) for slot in chance.permutation(np.flatnonzero(row)[1:])])
+        (int(fold), target, [(terms[slot], "", row[slot]) for slot in chance.permutation(np.flatnonzero(row))])
         for fold, target, row in zip(folds, targets, values)
     ]
-    design = frame(spark, "fold int, target double, features array<struct<slot: int, value: double>>", rows)
+    features = "array<struct<term: string, level: string, value: double>>"
+    design = frame(spark, f"fold int, target double, features {features}", rows)
     fits = [Fit(frozenset({0, 1}), Settings(2.0, np.inf)), Fit(frozenset({2}), Settings(0.1, 0.5)), Fit(frozenset({9}))]
-    usable = np.array([[1, 1, 1, 1, 1], [1, 1, 1, 0, 1], [1, 1, 1, 1, 1]], dtype=bool)
 
-    expected = np.zeros(usable.shape)
-    for weights, fit, slots in zip(expected, fits[:2], usable):
-        x, y = values[np.isin(folds, list(fit.folds))][:, slots], targets[np.isin(folds, list(fit.folds))]
+    expected = np.zeros((len(fits), len(terms)))
+    for weights, fit in zip(expected, fits[:2]):
+        x, y = values[np.isin(folds, list(fit.folds))], targets[np.isin(folds, list(fit.folds))]
         trust = np.ones(len(y))
         for _ in range(2):
             penalty = np.diag([0] + [fit.settings.penalty] * (x.shape[1] - 1))
-            weights[slots] = np.linalg.solve((x.T * trust) @ x + penalty, (x.T * trust) @ y)
-            trust = 1 / (1 + ((x @ weights[slots] - y) / fit.settings.outlier_scale) ** 2)
-    assert fit_ridge(design, fits, usable, scans=2) == pytest.approx(expected)
+            weights[:] = np.linalg.solve((x.T * trust) @ x + penalty, (x.T * trust) @ y)
+            trust = 1 / (1 + ((x @ weights - y) / fit.settings.outlier_scale) ** 2)
+    found = [weights for _, weights in tuples(fit_ridge(design, fits, scans=2), "term", "weights")]
+    assert np.array(found).T == pytest.approx(expected)
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(spark, monkeypatch):
+    monkeypatch.setattr(solver, "COUPLED_UNKNOWNS", 1)
+    matrix = np.array([[4.0, 1, 2, 1], [1, 3, 1, 2], [2, 1, 5, 3]])
+    cells = [(row, column, [matrix[row, column]]) for row in range(3) for column in range(row, 4)]
+    cells = frame(spark, "row bigint, column bigint, values array<double>", cells)
+    assert solver.solve(cells, np.zeros((3, 1)))[:, 0] == pytest.approx(np.linalg.solve(matrix[:, :3], matrix[:, 3]))
+    with pytest.raises(solver.NotConverged):
+        solver.solve(cells, np.zeros((3, 1)), max_steps=1)
+
+
+def test_rare_models_keep_their_own_prices_among_thousands_of_cities(spark):
+    common = [listing(str(n), price_mad=50_000 + n, brand="b", model="m", city=f"c{n % 3_100}") for n in range(12_400)]
+    prices = {"dear": 400_000, "cheap": 20_000}
+    rare = [listing(f"{name}{n}", price_mad=prices[name], brand="b", model=name) for name in prices for n in range(3)]
+    cars = priced_cars(frame(spark, LISTINGS.schema, common + rare))
+    model = train_on_all(cars)
+    assert model.weights.where("term = 'city'").count() == 3_101
+    ratios = [estimate / price for _, price, estimate in tuples(model.estimate(cars.where("model <> 'm'")))]
+    assert len(ratios) == 6 and 1 / 1.5 < min(ratios) and max(ratios) < 1.5
 
 
 def test_saved_model_prices_held_out_listings_well(spark, data_dir, store_dir, cars):
@@ -84,7 +109,7 @@ def test_rows_outside_a_fit_do_not_affect_it_even_through_the_vocabulary(cars):
     )
     fits = [Fit(TRAINING_FOLDS), Fit(frozenset({0}))]
     before, after = (
-        dict(tuples(train(rows, fits, max_features=40).estimate(cars), "listing_id", "estimate_mad"))
+        dict(tuples(train(rows, fits).estimate(cars), "listing_id", "estimate_mad"))
         for rows in (cars, tampered)
     )
     assert after == pytest.approx(before, rel=1e-6)
@@ -167,12 +192,11 @@ def test_model_and_year_matter_most(cars):
     assert set(ranked["attribute"][:2]) == {"car_model", "year"}
 
 
-@pytest.mark.parametrize("max_dense_levels", [effects.MAX_DENSE_LEVELS, 0])
-def test_factor_effects_equal_a_direct_ridge_solution(spark, max_dense_levels):
+@pytest.mark.parametrize("n_cities, n_cars", [(3, 80), (3_100, 4_000)])
+def test_factor_effects_equal_a_direct_ridge_solution(spark, n_cities, n_cars):
     chance = random.Random(5)
-    levels = pd.DataFrame(
-        {"fuel": chance.choices(["diesel", ""], [3, 1], k=80), "city": chance.choices(["a:b", "c", "d"], k=80)}
-    )
+    cities = [f"a:{n % n_cities}" for n in range(n_cars)]
+    levels = pd.DataFrame({"fuel": chance.choices(["diesel", ""], [3, 1], k=n_cars), "city": cities})
     prices = np.array([chance.randrange(50_000, 90_000) * (2 if fuel else 1) for fuel in levels["fuel"]])
     rows = [listing(str(n), price_mad=int(prices[n]), **row) for n, row in levels.iterrows()]
     cars = clean_listings(frame(spark, LISTINGS.schema, [*rows, listing("unpriced", city="e")]))
@@ -180,12 +204,27 @@ def test_factor_effects_equal_a_direct_ridge_solution(spark, max_dense_levels):
     dummies = pd.get_dummies(levels.reindex(columns=list(effects.FACTORS), fill_value=""), prefix_sep="=", dtype=float)
     x, y = dummies.to_numpy(), np.log(prices) - np.log(prices).mean()
     solution = pd.Series(np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ y), dummies.columns)
+    counts = dummies.sum()
+    averages = {factor: (solution * counts / n_cars).filter(like=f"{factor}=").sum() for factor in effects.FACTORS}
     expected = []
     for name, effect in solution.items():
         factor, level = name.split("=")
-        average = (solution * dummies.mean()).filter(like=f"{factor}=").sum()
-        expected.append((factor, level, dummies[name].sum(), pytest.approx(np.exp(effect - average))))
-    assert tuples(effects.factor_effects(cars, max_dense_levels)) == sorted(expected)
+        expected.append((factor, level, counts[name], pytest.approx(np.exp(effect - averages[factor]))))
+    assert tuples(effects.factor_effects(cars)) == sorted(expected)
+
+
+def test_cards_without_an_ad_page_are_priced_well_and_not_by_their_own_prices(spark, data_dir, store_dir, listings, cars):
+    estimates = table(jobs.estimate_search_only_listings(spark, store_dir, data_dir).rows)
+    cards = read_table(spark, data_dir, SEARCH_LISTINGS)
+    assert set(estimates["listing_id"]) == set(table(cards)["listing_id"]) - set(table(listings)["listing_id"])
+    assert estimates["listing_id"].is_unique and (estimates["estimate_mad"] > 0).all()
+    priced, usual = estimates.dropna(), table(cars)["price_mad"].median()
+    assert error(priced["estimate_mad"], priced["price_mad"]) < error(usual, priced["price_mad"]) / 2.5
+
+    shouted = F.translate("title", string.ascii_lowercase, string.ascii_uppercase)
+    again = appraisal.estimate_search_only(listings, cards.withColumns({"price_mad": F.lit(9_999), "title": shouted}))
+    before = dict(zip(estimates["listing_id"], estimates["estimate_mad"]))
+    assert dict(tuples(again, "listing_id", "estimate_mad")) == pytest.approx(before)
 
 
 def test_titles_tell_the_model_of_held_out_listings(spark, data_dir, listings):

@@ -1,12 +1,12 @@
 """Every named query that has SQL beside it returns what DuckDB makes of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from importlib import import_module
 
 import pytest
 
 from forecourt.plans.cross_check import duckdb_sql, sql_files
-from tests.support import assert_same_rows, physical_plan, run_in_duckdb
+from tests.support import assert_same_rows, recorded_plans, run_in_duckdb
 
 QUERIES = {
     name: query
@@ -16,26 +16,30 @@ QUERIES = {
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The plans and rows of the selected queries. They are small, so several run at a time."""
+def plans():
+    """The plans of all that the queries write on their way, and of their results."""
+    with recorded_plans() as recorded:
+        yield recorded
 
-    def run(name):
-        rows = QUERIES[name](spark, data_dir)
-        return physical_plan(rows), rows.toArrow()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir, plans):
+    """The rows of the selected queries. They are small, so several run at a time."""
+    selected = [item for item in request.session.items if item.function is test_query_equals_its_sql]
+    names = [item.callspec.params["name"] for item in selected] or QUERIES
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in dict.fromkeys(selected)}
+        yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_sql(name, results, data_dir):
-    _, rows = results[name].result()
+    rows = results[name].result()
     assert rows.num_rows > 0
     assert_same_rows(rows, run_in_duckdb(duckdb_sql(name), data_dir))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_has_no_cross_join_or_row_wise_python(name, results):
-    plan, _ = results[name].result()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython") if node in plan]
+@pytest.mark.parametrize("node", ["CartesianProduct", "NestedLoopJoin", "BatchEvalPython"])
+def test_no_step_of_any_query_is_a_cross_join_or_row_wise_python(node, results, plans):
+    wait(results.values())
+    assert len(plans) >= len(results)
+    assert not [plan for plan in plans if node in plan]

@@ -7,7 +7,7 @@ import pytest
 
 from forecourt.jobs.summaries import URL_FILTER, publish_url_filter
 from forecourt.operators import sketches
-from forecourt.operators.url_filter import build_url_filter, screen_urls
+from forecourt.operators.bloom import build_url_filter, screen_urls
 from forecourt.sources.schemas import FOUND_URLS, SEEN_URLS
 from tests.support import at, deliver, frame, records, tuples
 

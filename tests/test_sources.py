@@ -1,20 +1,22 @@
 """The store, data folders, file folders and the flat export."""
 
+import json
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from forecourt.jobs.maintenance import compact_tables
 from forecourt.sources.export import flatten_for_export
-from forecourt.sources.files import read_html_pages, read_seed_urls
+from forecourt.sources.files import read_html_pages, read_seed_file, read_seed_urls
 from forecourt.sources.filesystem import Location
 from forecourt.sources.schemas import FOUND_URLS, LISTINGS, SEEN_URLS, SchemaError, Table
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.store import KeyViolation, Store
 from forecourt.sources.tables import check_inputs, read_table
-from tests.support import at, deliver, frame, stop_before_publishing, tuples
+from tests.support import arrow_table, at, deliver, frame, stop_before_publishing, tuples
 
 A, B, C = ("a", "first", True), ("b", None, False), ("c", "", False)
 
@@ -81,29 +83,36 @@ def test_loads_write_only_their_changes_and_later_patches_win(spark, inputs, sto
     assert tuples(reopened.read(SEEN_URLS)) == expected
 
 
-def test_compaction_leaves_large_folders_and_a_store_can_be_copied(spark, store_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr("forecourt.sources.store.LARGE_FOLDER_BYTES", 50_000)
-    store = Store(spark, store_dir)
-    many = spark.range(5_000).selectExpr("sha(string(id)) AS url", "'' AS discovered", "true AS fetched")
-    large = store.write(SEEN_URLS, many)
-    for row in (A, B):
-        store.append(SEEN_URLS, urls(spark, row))
-    assert compact_tables(spark, store_dir).figures[SEEN_URLS.name] == 2
-    assert set(large.inputFiles()) < set(store.read(SEEN_URLS).inputFiles())
-    assert read_table(spark, str(shutil.copytree(store_dir, tmp_path / "copy")), SEEN_URLS).count() == 5_002
+def test_compaction_leaves_one_folder_and_a_store_can_be_copied(spark, inputs, store_dir, tmp_path):
+    deliver(inputs, SEEN_URLS, A)
+    store = Store(spark, store_dir, start_from=inputs)
+    store.append(SEEN_URLS, urls(spark, B))
+    store.patch(SEEN_URLS, urls(spark, ("a", "late", True), C))
+    assert compact_tables(spark, store_dir).figures[SEEN_URLS.name] == 3
+    assert (len(store.manifest(SEEN_URLS).parts), store.manifest(SEEN_URLS).patches) == (1, [])
+    copy = str(shutil.copytree(store_dir, tmp_path / "copy"))
+    assert tuples(read_table(spark, copy, SEEN_URLS)) == [("a", "late", True), B, C]
 
 
-def test_small_folders_are_merged_as_they_pile_up(spark, store_dir, monkeypatch):
-    monkeypatch.setattr("forecourt.sources.store.WRITES_BETWEEN_MERGES", 4)
+@pytest.mark.parametrize("write", [Store.append, Store.patch, Store.merge])
+def test_a_table_does_not_change_when_the_input_it_started_from_is_replaced(spark, inputs, store_dir, write):
+    deliver(inputs, SEEN_URLS, A)
+    write(Store(spark, store_dir, start_from=inputs), SEEN_URLS, urls(spark, B))
+    (file,) = Path(inputs).glob("*/*.parquet")
+    pq.write_table(arrow_table(SEEN_URLS.schema, [B]), file)
+    assert tuples(Store(spark, store_dir, start_from=inputs).read(SEEN_URLS)) == [A, B]
+
+
+def test_the_latest_manifest_is_found_without_going_through_the_earlier_ones(spark, store_dir, monkeypatch):
+    folder, probes, exists = Path(store_dir, SEEN_URLS.name), [], Location.exists
+    folder.mkdir(parents=True)
+    for version in range(1, 3_001):
+        (folder / f"version-{version:010d}.json").write_text(json.dumps({"version": version}))
+    monkeypatch.setattr(Location, "exists", lambda location: probes.append(location) or exists(location))
     store = Store(spark, store_dir)
-    store.append(SEEN_URLS, urls(spark, A))
-    store.patch(SEEN_URLS, urls(spark, ("a", "early", True), C))
-    store.append(SEEN_URLS, urls(spark, B))
-    store.patch(SEEN_URLS, urls(spark, ("a", "late", True)))
-    store.patch(SEEN_URLS, urls(spark, ("c", "latest", True)))
-    manifest = store.read_document(SEEN_URLS.name)
-    assert (len(manifest["parts"]), len(manifest["patches"])) == (1, 2)
-    assert tuples(store.read(SEEN_URLS)) == [("a", "late", True), B, ("c", "latest", True)]
+    assert store.manifest(SEEN_URLS).version == 3_000 and len(probes) < 50
+    probes.clear()
+    assert store.manifest(SEEN_URLS).version == 3_000 and len(probes) == 1
 
 
 def test_scratch_of_a_scope_is_discarded_and_no_other(spark):
@@ -129,9 +138,10 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
 
 
 def test_a_page_folder_gives_its_own_html_files_whole(spark, tmp_path):
-    folder = tmp_path / "saved pages"
+    folder = tmp_path / "saved pages [1]"
     pages = {"a": "\ufeffé\r\n🚗\n", "empty": "", "b c+%41.x": "text", "à vide": ""}
-    for subfolder in ("day=1", "more.html"):
+    pages |= {"_x": "underscore", ".y": "dot", "10:30": "colon", "_:": "both", "_empty": ""}
+    for subfolder in ("day=1", "more.html", "_more.html"):
         (folder / subfolder).mkdir(parents=True)
         (folder / subfolder / "nested.html").write_text("nested")
         (folder / subfolder / "nested-empty.html").touch()
@@ -151,6 +161,26 @@ def test_url_lists_lose_comments_and_blanks_but_not_repeats(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("name", ["seeds.list", "_x.txt", "10:30.txt"])
+def test_one_seed_file_is_read_whatever_its_name(spark, tmp_path, name):
+    (tmp_path / name).write_text("u # first\n\nv")
+    (tmp_path / "other.txt").write_text("w")
+    assert tuples(read_seed_urls(spark, str(tmp_path / name))) == [(name, 1, "u"), (name, 2, "v")]
+    assert tuples(read_seed_file(spark, str(tmp_path / name))) == [("u",), ("v",)]
+    assert read_seed_urls(spark, str(tmp_path)).count() == 1 + 2 * name.endswith(".txt")
+
+
+def test_a_file_that_is_missing_or_cannot_be_read_is_named(spark, tmp_path):
+    for read in (read_seed_urls, read_seed_file):
+        with pytest.raises(FileNotFoundError, match="nowhere.txt"):
+            read(spark, str(tmp_path / "nowhere.txt"))
+    (tmp_path / "_gone.txt").write_text("u")
+    listed = read_seed_urls(spark, str(tmp_path))
+    (tmp_path / "_gone.txt").unlink()
+    with pytest.raises(Exception, match="cannot read .*_gone.txt"):
+        listed.count()
+
+
 def test_flat_form_of_lists_flags_and_times(spark):
     rows = frame(
         spark,

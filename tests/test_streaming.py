@@ -58,7 +58,7 @@ def test_search_ingest_commits_each_batch_and_resumes(inputs, store, catch_up):
         catch_up(ingest.stream_search_ingest, start_from=inputs, pace=Pace(max_files=1))
     catch_up(ingest.stream_search_ingest, start_from=inputs, pace=Pace(max_files=1))
     assert tuples(store.read(SEARCH_LISTINGS), "listing_id", "price_mad") == [("a", None), ("b", 4), ("stored", 1)]
-    assert store.read_document(SEARCH_LISTINGS.name)["version"] == 2
+    assert store.manifest(SEARCH_LISTINGS).version == 2
 
 
 def test_a_late_ad_page_never_replaces_a_newer_one(inputs, store, catch_up):
