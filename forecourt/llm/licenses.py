@@ -62,7 +62,7 @@ class _Match(NamedTuple):
 TEMPLATES = (
     *(Template(identifier, text) for identifier, text in NOTICES.items()),
     *(Template(identifier, name, is_name=True) for identifier, name in NAMES.items()),
-    *(Template(identifier, identifier, is_name=True) for group in TERMS.values() for identifier in group),
+    *(Template(name, name, is_name=True) for group in TERMS.values() for name in group if name != ALL_RIGHTS_RESERVED),
 )
 
 

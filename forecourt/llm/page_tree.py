@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 
 # Elements by what they mean for a page's text. All others are inline.
 BLOCK_TAGS = frozenset(
@@ -17,6 +17,7 @@ UNSEEN_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+RAW_TEXT_TAGS = frozenset("iframe noscript script style textarea title".split())
 CONTROL_TAGS = frozenset("button input select textarea".split())
 PARAGRAPH_TAGS = frozenset("blockquote dd dl dt h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
 
@@ -46,6 +47,15 @@ HINT_WORDS = {
 _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
 _STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign (?:in|up)|advertis|sponsor|comment|repl")
 
+# A tag, a comment or a declaration, each of which may be cut off. Matching takes linear time on any input.
+_VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
+_MARKUP = re.compile(
+    rf"<(?:(/?)([a-zA-Z][^\s/>]*+)((?:[^>=/]++|/(?!>)|=\s*+{_VALUE})*+)(/?)>?|!(?=--).*?(?:-->|\Z)|[!?/][^>]*+>?)", re.S
+)
+_ATTRIBUTE = re.compile(rf"([^\s=/]++)(?:\s*+=\s*+({_VALUE}))?")
+_RAW_TEXT_END = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW_TEXT_TAGS}
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 Features = tuple[str, ...]
 
 
@@ -64,20 +74,34 @@ class Node:
     end: int = 0
 
 
-class PageTree(HTMLParser):
+class PageTree:
     """The ``nodes`` of a page in document order, and its ``title``. Any string gives a tree."""
 
     def __init__(self, html: str):
-        super().__init__()
         self.nodes, self.title = [Node(-1, "root")], ""
         self._block, self._unseen, self._open, self._n_open = 0, False, [], Counter()
         self._pieces, self._link_chars = [], 0
-        self.feed(html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}"))
-        self.close()
+        self._read(_OVERLONG_REFERENCE.sub("&#0;", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
         self._end_run()
         self._add_up()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _read(self, html: str) -> None:
+        at = 0
+        while markup := _MARKUP.search(html, at):
+            self._add_text(html[at : markup.start()])
+            (is_end, tag, attributes, closes_itself), at = markup.groups(""), markup.end()
+            tag = tag.lower()
+            if tag and not is_end:
+                self._start_tag(tag, attributes)
+            if is_end or closes_itself:
+                self._end_tag(tag)
+            elif tag in RAW_TEXT_TAGS:
+                at = end.start() if (end := _RAW_TEXT_END[tag].search(html, at)) else len(html)
+                if tag == "title" and not self.title:
+                    self.title = " ".join(unescape(html[markup.end() : at]).split())
+        self._add_text(html[at:])
+
+    def _start_tag(self, tag: str, attributes: str) -> None:
         self.nodes[self._block].n_controls += tag in CONTROL_TAGS
         if tag in VOID_TAGS:
             if tag in ("br", "hr") and not self._unseen:
@@ -90,7 +114,7 @@ class PageTree(HTMLParser):
             while self.nodes[self._block].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self.nodes[self._block].tag)
 
-        values = dict(attrs)
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         self._open.append((tag, self._block, self._unseen))
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS and not self._unseen:
@@ -100,19 +124,17 @@ class PageTree(HTMLParser):
             self._block = len(self.nodes) - 1
         self._unseen = self._unseen or tag in UNSEEN_TAGS or _is_hidden(values)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS and not self._unseen:
             self._end_run()
         # The end of an inline element does not end a block that began within it.
         if tag in BLOCK_TAGS or self._unseen or tag == "a" or (self._open and self._open[-1][0] == tag):
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._unseen:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._n_open["a"] else 0
-        elif self._open[-1][0] == "title":
-            self.title = self.title or " ".join(data.split())
+    def _add_text(self, text: str) -> None:
+        if text and not self._unseen:
+            self._pieces.append(unescape(text))
+            self._link_chars += len(self._pieces[-1].strip()) if self._n_open["a"] else 0
 
     def _close(self, tag: str) -> None:
         closed = None
@@ -190,8 +212,8 @@ def describe(page: PageTree) -> list[Features]:
     return described
 
 
-def _is_hidden(attributes: dict[str, str | None]) -> bool:
-    return "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
 @lru_cache(maxsize=10_000)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +40,11 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def stated_sql(name: str) -> str:
+    """DuckDB SQL from this package that states a result, or its exact columns, in the plainest way."""
+    return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which benchmark items each document contains, verbatim or with other numbers, names and units."""
     return contamination_report(read_documents(spark, data_dir), read_benchmark(spark, data_dir))

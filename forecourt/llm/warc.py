@@ -12,17 +12,17 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from itertools import chain
-from urllib.parse import quote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import BATCH_BYTES, Columns, map_batches, map_partitions
 from forecourt.llm.warc_records import pack_record, read_records
 from forecourt.operators.skew import salted_join
-from forecourt.sources.filesystem import Location
+from forecourt.sources.filesystem import Location, open_in_task
 from forecourt.sources.scratch import materialize
 
 # A revisit record would be no shorter than a smaller payload.
@@ -104,13 +104,6 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     )
 
 
-def _locate(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a URI as Spark writes it, which is without percent-encoding."""
-    scheme, authority = urlsplit(uri)[:2]
-    path = uri.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
-    return FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}{quote(path)}")
-
-
 def _pack_page(page: dict, date: str) -> bytes:
     def record_id(page_id: int | None) -> str:
         name = f"{page['url'] if page_id is None else page_id} {page['digest']}"
@@ -137,7 +130,7 @@ def _write_drafts(folder: str, date: str, archive_bytes: int, batches: Iterator[
     members = (_pack_page(page, date) for batch in batches for page in batch.to_pylist())
     for first in members:
         archive, n_records, n_bytes = f"{folder}/pages-{uuid.uuid4().hex}.warc.gz", 0, 0
-        files, path = _locate(archive + _DRAFT)
+        files, path = open_in_task(archive + _DRAFT)
         with files.open_output_stream(path, compression=None, buffer_size=BATCH_BYTES) as draft:
             for member in chain([first], members):
                 n_records, n_bytes = n_records + 1, n_bytes + draft.write(member)
@@ -148,7 +141,7 @@ def _write_drafts(folder: str, date: str, archive_bytes: int, batches: Iterator[
 
 def _publish_drafts(batch: pa.RecordBatch) -> Columns:
     for archive in batch["archive"].to_pylist():
-        files, path = _locate(archive)
+        files, path = open_in_task(archive)
         if files.get_file_info(path).type == FileType.NotFound:  # or an earlier attempt has done it
             files.move(path + _DRAFT, path)
     return batch.to_pydict()
@@ -157,7 +150,7 @@ def _publish_drafts(batch: pa.RecordBatch) -> Columns:
 def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     rows, n_bytes = [], 0
     for archive in (archive for batch in batches for archive in batch["path"].to_pylist()):
-        files, path = _locate(archive)
+        files, path = open_in_task(archive)
         with files.open_input_file(path) as stream:
             for offset, headers, payload, error in read_records(stream):
                 page_id, digest = headers.get(PAGE_ID_FIELD.lower(), ""), headers.get("warc-payload-digest")
