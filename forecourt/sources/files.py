@@ -90,7 +90,8 @@ def _scan(spark: SparkSession, location: Location, pattern: str) -> DataFrame:
     is_wanted = f"size(split(uri, '/+')) = {depth} AND NOT contains({name}, ':')"
 
     # Spark lists files of zero bytes but gives no row for them. Its listing becomes a table within the JVM.
-    listing = getattr(spark._jvm, "java.util.Arrays").asList(files._jdf.inputFiles())
+    listing = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(files._jdf.inputFiles())
+    listing = getattr(spark._jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listing)
     as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     n_tasks = max(spark.sparkContext.defaultParallelism, listing.size() // FILES_PER_TASK)
     uris = spark._jsparkSession.createDataset(spark._jsc.parallelize(listing, n_tasks).rdd(), as_text)
