@@ -74,7 +74,8 @@ def crawl_ad_frontier(
     known, cache, stored = store.read(SEEN_URLS), store.read(PAGE_CACHE), store.read(LISTINGS)
     seeds = read_seed_file(spark, seed_file).distinct().join(known, "url", "left_anti")
     added = seeds.select("url", F.lit(discovered).cast("string").alias("discovered"), F.lit(True).alias("is_new"))
-    tried = materialize(with_cache_key(added.union(known.where("NOT fetched").selectExpr("url", "discovered", "false"))))
+    pending = known.where("NOT fetched").selectExpr("url", "discovered", "false AS is_new")
+    tried = materialize(with_cache_key(added.union(pending)))
 
     downloaded = cache_downloads(store, read_table(spark, input_dir, RESPONSES), tried)
     pages = cache.selectExpr("*", "'cache' AS source").union(downloaded.selectExpr("*", "'download'"))

@@ -19,7 +19,6 @@ from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import PAGE_CACHE, RESPONSES, SEARCH_LISTINGS, SEARCH_VISITS, SEARCHES, Table
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
-from forecourt.sources.store import Store
 from forecourt.sources.tables import read_spread, read_table
 
 _VISIT_ORDER = ["search_id", "visit_no"]

@@ -56,7 +56,7 @@ def fit_ridge(design: DataFrame, fits: Sequence[Fit], scans: int = SCANS) -> Dat
     ship_library(spark)
     levels = design.selectExpr("inline(features)").groupBy("term", "level").count()
     in_use = "filter(features, feature -> feature.value <> 0)"
-    keyed = f"transform({in_use}, feature -> struct(xxhash64(feature.term, feature.level) AS key, feature.value AS value))"
+    keyed = f"transform({in_use}, one -> struct(xxhash64(one.term, one.level) AS key, one.value AS value))"
     levels, rows = in_parallel(
         spark,
         lambda: materialize(levels.selectExpr("*", "xxhash64(term, level) AS key")),

@@ -30,7 +30,8 @@ def solve(cells: DataFrame, ridge: np.ndarray, tolerance: float = 1e-11, max_ste
     """
     n_unknowns, n_systems = ridge.shape
     n_coupled = min(n_unknowns, COUPLED_UNKNOWNS)
-    row, column, values = _arrays(cells.where(f"column < {n_coupled} OR column IN (row, {n_unknowns})").toArrow(), n_systems)
+    needed_here = cells.where(f"column < {n_coupled} OR column IN (row, {n_unknowns})")
+    row, column, values = _arrays(needed_here.toArrow(), n_systems)
 
     residual, diagonal = np.zeros(ridge.shape), ridge.copy()
     residual[row[column == n_unknowns]] = values[column == n_unknowns]

@@ -16,11 +16,20 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# These count only when the session starts. They cut the fixed cost of the many small steps of a job.
+STARTUP = {
+    "spark.ui.enabled": "false",
+    # Generated code is compiled once, and not again for each stream or after a hundred other classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise every column expression inspects the Python stack.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with ``settings``, and tune what neither they nor the cluster have set."""
-    builder = SparkSession.builder.appName("forecourt").config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = SparkSession.builder.appName("forecourt").config(map={**STARTUP, **(settings or {})}).getOrCreate()
     set_defaults(spark, TUNING)
     return prepare_session(spark)
 

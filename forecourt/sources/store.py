@@ -158,6 +158,8 @@ class Store:
         rows.selectExpr(*table.columns).write.parquet(f"{self.root}/{table.name}/{folder}")
         return [folder]
 
-    def _publish(self, table: Table, before: Manifest, parts: list[str], patches: Sequence[str] = (), note=None) -> None:
+    def _publish(
+        self, table: Table, before: Manifest, parts: list[str], patches: Sequence[str] = (), note: dict | None = None
+    ) -> None:
         manifest = Manifest(before.version + 1, parts, list(patches), self.run_name, note)
         self._manifest_file(table, manifest.version).publish(json.dumps(asdict(manifest)).encode())

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Hundreds of tiny queries spend more time being compiled than being run.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             # Half an hour off any UTC boundary, so that a result that depends on the zone shows it.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",

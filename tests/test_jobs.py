@@ -65,7 +65,7 @@ def test_range_crawl_skips_failures_stops_when_empty_and_caches_only_visited_pag
 
 
 @pytest.mark.parametrize("icon", ['<svg><title/><path d="M0"/></svg>', "<svg><STYLE type='a' /></svg>"])
-def test_a_compacted_page_folder_serves_a_crawl_that_goes_on_past_an_inline_icon(spark, inputs, store_dir, tmp_path, icon):
+def test_a_compacted_folder_serves_a_crawl_that_goes_on_past_an_inline_icon(spark, inputs, store_dir, tmp_path, icon):
     for page, html in enumerate([icon + search_page(card("a")), search_page(card("b")), "", search_page(card("c"))], 1):
         (tmp_path / f"{cache_key(f's/{page}')}.html").write_text(html)
     deliver(inputs, SEARCHES, (1, "s/{page}", None, None, None))

@@ -213,7 +213,7 @@ def test_factor_effects_equal_a_direct_ridge_solution(spark, n_cities, n_cars):
     assert tuples(effects.factor_effects(cars)) == sorted(expected)
 
 
-def test_cards_without_an_ad_page_are_priced_well_and_not_by_their_own_prices(spark, data_dir, store_dir, listings, cars):
+def test_lone_cards_are_priced_well_and_not_by_their_own_prices(spark, data_dir, store_dir, listings, cars):
     estimates = table(jobs.estimate_search_only_listings(spark, store_dir, data_dir).rows)
     cards = read_table(spark, data_dir, SEARCH_LISTINGS)
     assert set(estimates["listing_id"]) == set(table(cards)["listing_id"]) - set(table(listings)["listing_id"])

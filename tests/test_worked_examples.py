@@ -105,7 +105,9 @@ def test_upsert_preview(ask, inputs):
     ads = [("same", 9), ("same", 5), ("other", 6), ("new", 1)]
     deliver(inputs, DETAIL_PAGES, *((str(n), None, at(n), priced_ad_page(*ad)) for n, ad in enumerate(ads)))
     assert ask("upsert_change_report") == [
-        ("new", 1, "inserted", [], 0), ("other", 1, "changed", ["price_mad", "title"], 1), ("same", 2, "unchanged", [], 0)
+        ("new", 1, "inserted", [], 0),
+        ("other", 1, "changed", ["price_mad", "title"], 1),
+        ("same", 2, "unchanged", [], 0),
     ]
 
 
@@ -129,7 +131,8 @@ def test_unified_listings(ask, inputs):
 
 
 def test_price_table(ask, inputs):
-    cars = car("1", 10_000, mileage_raw=50), car("2", 20_000), car("3", 60_000, "2021"), car("4", 1), car("5", 9_000, None)
+    cars = car("1", 10_000, mileage_raw=50), car("2", 20_000), car("3", 60_000, "2021")
+    cars += car("placeholder", 1), car("no year", 9_000, None)
     deliver(inputs, LISTINGS, *cars)
     overall = 3, 15_000, 20_000, 40_000, 50_000
     assert ask("market_price_table") == [
