@@ -7,8 +7,9 @@ return the columns they were given; extra columns pass through, and an empty tab
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forecourt.llm.decontamination import decontaminate
 from forecourt.llm.mixing import cyclic_weights, mix_sources
@@ -16,6 +17,7 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality import filter_quality
 from forecourt.llm.queries import SOURCE_WEIGHTS, read_benchmark, read_documents
 from forecourt.llm.repeats import remove_repeats
+from forecourt.session import build_session
 from forecourt.sources.scratch import materialize
 
 
@@ -59,3 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into a training mix.")
+    parser.add_argument("data_dir", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="new folder for the mix")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output_dir)
