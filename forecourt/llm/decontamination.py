@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import text_literal
 from forecourt.llm.documents import doc_key, without
+from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
 
 # A word, a number, a sign that serves as a unit, or one character of a script written without spaces.
@@ -115,7 +116,8 @@ def find_items(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = Matc
     if n_hashes <= MAX_BROADCAST_WINDOWS:
         windows = windows.join(F.broadcast(item_windows.select("hash").distinct()), "hash", "left_semi")
     found = materialize(windows.selectExpr("hash", "doc", "position", "slice(tokens, position + 1, width) AS found"))
-    return _judge_occurrences(_occurrences(_pair_windows(found, item_windows), policy.max_gap), policy)
+    pairs = salted_join(found, item_windows, ["hash"], ["doc"], "inner")
+    return _judge_occurrences(_occurrences(pairs, policy.max_gap), policy)
 
 
 def with_template(texts: DataFrame) -> DataFrame:
@@ -173,12 +175,6 @@ def _item_windows(benchmark: DataFrame, policy: MatchPolicy) -> DataFrame:
     )
 
 
-def _pair_windows(found: DataFrame, item_windows: DataFrame, salts: int = 16) -> DataFrame:
-    """Join equal windows, dealing out those of an item that is all over the corpus."""
-    dealt = found.withColumn("salt", F.pmod(F.xxhash64("doc"), F.lit(salts)))
-    return dealt.join(item_windows.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS salt"), ["hash", "salt"])
-
-
 def _occurrences(pairs: DataFrame, max_gap: int) -> DataFrame:
     """Gather the windows that put an item at nearly the same place, with the tokens they line up."""
     aligned = """transform(template, (kind, i) -> named_struct(

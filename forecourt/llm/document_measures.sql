@@ -4,7 +4,7 @@ WITH split AS (
         doc_id,
         coalesce(text, '') AS text,
         regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF line ~ '.*[^\x20\x09-\x0D].*'] AS lines
     FROM documents
 ), placed AS (
     SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
@@ -15,7 +15,8 @@ WITH split AS (
 ), repeated AS (
     SELECT doc_id, place FROM triples QUALIFY count(triple) OVER (PARTITION BY doc_id, triple) > 1
 ), covered AS (
-    SELECT doc_id, count(DISTINCT place) AS n FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated)
+    SELECT doc_id, count(DISTINCT place) AS n
+    FROM (SELECT doc_id, unnest(range(place, place + 3)) AS place FROM repeated)
     GROUP BY doc_id
 )
 SELECT

@@ -66,7 +66,9 @@ TEMPLATES = (
 )
 
 
-def license_report(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8) -> DataFrame:
+def license_report(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_similarity: float = 0.8
+) -> DataFrame:
     """For each row: ``(doc_id, license, terms, licenses, reworded, findings)``.
 
     ``findings`` has, in text order, each license with its place in code points, its similarity to the

@@ -63,8 +63,8 @@ def label_by_markup(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     Such a page has one ``<article>``, which holds the ``<h1>`` and nothing but headings, paragraphs,
     lists and quotations.
     """
-    labelled = map_batches(_sample(pages.select("html"), max_pages), _declared_articles, "html string, main_text string")
-    return labelled.where("main_text IS NOT NULL")
+    sample = _sample(pages.select("html"), max_pages)
+    return map_batches(sample, _declared_articles, "html string, main_text string").where("main_text IS NOT NULL")
 
 
 def _sample(pages: DataFrame, max_pages: int) -> DataFrame:
@@ -102,7 +102,7 @@ def _label_nodes(batch: pa.RecordBatch) -> Columns:
             for node in runs[match.a : match.a + match.size]:
                 while node >= 0 and not is_content[node]:
                     is_content[node], node = True, parents[node]
-        described.append({"page": row["page"], "parents": parents, "features": describe(page), "is_content": is_content})
+        described.append(row | {"parents": parents, "features": describe(page), "is_content": is_content})
     return described
 
 

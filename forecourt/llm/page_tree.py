@@ -45,7 +45,7 @@ HINT_WORDS = {
     "meta": "author byline meta share sharing social tags",
 }
 _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
-_STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign (?:in|up)|advertis|sponsor|comment|repl")
+_STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign up|advertis|sponsor|comment|reply")
 
 # A tag, a comment or a declaration, each of which may be cut off. Matching takes linear time on any input.
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""

@@ -34,7 +34,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     return spark.sql(f"SELECT inline({json_literal(listed, 'array<struct<verdict:string,host:string,path:string>>')})")
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, min_distrust: float = 0.01, distrust_ratio: float = 2.0) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, min_distrust: float = 0.01, distrust_ratio: float = 2.0
+) -> DataFrame:
     """For each row: ``(page_id, host, path, rule, verdict, trust, distrust)``, the verdict ``allow`` or ``block``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case, and the
@@ -57,7 +59,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, min_distrust: float = 0.01, d
     seeds = (
         ruled.where("host <> ''")
         .groupBy("host")
-        .agg(*(F.expr(f"2 * count_if(verdict = '{verdict}') > count(*) AS {verdict}") for verdict in ("allow", "block")))
+        .agg(*(F.expr(f"2 * count_if(verdict = '{kind}') > count(*) AS {kind}") for kind in ("allow", "block")))
         .where("allow OR block")
         .selectExpr("host", "allow AS trusted")
     )

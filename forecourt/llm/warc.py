@@ -33,6 +33,7 @@ ARCHIVE_BYTES = 1_000_000_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE_ID_FIELD = "Page-ID"
 
+_HTTP_HEADER = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _DRAFT = ".open"
 _RECORDS = """archive string, offset bigint, record_id string, record_type string, page_id bigint, url string,
     refers_to_record string, payload_digest string, payload_bytes bigint, payload binary, error string"""
@@ -64,7 +65,7 @@ def write_archives(
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("n_pages"))
     )
-    marked = salted_join(rows, materialize(originals.where("n_pages > 1").drop("n_pages")), ["digest"], ["page_id", "url"])
+    marked = salted_join(rows, materialize(originals.where("n_pages > 1")), ["digest"], ["page_id", "url"])
     write = partial(_write_drafts, target.uri, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
     listed = "archive string, n_records bigint, n_bytes bigint"
     return materialize(map_batches(materialize(map_partitions(marked, write, listed)), _publish_drafts, listed))
@@ -122,7 +123,7 @@ def _pack_page(page: dict, date: str) -> bytes:
         headers[PAGE_ID_FIELD] = page["page_id"]
     if is_revisit:
         headers |= {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(page["original"])}
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    http = _HTTP_HEADER.format(len(page["payload"]))
     return pack_record(headers, http.encode() + (b"" if is_revisit else page["payload"]))
 
 

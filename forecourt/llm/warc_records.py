@@ -29,7 +29,8 @@ class _Damaged(ValueError):
 
 def pack_record(headers: Mapping[str, str], block: bytes, level: int = 4) -> bytes:
     """One gzip member with these headers, and with the block's length and digest."""
-    fields = {**headers, "WARC-Block-Digest": f"sha256:{hashlib.sha256(block).hexdigest()}", "Content-Length": len(block)}
+    digest = hashlib.sha256(block).hexdigest()
+    fields = {**headers, "WARC-Block-Digest": f"sha256:{digest}", "Content-Length": len(block)}
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     return zlib.compress(b"".join([head.encode(), _BLANK_LINE, block, _BLANK_LINE]), level, _GZIP)
 

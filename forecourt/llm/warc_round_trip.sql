@@ -4,7 +4,7 @@ WITH payloads AS (
 ), linked AS (
     SELECT
         *,
-        CASE WHEN payload_bytes >= 100 THEN nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id) END AS refers_to
+        IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT

@@ -51,8 +51,9 @@ def test_forms_of_an_item(spark, as_if_large, monkeypatch, max_broadcast):
     }
     cases = [*found.items(), *clean.items()]
     docs = documents(spark, ((n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, (_, text) in enumerate(cases)))
+    items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "yes or no"]))
     with recorded_plans() as plans:
-        report = by_id(contamination_report(docs, benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "yes or no"]))))
+        report = by_id(contamination_report(docs, items))
     assert [name for n, (name, _) in enumerate(cases) if report[n]["contaminated"]] == list(found)
     assert (report[0]["changed_slots"], report[3]["changed_slots"], report[3]["item_ids"]) == (0, 12, [0])
     assert plans and not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
@@ -60,7 +61,7 @@ def test_forms_of_an_item(spark, as_if_large, monkeypatch, max_broadcast):
 
 def test_sample_documents_are_flagged_exactly_if_they_hold_an_item(spark, data_dir, sample_texts):
     items = pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()
-    held = {n: [item["item_id"] for item in items if item["text"].lower() in t.lower()] for n, t in sample_texts.items()}
+    held = {n: [i["item_id"] for i in items if i["text"].lower() in text.lower()] for n, text in sample_texts.items()}
     assert any(held.values())
     assert {n: row["item_ids"] for n, row in by_id(benchmark_contamination(spark, data_dir)).items()} == held
 
@@ -68,7 +69,8 @@ def test_sample_documents_are_flagged_exactly_if_they_hold_an_item(spark, data_d
 def test_odd_rows(spark):
     long = f"{prose(200_000, 1)} {ORIGINAL} {'x' * 100_000}"
     rows = [(None, ORIGINAL), (None, "fine"), (1, None), (2, ""), (3, ORIGINAL), (3, ORIGINAL), (3, "fine"), (4, long)]
-    docs, items = documents(spark, rows), benchmark(spark, (7, ORIGINAL), (7, ORIGINAL), (None, ORIGINAL), (8, None), (9, ""))
+    docs = documents(spark, rows)
+    items = benchmark(spark, (7, ORIGINAL), (7, ORIGINAL), (None, ORIGINAL), (8, None), (9, ""))
     assert tuples(contamination_report(docs, items), "doc_id", "n_items") == [
         (None, 0), (None, 2), (1, 0), (2, 0), (3, 0), (3, 2), (3, 2), (4, 2)
     ]

@@ -24,7 +24,8 @@ def labelled_page(seed):
     def text(most):
         return prose(chance.randint(1, most), chance.random())
 
-    lines = [text(6), f"{text(30)} {prose(25, seed)}", *(text(chance.choice([2, 60])) for _ in range(chance.randint(1, 6)))]
+    lines = [text(6), f"{text(30)} {prose(25, seed)}"]
+    lines += [text(chance.choice([2, 60])) for _ in range(chance.randint(1, 6))]
     menu = "".join(f"<li><a href=x>{text(2)}</a>" for _ in range(chance.randint(2, 7)))
     comments = "".join(f"<div class=k><b>{text(2)}</b><p>{text(22)}</div>" for _ in range(chance.choice([0, 2, 9])))
     article = f"<div><h1>{lines[0]}</h1>{''.join(f'<p>{line}' for line in lines[1:])}</div>"

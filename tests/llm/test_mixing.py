@@ -29,7 +29,8 @@ def assert_meets_targets(report, tolerance):
 
 def test_sample_mix(spark, data_dir, sample_texts):
     report = records(source_mix(spark, data_dir))
-    assert {row["doc_id"]: row["size"] for row in report} == {n: len(brute_force.words(t)) for n, t in sample_texts.items()}
+    sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in sample_texts.items()}
+    assert {row["doc_id"]: row["size"] for row in report} == sizes
     assert_meets_targets(report, 0.06)
 
 
@@ -48,7 +49,7 @@ def test_caps_cascade_a_hot_source_is_hit_closely_and_partitioning_does_not_matt
 
 
 def test_odd_rows_and_weights(spark):
-    rows = [(None, "a b", None), (1, None, "x"), (2, "", "x"), (3, "c", "x"), (3, "c", "x"), (4, "w " * 500_000, "unweighted")]
+    rows = [(None, "a b", None), (1, None, "x"), (2, "", "x"), (3, "c", "x"), (3, "c", "x"), (4, "w " * 500_000, "y")]
     docs = documents(spark, rows)
     weights = frame(spark, "source string, weight int", [(None, 1), ("x", 1), ("x", None), ("absent", 9)])
     assert tuples(mix_report(docs, weights), "doc_id", "size", "target", "taken") == [

@@ -18,7 +18,8 @@ SYMBOLS = " | ".join(prose(60, "table").split())
 @given(st.lists(st.none() | st.text("ab #\n\t\r\x0b\x1c\xa0é🚗", max_size=40), min_size=1, max_size=5))
 def test_measures_equal_brute_force(texts):
     ids = list(range(len(texts)))
-    found = quality._measure(pa.record_batch({"doc": ids, "doc_id": ids, "host": ids, "text": pa.array(texts, "string")}))
+    batch = pa.record_batch({"doc": ids, "doc_id": ids, "host": ids, "text": pa.array(texts, "string")})
+    found = quality._measure(batch)
     for row, text in enumerate(texts):
         assert {name: found[name][row] for name in quality.MEASURES}.items() <= brute_force.measures(text).items()
 
@@ -51,7 +52,7 @@ def test_the_prior_recovers_the_distribution_of_true_rates(spark):
 
 def test_odd_rows(spark, as_if_large):
     fine, long = prose(50, 1), prose(400_000, 2)
-    rows = [(None, fine, None), (1, None, None), (2, "", "a"), (3, fine, "a"), (3, fine, "a"), (3, "few", "a"), (4, long)]
+    rows = [(None, fine), (1, None), (2, "", "a"), (3, fine, "a"), (3, fine, "a"), (3, "few", "a"), (4, long)]
     docs = documents(spark, rows)
     assert tuples(quality.quality_report(docs), "doc_id", "n_words", "kept") == [
         (None, 50, True), (1, 0, False), (2, 0, False), (3, 1, False), (3, 50, True), (3, 50, True), (4, 400_000, True)

@@ -45,7 +45,8 @@ def test_fifty_words_are_cut_even_past_a_closer_neighbour_and_forty_nine_are_not
 
 def test_odd_rows(spark):
     text, long = prose(60, 1), prose(250_000, 2)
-    rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, f"own {text}"), (5, f"{long} {long}"), (6, "a " * 999)]
+    rows = [(1, None), (2, ""), (3, text), (3, text), (4, text), (None, f"own {text}")]
+    rows += [(5, f"{long} {long}"), (6, "a " * 999)]
     docs = documents(spark, rows).selectExpr("*", "-1L AS n_chars")
     kept = remove_repeats(docs, length_col="n_chars")
     assert kept.dtypes == docs.dtypes

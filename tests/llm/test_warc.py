@@ -17,7 +17,8 @@ from forecourt.llm.warc_records import pack_record, read_records
 from tests.llm.support import pages, prose
 from tests.support import assert_same_rows, at, run_in_duckdb, tuples
 
-TRICKY = st.sampled_from([b"\r\n\r\n", b"WARC/1.1\r\nContent-Length: 3", b"\x1f\x8b\x08", random.Random(1).randbytes(50_000)])
+NOISE = random.Random(1).randbytes(50_000)
+TRICKY = st.sampled_from([b"\r\n\r\n", b"WARC/1.1\r\nContent-Length: 3", b"\x1f\x8b\x08", NOISE])
 
 
 def read(archive):
@@ -61,7 +62,7 @@ def test_odd_rows_round_trip(spark, as_if_large, tmp_path):
     rows = [(5, "u", hundred), (None, "u", hundred), (2, "u", hundred), (2, "u", hundred), (3, "a b\r\nX: y", None)]
     rows += [(4, None, ""), (6, "u", "x" * 99), (7, "u", "x" * 99), (8, "ü", long)]
     written = write_archives(pages(spark, rows), str(folder), at(), archive_bytes=500)
-    assert sorted(Path(archive).name for archive, in tuples(written, "archive")) == sorted(f.name for f in folder.iterdir())
+    assert {Path(archive).name for archive, in tuples(written, "archive")} == {file.name for file in folder.iterdir()}
     assert all(gzip.decompress(file.read_bytes()).startswith(b"WARC/1.1\r\n") for file in folder.iterdir())
     (folder / "of-a-lost-task.warc.gz.open").write_bytes(pack_record({}, b"draft"))
 
