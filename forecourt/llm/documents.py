@@ -1,10 +1,12 @@
-"""What identifies a document and what counts as a word, as SQL."""
+"""What identifies a document, what counts as a word, and how results get back to their documents."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import sift
+
 WORD = r"[^\x20\x09-\x0D]+"
 DOC_KEY_TYPE = "struct<id: bigint, content: bigint>"
 
@@ -32,6 +34,17 @@ def packed(docs: DataFrame, *keys: Column) -> DataFrame:
     return docs.select(*keys, F.struct("*").alias("row"))
 
 
+def join_notes(rows: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows.join(notes, "doc", how)`` for rows with text and narrow, materialized notes on some of them.
+
+    A Bloom filter keeps the rows without a note out of the shuffle. Notes grow with the corpus, so they
+    are never broadcast; they are hashed per partition, which spares sorting the texts.
+    """
+    noted, others = sift(rows, notes.select("doc"))
+    joined = noted.join(notes.hint("shuffle_hash"), "doc", how)
+    return joined.unionByName(others, allowMissingColumns=True) if how in ("left", "left_anti") else joined
+
+
 def without(docs: DataFrame, unwanted: DataFrame, *more_content: str) -> DataFrame:
     """The rows whose :func:`doc_key` is not in the column ``doc`` of ``unwanted``."""
-    return packed(docs, doc_key(*more_content)).join(unwanted.select("doc"), "doc", "left_anti").select("row.*")
+    return join_notes(packed(docs, doc_key(*more_content)), unwanted.select("doc"), "left_anti").select("row.*")

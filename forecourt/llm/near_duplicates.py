@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.batches import Columns, map_batches, map_groups
-from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, packed
+from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, join_notes, packed
 from forecourt.llm.probminhash import band_hashes, may_reach, probability_jaccard, sketch, weighted_shingles
 from forecourt.llm.words import dense_ids
+from forecourt.operators.bloom import sift
 from forecourt.operators.graphs import connected_components
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
@@ -86,16 +87,17 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     Of repeated rows one stays too; if they differ in other columns, the same one on every run.
     """
-    surplus = duplicate_classes(docs, similarity).where("doc <> class")
+    surplus = duplicate_classes(docs, similarity).where("doc <> class").select("doc")
+    repeated = docs.groupBy(doc_key()).count().where("count > 1").select("doc")
+    doubtful, certain = sift(packed(docs, doc_key()), materialize(surplus.union(repeated)))
     others = [F.col("row")[name] for name in docs.columns if name != "text"]
-    return (
-        packed(docs, doc_key())
-        .join(surplus, "doc", "left_anti")
+    first_rows = (
+        doubtful.join(surplus.hint("shuffle_hash"), "doc", "left_anti")
         .withColumn("tie_break", F.to_json(F.struct(*others)))
         .selectExpr("row", "row_number() OVER (PARTITION BY doc ORDER BY tie_break) AS repeat")
         .where("repeat = 1")
-        .select("row.*")
     )
+    return certain.select("row.*").union(first_rows.select("row.*"))
 
 
 @keeps_only_result
@@ -105,8 +107,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     sketched = f"doc {DOC_KEY_TYPE}, digest binary, n_shingles bigint, buckets array<bigint>"
     sketches = materialize(map_batches(texts, partial(_sketch, similarity), sketched).where("n_shingles > 0"))
     copies = _exact_copies(sketches)
-    neighbours = _neighbourhoods(sketches.join(copies, "doc", "left_anti"))
-    candidates = materialize(texts.join(neighbours.select("doc"), "doc", "left_semi"))
+    neighbours = _neighbourhoods(join_notes(sketches, copies, "left_anti"))
+    candidates = materialize(sift(texts, neighbours.select("doc"))[0])
 
     with_hubs = neighbours.selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "doc = hub AS probes")
     hub_links = _verify(with_hubs, candidates, similarity)
@@ -139,6 +141,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``(hub, doc, n_shingles)``, hubs included. Any two documents of a bucket are in one neighbourhood."""
     banded = materialize(sketches).selectExpr("explode(buckets) AS bucket", "doc", "n_shingles")
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
+    banded = materialize(sift(banded, shared.select("bucket"))[0])
     members = materialize(
         salted_join(banded, shared, ["bucket"], ["doc"], "inner").selectExpr(
             "bucket", "doc", "n_shingles", "sum(count - 1) OVER (PARTITION BY doc) AS n_mates"
@@ -184,7 +187,7 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     That alone removes pages that have just their boilerplate in common. And it is linked to a
     document of a shelf only if those shingles can make up enough of the shortest one there.
     """
-    profiles = _shared_weight(texts.join(members.select("doc", "circle").distinct(), "doc"), similarity)
+    profiles = _shared_weight(join_notes(texts, members.select("doc", "circle")), similarity)
     hopeful = materialize(
         members.join(profiles.where(F.col("share") >= similarity.cutoff), "doc").selectExpr(
             "*", "floor(log(1.01, n_shingles)) AS shelf"
@@ -255,7 +258,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     down_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + own_column)"
     along_row = "if(probes, sequence(own_row * n_columns, (own_row + 1) * n_columns - 1), array())"
     cells = (
-        placed.join(texts, "doc")
+        join_notes(texts, materialize(placed))
         .selectExpr("*", f"explode(array_union({down_column}, {along_row})) AS cell")
         .selectExpr(
             *group,
