@@ -8,8 +8,8 @@ between them is not. The result is that of comparing all windows, found with far
    windows pick the same one, and only the suffixes that start there are retained.
 2. The suffixes are sorted by fingerprints. Most differ from both neighbours within the minimiser
    and repeat nothing. Many equal their predecessor as far as any of their windows reaches.
-3. The others are fetched and sorted by their actual words. Neighbours show how far each match
-   extends to the right, and the matches are then extended to the left.
+3. The others are fetched, and those of each minimiser are sorted by their actual words. Neighbours
+   show how far each match extends to the right, and the matches are then extended to the left.
 
 Both sorts are cut into ranges that also split runs of equal suffixes, so a passage that is in a
 third of all documents is spread over as many tasks as any other text.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.batches import Columns, map_batches
-from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, packed
+from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, join_notes, packed
 from forecourt.llm.words import Words, pair_ids, run_starts
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
@@ -36,6 +36,7 @@ MIN_WORDS = 50
 
 # A suffix starts at word ``position``. The windows that picked it cover the words from ``first`` to before ``end``.
 _SUFFIX = f"doc {DOC_KEY_TYPE}, position int, first int, end int"
+_SPELLED_SUFFIX = f"doc {DOC_KEY_TYPE}, position int, head bigint, before binary, suffix binary"
 
 
 def repeats_report(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -75,14 +76,12 @@ def repeated_spans(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         map_batches(texts, partial(_sparse_suffixes, min_words), f"{_SUFFIX}, head bigint, reach bigint")
     )
     screened = materialize(
-        map_batches(_sort(suffixes, "head", "reach"), _compare_neighbours, f"{_SUFFIX}, repeated boolean")
+        map_batches(_sort(suffixes, "reach"), _compare_neighbours, f"{_SUFFIX}, repeated boolean")
     )
 
-    undecided = screened.where("NOT repeated").groupBy("doc")
-    wanted = texts.join(undecided.agg(F.expr("collect_set(struct(position, first, end)) AS suffixes")), "doc")
-    spelled = materialize(
-        map_batches(wanted, _spell_out, f"doc {DOC_KEY_TYPE}, position int, before binary, suffix binary")
-    )
+    of_one_doc = F.expr("collect_set(struct(position, first, end)) AS suffixes")
+    wanted = join_notes(texts, materialize(screened.where("NOT repeated").groupBy("doc").agg(of_one_doc)))
+    spelled = materialize(map_batches(wanted, partial(_spell_out, min_words), _SPELLED_SUFFIX))
     extended = materialize(
         map_batches(
             _sort(spelled, "suffix"),
@@ -104,9 +103,9 @@ def _minimiser_words(min_words: int) -> int:
     return max(min_words // 3, 1)
 
 
-def _sort(suffixes: DataFrame, *key: str) -> DataFrame:
-    order = [*key, "doc", "position"]
-    return suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+def _sort(suffixes: DataFrame, within_head: str) -> DataFrame:
+    place = ["doc", "position"]
+    return suffixes.repartitionByRange("head", *place).sortWithinPartitions("head", within_head, *place)
 
 
 def _sparse_suffixes(min_words: int, batch: pa.RecordBatch) -> Columns:
@@ -150,7 +149,7 @@ def _compare_neighbours(batch: pa.RecordBatch) -> Columns:
     return {**{name: rows[name] for name in ("doc", "position", "first", "end")}, "repeated": repeated[matched]}
 
 
-def _spell_out(batch: pa.RecordBatch) -> Columns:
+def _spell_out(min_words: int, batch: pa.RecordBatch) -> Columns:
     """The words of each suffix, and those ``before`` it, as far as its windows reach."""
     words, owners = Words(batch["text"]), pc.list_parent_indices(batch["suffixes"]).to_numpy()
     position, first, end = (field.to_numpy() for field in batch["suffixes"].flatten().flatten())
@@ -158,6 +157,7 @@ def _spell_out(batch: pa.RecordBatch) -> Columns:
     return {
         "doc": batch["doc"].take(owners),
         "position": position,
+        "head": words.fingerprints(origin + position, origin + position + _minimiser_words(min_words)).view(np.int64),
         "before": words.phrases(origin + first, origin + position),
         "suffix": words.phrases(origin + position, origin + end),
     }
@@ -172,9 +172,8 @@ def _extend_matches(min_words: int, batch: pa.RecordBatch) -> Columns:
     words = Words(pc.binary_join_element_wise(batch["before"], batch["suffix"], pa.scalar(b"", batch["suffix"].type)))
     n_left = pc.count_substring(batch["before"], " ").to_numpy()
     start, n_right = words.bounds[:-1] + n_left, words.counts - n_left
-    common = _common_prefixes(words.ids, start, n_right)
-    minimiser = (common < _minimiser_words(min_words)).cumsum()
-    at_edge = (minimiser == minimiser[0]) | (minimiser == minimiser[-1])
+    common, head = _common_prefixes(words.ids, start, n_right), batch["head"].to_numpy()
+    at_edge = (head == head[0]) | (head == head[-1])
     age = np.unique(np.column_stack(_places(batch)), axis=0, return_inverse=True)[1].ravel()
 
     most_left, most_right, left_words = np.zeros((3, len(batch)), np.int64)
@@ -220,8 +219,8 @@ def _places(batch: pa.RecordBatch) -> list[np.ndarray]:
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
-    earliest = windows.groupBy("open_window").agg(F.expr("min(struct(doc, first)) AS earliest"), F.expr("count(*) AS n"))
-    shared = materialize(earliest.where("n > 1").drop("n"))
+    earliest = F.expr("min(struct(doc, first)) AS earliest")
+    shared = materialize(windows.groupBy("open_window").agg(earliest, F.expr("count(*) AS n")).where("n > 1"))
     return salted_join(windows, shared, ["open_window"], ["doc"], "inner").where("struct(doc, first) > earliest")
 
 
@@ -239,7 +238,7 @@ def _merge_spans(spans: DataFrame) -> DataFrame:
 
 def _cut(docs: DataFrame, min_words: int) -> DataFrame:
     """``(row, spans, text)``. Only the texts that have something to cut are sent to Python."""
-    marked = packed(docs, doc_key()).join(repeated_spans(docs, min_words), "doc", "left")
+    marked = join_notes(packed(docs, doc_key()), repeated_spans(docs, min_words), "left")
     shortened = F.arrow_udf(_without_spans, "string")(F.expr("if(spans IS NULL, NULL, row.text)"), "spans")
     return marked.select("row", "spans", F.coalesce(shortened, "row.text").alias("text"))
 
