@@ -53,7 +53,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, n_steps
     try:
         for step in range(1, n_steps + 1):
             sent = scores.selectExpr(*_NODE, "score", "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part")
-            received = routes.join(sent, [*_NODE, "part"]).selectExpr(
+            received = routes.join(sent.hint("merge"), [*_NODE, "part"]).selectExpr(
                 "kind", "receiver AS host", "parts", f"{damping}D * score * share AS score"
             )
             scores = received.union(restart).groupBy(*_NODE).agg(F.expr("max(parts) parts"), F.expr("sum(score) score"))

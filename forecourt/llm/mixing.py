@@ -127,7 +127,7 @@ def _plan(sized: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
         .select("source_key", "block", "room")
     )
     cuts = map_groups(
-        lots.join(last_blocks, ["source_key", "block"]),
+        lots.join(last_blocks, ["source_key", "block"]).groupBy(*last_blocks.columns, "lot").sum("size"),
         ["source_key", "block"],
         _fill,
         "source_key struct<source: string>, cut bigint, fillers array<bigint>",
@@ -137,9 +137,9 @@ def _plan(sized: DataFrame, weights: DataFrame, budget_share: float, max_epochs:
 
 def _fill(block: pa.Table) -> Columns:
     """Take what fits in order of lot: all lots below ``cut``, then the few ``fillers`` that close the gap."""
-    lots = block.group_by("lot").aggregate([("size", "sum")]).sort_by("lot")
+    lots = block.sort_by("lot")
     room, passed_over, fillers = block["room"][0].as_py(), [], []
-    for lot, size in zip(lots["lot"].to_pylist(), lots["size_sum"].to_pylist()):
+    for lot, size in zip(lots["lot"].to_pylist(), lots["sum(size)"].to_pylist()):
         if size > room:
             passed_over.append((size, lot))
         elif size:
