@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -16,8 +15,12 @@ from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import will_be_broadcast
 
+# A graph that contraction has shrunk to this many links is finished by one task.
+FEW_LINKS = 100_000
+LEVELS_BETWEEN_MERGES = 6
 
-def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
+
+def connected_components(edges: DataFrame, _level: int = 0, _is_small: bool = False) -> DataFrame:
     """``(node, component)`` for every node of an undirected graph; a component is named by some member.
 
     Each task merges what its own edges connect into *clusters*. A node that several tasks saw
@@ -27,16 +30,16 @@ def connected_components(edges: DataFrame, _level: int = 0) -> DataFrame:
     """
     both_ways = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)")
     clusters = materialize(
-        both_ways.hint("rebalance", "source")
+        (both_ways.repartition(1) if _is_small else both_ways.hint("rebalance", "source"))
         .mapInPandas(_cluster_partition(seed=_level), "node string, cluster string")
         .groupBy("node")
         .agg(F.expr("sort_array(collect_set(cluster)) AS clusters"))  # at most one per task
     )
     labels = clusters.selectExpr("node", "clusters[0] AS component")
     links = clusters.selectExpr("clusters[0] AS source", "explode(clusters) AS target").where("source <> target")
-    if links.isEmpty():
+    if not (n_links := links.count()):
         return labels
-    merged = connected_components(links.distinct(), _level + 1).toDF("component", "merged")
+    merged = connected_components(links.distinct(), _level + 1, n_links <= FEW_LINKS).toDF("component", "merged")
     relabelled = salted_join(labels, merged, ["component"], ["node"])
     return materialize(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
 
@@ -45,36 +48,29 @@ def hop_counts(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``(node, depth)`` for every node that directed edges lead to from a ``node`` of ``starts``.
 
     A breadth-first search. The materialized ``edges`` are partitioned and sorted by source once, so each
-    level shuffles only itself. Finished levels are merged as the bits of a counter carry, so at any
-    depth they are a logarithmic number of tables.
+    level shuffles only itself. Finished levels are merged now and then, so they stay a few tables.
     """
     by_source = edges.repartition("source").sortWithinPartitions("source").persist()
-    level, finished = materialize(starts.distinct()), []
+    level = materialize(starts.distinct())
+    reached = level.withColumn("depth", F.lit(0))
     try:
-        for depth in count():
-            finished.append(level.withColumn("depth", F.lit(depth)))
-            if (n_carries := ((depth + 1) & ~depth).bit_length() - 1) > 0:
-                finished[-n_carries - 1 :] = [reduce(_union, finished[-n_carries - 1 :])]
-                if n_carries > 2:
-                    finished[-1] = materialize(finished[-1].hint("rebalance"))
-            reached = reduce(_union, finished)
+        for depth in count(1):
             if level.isEmpty():
                 return reached
             neighbours = by_source.join(level.toDF("source"), "source", "left_semi").selectExpr("target AS node")
-            neighbours = neighbours.distinct()
+            neighbours, known = neighbours.distinct(), reached
             if not will_be_broadcast(reached):
                 # All that was reached is scanned, but only what may be a neighbour is shuffled.
                 neighbours = materialize(neighbours)
-                reached = thin(reached, neighbours)
-            level = materialize(neighbours.join(reached, "node", "left_anti"))
+                known = thin(reached, neighbours)
+            level = materialize(neighbours.join(known, "node", "left_anti"))
+            reached = reached.union(level.withColumn("depth", F.lit(depth)))
+            if depth % LEVELS_BETWEEN_MERGES == 0:
+                reached = materialize(reached.hint("rebalance"))
     finally:
         by_source.unpersist()
 
 
-def _union(above: DataFrame, below: DataFrame) -> DataFrame:
-    return above.union(below)
-
-
 def _cluster_partition(seed: int):
     """A task function that names each node after the lowest-hashing node it is connected to."""
 

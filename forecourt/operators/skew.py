@@ -55,3 +55,13 @@ def salted_join(
     dealt = salted(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
     copied = salted(lookup, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def with_group_summary(
+    rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], *aggregates: str, having: str = "true"
+) -> DataFrame:
+    """The rows of the groups that meet ``having``, with their group's ``aggregates``.
+
+    A window would do this with each group in one task. ``rows`` should be a scan or materialized.
+    """
+    return salted_join(rows, rows.groupBy(*on).agg(*map(F.expr, aggregates)).where(having), on, spread_by, "inner")

@@ -80,7 +80,9 @@ def test_salted_join_equals_a_join_and_spreads_the_hot_key(spark, skewed, as_if_
     assert tasks[tasks["key"] == "hot"]["task"].value_counts(normalize=True).max() < 1 / 3
 
 
-def test_components_of_a_long_chain_a_hub_and_pairs(spark, as_if_large):
+@pytest.mark.parametrize("few_links", [0, 1_000])
+def test_components_of_a_long_chain_a_hub_and_pairs(spark, as_if_large, monkeypatch, few_links):
+    monkeypatch.setattr("forecourt.operators.graphs.FEW_LINKS", few_links)
     groups = [[f"chain{n:03d}" for n in range(150)], ["pair", "mate"], ["loop"]]
     edges = [edge for group in groups for edge in zip(group, group[1:])] + [("loop", "loop"), ("mate", "pair")]
     groups.append(["hub", *(f"spoke{n}" for n in range(100))])
