@@ -107,14 +107,16 @@ class PageTree:
             if tag in ("br", "hr") and not self._unseen:
                 self._end_run()
             return
+        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        if tag in ("html", "body") or (tag == "a" and "href" not in values):
+            return
         if tag == "a":
             self._close("a")
-        elif tag in BLOCK_TAGS and not any(self._n_open[unseen] for unseen in UNSEEN_TAGS if self._unseen):
+        elif tag in BLOCK_TAGS and not (self._unseen and any(map(self._n_open.get, UNSEEN_TAGS))):
             self._close("p")
             while self.nodes[self._block].tag in IMPLIED_ENDS.get(tag, ()):
                 self._close(self.nodes[self._block].tag)
 
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         self._open.append((tag, self._block, self._unseen))
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS and not self._unseen:
