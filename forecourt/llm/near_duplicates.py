@@ -28,15 +28,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.batches import Columns, map_batches, map_groups
-from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, join_notes, packed
+from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, packed
 from forecourt.llm.probminhash import band_hashes, may_reach, probability_jaccard, sketch, weighted_shingles
 from forecourt.llm.words import dense_ids
 from forecourt.operators.bloom import sift
 from forecourt.operators.graphs import connected_components
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import salted_join, with_group_summary
 from forecourt.sources.scratch import keeps_only_result, materialize
 
-# Each side of a cell holds about this many shingles.
+# Each side of a cell holds at most about this many shingles.
 CELL_SHINGLES = 200_000
 
 # From this many documents on, ruling out a neighbourhood's pairs by bounds is cheaper than verifying them.
@@ -106,14 +106,22 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     texts = docs.select(doc_key(), F.make_valid_utf8("text").alias("text"))
     sketched = f"doc {DOC_KEY_TYPE}, digest binary, n_shingles bigint, buckets array<bigint>"
     sketches = materialize(map_batches(texts, partial(_sketch, similarity), sketched).where("n_shingles > 0"))
-    copies = _exact_copies(sketches)
-    neighbours = _neighbourhoods(join_notes(sketches, copies, "left_anti"))
-    candidates = materialize(sift(texts, neighbours.select("doc"))[0])
+    firsts = materialize(
+        sketches.groupBy("digest").agg(
+            F.min("doc").alias("doc"),
+            F.count("*").alias("n_rows"),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "buckets")),
+        )
+    )
+    copied = firsts.where("n_rows > 1").selectExpr("digest", "doc AS original")
+    copies = salted_join(sketches.select("digest", "doc"), copied, ["digest"], ["doc"], "inner")
 
+    neighbours = _neighbourhoods(firsts)
+    candidates = materialize(sift(texts, neighbours.select("doc"))[0]).dropDuplicates(["doc"])
     with_hubs = neighbours.selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "doc = hub AS probes")
     hub_links = _verify(with_hubs, candidates, similarity)
     stray_links = _verify(_unsettled(neighbours, hub_links, candidates, similarity), candidates, similarity)
-    return _classes(hub_links.union(stray_links).union(copies))
+    return _classes(hub_links.union(stray_links).union(copies.where("doc <> original").select("original", "doc")))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -127,19 +135,10 @@ def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
     }
 
 
-@keeps_only_result
-def _exact_copies(sketches: DataFrame) -> DataFrame:
-    """``(original, doc)`` for each document whose text an earlier one has."""
-    texts = sketches.select("digest", "doc")
-    originals = texts.groupBy("digest").agg(F.min("doc").alias("original"), F.count("*").alias("n")).where("n > 1")
-    copied = salted_join(texts, materialize(originals), ["digest"], ["doc"], "inner")
-    return copied.where("doc <> original").select("original", "doc")
-
-
 @keeps_only_result
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``(hub, doc, n_shingles)``, hubs included. Any two documents of a bucket are in one neighbourhood."""
-    banded = materialize(sketches).selectExpr("explode(buckets) AS bucket", "doc", "n_shingles")
+    banded = sketches.selectExpr("explode(buckets) AS bucket", "doc", "n_shingles")
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
     banded = materialize(sift(banded, shared.select("bucket"))[0])
     members = materialize(
@@ -147,8 +146,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
             "bucket", "doc", "n_shingles", "sum(count - 1) OVER (PARTITION BY doc) AS n_mates"
         )
     )
-    hubs = materialize(members.groupBy("bucket").agg(F.expr("min(struct(-n_mates, doc)).doc AS hub")))
-    return salted_join(members, hubs, ["bucket"], ["doc"]).select("hub", "doc", "n_shingles").distinct()
+    with_hubs = with_group_summary(members, ["bucket"], ["doc"], "min(struct(-n_mates, doc)).doc AS hub")
+    return with_hubs.select("hub", "doc", "n_shingles").distinct()
 
 
 @keeps_only_result
@@ -169,12 +168,8 @@ def _unsettled(neighbours: DataFrame, hub_links: DataFrame, texts: DataFrame, si
             "coalesce(min(linked_hub) OVER (PARTITION BY doc), doc) AS circle",
         )
     )
-    divided = materialize(
-        members.groupBy("hub")
-        .agg(F.expr("any(probes) AND min(circle) <> max(circle) AS divided"), F.expr(f"count(*) >= {CROWD} AS crowded"))
-        .where("divided")
-    )
-    members = materialize(salted_join(members, divided, ["hub"], ["doc"], "inner"))
+    summary = "any(probes) AND min(circle) <> max(circle) AS divided", f"count(*) >= {CROWD} AS crowded"
+    members = materialize(with_group_summary(members, ["hub"], ["doc"], *summary, having="divided"))
     few = members.where("NOT crowded").selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "probes")
     crowds = members.where("crowded")
     return few if crowds.isEmpty() else few.unionByName(_thin_crowds(crowds, texts, similarity))
@@ -187,16 +182,15 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     That alone removes pages that have just their boilerplate in common. And it is linked to a
     document of a shelf only if those shingles can make up enough of the shortest one there.
     """
-    profiles = _shared_weight(join_notes(texts, members.select("doc", "circle")), similarity)
+    circles = members.groupBy("doc").agg(F.expr("any_value(xxhash64(circle)) AS circle"))
+    profiles = _shared_weight(texts.join(circles.hint("shuffle_hash"), "doc"), similarity)
     hopeful = materialize(
         members.join(profiles.where(F.col("share") >= similarity.cutoff), "doc").selectExpr(
             "*", "floor(log(1.01, n_shingles)) AS shelf"
         )
     )
-    shelves = materialize(
-        hopeful.groupBy("hub", "shelf").agg(
-            F.min("n_shingles").alias("fewest"), F.max("weight").alias("heaviest"), F.max("share").alias("best_share")
-        )
+    shelves = hopeful.groupBy("hub", "shelf").agg(
+        F.min("n_shingles").alias("fewest"), F.max("weight").alias("heaviest"), F.max("share").alias("best_share")
     )
     partner_share = F.expr("least(best_share, 1 - greatest(fewest - n_shared, 0) / heaviest)")
     seat = ["hub", "shelf", "doc", "n_shingles"]
@@ -221,13 +215,11 @@ def _shared_weight(texts: DataFrame, similarity: Similarity) -> DataFrame:
             "weight": weights,
         }
 
-    once = texts.dropDuplicates(["doc"]).withColumn("circle", F.xxhash64("circle"))
     shingles = materialize(
-        map_batches(once, list_shingles, f"doc {DOC_KEY_TYPE}, circle bigint, shingle bigint, weight bigint")
+        map_batches(texts, list_shingles, f"doc {DOC_KEY_TYPE}, circle bigint, shingle bigint, weight bigint")
     )
-    shared = shingles.groupBy("shingle").agg(F.expr("min(circle) <> max(circle) AS shared")).where("shared")
     return (
-        salted_join(shingles.drop("circle"), materialize(shared), ["shingle"], ["doc"])
+        with_group_summary(shingles, ["shingle"], ["doc"], "min(circle) <> max(circle) AS shared")
         .groupBy("doc")
         .agg(
             F.sum("weight").alias("weight"),
@@ -237,7 +229,6 @@ def _shared_weight(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-@keeps_only_result
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``(source, target)`` links from each document that ``probes`` to the others of its ``(hub, shelf)``.
 
@@ -245,20 +236,21 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
     to the columns, so each probe meets each document in exactly one cell.
     """
     group = ["hub", "shelf"]
-
-    def n_slices(side: str) -> str:
-        return f"least(ceil(sum(if({side}, n_shingles, 0)) / {CELL_SHINGLES}), count_if({side}))"
-
-    grids = seats.groupBy(*group).agg(
-        F.expr(f"{n_slices('probes')} AS n_rows"), F.expr(f"{n_slices('true')} AS n_columns"), F.expr("count(*) AS n")
+    # Few probes are cheap to copy, so their group is cut into narrower columns.
+    probing = "sum(if(probes, n_shingles, 0))"
+    width = f"least(greatest({probing}, {CELL_SHINGLES // 8}), {CELL_SHINGLES})"
+    grid = (
+        f"least(ceil({probing} / {CELL_SHINGLES}), count_if(probes)) AS n_rows",
+        f"least(ceil(sum(n_shingles) / {width}), count(*)) AS n_columns",
+        "count(*) AS n_docs",
     )
-    placed = salted_join(seats, materialize(grids.where("n_rows > 0 AND n > 1")), group, ["doc"], "inner").selectExpr(
+    placed = with_group_summary(seats, group, ["doc"], *grid, having="n_rows > 0 AND n_docs > 1").selectExpr(
         "*", "pmod(xxhash64(doc, 0), n_rows) AS own_row", "pmod(xxhash64(doc, 1), n_columns) AS own_column"
     )
     down_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + own_column)"
     along_row = "if(probes, sequence(own_row * n_columns, (own_row + 1) * n_columns - 1), array())"
     cells = (
-        join_notes(texts, materialize(placed))
+        texts.join(placed.hint("shuffle_hash"), "doc")
         .selectExpr("*", f"explode(array_union({down_column}, {along_row})) AS cell")
         .selectExpr(
             *group,
@@ -270,7 +262,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         )
     )
     linked = f"source {DOC_KEY_TYPE}, target {DOC_KEY_TYPE}"
-    return map_groups(cells, [*group, "cell"], partial(_link_cell, similarity), linked)
+    return materialize(map_groups(cells, [*group, "cell"], partial(_link_cell, similarity), linked))
 
 
 def _link_cell(similarity: Similarity, cell: pa.Table) -> Columns:
@@ -302,5 +294,5 @@ def _link_cell(similarity: Similarity, cell: pa.Table) -> Columns:
 def _classes(links: DataFrame) -> DataFrame:
     components = connected_components(links.selectExpr("to_json(source) AS source", "to_json(target) AS target"))
     members = components.select(F.from_json("node", DOC_KEY_TYPE).alias("doc"), "component")
-    classes = members.groupBy("component").agg(F.min("doc").alias("class"), F.count("*").alias("class_size"))
-    return salted_join(members, materialize(classes), ["component"], ["doc"]).drop("component")
+    summary = "min(doc) AS class", "count(*) AS class_size"
+    return with_group_summary(members, ["component"], ["doc"], *summary).drop("component")
