@@ -26,6 +26,12 @@ from forecourt.sources.scratch import keeps_only_result, materialize
 # A word, a number, a sign that serves as a unit, or one character of a script written without spaces.
 TOKEN = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
 
+# Numbers that questions spell out.
+NUMBER_WORDS = """
+    two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
+    nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
+""".split()
+
 # Signs that are a unit wherever they stand, and words that are one after a number.
 UNIT_SIGNS = "% $ € £ ¥ °".split()
 UNIT_WORDS = """
@@ -126,14 +132,14 @@ def with_template(texts: DataFrame) -> DataFrame:
     def one_of(words: list[str]) -> str:
         return f"IN ({', '.join(map(text_literal, words))})"
 
-    def is_number(token: str) -> str:
-        return f"ascii({token}) BETWEEN ascii('0') AND ascii('9')"
+    def is_number(word: str) -> str:
+        return f"(ascii({word}) BETWEEN ascii('0') AND ascii('9') OR {word} {one_of(NUMBER_WORDS)})"
 
     is_capitalised = "substr(tokens[i], 2) = substr(word, 2) AND length(word) > 1"
     placeholder = f"""CASE
         WHEN {is_number("word")} THEN '<num>'
         WHEN word {one_of(UNIT_SIGNS + UNIT_WORDS)}
-            AND (word {one_of(UNIT_SIGNS)} OR {is_number("get(tokens, i - 1)")}) THEN '<unit>'
+            AND (word {one_of(UNIT_SIGNS)} OR {is_number("lower(get(tokens, i - 1))")}) THEN '<unit>'
         WHEN word <> tokens[i] AND {is_capitalised} AND word NOT {one_of(SENTENCE_OPENERS)} THEN '<name>'
         ELSE word END"""
     return (

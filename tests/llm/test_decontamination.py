@@ -37,7 +37,7 @@ def test_forms_of_an_item(spark, as_if_large, monkeypatch, max_broadcast):
         "verbatim": ORIGINAL,
         "upper case": ORIGINAL.upper(),
         "lower case, other spacing": ORIGINAL.lower().replace(" ", " \n").replace(",", ""),
-        "other values": QUESTION.format("Bo", 7.5, "miles", "Li", 2, "miles", "Li", "Li", 1, "miles", "Li", "Bo"),
+        "other values": QUESTION.format("Bo", 7.5, "miles", "Li", "two", "miles", "Li", "Li", 1, "miles", "Li", "Bo"),
         "a word put in": ORIGINAL.replace("the lake", "the big lake"),
         "half of it": ORIGINAL[: len(ORIGINAL) // 2],
         "short item": f"{SHORT}!",
