@@ -143,7 +143,8 @@ def test_tuning_chooses_and_saves_the_least_mean_error(spark, data_dir, store_di
         assert (trial.n_train, trial.n_test) == (len(training), len(test))
         assert trial.baseline_error == pytest.approx(error(training.median(), test))
         assert trial.model_error < trial.baseline_error / 2
-    assert len(PriceModel.load(Store(spark, store_dir), jobs.PRICE_MODEL).intercepts) == 1
+    saved = PriceModel.load(Store(spark, store_dir), jobs.PRICE_MODEL)
+    assert {len(weights) for weights, in tuples(saved.weights, "weights")} == {1}
 
 
 def test_backtest_trains_on_earlier_months_only(cars):

@@ -169,5 +169,5 @@ def test_streamed_estimates_equal_batch_estimates_of_the_first_model(spark, inpu
     streamed = tuples(store.read(monitoring.PAGE_ESTIMATES), "path", "estimate_mad")
     each_page_once = read_table(spark, inputs, DETAIL_PAGES).distinct()
     cars = clean_listings(identified_listings(each_page_once), keep=["path"])
-    assert streamed == tuples(PriceModel.load(store, monitoring.STREAM_MODEL).estimate(cars), "path", "estimate_mad")
+    assert streamed == tuples(PriceModel.load(store, monitoring.STREAM_MODEL).estimate(cars, keep=["path"]))
     assert dict(streamed) == pytest.approx({"Cheap": 50_000, "Dear": 200_000, "unseen": 100_000}, rel=0.02)
