@@ -6,10 +6,14 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# The defaults suit short rows. With pages or documents, every task and Python worker would hold hundreds of megabytes.
+BATCH_SIZES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+}
+
 # None of these changes a result.
 TUNING = {
-    # The default of 4,096 rows would hold hundreds of megabytes of HTML in every task.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM does not compile longer methods, so wide projections are faster split up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Splitting a hot join key is worth one more shuffle.
@@ -35,11 +39,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Make the one setting that results depend on. Jobs, streams and named queries do this as they open their input.
+    """Make the settings that the library needs on any session. Entry points do this as they open their input.
 
     Valid JSON may repeat a key, and Spark rejects that unless told to let the last one win.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    set_defaults(spark, BATCH_SIZES)
     return spark
 
 
