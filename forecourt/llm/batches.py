@@ -35,6 +35,7 @@ def map_partitions(
         for columns in task(piece for batch in batches for piece in _pieces(batch)):
             build = pa.RecordBatch.from_pylist if isinstance(columns, list) else pa.RecordBatch.from_pydict
             yield build(columns, fields)
+        pa.default_memory_pool().release_unused()  # the worker lives on, and would keep its peak
 
     return rows.mapInArrow(run, schema)
 

@@ -15,6 +15,7 @@ from forecourt.llm.quality import quality_report
 from forecourt.llm.repeats import repeats_report
 from forecourt.llm.url_filter import judge_urls, rule_table
 from forecourt.llm.warc import read_archives, resolve_revisits, write_archives
+from forecourt.session import prepare_session
 from forecourt.sources.scratch import scratch_path
 from forecourt.sources.sizes import spread
 
@@ -29,11 +30,11 @@ URL_RULES = [
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    return spread(prepare_session(spark).read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
 
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(spark.read.parquet(f"{data_dir}/pages.parquet"), "page_id")
+    return spread(prepare_session(spark).read.parquet(f"{data_dir}/pages.parquet"), "page_id")
 
 
 def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
