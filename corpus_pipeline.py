@@ -17,32 +17,37 @@ from forecourt.llm.near_duplicates import drop_near_duplicates
 from forecourt.llm.quality import filter_quality
 from forecourt.llm.queries import SOURCE_WEIGHTS, read_benchmark, read_documents
 from forecourt.llm.repeats import remove_repeats
-from forecourt.session import build_session
+from forecourt.session import build_session, prepare_session
 from forecourt.sources.scratch import materialize
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the rules and its source's verdict reject. Null and empty texts go; repeated rows stay."""
+    prepare_session(spark)
     return filter_quality(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each class, and one of repeated rows. Null and empty texts are in no class and stay."""
+    prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that occur earlier and update ``n_chars``. Only a document that is cut to nothing goes."""
+    prepare_session(spark)
     return remove_repeats(docs, length_col="n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop every row that contains a benchmark item. Null and empty texts are clean."""
+    prepare_session(spark)
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row as often as the mix takes it, numbered in ``epoch``. Null and empty texts are not taken."""
+    prepare_session(spark)
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
