@@ -31,7 +31,7 @@ from forecourt.llm.batches import Columns, map_batches, map_groups
 from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, packed
 from forecourt.llm.probminhash import band_hashes, may_reach, probability_jaccard, sketch, weighted_shingles
 from forecourt.llm.words import dense_ids
-from forecourt.operators.bloom import sift
+from forecourt.operators.bloom import sift, thin
 from forecourt.operators.graphs import connected_components
 from forecourt.operators.skew import salted_join, with_group_summary
 from forecourt.sources.scratch import keeps_only_result, materialize
@@ -117,7 +117,7 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     copies = salted_join(sketches.select("digest", "doc"), copied, ["digest"], ["doc"], "inner")
 
     neighbours = _neighbourhoods(firsts)
-    candidates = materialize(sift(texts, neighbours.select("doc"))[0]).dropDuplicates(["doc"])
+    candidates = materialize(thin(texts, neighbours.select("doc"))).dropDuplicates(["doc"])
     with_hubs = neighbours.selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "doc = hub AS probes")
     hub_links = _verify(with_hubs, candidates, similarity)
     stray_links = _verify(_unsettled(neighbours, hub_links, candidates, similarity), candidates, similarity)
@@ -140,7 +140,7 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     """``(hub, doc, n_shingles)``, hubs included. Any two documents of a bucket are in one neighbourhood."""
     banded = sketches.selectExpr("explode(buckets) AS bucket", "doc", "n_shingles")
     shared = materialize(banded.groupBy("bucket").count().where("count > 1"))
-    banded = materialize(sift(banded, shared.select("bucket"))[0])
+    banded = materialize(thin(banded, shared.select("bucket")))
     members = materialize(
         salted_join(banded, shared, ["bucket"], ["doc"], "inner").selectExpr(
             "bucket", "doc", "n_shingles", "sum(count - 1) OVER (PARTITION BY doc) AS n_mates"
@@ -183,7 +183,8 @@ def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -
     document of a shelf only if those shingles can make up enough of the shortest one there.
     """
     circles = members.groupBy("doc").agg(F.expr("any_value(xxhash64(circle)) AS circle"))
-    profiles = _shared_weight(texts.join(circles.hint("shuffle_hash"), "doc"), similarity)
+    in_crowds = thin(texts, members.select("doc")).join(circles.hint("shuffle_hash"), "doc")
+    profiles = _shared_weight(in_crowds, similarity)
     hopeful = materialize(
         members.join(profiles.where(F.col("share") >= similarity.cutoff), "doc").selectExpr(
             "*", "floor(log(1.01, n_shingles)) AS shelf"
