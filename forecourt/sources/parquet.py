@@ -23,3 +23,8 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     rows = spark.read.schema(table.schema).parquet(*paths)
     # A table that is plainly empty lets the optimizer drop the joins with it.
     return rows if paths else rows.where("false")
+
+
+def write_parquet(rows: DataFrame, path: str) -> None:
+    """Write to a new folder that is read only after this returns, and so needs no marker of success."""
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)

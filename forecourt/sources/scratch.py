@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import is_local
 from forecourt.sources.filesystem import TemporaryFolder
+from forecourt.sources.parquet import write_parquet
 
 _scope: ContextVar[TemporaryFolder | None] = ContextVar("scratch_scope", default=None)
 
@@ -39,7 +40,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     lets every later reader prune columns.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
@@ -64,7 +65,7 @@ def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataF
         path = scratch_path(spark, operator.__name__.strip("_"))
         with scratch_scope(spark):
             result = operator(rows, *arguments, **options)
-            result.write.parquet(path)
+            write_parquet(result, path)
         return spark.read.schema(result.schema).parquet(path)
 
     return run

@@ -19,7 +19,7 @@ from forecourt.concurrency import in_parallel
 from forecourt.operators.bloom import restrict
 from forecourt.operators.merge import keep_last, new_rows, replace_rows
 from forecourt.sources.filesystem import Location
-from forecourt.sources.parquet import find_table, read_parquet
+from forecourt.sources.parquet import find_table, read_parquet, write_parquet
 from forecourt.sources.schemas import Table
 from forecourt.sources.scratch import materialize
 
@@ -155,7 +155,7 @@ class Store:
         table.check(dict(rows.dtypes))
         # Folder names sort by version, which is what orders the patches.
         folder = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        rows.selectExpr(*table.columns).write.parquet(f"{self.root}/{table.name}/{folder}")
+        write_parquet(rows.selectExpr(*table.columns), f"{self.root}/{table.name}/{folder}")
         return [folder]
 
     def _publish(
