@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
 
-# The edges of a host that has more than this many are split into parts, which go to different tasks.
-EDGES_PER_PART = 100_000
-STEPS_BETWEEN_WRITES = 5
+# A host with more edges than this is a hub. Its edges stay spread over the tasks, and its score is broadcast to them.
+HUB_EDGES = 100_000
+# Any host after this many hubs has less than one part in that many of the edges, and is treated like the others.
+MAX_HUBS = 100_000
+STEPS_BETWEEN_WRITES = 7
 
 _NODE = ["kind", "host"]
 
@@ -33,31 +35,30 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, n_steps
     flows = materialize(edges).selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, receiver)", "weight"
     )
-    senders = materialize(
-        flows.groupBy(*_NODE).agg(F.sum("weight").alias("total"), F.expr(f"ceil(count(*) / {EDGES_PER_PART}) AS parts"))
+    senders = materialize(flows.groupBy(*_NODE).agg(F.sum("weight").alias("total"), F.count("*").alias("n_edges")))
+    routes = materialize(
+        salted_join(flows, senders, _NODE, ["receiver"]).selectExpr(*_NODE, "receiver", "weight / total AS share")
     )
-    shares = salted_join(flows, senders, _NODE, ["receiver"]).selectExpr(
-        *_NODE, "pmod(xxhash64(receiver), parts) AS part", "receiver", "weight / total AS share"
-    )
-    receivers = senders.selectExpr("kind", "host AS receiver", "parts")
-    routes = materialize(salted_join(materialize(shares), receivers, ["kind", "receiver"], ["host"]))
-    restart = materialize(
+    hubs = senders.where(F.col("n_edges") > HUB_EDGES).orderBy(F.desc("n_edges"), *_NODE).limit(MAX_HUBS)
+    hub_routes = None
+    if not hubs.isEmpty():
+        hubs = F.broadcast(materialize(hubs.select(_NODE)))
+        hub_routes, routes = materialize(routes.join(hubs, _NODE, "left_semi")), routes.join(hubs, _NODE, "left_anti")
+
+    # The edges are shuffled and sorted once, and each step's sums arrive where the next step needs them.
+    # A lost partition is rebuilt from the written copy.
+    routes = routes.repartition(*_NODE).sortWithinPartitions(*_NODE).persist(StorageLevel.DISK_ONLY)
+    scores = restart = materialize(
         seeds.selectExpr("if(trusted, 'trust', 'distrust') AS kind", "host", f"{1 - damping}D AS score")
-        .join(senders, _NODE, "left")
-        .select(*_NODE, "parts", "score")
     )
-
-    # The edges are shuffled and sorted once. A lost partition is rebuilt from the written copy.
-    routes = routes.repartition(*_NODE, "part").sortWithinPartitions(*_NODE, "part").persist(StorageLevel.DISK_ONLY)
-    scores = restart
     try:
         for step in range(1, n_steps + 1):
-            sent = scores.selectExpr(*_NODE, "score", "explode(sequence(0L, coalesce(parts, 1) - 1)) AS part")
-            received = routes.join(sent.hint("merge"), [*_NODE, "part"]).selectExpr(
-                "kind", "receiver AS host", "parts", f"{damping}D * score * share AS score"
-            )
-            scores = received.union(restart).groupBy(*_NODE).agg(F.expr("max(parts) parts"), F.expr("sum(score) score"))
-            if step % STEPS_BETWEEN_WRITES == 0 or step == n_steps:
+            sent = routes.join(scores.hint("merge"), _NODE)
+            if hub_routes is not None:
+                sent = sent.union(hub_routes.join(F.broadcast(scores.join(hubs, _NODE, "left_semi")), _NODE))
+            received = sent.selectExpr("kind", "receiver AS host", f"{damping}D * score * share AS score")
+            scores = received.union(restart).groupBy(*_NODE).agg(F.sum("score").alias("score"))
+            if hub_routes is not None or step % STEPS_BETWEEN_WRITES == 0 or step == n_steps:
                 scores = materialize(scores)
     finally:
         routes.unpersist()

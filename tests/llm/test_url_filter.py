@@ -15,7 +15,7 @@ def links(*hosts):
 
 
 def test_scores_equal_dense_power_iteration_when_a_hub_is_split(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(link_graph, "EDGES_PER_PART", 5)
+    monkeypatch.setattr(link_graph, "HUB_EDGES", 5)
     chance = np.random.default_rng(6)
     weights = chance.integers(1, 4, (40, 40)) * (chance.random((40, 40)) < 0.04)
     weights[0], weights[:, 1] = 1, 2
