@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.batches import BATCH_BYTES, Columns, map_batches, map_partitions
 from forecourt.llm.warc_records import pack_record, read_records
+from forecourt.operators.bloom import sift
 from forecourt.operators.skew import salted_join
 from forecourt.sources.filesystem import Location, open_in_task
 from forecourt.sources.scratch import materialize
@@ -60,12 +61,16 @@ def write_archives(
 
     rows = pages.selectExpr("bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "coalesce(html, '') AS html")
     rows = rows.selectExpr("page_id", "url", "binary(html) AS payload", "sha2(html, 256) AS digest")
-    originals = (
+    originals = materialize(
         rows.where(F.length("payload") >= MIN_REVISIT_BYTES)
         .groupBy("digest")
         .agg(F.min("page_id").alias("original"), F.count("*").alias("n_pages"))
+        .where("n_pages > 1")
     )
-    marked = salted_join(rows, materialize(originals.where("n_pages > 1")), ["digest"], ["page_id", "url"])
+    # A page with a payload of its own is written where it is read.
+    shared, unique = sift(rows, originals.select("digest"))
+    marked = salted_join(shared, originals, ["digest"], ["page_id", "url"])
+    marked = marked.unionByName(unique, allowMissingColumns=True)
     write = partial(_write_drafts, target.uri, f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}", archive_bytes)
     listed = "archive string, n_records bigint, n_bytes bigint"
     return materialize(map_batches(materialize(map_partitions(marked, write, listed)), _publish_drafts, listed))
