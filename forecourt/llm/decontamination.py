@@ -8,6 +8,9 @@ Windows of templates are hashed and joined with those of the benchmark. Windows
 an *occurrence* of an item. Windows with changed slots count only if the occurrence fills its slots
 consistently, as the same question with other values does: whoever replaces Ann does so throughout.
 
+The matching windows that lie near each other in a document form a *passage*. Each distinct passage
+is judged once, so a stock phrase of many items and many documents does not pair them all.
+
 Everything here is built-in Spark SQL.
 """
 
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.literals import text_literal
 from forecourt.llm.documents import doc_key, without
+from forecourt.operators.bloom import thin
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
 
@@ -51,8 +55,8 @@ SENTENCE_OPENERS = """
     and but or so is are was were do does did can will would find calculate compute suppose assume let given
 """.split()
 
-# The distinct window hashes are broadcast up to this number, 8 bytes each; beyond it, windows are shuffled.
-MAX_BROADCAST_WINDOWS = 8_000_000
+# Words that change along with a name. Whom they stand for is not known, so they are never in conflict.
+PRONOUNS = "he she him her his hers himself herself".split()
 
 
 @dataclass(frozen=True)
@@ -85,11 +89,11 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, policy: MatchPol
     document clean, and an empty table gives an empty report.
     """
     per_doc = (
-        find_items(docs, benchmark, policy)
+        find_leaks(docs, benchmark, policy)
         .groupBy("doc")
         .agg(
-            F.expr("array_sort(collect_set(struct(item_id)).item_id) AS item_ids"),  # at most the whole benchmark
-            F.expr("max(struct(matched_tokens, changed_slots)) AS longest"),
+            F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.max("longest").alias("longest"),
         )
     )
     return (
@@ -108,22 +112,16 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, policy: MatchPol
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
     """The rows that :func:`contamination_report` finds clean, repeated ones included, with all their columns."""
-    return without(docs, find_items(docs, benchmark, policy))
+    return without(docs, materialize(find_leaks(docs, benchmark, policy).select("doc")))
 
 
-@keeps_only_result
-def find_items(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
-    """``(doc, item_id, position, matched_tokens, changed_slots)`` for each occurrence that meets the policy."""
+def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
+    """``(doc, origin, item_ids, longest)`` for each passage that holds an item. It starts at token ``origin``."""
     item_windows = materialize(_item_windows(benchmark, policy))
-    n_hashes, widths = item_windows.selectExpr("count(DISTINCT hash)", "sort_array(collect_set(width))").first()
-
-    texts = with_template(docs.select(doc_key(), "text"))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths or [policy.window]))), policy.window)
-    if n_hashes <= MAX_BROADCAST_WINDOWS:
-        windows = windows.join(F.broadcast(item_windows.select("hash").distinct()), "hash", "left_semi")
-    found = materialize(windows.selectExpr("hash", "doc", "position", "slice(tokens, position + 1, width) AS found"))
-    pairs = salted_join(found, item_windows, ["hash"], ["doc"], "inner")
-    return _judge_occurrences(_occurrences(pairs, policy.max_gap), policy)
+    hits = _passage_windows(docs, item_windows, policy)
+    places = hits.where("position = 0").select("passage", "doc", "origin").distinct()
+    verdicts = _judge_passages(hits, item_windows, policy)
+    return salted_join(places, verdicts, ["passage"], ["doc"], "inner", bulky="string(item_ids)").drop("passage")
 
 
 def with_template(texts: DataFrame) -> DataFrame:
@@ -140,6 +138,7 @@ def with_template(texts: DataFrame) -> DataFrame:
         WHEN {is_number("word")} THEN '<num>'
         WHEN word {one_of(UNIT_SIGNS + UNIT_WORDS)}
             AND (word {one_of(UNIT_SIGNS)} OR {is_number("lower(get(tokens, i - 1))")}) THEN '<unit>'
+        WHEN word {one_of(PRONOUNS)} THEN '<pronoun>'
         WHEN word <> tokens[i] AND {is_capitalised} AND word NOT {one_of(SENTENCE_OPENERS)} THEN '<name>'
         ELSE word END"""
     return (
@@ -165,7 +164,10 @@ def _windows(texts: DataFrame, max_width: int) -> DataFrame:
 
 
 def _item_windows(benchmark: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """Each item's windows, as written and in lower case: a copy that lost its capitals shows no names."""
+    """Each item's windows, as written and in lower case: a copy that lost its capitals shows no names.
+
+    ``needed`` is how many of the item's tokens an occurrence must cover.
+    """
     forms = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
     items = with_template(forms.selectExpr("named_struct('item_id', item_id, 'form', xxhash64(text)) AS item", "text"))
     items = items.where(F.size("tokens") >= policy.min_item_tokens)
@@ -174,31 +176,82 @@ def _item_windows(benchmark: DataFrame, policy: MatchPolicy) -> DataFrame:
         "hash",
         "width",
         "item",
-        "size(tokens) AS item_tokens",
+        f"least({policy.min_tokens}, ceil({policy.min_share} * size(tokens))) AS needed",
         "position AS item_position",
         "slice(tokens, position + 1, width) AS expected",
         "slice(template, position + 1, width) AS template",
     )
 
 
+@keeps_only_result
+def _passage_windows(docs: DataFrame, item_windows: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """``(doc, origin, passage, position, hash, found)`` for the windows that an item has too.
+
+    The other windows are dropped where they are made, at any size of benchmark.
+    """
+    known = materialize(item_windows.groupBy("hash").agg(F.min("needed").alias("needed")))
+    widths, longest_item = item_windows.selectExpr(
+        "sort_array(collect_set(width))", "coalesce(max(item_position + width), 0)"
+    ).first()
+
+    texts = with_template(docs.select(doc_key(), "text"))
+    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths or [policy.window]))), policy.window)
+    likely = materialize(
+        thin(windows, known.select("hash")).selectExpr(
+            "hash", "doc", "position", "lower(array_join(slice(tokens, position + 1, width), ' ')) AS found", "width"
+        )
+    )
+    hits = salted_join(likely, known, ["hash"], ["doc"], "inner").distinct()
+    return _with_passages(hits, longest_item + policy.max_gap)
+
+
+def _with_passages(hits: DataFrame, reach: int) -> DataFrame:
+    """Start a passage after more than ``reach`` tokens without a hit, and name it by 128 bits of its content.
+
+    Positions then count from the passage's ``origin``. One that is too short for each of its items goes.
+    """
+    in_order, of_passage = "OVER (PARTITION BY doc ORDER BY position)", "OVER (PARTITION BY doc, origin)"
+    halves = (f"bit_xor(xxhash64({half}, position - origin, hash, found)) {of_passage} AS h{half}" for half in (0, 1))
+    return (
+        hits.selectExpr("*", f"if(position - lag(position) {in_order} <= {reach}, NULL, position) AS opening")
+        .selectExpr("*", f"max(opening) {in_order} AS origin")
+        .selectExpr("*", *halves, f"max(position + width) {of_passage} - origin >= min(needed) {of_passage} AS is_long")
+        .where("is_long")
+        .selectExpr("doc", "origin", "struct(h0, h1) AS passage", "position - origin AS position", "hash", "found")
+    )
+
+
+@keeps_only_result
+def _judge_passages(hits: DataFrame, item_windows: DataFrame, policy: MatchPolicy) -> DataFrame:
+    """``(passage, item_ids, longest)`` for the distinct passages with an occurrence that meets the policy."""
+    wordings = materialize(hits.select("passage", "position", "hash", "found").distinct())
+    pairs = salted_join(wordings, item_windows, ["hash"], ["passage"], "inner")
+    return (
+        _judge_occurrences(_occurrences(pairs.withColumn("found", F.split("found", " ")), policy.max_gap), policy)
+        .groupBy("passage")
+        .agg(
+            F.expr("collect_set(struct(item_id)).item_id AS item_ids"),  # at most the whole benchmark
+            F.expr("max(struct(matched_tokens, changed_slots)) AS longest"),
+        )
+    )
+
+
 def _occurrences(pairs: DataFrame, max_gap: int) -> DataFrame:
     """Gather the windows that put an item at nearly the same place, with the tokens they line up."""
     aligned = """transform(template, (kind, i) -> named_struct(
-        'at', item_position + i, 'kind', kind, 'expected', lower(expected[i]), 'found', lower(get(found, i))))"""
-    by_shift = "OVER (PARTITION BY doc, item ORDER BY shift)"
+        'at', item_position + i, 'kind', kind, 'expected', lower(expected[i]), 'found', get(found, i)))"""
+    slots = "filter(aligned, token -> token.kind IN ('<num>', '<unit>', '<name>'))"
+    by_shift = "OVER (PARTITION BY passage, item ORDER BY shift)"
     return (
-        pairs.selectExpr(
-            "doc", "item", "item_tokens", "position", "position - item_position AS shift", f"{aligned} AS aligned"
-        )
+        pairs.selectExpr("passage", "item", "needed", "position - item_position AS shift", f"{aligned} AS aligned")
         .where("forall(aligned, token -> token.expected = token.found OR startswith(token.kind, '<'))")
         .selectExpr("*", f"if(shift - lag(shift) {by_shift} > {max_gap}, 1, 0) AS jumps")
         .selectExpr("*", f"sum(jumps) {by_shift} AS occurrence", "aligned.expected = aligned.found AS verbatim")
-        .groupBy("doc", "item", "item_tokens", "occurrence")
+        .groupBy("passage", "item", "needed", "occurrence")
         .agg(
-            F.min("position").alias("position"),
             F.expr("array_distinct(flatten(collect_set(aligned.at))) AS covered"),
             F.expr("array_distinct(flatten(collect_set(aligned.at) FILTER (WHERE verbatim))) AS covered_verbatim"),
-            F.expr("array_distinct(flatten(collect_set(filter(aligned, t -> startswith(t.kind, '<'))))) AS slots"),
+            F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
         )
     )
 
@@ -216,11 +269,10 @@ def _judge_occurrences(occurrences: DataFrame, policy: MatchPolicy) -> DataFrame
     return (
         occurrences.withColumn("consistent", F.expr(consistent))
         .withColumn("matched_tokens", F.expr("size(if(consistent, covered, covered_verbatim))"))
-        .where(f"matched_tokens >= least({policy.min_tokens}, {policy.min_share} * item_tokens)")
+        .where("matched_tokens >= needed")
         .selectExpr(
-            "doc",
+            "passage",
             "item.item_id",
-            "position",
             "matched_tokens",
             "size(filter(slots, slot -> consistent AND slot.expected <> slot.found)) AS changed_slots",
         )

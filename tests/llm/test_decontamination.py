@@ -7,7 +7,7 @@ from forecourt.llm import decontamination
 from forecourt.llm.decontamination import contamination_report, decontaminate, with_template
 from forecourt.llm.queries import benchmark_contamination
 from tests.llm.support import by_id, documents, prose
-from tests.support import frame, recorded_plans, tuples
+from tests.support import frame, recorded_plans, settings, tuples
 
 # Made-up exam questions.
 QUESTION = (
@@ -30,9 +30,8 @@ def test_templates_have_typed_slots(spark):
     ]
 
 
-@pytest.mark.parametrize("max_broadcast", [decontamination.MAX_BROADCAST_WINDOWS, 0])
-def test_forms_of_an_item(spark, as_if_large, monkeypatch, max_broadcast):
-    monkeypatch.setattr(decontamination, "MAX_BROADCAST_WINDOWS", max_broadcast)
+@pytest.mark.parametrize("max_broadcast", ["10m", "-1"])
+def test_forms_of_an_item(spark, as_if_large, max_broadcast):
     found = {
         "verbatim": ORIGINAL,
         "upper case": ORIGINAL.upper(),
@@ -52,13 +51,42 @@ def test_forms_of_an_item(spark, as_if_large, monkeypatch, max_broadcast):
     cases = [*found.items(), *clean.items()]
     docs = documents(spark, ((n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, (_, text) in enumerate(cases)))
     items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "yes or no"]))
-    with recorded_plans() as plans:
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}), recorded_plans() as plans:
         report = by_id(contamination_report(docs, items))
     assert [name for n, (name, _) in enumerate(cases) if report[n]["contaminated"]] == list(found)
     assert (report[0]["changed_slots"], report[3]["changed_slots"], report[3]["item_ids"]) == (0, 12, [0])
     assert plans and not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
 
 
+def test_pronouns_may_change_with_a_name(spark):
+    question = "Ann gives 4 of her 9 pears to her aunt before she eats 2. How many has she left?"
+    changed = "Tom gives 3 of his 12 pears to his aunt before he eats 5. How many has he left?"
+    report = contamination_report(documents(spark, [(1, changed)]), benchmark(spark, (7, question)))
+    assert tuples(report, "item_ids", "matched_tokens", "changed_slots") == [([7], 19, 4)]
+
+
+def test_items_far_apart_in_a_document_are_all_listed(spark):
+    texts = [f"{ORIGINAL} {prose(gap, gap)} {SHORT} {prose(gap, -gap)} {ORIGINAL}" for gap in (0, 5, 500)]
+    report = contamination_report(documents(spark, enumerate(texts)), benchmark(spark, (1, ORIGINAL), (2, SHORT)))
+    assert tuples(report, "item_ids") == [([1, 2],)] * 3
+
+
+@pytest.mark.parametrize(("phrase_words", "n_items", "n_pairs"), [(12, 0, 0), (14, 200, 7 * 200)])
+def test_a_stock_phrase_is_judged_once_for_all_documents(spark, monkeypatch, phrase_words, n_items, n_pairs):
+    counted, gather = [], decontamination._occurrences
+
+    def count_and_gather(pairs, max_gap):
+        counted.append(pairs.count())
+        return gather(pairs, max_gap)
+
+    monkeypatch.setattr(decontamination, "_occurrences", count_and_gather)
+    phrase = prose(phrase_words, "phrase")
+    items = benchmark(spark, *((n, f"{phrase} {prose(20, f'item {n}')}") for n in range(200)))
+    docs = documents(spark, ((n, f"{prose(n % 40, n)} {phrase} {prose(10, -n - 1)}") for n in range(300)))
+    assert tuples(contamination_report(docs, items), "n_items") == [(n_items,)] * 300
+    assert counted == [n_pairs]
+
+
 def test_sample_documents_are_flagged_exactly_if_they_hold_an_item(spark, data_dir, sample_texts):
     items = pq.read_table(f"{data_dir}/benchmark.parquet").to_pylist()
     held = {n: [i["item_id"] for i in items if i["text"].lower() in text.lower()] for n, text in sample_texts.items()}
