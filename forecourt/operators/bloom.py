@@ -23,10 +23,13 @@ WORDS_PER_SHARD = 8_192
 # A filter that is broadcast has at most 256 MB. Beyond 90 million keys it lets more other rows through.
 MAX_BROADCAST_WORDS = 2**25
 
+# With more keys than this in a word, half of all other rows get through, which is not worth a second scan.
+MAX_KEYS_PER_WORD = 20
+
 
 def build_url_filter(urls: DataFrame) -> DataFrame:
     """The filter of a table's ``url`` column, as rows of ``(first_word, words)``."""
-    return _build(urls.select("url"), _words_for(urls))
+    return _build(urls.select("url"), _words_for(urls.count()))
 
 
 def screen_urls(urls: DataFrame, url_filter: DataFrame) -> DataFrame:
@@ -43,9 +46,13 @@ def screen_urls(urls: DataFrame, url_filter: DataFrame) -> DataFrame:
 def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that may match a row of ``keys``, and those that certainly do not. Neither is shuffled.
 
-    ``keys`` is read twice and should be a scan or materialized.
+    ``keys`` is read twice and should be a scan or materialized. If there are too many for a filter to
+    rule out much, none is built and every row may match.
     """
-    n_words = min(_words_for(keys), MAX_BROADCAST_WORDS)
+    n_keys = keys.count()
+    n_words = min(_words_for(n_keys), MAX_BROADCAST_WORDS)
+    if n_keys > MAX_KEYS_PER_WORD * n_words:
+        return rows, rows.where("false")
     word_no, mask = _bits(keys.columns, n_words)
     offset = f"{word_no} % {WORDS_PER_SHARD}"
     matches = F.expr(f"first_word = {word_no} - {offset} AND (words[int({offset})] & {mask}) = {mask}")
@@ -67,8 +74,8 @@ def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
-def _words_for(keys: DataFrame) -> int:
-    return max(math.ceil(keys.count() * BITS_PER_KEY / 64), 1)
+def _words_for(n_keys: int) -> int:
+    return max(math.ceil(n_keys * BITS_PER_KEY / 64), 1)
 
 
 def _build(keys: DataFrame, n_words: int) -> DataFrame:

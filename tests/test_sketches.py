@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from forecourt.jobs.summaries import URL_FILTER, publish_url_filter
-from forecourt.operators import sketches
+from forecourt.operators import bloom, sketches
 from forecourt.operators.bloom import build_url_filter, screen_urls
 from forecourt.sources.schemas import FOUND_URLS, SEEN_URLS
 from tests.support import at, deliver, frame, records, tuples
@@ -65,3 +65,12 @@ def test_url_filter_is_small_misses_nothing_and_rarely_errs(spark, inputs, store
 def test_filter_of_an_empty_frontier_matches_nothing(spark):
     url_filter = build_url_filter(frame(spark, "url string", []))
     assert tuples(screen_urls(frame(spark, "url string", [("a",)]), url_filter)) == [("a", False)]
+
+
+@pytest.mark.parametrize(("max_words", "least", "most"), [(2**25, 0, 0.01), (100, 0.3, 0.6), (99, 1, 1)])
+def test_sifting_loses_no_row_however_full_the_filter_is(spark, monkeypatch, max_words, least, most):
+    monkeypatch.setattr(bloom, "MAX_BROADCAST_WORDS", max_words)
+    maybe, others = map(tuples, bloom.sift(spark.range(22_000), spark.range(2_000)))
+    assert sorted(maybe + others) == [(n,) for n in range(22_000)]
+    assert all(n >= 2_000 for n, in others)
+    assert least <= (len(maybe) - 2_000) / 20_000 <= most
