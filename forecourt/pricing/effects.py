@@ -36,10 +36,8 @@ def factor_effects(cars: DataFrame) -> DataFrame:
     (mean,) = priced.selectExpr("coalesce(avg(log_price), 0)").first()
     terms = {factor: Term(factor, factor) for factor in FACTORS}
     design = priced.selectExpr("0 AS fold", f"log_price - {mean!r}D AS target", f"{features(terms)} AS features")
-    effects = materialize(
-        fit_ridge(design, [Fit(frozenset({0}), Settings(penalty=1))], scans=1).selectExpr(
-            "term AS factor", "level", "n_rows AS n_listings", "weights[0] AS effect"
-        )
+    effects = fit_ridge(design, [Fit(frozenset({0}), Settings(penalty=1))], scans=1).selectExpr(
+        "term AS factor", "level", "n_rows AS n_listings", "weights[0] AS effect"
     )
     averages = effects.groupBy("factor").agg(F.expr("sum(effect * n_listings) / sum(n_listings) AS average"))
     return effects.join(F.broadcast(averages), "factor").selectExpr(  # one average per factor

@@ -21,7 +21,6 @@ from forecourt.operators.skew import salted_join
 from forecourt.pricing.regression import DEFAULT_SETTINGS, INTERCEPT, Fit, Settings, fit_ridge
 from forecourt.pricing.samples import FOLDS
 from forecourt.sources.schemas import Table
-from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 
 # Effects are added up as whole multiples of this, so that their sum does not depend on their order.
@@ -131,7 +130,7 @@ def weights_table(name: str) -> Table:
 def train(cars: DataFrame, fits: Sequence[Fit], terms: Mapping[str, Term] = TERMS) -> PriceModel:
     """Make all fits on priced, materialized ``cars``. No row outside a fit's folds affects it."""
     design = cars.selectExpr("fold", "ln(price_mad) AS target", f"{features(terms)} AS features")
-    return PriceModel(terms, materialize(fit_ridge(design, fits).drop("n_rows")))
+    return PriceModel(terms, fit_ridge(design, fits).drop("n_rows"))
 
 
 def train_on_all(

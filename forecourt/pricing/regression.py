@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -23,10 +24,17 @@ from forecourt.sources.scratch import materialize
 
 SCANS = 3
 
+# Tasks are sent at most this many weights at a time, 8 bytes each. Fits that have more between them take turns.
+MAX_SENT_WEIGHTS = 2**25
+
 # A feature of this term is not penalised.
 INTERCEPT = "intercept"
 
 
+class TooManyLevels(ValueError):
+    """The weights of even a single fit are too many to send to every task."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """``penalty`` shrinks weights towards zero. A row that is off by ``outlier_scale`` counts half."""
@@ -50,7 +58,8 @@ def fit_ridge(design: DataFrame, fits: Sequence[Fit], scans: int = SCANS) -> Dat
     """``(term, level, n_rows, weights)`` for every feature that occurs, with a weight per fit.
 
     ``design`` has ``fold``, ``target`` and ``features``, a list of different ``(term, level, value)``.
-    It is read twice. A feature that a fit's folds lack has the weight 0 in it.
+    It is read twice. A feature that a fit's folds lack has the weight 0 in it. The result is materialized.
+    No feature is ever left out: more than ``MAX_SENT_WEIGHTS`` of them raise :class:`TooManyLevels`.
     """
     spark = design.sparkSession
     ship_library(spark)
@@ -62,8 +71,21 @@ def fit_ridge(design: DataFrame, fits: Sequence[Fit], scans: int = SCANS) -> Dat
         lambda: materialize(levels.selectExpr("*", "xxhash64(term, level) AS key")),
         lambda: materialize(design.selectExpr("fold", "target", f"{keyed} AS features")),
     )
+    if (n_levels := levels.count()) > MAX_SENT_WEIGHTS:
+        raise TooManyLevels(f"{n_levels} levels are more than the {MAX_SENT_WEIGHTS} weights that tasks are sent")
     unknowns = levels.selectExpr("key", "count", f"term <> '{INTERCEPT}' AS is_penalised").toArrow()
     unknowns = unknowns.sort_by([("count", "descending"), ("key", "ascending")])
+
+    solved = levels.selectExpr("*", "CAST(array() AS array<double>) AS weights")
+    for turn in batched(fits, MAX_SENT_WEIGHTS // max(n_levels, 1)):
+        more = pa.table({"key": unknowns["key"], "more": as_lists(_fit_together(rows, unknowns, turn, scans))})
+        joined = solved.join(spark.createDataFrame(more), "key")
+        solved = materialize(joined.selectExpr(*levels.columns, "concat(weights, more) AS weights"))
+    return solved.selectExpr("term", "level", "count AS n_rows", "weights")
+
+
+def _fit_together(rows: DataFrame, unknowns: pa.Table, fits: Sequence[Fit], scans: int) -> np.ndarray:
+    """The weights, with a line per unknown and a column per fit."""
     keys = unknowns["key"].to_numpy()
     ridge = np.outer(unknowns["is_penalised"].to_numpy(), [float(fit.settings.penalty) for fit in fits])
 
@@ -75,8 +97,7 @@ def fit_ridge(design: DataFrame, fits: Sequence[Fit], scans: int = SCANS) -> Dat
             "row bigint, column bigint, values array<double>",
         )
         weights = solve(materialize(add_up(products, ["row", "column"], len(fits))), ridge)
-    solved = spark.createDataFrame(pa.table({"key": keys, "weights": as_lists(weights)}))
-    return levels.join(solved, "key").selectExpr("term", "level", "count AS n_rows", "weights")
+    return weights
 
 
 def _sum_products(keys: np.ndarray, folds: list[list[int]], scales: np.ndarray, weights: np.ndarray) -> Callable:

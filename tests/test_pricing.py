@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import pricing as jobs
 from forecourt.operators.cleaning import clean_listings
-from forecourt.pricing import appraisal, effects, evaluation, solver, titles
+from forecourt.pricing import appraisal, effects, evaluation, regression, solver, titles
 from forecourt.pricing.model import PriceModel, train, train_on_all
 from forecourt.pricing.regression import INTERCEPT, Fit, Settings, fit_ridge
 from forecourt.pricing.samples import TRAINING_FOLDS, priced_cars
@@ -45,7 +45,9 @@ def error(estimates, prices):
     return np.median(np.abs(estimates / prices - 1))
 
 
-def test_ridge_fits_equal_direct_solutions(spark):
+@pytest.mark.parametrize("max_sent", [regression.MAX_SENT_WEIGHTS, 10])
+def test_ridge_fits_equal_direct_solutions(spark, monkeypatch, max_sent):
+    monkeypatch.setattr(regression, "MAX_SENT_WEIGHTS", max_sent)
     chance = np.random.default_rng(4)
     values = np.c_[np.ones(300), chance.normal(size=(300, 4)) * (chance.random((300, 4)) < 0.6)]
     targets = values @ [3, 1, -2, 0, 0.5] + chance.standard_cauchy(300) / 10
@@ -72,6 +74,12 @@ def test_ridge_fits_equal_direct_solutions(spark):
     assert np.array(found).T == pytest.approx(expected)
 
 
+def test_a_model_too_large_to_send_is_refused_rather_than_cut(cars, monkeypatch):
+    monkeypatch.setattr(regression, "MAX_SENT_WEIGHTS", 10)
+    with pytest.raises(regression.TooManyLevels):
+        train_on_all(cars)
+
+
 def test_a_solver_that_runs_out_of_steps_says_so(spark, monkeypatch):
     monkeypatch.setattr(solver, "COUPLED_UNKNOWNS", 1)
     matrix = np.array([[4.0, 1, 2, 1], [1, 3, 1, 2], [2, 1, 5, 3]])
