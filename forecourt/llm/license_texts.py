@@ -2,13 +2,18 @@
 
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
+
+def _creative_commons(*kinds: str) -> list[str]:
+    return [f"CC-{kind}-{version}" for kind in kinds for version in ("2.0", "2.5", "3.0", "4.0")]
+
+
 # From the least to the most restrictive.
 TERMS = {
     "public_domain": ["CC0-1.0", "Unlicense"],
-    "permissive": ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC-BY-3.0", "CC-BY-4.0", "ISC", "MIT"],
-    "copyleft": ["AGPL-3.0", "CC-BY-SA-3.0", "CC-BY-SA-4.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"],
-    "no_derivatives": ["CC-BY-ND-3.0", "CC-BY-ND-4.0"],
-    "non_commercial": [f"CC-BY-NC{more}-{version}" for more in ("", "-SA", "-ND") for version in ("3.0", "4.0")],
+    "permissive": ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", *_creative_commons("BY"), "ISC", "MIT"],
+    "copyleft": ["AGPL-3.0", *_creative_commons("BY-SA"), "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"],
+    "no_derivatives": _creative_commons("BY-ND"),
+    "non_commercial": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
     "proprietary": [ALL_RIGHTS_RESERVED],
 }
 
@@ -19,6 +24,7 @@ _GNU = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
+_CC = [identifier for identifiers in TERMS.values() for identifier in identifiers if identifier.startswith("CC-")]
 _CC_WORDS = {
     "CC": "Creative Commons",
     "BY": "Attribution",
@@ -30,19 +36,30 @@ _CC_WORDS = {
 # What a one-line statement may call a license, besides its identifier.
 NAMES = {
     "Apache-2.0": "Apache License, Version 2.0",
+    "BSD-2-Clause": "2-Clause BSD",
+    "BSD-3-Clause": "3-Clause BSD",
     "CC0-1.0": "Creative Commons Zero",
     "ISC": "ISC License",
     "MIT": "MIT License",
     "MPL-2.0": "Mozilla Public License, version 2.0",
     **{identifier: f"{name}, version {version}" for identifier, (name, version) in _GNU.items()},
-    **{
-        identifier: " ".join(_CC_WORDS.get(part, part) for part in identifier.split("-"))
-        for identifiers in TERMS.values()
-        for identifier in identifiers
-        if identifier.startswith("CC-")
-    },
+    **{identifier: " ".join(_CC_WORDS.get(part, part) for part in identifier.split("-")) for identifier in _CC},
 }
 
+# What states terms without a sentence around it: a license's address, a credit line's code, a reservation of rights.
+# A bare "CC BY" with its version is left out, since "cc by 4" is ordinary prose too.
+MARKS = [
+    ("Apache-2.0", "apache.org/licenses/LICENSE-2.0"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    *((name, f"creativecommons.org/licenses/{name[3:-4].lower()}/{name[-3:]}") for name in _CC),
+    *((name, f"gnu.org/licenses/{name.lower()}") for name in _GNU),
+    *((name, f"opensource.org/licenses/{name}") for name in ("BSD-2-Clause", "BSD-3-Clause", "ISC", "MIT")),
+    *((name, name) for name in _CC if name not in _creative_commons("BY")),
+    (ALL_RIGHTS_RESERVED, "Alle Rechte vorbehalten"),
+    (ALL_RIGHTS_RESERVED, "Todos los derechos reservados"),
+    (ALL_RIGHTS_RESERVED, "Tous droits réservés"),
+]
+
 _GNU_NOTICE = """
 This program is free software: you can redistribute it and/or modify it under the terms of the {name} as
 published by the Free Software Foundation, either version {version} of the License, or (at your option) any later

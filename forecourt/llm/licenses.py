@@ -22,32 +22,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Columns, map_batches
-from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, NAMES, NOTICES, TERMS
+from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, MARKS, NAMES, NOTICES, TERMS
 
 # Every template has one of these cues at least every CONTEXT_CHARS characters.
 CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|liable|damage|domain|commons|unencumbered"
 SHORT_CUES = r"\b(?:[al]?gpl|mpl|bsd|apache|cc0|cc.by)"
+FOREIGN_CUES = "vorbehalten|reservados|réservés"
 CONTEXT_CHARS = 400
 
 # A statement has one of these words shortly before the license's name, and no denial.
 GRANTING_WORDS = {"under", "license", "licensed", "identifier", "terms"}
 DENYING_WORDS = {"not", "never", "longer"}
 LEAD_WORDS = 7
+# A name that only these words join to a finding is part of the same statement.
+JOINING_WORDS = {"or", "and", "the"}
 
 # Spellings that make no difference.
 SAME_WORDS = {"licence": "license", "licenced": "licensed", "https": "http", "noderivs": "noderivatives"}
 
-_CUE = f"(?i){CUES}|{SHORT_CUES}"
-_WORD = re.compile(r"[^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
+_CUE = f"(?i){CUES}|{SHORT_CUES}|{FOREIGN_CUES}"
+_COMPOUND = r"(?i:(non|share|no)[-\s](commercial|alike|derivatives|derivs))\b"
+_WORD = re.compile(rf"{_COMPOUND}|[^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
 _FINDING = "struct<license: string, start: bigint, end: bigint, similarity: double, differences: array<string>>"
 
 
 class Template(NamedTuple):
-    """A notice, which may be found reworded, or with ``is_name`` a name that a statement must give exactly."""
+    """A notice, which may be found reworded, or with ``is_name`` a name that must be given exactly.
+
+    A name counts only within a statement that grants the license, unless it ``stands_alone``.
+    """
 
     license: str
     text: str
     is_name: bool = False
+    stands_alone: bool = False
 
 
 class _Match(NamedTuple):
@@ -63,6 +71,7 @@ TEMPLATES = (
     *(Template(identifier, text) for identifier, text in NOTICES.items()),
     *(Template(identifier, name, is_name=True) for identifier, name in NAMES.items()),
     *(Template(name, name, is_name=True) for group in TERMS.values() for name in group if name != ALL_RIGHTS_RESERVED),
+    *(Template(identifier, mark, is_name=True, stands_alone=True) for identifier, mark in MARKS),
 )
 
 
@@ -111,13 +120,13 @@ class LicenseScanner:
 
     def scan(self, text: str) -> list[dict]:
         """The findings in a text. What is left of a block around a finding is a block again."""
-        findings, blocks = [], [_words(text, start, end) for start, end in _candidate_blocks(text)]
+        findings, blocks = [], [(_words(text, start, end), False) for start, end in _candidate_blocks(text)]
         while blocks:
-            block = blocks.pop()
-            if block and (match := self._best_match([word for word, _ in block])):
+            block, after_finding = blocks.pop()
+            if block and (match := self._best_match([word for word, _ in block], after_finding)):
                 places = {"start": block[match.first][1][0], "end": block[match.end - 1][1][1]}
                 findings.append(match._asdict() | places)
-                blocks += block[: match.first], block[match.end :]
+                blocks += (block[: match.first], after_finding), (block[match.end :], True)
         return _without_overlaps(findings)
 
     def rank(self, words: list[str]) -> list[tuple[int, Template]]:
@@ -127,27 +136,29 @@ class LicenseScanner:
         savings = [(alone - len(compressor.compress(block)), template) for template, compressor in self.primed.items()]
         return sorted(savings, key=lambda saving: -saving[0])
 
-    def _best_match(self, words: list[str]) -> _Match | None:
+    def _best_match(self, words: list[str], after_finding: bool) -> _Match | None:
         """The best fit among the first template that is confirmed and those that save at least half as much."""
-        matches, least_saving = [], None
+        matches, least_saving, confirm_name = [], None, partial(self._confirm_name, after_finding=after_finding)
         for saving, template in self.rank(words):
             if matches and saving < least_saving:
                 break
-            confirm = self._confirm_name if template.is_name else self._confirm_notice
+            confirm = confirm_name if template.is_name else self._confirm_notice
             if match := confirm(template, words):
                 least_saving = least_saving if matches else saving // 2
                 matches.append(match)
         return max(matches, key=lambda match: match.n_agreeing, default=None)
 
-    def _confirm_name(self, template: Template, words: list[str]) -> _Match | None:
+    def _confirm_name(self, template: Template, words: list[str], after_finding: bool) -> _Match | None:
         name = self.wordings[template]
         for first in (at for at, word in enumerate(words) if word == name[0]):
-            lead = set(words[max(first - LEAD_WORDS, 0) : first])
-            # On its own, a name of one word may be an ordinary word.
-            announced = len(name) > 1 or GRANTING_WORDS & set(words[max(first - 1, 0) : first])
-            if words[first : first + len(name)] == name and announced and lead & GRANTING_WORDS:
-                if not lead & DENYING_WORDS:
-                    return _Match(len(name), first, first + len(name), 1.0, [], template.license)
+            end, lead = first + len(name), words[max(first - LEAD_WORDS, 0) : first]
+            if words[first:end] != name or DENYING_WORDS.intersection(lead):
+                continue
+            # A name of one word may be an ordinary word, so what grants it has to stand next to it.
+            is_granted = GRANTING_WORDS.intersection(lead if len(name) > 1 else lead[-1:])
+            is_listed = after_finding and first > 0 and JOINING_WORDS.issuperset(words[:first])
+            if template.stands_alone or is_granted or is_listed or _is_closed(name, words[end : end + 1]):
+                return _Match(len(name), first, end, 1.0, [], template.license)
         return None
 
     def _confirm_notice(self, template: Template, words: list[str]) -> _Match | None:
@@ -171,6 +182,11 @@ class LicenseScanner:
         return match if match.similarity >= self.min_similarity else None
 
 
+def _is_closed(name: list[str], following: list[str]) -> bool:
+    """Whether the next word makes a name a statement, as in "MIT licensed" or "MIT License. Copyright ..."."""
+    return following == ["licensed"] or (following == ["copyright"] and name[-1] == "license")
+
+
 def _compressor(dictionary: str | None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary.encode(), zstandard.DICT_TYPE_RAWCONTENT)
     return zstandard.ZstdCompressor(level=5, dict_data=raw)
@@ -178,7 +194,8 @@ def _compressor(dictionary: str | None) -> zstandard.ZstdCompressor:
 
 def _words(text: str, start: int = 0, end: int | None = None) -> list[tuple[str, tuple[int, int]]]:
     """Words and numbers in one spelling, with their places. "v3", "version 3" and "3.0" are all "3"."""
-    found = ((match[0].lower(), match.span()) for match in _WORD.finditer(text, start, end or len(text)))
+    matches = _WORD.finditer(text, start, end or len(text))
+    found = ((("".join(match.groups("")) or match[0]).lower(), match.span()) for match in matches)
     return [(SAME_WORDS.get(word, word).removesuffix(".0"), at) for word, at in found if word not in ("v", "version")]
 
 

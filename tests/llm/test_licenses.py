@@ -4,7 +4,7 @@ import textwrap
 
 import pytest
 
-from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, NAMES, NOTICES
+from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, MARKS, NAMES, NOTICES
 from forecourt.llm.licenses import TEMPLATES, LicenseScanner, license_report
 from forecourt.llm.queries import document_licenses
 from tests.llm.support import by_id, documents, prose
@@ -45,6 +45,29 @@ def test_names_and_identifiers_are_found_in_statements():
     assert licenses("Distributed under GPLv2; the fonts are under the MIT Licence.") == ["GPL-2.0", "MIT"]
 
 
+def test_marks_need_no_statement():
+    assert [licenses(mark) for _, mark in MARKS] == [[identifier] for identifier, _ in MARKS]
+
+
+@pytest.mark.parametrize(
+    ("text", "stated"),
+    [
+        ("This code is MIT licensed.", ["MIT"]),
+        ("MIT License\n\nCopyright (c) 2020", ["MIT"]),
+        ("SPDX-License-Identifier: Apache-2.0 OR MIT", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: ISC OR GPL-2.0 OR MIT", ["ISC", "GPL-2.0", "MIT"]),
+        ("Distributed under the 3-clause BSD license.", ["BSD-3-Clause"]),
+        ("Photo: a reader (CC BY-NC 2.0)", ["CC-BY-NC-2.0"]),
+        ("See https://creativecommons.org/licenses/by-nc-nd/4.0/deed.fr", ["CC-BY-NC-ND-4.0"]),
+        ("Available under the Creative Commons Attribution-Share Alike 3.0 license.", ["CC-BY-SA-3.0"]),
+        ("Licensed under Creative Commons Attribution Non-Commercial No Derivs 2.5.", ["CC-BY-NC-ND-2.5"]),
+        ("TOUS DROITS RÉSERVÉS", [ALL_RIGHTS_RESERVED]),
+    ],
+)
+def test_common_ways_to_state_a_license(text, stated):
+    assert licenses(text) == stated
+
+
 def test_mentions_denials_and_other_versions_are_no_findings():
     for text in [
         "She lost her driving license while at MIT.",
@@ -52,6 +75,9 @@ def test_mentions_denials_and_other_versions_are_no_findings():
         "This file is not released under the MIT License.",
         "Licensed under the Apache License, Version 1.1.",
         "All rights and duties are reserved.",
+        "Put me on cc by 4 tomorrow.",
+        "The photos are no longer CC BY-NC 4.0.",
+        "Ein Foto mit Copyright.",
     ]:
         assert licenses(text) == []
 
