@@ -80,7 +80,7 @@ class PageTree:
     def __init__(self, html: str):
         self.nodes, self.title = [Node(-1, "root")], ""
         self._block, self._unseen, self._open, self._n_open = 0, False, [], Counter()
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._link_chars, self._boxed = [], 0, set()
         self._read(_OVERLONG_REFERENCE.sub("&#0;", html.removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")))
         self._end_run()
         self._add_up()
@@ -119,22 +119,35 @@ class PageTree:
 
         self._open.append((tag, self._block, self._unseen))
         self._n_open[tag] += 1
+        names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
         if tag in BLOCK_TAGS and not self._unseen:
-            self._end_run()
-            names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
-            self.nodes.append(Node(self._block, tag, names))
-            self._block = len(self.nodes) - 1
+            self._start_block(tag, names)
+        elif not self._unseen and self._serves_as_box(tag, names):
+            self._boxed.add((tag, self._n_open[tag]))
+            self._start_block("div", f"{tag} {names}")
         self._unseen = self._unseen or tag in UNSEEN_TAGS or _is_hidden(values)
 
+    def _start_block(self, tag: str, names: str) -> None:
+        self._end_run()
+        self.nodes.append(Node(self._block, tag, names))
+        self._block = len(self.nodes) - 1
+
+    def _serves_as_box(self, tag: str, names: str) -> bool:
+        """Whether an inline or custom element stands between blocks and is named like an advert, a menu or such."""
+        if not (tag in ("ins", "span") or "-" in tag) or self.nodes[self._block].tag in PARAGRAPH_TAGS:
+            return False
+        return not self._pieces and any(hint != "content" for hint in _hints(tag, names))
+
     def _end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS and not self._unseen:
             self._end_run()
         # The end of an inline element does not end a block that began within it.
-        if tag in BLOCK_TAGS or self._unseen or tag == "a" or (self._open and self._open[-1][0] == tag):
+        is_block = tag in BLOCK_TAGS or (tag, self._n_open[tag]) in self._boxed
+        if is_block or self._unseen or tag == "a" or (self._open and self._open[-1][0] == tag):
             self._close(tag)
 
     def _add_text(self, text: str) -> None:
-        if text and not self._unseen:
+        if text and not self._unseen and (self._pieces or not text.isspace()):
             self._pieces.append(unescape(text))
             self._link_chars += len(self._pieces[-1].strip()) if self._n_open["a"] else 0
 
@@ -142,6 +155,7 @@ class PageTree:
         closed = None
         while self._n_open[tag] and closed != tag:
             closed, outer_block, self._unseen = self._open.pop()
+            self._boxed.discard((closed, self._n_open[closed]))
             self._n_open[closed] -= 1
             if outer_block != self._block:
                 self._end_run()
@@ -215,7 +229,8 @@ def describe(page: PageTree) -> list[Features]:
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
-    return "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").lower().replace(" ", "")
+    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style.split(";")
 
 
 @lru_cache(maxsize=10_000)

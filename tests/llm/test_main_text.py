@@ -49,6 +49,20 @@ def test_blocks_are_decoded_squeezed_and_in_page_order():
     assert runs(html) == ["A&B 🚗 <i>", "unbroken", "next one", "before", "inner", "after", "one", "two", "cut"]
 
 
+def test_named_inline_and_custom_elements_between_blocks_are_boxes():
+    html = """<site-header>logo</site-header> <ins class=ad>buy</ins> <span id=promo><span>a</span><p>b</span>after
+        <p><span class=ad>in</span> line</p><div>mid <span class=comment>run</span><time-ago> now</time-ago></div>"""
+    nodes = PageTree(html).nodes
+    assert [node.names.split() for node in nodes if node.names] == [["site-header"], ["ins", "ad"], ["span", "promo"]]
+    assert runs(html) == ["logo", "buy", "a", "b", "after", "in line", "mid run now"]
+    assert [node.text for node in nodes if node.text and node.parent == 0] == ["after"]
+
+
+def test_text_that_a_style_hides_is_left_out():
+    styles = ["DISPLAY: none", "color:red; visibility: hidden", "backface-visibility:hidden"]
+    assert runs("".join(f"<p style='{style}'>{n}" for n, style in enumerate(styles))) == ["2"]
+
+
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <h1> <svg> <![ <!-- < & x".split())))
 def test_any_markup_gives_a_tree(pieces):
     page = PageTree("".join(pieces))
