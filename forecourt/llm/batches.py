@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,36 @@ def map_groups(rows: DataFrame, by: list[str], step: Callable[[pa.Table], Column
     return rows.groupBy(*by).applyInArrow(lambda group: pa.Table.from_pydict(step(group), fields), schema)
 
 
+def map_cogroups(
+    left: DataFrame, right: DataFrame, by: list[str], step: Callable[[pa.Table, pa.Table], Columns], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for the rows of two tables that agree in ``by``. Either side may be empty."""
+    fields = _prepare(left, schema)
+    pairs = left.groupBy(*by).cogroup(right.groupBy(*by))
+    return pairs.applyInArrow(lambda ours, theirs: pa.Table.from_pydict(step(ours, theirs), fields), schema)
+
+
+def sum_batches(
+    rows: DataFrame, step: Callable[[pa.RecordBatch], np.ndarray], size: int, kind: type = int
+) -> np.ndarray:
+    """The sum of the arrays of ``size`` numbers that ``step`` makes of each batch.
+
+    Each task adds up its own, and Spark those of the tasks by position. Totals of the ``kind`` int are
+    exact and come as Python's unbounded integers; the other kind is float.
+    """
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        totals = sum(map(step, batches), np.zeros(size, kind))
+        yield {"position": np.flatnonzero(totals), "value": totals[totals != 0]}
+
+    in_task, overall = ("bigint", "decimal(38, 0)") if kind is int else ("double", "double")
+    partials = map_partitions(rows, task, f"position int, value {in_task}")
+    sums = partials.groupBy("position").agg(F.sum(F.col("value").cast(overall)).alias("value")).toArrow()
+    totals = np.zeros(size, object if kind is int else float)
+    totals[sums["position"].to_numpy()] = list(map(kind, sums["value"].to_pylist()))
+    return totals
+
+
 def _prepare(rows: DataFrame, schema: str) -> pa.Schema:
     ship_library(rows.sparkSession)
     return to_arrow_schema(StructType.fromDDL(schema))

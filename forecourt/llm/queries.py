@@ -6,13 +6,18 @@ from datetime import UTC, datetime
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forecourt.llm.clustering import cluster_report
 from forecourt.llm.decontamination import contamination_report
+from forecourt.llm.documents import WORD
+from forecourt.llm.importance import importance_report
 from forecourt.llm.licenses import license_report
 from forecourt.llm.mixing import cyclic_weights, mix_report
 from forecourt.llm.near_duplicates import near_duplicate_report
 from forecourt.llm.quality import quality_report
 from forecourt.llm.repeats import repeats_report
+from forecourt.llm.substrings import substring_report
 from forecourt.llm.url_filter import judge_urls, rule_table
 from forecourt.llm.warc import read_archives, resolve_revisits, write_archives
 from forecourt.session import prepare_session
@@ -41,6 +46,10 @@ def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/benchmark.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare_session(spark).read.parquet(f"{data_dir}/embeddings.parquet")
+
+
 def stated_sql(name: str) -> str:
     """DuckDB SQL from this package that states a result, or its exact columns, in the plainest way."""
     return files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
@@ -87,3 +96,22 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "archives")
     write_archives(read_pages(spark, data_dir), folder, datetime.now(UTC))
     return resolve_revisits(read_archives(spark, folder))
+
+
+def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among the twentieth that is drawn."""
+    return importance_report(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier runs of 20 words, with a digest of the words that it keeps."""
+    kept = F.concat_ws(" ", F.regexp_extract_all("text", F.lit(WORD), 0))
+    report = substring_report(read_documents(spark, data_dir))
+    return report.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's cluster among eight after ten rounds, with the inertias and a digest of its centroid."""
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256).alias("centroid_sha256")
+    report = cluster_report(read_embeddings(spark, data_dir))
+    return report.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest)

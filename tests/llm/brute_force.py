@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
@@ -84,3 +87,54 @@ def water_fill(sizes: dict, weights: dict, max_epochs: float = 3) -> dict:
         if not over:
             return full | shares
         full |= over
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def folded_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]+", lambda found: found[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def importance_draw(texts: dict[int, str | None], target: list[str | None], percent: int = 5) -> dict[int, tuple]:
+    """Each text's ``(n_features, weight, score, rank)``."""
+
+    def buckets(text: str | None) -> list[int]:
+        found = folded_words(text)
+        return [zlib.crc32(" ".join(run).encode()) % 10_000 for n in (1, 2, 3) for run in windows(found, n)]
+
+    own = {doc_id: buckets(text) for doc_id, text in texts.items()}
+    s, t = (Counter(bucket for found in side for bucket in found) for side in (own.values(), map(buckets, target)))
+    s_total, t_total = s.total() + 10_000, t.total() + 10_000
+    gains = {bucket: math.floor(1000 * math.log((t[bucket] + 1) * s_total / ((s[bucket] + 1) * t_total))) for bucket in s}
+    weights = {doc_id: sum(map(gains.get, found)) for doc_id, found in own.items()}
+    chances = {doc_id: (int(sha256(f"42:{doc_id}")[:8], 16) + 0.5) / 2**32 for doc_id in texts}
+    scores = {doc_id: weights[doc_id] + math.floor(-1000 * math.log(-math.log(chances[doc_id]))) for doc_id in texts}
+    eligible = sorted((-scores[doc_id], doc_id) for doc_id, text in texts.items() if len(folded_words(text)) >= 20)
+    ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(eligible[: len(eligible) * percent // 100], 1)}
+    return {doc_id: (len(own[doc_id]), weights[doc_id], scores[doc_id], ranks.get(doc_id)) for doc_id in texts}
+
+
+def k_means(vectors: dict[int, list[float]], n_clusters: int = 8, rounds: int = 10) -> dict[int, tuple]:
+    """Each vector's ``(cluster, distance, cluster_inertia, inertia, centroid)``, from all distances."""
+    points = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in vectors.items()}
+    centroids = [points[vec_id] for vec_id in sorted(points, key=lambda vec_id: sha256(f"3:{vec_id}"))[:n_clusters]]
+
+    def assign() -> dict[int, tuple[int, int]]:
+        return {
+            vec_id: min((sum((x - y) ** 2 for x, y in zip(point, other)), n) for n, other in enumerate(centroids))
+            for vec_id, point in points.items()
+        }
+
+    for _ in range(rounds):
+        members = defaultdict(list)
+        for vec_id, (_, number) in assign().items():
+            members[number].append(points[vec_id])
+        for number, own in members.items():
+            centroids[number] = [sum(column) // len(own) for column in zip(*own)]
+    nearest, inertias = assign(), Counter()
+    for distance, number in nearest.values():
+        inertias[number] += distance
+    return {vec_id: (n, far, inertias[n], inertias.total(), centroids[n]) for vec_id, (far, n) in nearest.items()}
