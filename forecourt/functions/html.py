@@ -11,6 +11,7 @@ import re
 from forecourt.functions.literals import text_literal
 
 _VALUE = r"""(?>"[^"]*"|'[^']*'|[^\s>]*)"""
+_UNQUOTED_VALUE = r"""["']?+((?>(?<=")[^"]*|(?<=')[^']*|[^\s>]*))["']?+"""
 _REST_OF_TAG = rf"(?:[^>=]+|=\s*{_VALUE})*+"
 _TAG = rf"<[a-zA-Z]{_REST_OF_TAG}>?"
 _COMMENT = r"<!(?=--)(?s:.*?)(?:-->|\z)"
@@ -49,10 +50,20 @@ def script_text(html: str, script_id: str) -> str:
     return f"regexp_extract({html}, {text_literal(pattern)}, 1)"
 
 
+def link_tags(html: str) -> str:
+    """The opening tags of a page's ``a`` elements that have ``//`` in them, as any link to a host has."""
+    pattern = "|".join([_COMMENT, *map(_element, _TEXT_ELEMENTS), rf"({_opening('a')}{_REST_OF_TAG})", _TAG])
+    return f"filter(regexp_extract_all({html}, {text_literal(pattern)}, 1), tag -> contains(tag, '//'))"
+
+
+def link_attribute(tag: str, name: str) -> str:
+    """The value of an attribute in one of :func:`link_tags`; ``''`` if it has none."""
+    return f"regexp_extract({tag}, {text_literal('^' + _up_to_value('a', name) + _UNQUOTED_VALUE)}, 1)"
+
+
 def absolute_links(html: str) -> str:
     """The http(s) targets of a page's ``a`` elements, with ``&amp;`` decoded and no fragment."""
-    target = r"""["']?+((?>(?<=")[^"]*|(?<=')[^']*|[^\s>]*))["']?+"""
-    link = rf"{_up_to_value('a', 'href')}{target}{_REST_OF_TAG}>"
+    link = rf"{_up_to_value('a', 'href')}{_UNQUOTED_VALUE}{_REST_OF_TAG}>"
     pattern = "|".join([_COMMENT, _element("script"), link, _TAG])
     return f"""transform(
         filter(regexp_extract_all({html}, {text_literal(pattern)}, 1),

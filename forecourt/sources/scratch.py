@@ -33,6 +33,11 @@ def application_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark.sparkContext, _shared_folder(spark)).uri}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new folder that lasts until the caller removes it or the application ends."""
+    return TemporaryFolder(spark, _application_folder(spark.sparkContext, _shared_folder(spark)).uri, label)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and continue from the written copy, in the session ``spark`` if given.
 
@@ -47,7 +52,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard what is materialized within the block at its end, so that a stream does not pile it up."""
-    folder = TemporaryFolder(spark, _application_folder(spark.sparkContext, _shared_folder(spark)).uri, "scope")
+    folder = scratch_folder(spark, "scope")
     outer = _scope.set(folder)
     try:
         yield
