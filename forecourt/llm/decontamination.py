@@ -1,98 +1,57 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
-Texts are cut into tokens, and tokens are reduced to a *template* with typed slots::
-
-    Ann drives 120 km in 2 hours.   ->   <name> drives <num> <unit> in <num> <unit>
-
-Windows of templates are hashed and joined with those of the benchmark. Windows that line up form
-an *occurrence* of an item. Windows with changed slots count only if the occurrence fills its slots
-consistently, as the same question with other values does: whoever replaces Ann does so throughout.
-
-The matching windows that lie near each other in a document form a *passage*. Each distinct passage
-is judged once, so a stock phrase of many items and many documents does not pair them all.
+1. Every window of every document is hashed as a template and looked up among the benchmark's *seeds*.
+2. Around each seed, the windows are hashed in all the shapes that the items have and joined with theirs.
+3. Matching windows that lie near each other form a *passage*. Each distinct passage is judged once, and
+   against classes of items, so neither copies of a passage nor items of one template multiply the work.
+4. Windows that line up form an *occurrence* of a class. Those with changed slots count only if the
+   occurrence fills its slots consistently: whoever replaces Ann does so throughout.
 
 Everything here is built-in Spark SQL.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.literals import text_literal
-from forecourt.llm.documents import doc_key, without
+from forecourt.llm.benchmark_index import BenchmarkIndex, MatchPolicy, index_benchmark
+from forecourt.llm.documents import doc_key, join_notes, without
+from forecourt.llm.templates import shape_width, window_hash, with_keys
 from forecourt.operators.bloom import thin
 from forecourt.operators.skew import salted_join
 from forecourt.sources.scratch import keeps_only_result, materialize
 
-# A word, a number, a sign that serves as a unit, or one character of a script written without spaces.
-TOKEN = r"[\x{3040}-\x{30FF}\x{4E00}-\x{9FFF}]|[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++){0,6}+|[%$€£¥°]"
-
-# Numbers that questions spell out.
-NUMBER_WORDS = """
-    two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen
-    nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million
-""".split()
-
-# Signs that are a unit wherever they stand, and words that are one after a number.
-UNIT_SIGNS = "% $ € £ ¥ °".split()
-UNIT_WORDS = """
-    mm cm m km meter meters metre metres centimeter centimeters kilometer kilometers kilometre kilometres
-    inch inches ft foot feet yard yards mile miles mph kph acre acres hectare hectares
-    mg g kg gram grams kilogram kilograms ton tons tonne tonnes oz ounce ounces lb lbs pound pounds
-    ml l liter liters litre litres gallon gallons cup cups pint pints
-    ms s sec second seconds min minute minutes h hr hour hours day days week weeks month months year years
-    cent cents dollar dollars euro euros dirham dirhams usd eur percent degree degrees
-    watt watts kw kwh volt volts joule joules calorie calories kb mb gb tb
-""".split()
-
-# Words that often open a sentence, and so are no name for having a capital.
-SENTENCE_OPENERS = """
-    a an the this that these those each every all some any no it he she they we you his her their its our your
-    if when while after before then there how what which who why where in on at for from of to by with as
-    and but or so is are was were do does did can will would find calculate compute suppose assume let given
-""".split()
-
-# Words that change along with a name. Whom they stand for is not known, so they are never in conflict.
-PRONOUNS = "he she him her his hers himself herself".split()
-
-
-@dataclass(frozen=True)
-class MatchPolicy:
-    """What it takes for a document to contain an item.
-
-    An occurrence must cover ``min_tokens`` of the item's tokens, or ``min_share`` of a shorter item.
-    It may gain or lose ``max_gap`` tokens between two windows. Its slots are consistent if the share
-    ``min_consistency`` of them is free of conflicts. Items of fewer than ``min_item_tokens`` cannot be
-    told from ordinary prose and are not looked for; others shorter than ``window`` must match whole.
-    """
+# A window of more classes than this is *stock*, like an instruction that many questions begin with.
+STOCK_CLASSES = 16
 
-    window: int = 8
-    min_tokens: int = 13
-    min_share: float = 0.8
-    max_gap: int = 4
-    min_consistency: float = 0.8
-    min_item_tokens: int = 4
+# The surroundings of seeds are noted in blocks of this many tokens.
+_BLOCK = 16
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
-    """For each row: ``(doc_id, contaminated, n_items, item_ids, matched_tokens, changed_slots)``.
-
-    ``benchmark`` has ``(item_id, text)``. The last two columns describe the longest occurrence: it
-    is a verbatim copy, up to case, spacing and punctuation, if no slot changed.
-
-    A null or empty document is clean, and a null or empty item matches nothing. Items with equal
-    texts are all listed; an item without an id is listed as null. Repeated rows of ``docs`` each get
-    a row, and repeated items count once. Other columns are ignored. An empty benchmark leaves every
-    document clean, and an empty table gives an empty report.
+    """For each row: ``(doc_id, contaminated, n_items, item_ids, matched_tokens, changed_slots, short_item_ids)``.
+
+    ``benchmark`` has ``(item_id, text)``. For each place where an item starts, ``item_ids`` has the one that
+    matches longest: the very item of a whole verbatim copy, else the smallest id of its class (see
+    :func:`forecourt.llm.benchmark_index.item_classes`). ``n_items`` also counts the others that match there.
+    ``matched_tokens`` and ``changed_slots`` describe the longest occurrence. Case, spacing and punctuation are
+    ignored. Items too short to prove a leak are listed in ``short_item_ids`` and make no document contaminated.
+
+    A null or empty document is clean, a very long one is searched whole, and a null or empty item matches
+    nothing. Ties go to the smallest item id; an item without one comes last and is listed as null. Repeated
+    rows of ``docs`` each get a row, and repeated items count once. Other columns are ignored. An empty
+    benchmark leaves every document clean, and an empty table gives an empty report.
     """
     per_doc = (
         find_leaks(docs, benchmark, policy)
+        .groupBy("doc", "is_short", "item_id")
+        .agg(F.max("n_items").alias("n_items"), F.expr("max(struct(matched_tokens, changed_slots)) AS longest"))
         .groupBy("doc")
         .agg(
-            F.expr("array_sort(array_distinct(flatten(collect_set(item_ids)))) AS item_ids"),
+            F.expr("array_sort(collect_list(struct(item_id)) FILTER (WHERE NOT is_short).item_id) AS item_ids"),
+            F.expr("array_sort(collect_list(struct(item_id)) FILTER (WHERE is_short).item_id) AS short_item_ids"),
+            F.sum("n_items").alias("n_items"),
             F.max("longest").alias("longest"),
         )
     )
@@ -101,108 +60,79 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, policy: MatchPol
         .join(per_doc, "doc", "left")
         .selectExpr(
             "doc_id",
-            "item_ids IS NOT NULL AS contaminated",
-            "coalesce(array_size(item_ids), 0) AS n_items",
+            "n_items IS NOT NULL AS contaminated",
+            "coalesce(n_items, 0) AS n_items",
             "coalesce(item_ids, array()) AS item_ids",
             "coalesce(longest.matched_tokens, 0) AS matched_tokens",
             "coalesce(longest.changed_slots, 0) AS changed_slots",
+            "coalesce(short_item_ids, array()) AS short_item_ids",
         )
     )
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
     """The rows that :func:`contamination_report` finds clean, repeated ones included, with all their columns."""
-    return without(docs, materialize(find_leaks(docs, benchmark, policy).select("doc")))
+    return without(docs, find_leaks(docs, benchmark, policy).where("NOT is_short"))
 
 
+@keeps_only_result
 def find_leaks(docs: DataFrame, benchmark: DataFrame, policy: MatchPolicy = MatchPolicy()) -> DataFrame:
-    """``(doc, origin, item_ids, longest)`` for each passage that holds an item. It starts at token ``origin``."""
-    item_windows = materialize(_item_windows(benchmark, policy))
-    hits = _passage_windows(docs, item_windows, policy)
-    places = hits.where("position = 0").select("passage", "doc", "origin").distinct()
-    verdicts = _judge_passages(hits, item_windows, policy)
-    return salted_join(places, verdicts, ["passage"], ["doc"], "inner", bulky="string(item_ids)").drop("passage")
+    """``(doc, start, n_items, item_id, class, matched_tokens, changed_slots, is_short)`` for each place with an item.
 
+    ``start`` counts tokens from 0. A short item has a row for its first place in a document, without the counts.
+    """
+    texts, index = docs.select(doc_key(), "text"), index_benchmark(benchmark, policy)
+    seed_shapes, reach = index.seeds.selectExpr("collect_set(shape)", "coalesce(max(before + after), 0)").first()
+    windows = _windows(with_keys(texts), "sequence(0, size(tokens))", seed_shapes, policy)
+    seeded = materialize(thin(windows, index.seeds.select("hash")).select("doc", "position", "hash"))
+    seeded = salted_join(seeded, index.seeds, ["hash"], ["doc"], "inner")
 
-def with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``tokens`` and their ``template``: a placeholder or the word in lower case."""
-
-    def one_of(words: list[str]) -> str:
-        return f"IN ({', '.join(map(text_literal, words))})"
-
-    def is_number(word: str) -> str:
-        return f"(ascii({word}) BETWEEN ascii('0') AND ascii('9') OR {word} {one_of(NUMBER_WORDS)})"
-
-    is_capitalised = "substr(tokens[i], 2) = substr(word, 2) AND length(word) > 1"
-    placeholder = f"""CASE
-        WHEN {is_number("word")} THEN '<num>'
-        WHEN word {one_of(UNIT_SIGNS + UNIT_WORDS)}
-            AND (word {one_of(UNIT_SIGNS)} OR {is_number("lower(get(tokens, i - 1))")}) THEN '<unit>'
-        WHEN word {one_of(PRONOUNS)} THEN '<pronoun>'
-        WHEN word <> tokens[i] AND {is_capitalised} AND word NOT {one_of(SENTENCE_OPENERS)} THEN '<name>'
-        ELSE word END"""
+    hits = _passage_windows(texts, seeded.where("short_item IS NULL"), index.windows, reach, policy)
+    places = hits.where("position = 0").select("passage", "doc", "origin").distinct()
+    leaks = salted_join(places, _judge_passages(hits, index, reach, policy), ["passage"], ["doc"], "inner")
+    short = seeded.where("short_item IS NOT NULL")
+    short = short.groupBy("doc", "short_item.item_id").agg(F.min("position").alias("start"))
     return (
-        texts.withColumn("tokens", F.expr(f"regexp_extract_all(coalesce(text, ''), {text_literal(TOKEN)}, 0)"))
-        .withColumn("template", F.expr(f"transform(transform(tokens, t -> lower(t)), (word, i) -> {placeholder})"))
-        .drop("text")
+        _best_at(leaks.withColumn("start", F.expr("origin + start")), "doc", "max")
+        .withColumn("is_short", F.lit(False))
+        .unionByName(short.withColumn("is_short", F.lit(True)), allowMissingColumns=True)
     )
 
 
-def _windows(texts: DataFrame, max_width: int) -> DataFrame:
-    """Add ``position`` and ``hash`` for each run of ``width`` tokens.
-
-    A window that is nearly all slots would match any table of figures or list of names, so its
-    hash is that of its actual words.
-    """
-    template = [f"if({step} < width, template[position + {step}], NULL)" for step in range(max_width)]
-    words = [f"if({step} < width, lower(tokens[position + {step}]), NULL)" for step in range(max_width)]
-    n_slots = " + ".join(f"if(startswith({token}, '<'), 1, 0)" for token in template)
-    positions = "if(size(template) >= width, sequence(0, size(template) - width), NULL)"
-    return texts.selectExpr("*", f"explode({positions}) AS position").selectExpr(
-        "*", f"if(3 * ({n_slots}) <= 2 * width, xxhash64({', '.join(template)}), xxhash64({', '.join(words)})) AS hash"
-    )
-
-
-def _item_windows(benchmark: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """Each item's windows, as written and in lower case: a copy that lost its capitals shows no names.
-
-    ``needed`` is how many of the item's tokens an occurrence must cover.
-    """
-    forms = benchmark.selectExpr("item_id", "explode(array(text, lower(text))) AS text").distinct()
-    items = with_template(forms.selectExpr("named_struct('item_id', item_id, 'form', xxhash64(text)) AS item", "text"))
-    items = items.where(F.size("tokens") >= policy.min_item_tokens)
-    windows = _windows(items.withColumn("width", F.least(F.size("tokens"), F.lit(policy.window))), policy.window)
-    return windows.selectExpr(
-        "hash",
-        "width",
-        "item",
-        f"least({policy.min_tokens}, ceil({policy.min_share} * size(tokens))) AS needed",
-        "position AS item_position",
-        "slice(tokens, position + 1, width) AS expected",
-        "slice(template, position + 1, width) AS template",
+def _windows(texts: DataFrame, positions: str, shapes: list[int], policy: MatchPolicy) -> DataFrame:
+    """Add ``position``, ``shape`` and ``hash`` for each shape at each of the positions where it fits."""
+    return (
+        texts.selectExpr("*", f"explode({positions}) AS position")
+        .selectExpr("*", f"explode(CAST(array({', '.join(map(str, shapes))}) AS array<int>)) AS shape")
+        .where(f"abs(shape) < shiftleft(1, greatest(least(size(tokens) - position, {policy.window}) + 1, 0))")
+        .withColumn("hash", F.expr(window_hash(policy.window)))
     )
 
 
 @keeps_only_result
-def _passage_windows(docs: DataFrame, item_windows: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """``(doc, origin, passage, position, hash, found)`` for the windows that an item has too.
+def _passage_windows(
+    texts: DataFrame, seeded: DataFrame, item_windows: DataFrame, reach: int, policy: MatchPolicy
+) -> DataFrame:
+    """The windows around seeds that an item has too, by passage. The others are dropped where they are made.
 
-    The other windows are dropped where they are made, at any size of benchmark.
+    Stock windows form passages of their own as well, which are the same in all documents with that phrase.
     """
-    known = materialize(item_windows.groupBy("hash").agg(F.min("needed").alias("needed")))
-    widths, longest_item = item_windows.selectExpr(
-        "sort_array(collect_set(width))", "coalesce(max(item_position + width), 0)"
-    ).first()
-
-    texts = with_template(docs.select(doc_key(), "text"))
-    windows = _windows(texts.withColumn("width", F.explode(F.lit(widths or [policy.window]))), policy.window)
-    likely = materialize(
-        thin(windows, known.select("hash")).selectExpr(
-            "hash", "doc", "position", "lower(array_join(slice(tokens, position + 1, width), ' ')) AS found", "width"
+    known = materialize(
+        item_windows.groupBy("hash", "shape").agg(
+            F.min("needed").alias("needed"), F.expr(f"count(DISTINCT class) > {STOCK_CLASSES} AS is_stock")
         )
     )
+    around = (f"int({edge} DIV {_BLOCK})" for edge in ("greatest(position - before, 0)", "(position + after)"))
+    blocks = seeded.selectExpr("doc", *around).toDF("doc", "first", "last").distinct()
+    blocks = blocks.selectExpr("doc", "explode(sequence(first, last)) AS block")
+    suspects = join_notes(texts, materialize(blocks.groupBy("doc").agg(F.collect_set("block").alias("blocks"))))
+
+    positions = f"flatten(transform(blocks, block -> sequence({_BLOCK} * block, {_BLOCK} * (block + 1) - 1)))"
+    windows = _windows(with_keys(suspects), positions, known.selectExpr("collect_set(shape)").first()[0], policy)
+    found = f"slice(tokens, position + 1, {shape_width()}) AS found"
+    likely = materialize(thin(windows, known.select("hash")).selectExpr("hash", "doc", "position", found))
     hits = salted_join(likely, known, ["hash"], ["doc"], "inner").distinct()
-    return _with_passages(hits, longest_item + policy.max_gap)
+    return _with_passages(hits.selectExpr("*", "explode(array_distinct(array(false, is_stock))) AS only_stock"), reach)
 
 
 def _with_passages(hits: DataFrame, reach: int) -> DataFrame:
@@ -210,70 +140,97 @@ def _with_passages(hits: DataFrame, reach: int) -> DataFrame:
 
     Positions then count from the passage's ``origin``. One that is too short for each of its items goes.
     """
-    in_order, of_passage = "OVER (PARTITION BY doc ORDER BY position)", "OVER (PARTITION BY doc, origin)"
-    halves = (f"bit_xor(xxhash64({half}, position - origin, hash, found)) {of_passage} AS h{half}" for half in (0, 1))
+    in_order = "OVER (PARTITION BY doc, only_stock ORDER BY position)"
+    whole = "OVER (PARTITION BY doc, only_stock, origin)"
+    halves = (f"bit_xor(xxhash64({n}, only_stock, position - origin, hash, found)) {whole} AS h{n}" for n in (0, 1))
     return (
         hits.selectExpr("*", f"if(position - lag(position) {in_order} <= {reach}, NULL, position) AS opening")
         .selectExpr("*", f"max(opening) {in_order} AS origin")
-        .selectExpr("*", *halves, f"max(position + width) {of_passage} - origin >= min(needed) {of_passage} AS is_long")
+        .selectExpr("*", *halves, f"max(position + size(found)) {whole} - origin >= min(needed) {whole} AS is_long")
         .where("is_long")
-        .selectExpr("doc", "origin", "struct(h0, h1) AS passage", "position - origin AS position", "hash", "found")
+        .withColumns({"passage": F.struct("h0", "h1"), "position": F.expr("position - origin")})
+        .select("doc", "origin", "passage", "position", "hash", "found", "is_stock", "only_stock")
     )
 
 
 @keeps_only_result
-def _judge_passages(hits: DataFrame, item_windows: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """``(passage, item_ids, longest)`` for the distinct passages with an occurrence that meets the policy."""
-    wordings = materialize(hits.select("passage", "position", "hash", "found").distinct())
-    pairs = salted_join(wordings, item_windows, ["hash"], ["passage"], "inner")
-    return (
-        _judge_occurrences(_occurrences(pairs.withColumn("found", F.split("found", " ")), policy.max_gap), policy)
-        .groupBy("passage")
-        .agg(
-            F.expr("collect_set(struct(item_id)).item_id AS item_ids"),  # at most the whole benchmark
-            F.expr("max(struct(matched_tokens, changed_slots)) AS longest"),
-        )
+def _judge_passages(hits: DataFrame, index: BenchmarkIndex, reach: int, policy: MatchPolicy) -> DataFrame:
+    """For each distinct ``passage``, the best occurrence that meets the policy at each ``start``."""
+    pairs = _pairs(materialize(hits.drop("doc", "origin").distinct()), index.windows, reach)
+    occurrences = materialize(_occurrences(pairs, policy.max_gap).where("size(covered) >= needed"))
+    judged = _judge_occurrences(salted_join(occurrences, index.classes, ["class"], ["passage"], "inner"), policy)
+    traced = salted_join(judged, index.wordings, ["class", "wording"], ["passage"]).withColumns(
+        {
+            "item_id": F.expr("if(copied IS NULL, item_id, copied.item_id)"),
+            "changed_slots": F.expr("if(copied IS NULL, changed_slots, 0)"),
+        }
     )
+    return _best_at(traced, "passage", "sum")
+
+
+def _pairs(wordings: DataFrame, item_windows: DataFrame, reach: int) -> DataFrame:
+    """The windows of passages beside those of classes.
+
+    In a passage that is not all stock, a stock window meets only the classes that another window nearby has met.
+    """
+    pairs = salted_join(wordings.where("NOT is_stock"), item_windows, ["hash"], ["passage"], "inner")
+    if wordings.where("is_stock").isEmpty():
+        return pairs
+    alone = salted_join(item_windows, wordings.where("only_stock"), ["hash"], ["class"], "inner")
+
+    beside = wordings.where("is_stock AND NOT only_stock").withColumn("stretch", F.expr(f"position DIV {reach}"))
+    near = f"explode(sequence(position DIV {reach} - 1, position DIV {reach} + 1)) AS stretch"
+    met = materialize(pairs.selectExpr("passage", "class", near).distinct())
+    stock = materialize(item_windows.join(beside.select("hash").distinct(), "hash", "left_semi"))
+    completing = salted_join(met, stock, ["class"], ["passage"], "inner").join(beside, ["passage", "hash", "stretch"])
+    return pairs.unionByName(alone).unionByName(completing.drop("stretch"))
 
 
 def _occurrences(pairs: DataFrame, max_gap: int) -> DataFrame:
-    """Gather the windows that put an item at nearly the same place, with the tokens they line up."""
-    aligned = """transform(template, (kind, i) -> named_struct(
-        'at', item_position + i, 'kind', kind, 'expected', lower(expected[i]), 'found', get(found, i)))"""
-    slots = "filter(aligned, token -> token.kind IN ('<num>', '<unit>', '<name>'))"
-    by_shift = "OVER (PARTITION BY passage, item ORDER BY shift)"
+    """Gather the windows that put a class at nearly the same place, with what they cover and find in its slots."""
+    fills = "transform(slots, slot -> struct(slot.place AS place, shape > 0 AS is_guess, found[slot.step] AS found))"
+    by_shift = "OVER (PARTITION BY passage, class ORDER BY shift)"
     return (
-        pairs.selectExpr("passage", "item", "needed", "position - item_position AS shift", f"{aligned} AS aligned")
-        .where("forall(aligned, token -> token.expected = token.found OR startswith(token.kind, '<'))")
+        pairs.selectExpr("*", "position - places[0] AS shift")
         .selectExpr("*", f"if(shift - lag(shift) {by_shift} > {max_gap}, 1, 0) AS jumps")
-        .selectExpr("*", f"sum(jumps) {by_shift} AS occurrence", "aligned.expected = aligned.found AS verbatim")
-        .groupBy("passage", "item", "needed", "occurrence")
+        .selectExpr("*", f"sum(jumps) {by_shift} AS occurrence")
+        .groupBy("passage", "class", "needed", "occurrence")
         .agg(
-            F.expr("array_distinct(flatten(collect_set(aligned.at))) AS covered"),
-            F.expr("array_distinct(flatten(collect_set(aligned.at) FILTER (WHERE verbatim))) AS covered_verbatim"),
-            F.expr(f"array_distinct(flatten(collect_set({slots}))) AS slots"),
+            F.expr("-min(struct(places[0], -position AS back)).back AS start"),
+            F.expr("array_distinct(flatten(collect_set(places))) AS covered"),
+            F.expr("array_distinct(flatten(collect_set(places) FILTER (WHERE shape < 0))) AS covered_verbatim"),
+            F.expr("aggregate(collect_set(hash) FILTER (WHERE shape < 0), 0L, (bits, own) -> bits ^ own) AS wording"),
+            F.expr(f"sort_array(flatten(collect_set({fills}))) AS fills"),
         )
     )
 
 
 def _judge_occurrences(occurrences: DataFrame, policy: MatchPolicy) -> DataFrame:
-    """A conflict is a value of the item that is replaced in two ways, or two of its names that become one."""
+    """A conflict is a variable that is filled in two ways, or two names that become one."""
 
     def surplus(slots: str, side: str) -> str:
-        bindings = f"array_distinct(transform({slots}, slot -> concat(slot.expected, ' ', slot.found)))"
+        bindings = f"array_distinct(transform({slots}, slot -> xxhash64(slot.item.variable, slot.found)))"
         return f"size({bindings}) - size(array_distinct({slots}.{side}))"
 
-    names = "filter(slots, slot -> slot.kind = '<name>')"
-    conflicts = f"{surplus('slots', 'expected')} + {surplus(names, 'found')}"
-    consistent = f"size(slots) - ({conflicts}) >= {policy.min_consistency} * size(slots)"
+    one_per_slot = "filter(fills, (fill, i) -> NOT fill.place <=> get(fills, i - 1).place)"
+    slots = f"transform({one_per_slot}, fill -> struct(variables[fill.place] AS item, fill.found AS found))"
+    changed = "filter(slots, slot -> slot.item.value <> slot.found)"
+    conflicts = f"{surplus('slots', 'item.variable')} + {surplus('filter(slots, slot -> slot.item.is_name)', 'found')}"
     return (
-        occurrences.withColumn("consistent", F.expr(consistent))
+        occurrences.selectExpr("*", f"explode(array({slots})) AS slots")
+        .withColumn("consistent", F.expr(f"size(slots) - ({conflicts}) >= {policy.min_consistency} * size(slots)"))
         .withColumn("matched_tokens", F.expr("size(if(consistent, covered, covered_verbatim))"))
+        .withColumn("changed_slots", F.expr(f"if(consistent, size({changed}), 0)"))
         .where("matched_tokens >= needed")
-        .selectExpr(
-            "passage",
-            "item.item_id",
-            "matched_tokens",
-            "size(filter(slots, slot -> consistent AND slot.expected <> slot.found)) AS changed_slots",
-        )
+        .select("passage", "start", "class", "wording", "item_id", "n_items", "matched_tokens", "changed_slots")
+    )
+
+
+def _best_at(occurrences: DataFrame, owner: str, combine_counts: str) -> DataFrame:
+    """One row per ``start`` in each ``owner``: the longest occurrence, then the least changed, then by item id."""
+    ranked = "struct(-matched_tokens, changed_slots, item_id IS NULL, item_id, class, matched_tokens)"
+    best = occurrences.groupBy(owner, "start").agg(
+        F.expr(f"{combine_counts}(n_items) AS n_items"), F.expr(f"min({ranked}) AS best")
     )
+    described = (f"best.{name}" for name in ("item_id", "class", "matched_tokens", "changed_slots"))
+    return best.select(owner, "start", "n_items", *described)

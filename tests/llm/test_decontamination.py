@@ -1,11 +1,16 @@
 """Benchmark items are found in every form that keeps the question, and in none that does not."""
 
+import random
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from forecourt.llm import decontamination
-from forecourt.llm.decontamination import contamination_report, decontaminate, with_template
-from forecourt.llm.queries import benchmark_contamination
+from forecourt.llm.benchmark_index import MatchPolicy, item_classes
+from forecourt.llm.decontamination import contamination_report, decontaminate
+from forecourt.llm.queries import benchmark_contamination, read_benchmark
+from forecourt.llm.templates import with_template
 from tests.llm.support import by_id, documents, prose
 from tests.support import frame, recorded_plans, settings, tuples
 
@@ -17,12 +22,27 @@ QUESTION = (
 ORIGINAL = QUESTION.format("Ann", 120, "km", "Omar", 35, "km", "Omar", "Omar", 10, "km", "Omar", "Ann")
 SHORT = "Name the largest known prime gap"
 FIGURES = "sum up 3 14 15 92 65 35 89 79 32 38 46 26 43 38 32 79"
+TRAIN = "A train travels {} km in {}. What is its average speed?"
+APPLES = "{0} has {2} and {1} has 7 more. If {0} gives {1} them all, what has {0} left to eat?"
 
 
 def benchmark(spark, *items):
     return frame(spark, "item_id bigint, text string", items).selectExpr("*", "1 AS hash", "2 AS tokens")
 
 
+@pytest.fixture
+def joined_rows(monkeypatch):
+    """How many pairs of windows each run judges."""
+    counted, gather = [], decontamination._occurrences
+
+    def count_and_gather(pairs, max_gap):
+        counted.append(pairs.count())
+        return gather(pairs, max_gap)
+
+    monkeypatch.setattr(decontamination, "_occurrences", count_and_gather)
+    return counted
+
+
 def test_templates_have_typed_slots(spark):
     texts = frame(spark, "text string", [("If Zoë pays $1,250.5 for 3 kg, what's the second DNA test? 五个",)])
     assert tuples(with_template(texts), "template") == [
@@ -41,20 +61,30 @@ def test_forms_of_an_item(spark, as_if_large, max_broadcast):
         "half of it": ORIGINAL[: len(ORIGINAL) // 2],
         "short item": f"{SHORT}!",
         "figures": FIGURES,
+        "title case": ORIGINAL.title(),
+        "one, spelled out": TRAIN.format(120, "one hour"),
+        "a number of two words": TRAIN.format("twenty-five", "2 hours"),
+        "a number with a space": TRAIN.format("1 500", "2 hours"),
+        "inner capitals": APPLES.format("DeShawn", "McKenzie", "5 apples"),
+        "other names in lower case": APPLES.format("bob", "lena", "5 apples").lower(),
+        "longer names and a singular": APPLES.format("Mary Ann", "Bo", "1 apple"),
     }
     clean = {
         "slots mixed up": QUESTION.format("Bo", 7, "miles", "Li", 2, "kg", "Eva", "Bo", 1, "hours", "Max", "Ida"),
         "a phrase of it": "and then goes on for another 35 km to the",
         "other figures": "sum up " + " ".join(map(str, range(100, 130))),
+        "little but a name": "who is Tom Reed",
         "too short an item": "yes or no",
     }
     cases = [*found.items(), *clean.items()]
     docs = documents(spark, ((n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, (_, text) in enumerate(cases)))
-    items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "yes or no"]))
+    questions = [TRAIN.format(120, "2 hours"), APPLES.format("Tom", "Sara", "5 apples"), "Who is Ada Quill?"]
+    items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "Yes or no?", *questions]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}), recorded_plans() as plans:
         report = by_id(contamination_report(docs, items))
     assert [name for n, (name, _) in enumerate(cases) if report[n]["contaminated"]] == list(found)
     assert (report[0]["changed_slots"], report[3]["changed_slots"], report[3]["item_ids"]) == (0, 12, [0])
+    assert [report[n]["short_item_ids"] for n in range(len(cases))] == [[]] * (len(cases) - 1) + [[3]]
     assert plans and not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
 
 
@@ -72,19 +102,79 @@ def test_items_far_apart_in_a_document_are_all_listed(spark):
 
 
 @pytest.mark.parametrize(("phrase_words", "n_items", "n_pairs"), [(12, 0, 0), (14, 200, 7 * 200)])
-def test_a_stock_phrase_is_judged_once_for_all_documents(spark, monkeypatch, phrase_words, n_items, n_pairs):
-    counted, gather = [], decontamination._occurrences
-
-    def count_and_gather(pairs, max_gap):
-        counted.append(pairs.count())
-        return gather(pairs, max_gap)
-
-    monkeypatch.setattr(decontamination, "_occurrences", count_and_gather)
+def test_a_stock_phrase_is_judged_once_for_all_documents(spark, joined_rows, phrase_words, n_items, n_pairs):
     phrase = prose(phrase_words, "phrase")
     items = benchmark(spark, *((n, f"{phrase} {prose(20, f'item {n}')}") for n in range(200)))
     docs = documents(spark, ((n, f"{prose(n % 40, n)} {phrase} {prose(10, -n - 1)}") for n in range(300)))
     assert tuples(contamination_report(docs, items), "n_items") == [(n_items,)] * 300
-    assert counted == [n_pairs]
+    assert joined_rows == [n_pairs]
+
+
+def test_copies_of_items_that_share_a_phrase_meet_only_their_own_item(spark, joined_rows):
+    items = {n: f"{prose(10, 'phrase')} {prose(4, f'item {n}')}" for n in range(200)}
+    report = contamination_report(documents(spark, items.items()), benchmark(spark, *items.items()))
+    assert tuples(report, "doc_id", "item_ids", "matched_tokens") == [(n, [n], 14) for n in items]
+    assert joined_rows == [7 * 200]
+
+
+def test_twice_the_items_and_documents_of_one_template_are_twice_the_work(spark, joined_rows):
+    def question(n):
+        return APPLES.format(f"X{prose(1, n)}", f"Y{prose(1, -n)}", f"{n + 10} apples")
+
+    for size in (100, 200):
+        items = benchmark(spark, *((n, question(n)) for n in range(size)))
+        docs = documents(spark, ((n, question(n)) for n in range(size // 2, size + size // 2)))
+        assert tuples(contamination_report(docs, items), "doc_id", "n_items", "item_ids", "changed_slots") == [
+            (n, size, [n], 0) if n < size else (n, size, [0], 6) for n in range(size // 2, size + size // 2)
+        ]
+    assert joined_rows[1] <= 2 * joined_rows[0] < 200 * 100
+    assert item_classes(items).select("class").distinct().count() == 1
+
+
+def test_random_fillings_against_a_pattern_with_back_references(spark):
+    values = {
+        "N": ["Tom", "DeShawn", "McKenzie", "Mary Ann", "Jean Luc Picard", "Zoë"],
+        "Q": ["3", "7.5", "1 500", "twenty-five", "one", "2 million", "one hundred and six", "3/4"],
+        "U": ["km", "miles", "hour", "kg"],
+    }
+    chance, blank = random.Random(4), re.compile(r"\{(\w)(\w)\}")
+
+    def form(n):
+        slots = chance.choices(["{Na}", "{Nb}", "{Qa}", "{Qb} {Ua}"], k=6)
+        return "if " + " ".join(f"{slot} {prose(chance.randint(3, 6), (n, at))}" for at, slot in enumerate(slots))
+
+    def filled(form, slips):
+        chosen = {kind: dict(zip("ab", chance.sample(own, 2))) for kind, own in values.items()}
+        return blank.sub(lambda m: chance.choice(values[m[1]]) if chance.random() < slips else chosen[m[1]][m[2]], form)
+
+    def holds(text, form):
+        seen = set()
+
+        def group(at):
+            name, is_new = at[1] + at[2], at[0] not in seen
+            seen.add(at[0])
+            return f"(?P<{name}>{'|'.join(map(re.escape, values[at[1]]))})" if is_new else f"(?P={name})"
+
+        found = re.search(blank.sub(group, form), text, re.IGNORECASE)
+        return bool(found) and found.groupdict().get("Na", 0) != found.groupdict().get("Nb", 1)
+
+    forms, texts = list(map(form, range(8))), []
+    for n in range(300):
+        copy = filled(chance.choice(forms), chance.choice([0, 0.3]))
+        copy = copy[:-1] if n % 10 == 0 else copy
+        texts.append(chance.choice([str, str.lower, str.upper, str.title])(f"{prose(n % 7, n)} {copy} {prose(3, -n)}"))
+    exactly = MatchPolicy(min_tokens=99, min_share=1, min_consistency=1)
+    items = benchmark(spark, *((n, filled(form, 0)) for n, form in enumerate(forms)))
+    expected = [(n, [item for item, form in enumerate(forms) if holds(text, form)]) for n, text in enumerate(texts)]
+    assert 100 < sum(bool(held) for _, held in expected) < 250
+    report = contamination_report(documents(spark, enumerate(texts)), items, exactly)
+    assert tuples(report, "doc_id", "item_ids") == expected
+
+
+def test_sample_items_are_found_with_every_word_capitalised(spark, data_dir):
+    items = read_benchmark(spark, data_dir)
+    report = contamination_report(items.selectExpr("item_id AS doc_id", "initcap(text) AS text"), items)
+    assert all(item_ids == [doc_id] for doc_id, item_ids in tuples(report, "doc_id", "item_ids"))
 
 
 def test_sample_documents_are_flagged_exactly_if_they_hold_an_item(spark, data_dir, sample_texts):
