@@ -25,12 +25,17 @@ _NODE = ["kind", "host"]
 
 
 @keeps_only_result
-def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, n_steps: int = 20) -> DataFrame:
-    """``(host, trust, distrust)`` for the hosts that either reaches, after ``n_steps`` of power iteration.
+def propagate(
+    edges: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_steps: int = 1_000
+) -> DataFrame:
+    """``(host, trust, distrust)`` for the hosts that either reaches, by power iteration.
 
     ``edges`` has one ``(source, target, weight)`` per pair of hosts, and ``seeds`` one ``(host, trusted)``
     per host. Each seed puts in a score of 1, of which every host keeps ``1 - damping`` and passes on
     the rest. Scores are not divided by the number of seeds, so they mean the same on any size of graph.
+
+    The iteration ends when all scores together are within ``tolerance`` of their limit. If that takes
+    more than ``max_steps``, it raises ``ArithmeticError``.
     """
     flows = materialize(edges).selectExpr(
         "stack(2, 'trust', source, target, 'distrust', target, source) AS (kind, host, receiver)", "weight"
@@ -51,18 +56,34 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, n_steps
     scores = restart = materialize(
         seeds.selectExpr("if(trusted, 'trust', 'distrust') AS kind", "host", f"{1 - damping}D AS score")
     )
+
+    def step(scores: DataFrame) -> DataFrame:
+        sent = routes.join(scores.hint("merge"), _NODE)
+        if hub_routes is not None:
+            sent = sent.union(hub_routes.join(F.broadcast(scores.join(hubs, _NODE, "left_semi")), _NODE))
+        received = sent.selectExpr("kind", "receiver AS host", f"{damping}D * score * share AS score")
+        return received.union(restart).groupBy(*_NODE).agg(F.sum("score").alias("score"))
+
+    # Scores only grow, and in each step by at most ``damping`` times as much as in the one before.
+    stride = 1 if hub_routes is not None else STEPS_BETWEEN_WRITES
+    decay, total, n_steps = damping**stride, _total(scores), 0
+    outstanding = 0 if senders.isEmpty() else total * damping / (1 - damping)
     try:
-        for step in range(1, n_steps + 1):
-            sent = routes.join(scores.hint("merge"), _NODE)
-            if hub_routes is not None:
-                sent = sent.union(hub_routes.join(F.broadcast(scores.join(hubs, _NODE, "left_semi")), _NODE))
-            received = sent.selectExpr("kind", "receiver AS host", f"{damping}D * score * share AS score")
-            scores = received.union(restart).groupBy(*_NODE).agg(F.sum("score").alias("score"))
-            if hub_routes is not None or step % STEPS_BETWEEN_WRITES == 0 or step == n_steps:
-                scores = materialize(scores)
+        while outstanding > tolerance:
+            if (n_steps := n_steps + stride) > max_steps:
+                raise ArithmeticError(f"a score of {outstanding:.3g} may be left to pass on after {max_steps} steps")
+            for _ in range(stride):
+                scores = step(scores)
+            scores, before = materialize(scores), total
+            total = _total(scores)
+            outstanding = decay * min(outstanding, (total - before) / (1 - decay))
     finally:
         routes.unpersist()
     # Rounding hides the order in which the sums were added up, so that reruns agree.
     return scores.groupBy("host").agg(
         *(F.expr(f"round(sum(if(kind = '{kind}', score, 0)), 9) AS {kind}") for kind in ("trust", "distrust"))
     )
+
+
+def _total(scores: DataFrame) -> float:
+    return scores.selectExpr("coalesce(sum(score), 0D)").first()[0]

@@ -1,7 +1,8 @@
 """Allowing and blocking pages by URL: by rule where one fits, and otherwise by the host's place in the link graph.
 
 A host most of whose pages the rules allow is a trusted seed, and one most of whose pages they block
-is a blocked seed. Everything here is built-in Spark SQL.
+is a blocked seed. In the graph a host goes by its *site*: its name without a user, a port or a final dot.
+Everything here is built-in Spark SQL.
 """
 
 from __future__ import annotations
@@ -12,20 +13,17 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.html import link_attribute, link_tags
 from forecourt.functions.literals import json_literal, text_literal
 from forecourt.llm.link_graph import propagate
-from forecourt.operators.skew import salted_join
+from forecourt.operators.skew import salted_join, with_group_summary
 from forecourt.sources.scratch import materialize
 
-# A shorter article is too likely to be a stock message that unrelated sites have in common.
-MIN_REPUBLISHED_CHARS = 200
-
 _URL_PARTS = text_literal(r"://([^/?#]*)([^?#]*)")
-# The host in an absolute or scheme-relative link that is not marked as unendorsed.
-_LINKED_HOST = text_literal(
-    r"""(?i)<a(?![^<>]*\srel\s*=[^<>=]*\b(?:nofollow|sponsored|ugc)\b)"""
-    r"""(?=\s)[^<>]*?\shref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s<>]+)"""
-)
+_LINKED_HOST = text_literal(r"^\s*(?i:https?:)?//([^/\\?#\s]+)")
+_UNENDORSED = text_literal(r"(?i)\b(?:nofollow|sponsored|ugc)\b")
+_AROUND_SITE = text_literal(r"^.*@|\.?(?::[0-9]*)?\z")
+_ARTICLE = text_literal(r"(?is)<article(?:\s[^<>]*+)?>(.*?)(?:</article|\z)")
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> DataFrame:
@@ -35,7 +33,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, min_distrust: float = 0.01, distrust_ratio: float = 2.0
+    pages: DataFrame, rules: DataFrame, min_distrust: float = 0.01, distrust_ratio: float = 2.0, mirrors: bool = False
 ) -> DataFrame:
     """For each row: ``(page_id, host, path, rule, verdict, trust, distrust)``, the verdict ``allow`` or ``block``.
 
@@ -45,25 +43,31 @@ def judge_urls(
     ``block``. Without a rule a page is blocked if its host's distrust reaches ``min_distrust`` and is
     more than ``distrust_ratio`` times its trust; so a host that nothing is known about is allowed.
 
-    A null URL, or one without ``://``, has an empty host and path and no place in the graph. Null HTML
-    has no links. A rule without a host or verdict is ignored, and a null path fits every path. Repeated
-    rows each count and each get a row. Other columns are ignored; an empty table gives an empty result.
+    The graph has the links that a reader could follow and that are not marked as unendorsed. With ``mirrors``,
+    a page also points to the first page with the same articles. That catches copies of blocked sites, but
+    where articles are widely syndicated it spreads distrust to most hosts.
+
+    A null URL, or one without ``://``, has an empty host and path and no place in the graph. Null or empty
+    HTML has no links, and a very long page is read whole. A rule without a host or verdict is ignored, and a
+    null path fits every path. Repeated rows each count and each get a row. Other columns are ignored; an
+    empty table gives an empty result.
     """
-    parsed = materialize(parse_pages(pages))
+    parsed = materialize(parse_pages(pages).drop(*([] if mirrors else ["articles"])))
     rules_by_host = materialize(_rules_by_host(parsed.select("host").distinct(), rules))
     ruled = materialize(
-        salted_join(parsed.select("page_id", "host", "path"), rules_by_host, ["host"], ["page_id", "path"])
+        salted_join(parsed.select("page_id", "host", "site", "path"), rules_by_host, ["host"], ["page_id", "path"])
         .selectExpr("*", "get(filter(rules, rule -> startswith(path, rule.path)), 0) AS best")
-        .selectExpr("page_id", "host", "path", "best.host || best.path AS rule", "best.verdict")
+        .selectExpr("page_id", "host", "site", "path", "best.host || best.path AS rule", "best.verdict")
     )
     seeds = (
-        ruled.where("host <> ''")
-        .groupBy("host")
+        ruled.where("site <> ''")
+        .groupBy("site")
         .agg(*(F.expr(f"2 * count_if(verdict = '{kind}') > count(*) AS {kind}") for kind in ("allow", "block")))
         .where("allow OR block")
-        .selectExpr("host", "allow AS trusted")
+        .selectExpr("site AS host", "allow AS trusted")
     )
-    scored = salted_join(ruled, propagate(host_edges(parsed), seeds), ["host"], ["page_id", "path"])
+    scores = propagate(host_edges(parsed, mirrors), seeds).withColumnRenamed("host", "site")
+    scored = salted_join(ruled, scores, ["site"], ["page_id", "path"])
     suspect = f"distrust >= {min_distrust} AND distrust > {distrust_ratio} * trust"
     return (
         scored.fillna(0.0, ["trust", "distrust"])
@@ -73,36 +77,33 @@ def judge_urls(
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """``(page_id, host, path, linked_hosts, article)``, the last a hash of the page's ``<article>`` if it has one."""
-    body = "substring_index(substring_index(html, '</article>', 1), '<article', -1)"
+    """``(page_id, host, path, linked_hosts, articles, site)``. ``articles`` is a hash of all that the page has."""
     host, path = (f"coalesce(regexp_extract(url, {_URL_PARTS}, {group}), '')" for group in (1, 2))
+    endorsed = f"filter({link_tags('html')}, link -> {link_attribute('link', 'rel')} NOT RLIKE {_UNENDORSED})"
+    target = _site(_lower(f"regexp_extract({link_attribute('link', 'href')}, {_LINKED_HOST}, 1)"))
+    has_articles = F.col("articles").rlike(r"\S")
     return pages.selectExpr(
         "page_id",
         f"{_lower(host)} AS host",
         f"{path} AS path",
-        f"array_distinct(transform(regexp_extract_all(html, {_LINKED_HOST}), to -> {_lower('to')})) AS linked_hosts",
-        f"if(contains(html, '</article>'), {body}, NULL) AS article",
-    ).withColumn("article", F.when(F.length("article") >= MIN_REPUBLISHED_CHARS, F.xxhash64("article")))
+        f"array_remove(array_distinct(transform({endorsed}, link -> {target})), '') AS linked_hosts",
+        f"array_join(regexp_extract_all(html, {_ARTICLE}), '') AS articles",
+    ).withColumns({"articles": F.when(has_articles, F.xxhash64("articles")), "site": F.expr(_site("host"))})
 
 
-def host_edges(parsed: DataFrame) -> DataFrame:
-    """``(source, target, weight)``: how many pages of one host point to another.
+def host_edges(parsed: DataFrame, mirrors: bool = False) -> DataFrame:
+    """``(source, target, weight)``: how many pages of one site point to another."""
+    pointers = parsed.selectExpr("site AS source", "explode(linked_hosts) AS target")
+    if mirrors:
+        published = parsed.where("articles IS NOT NULL AND site <> ''").select("articles", "page_id", "site")
+        origin = "min(struct(page_id IS NULL, page_id, site)).site AS origin", "count(*) AS n_pages"
+        republished = with_group_summary(published, ["articles"], ["page_id"], *origin, having="n_pages > 1")
+        pointers = pointers.union(republished.select("site", "origin"))
+    return pointers.where("source NOT IN ('', target)").groupBy("source", "target").agg(F.count("*").alias("weight"))
 
-    A page points to the hosts that it links to. One that republishes an article also points to the
-    host of the first page with that article, since a mirror rarely links to what it copies.
-    """
-    articles = parsed.where("article IS NOT NULL AND host <> ''").select("article", "page_id", "host")
-    origins = articles.groupBy("article").agg(
-        F.expr("min(struct(page_id IS NULL, page_id, host)).host AS target"), F.count("*").alias("n_pages")
-    )
-    republished = salted_join(articles, materialize(origins.where("n_pages > 1")), ["article"], ["page_id"], "inner")
-    return (
-        parsed.selectExpr("host AS source", "explode(linked_hosts) AS target")
-        .union(republished.select("host", "target"))
-        .where("source NOT IN ('', target)")
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
-    )
+
+def _site(host: str) -> str:
+    return f"regexp_replace({host}, {_AROUND_SITE}, '')"
 
 
 def _lower(text: str) -> str:

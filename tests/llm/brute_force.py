@@ -9,6 +9,9 @@ import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
+from urllib.parse import urlsplit
+
+import numpy as np
 
 
 def words(text: str | None) -> list[str]:
@@ -108,7 +111,7 @@ def importance_draw(texts: dict[int, str | None], target: list[str | None], perc
     own = {doc_id: buckets(text) for doc_id, text in texts.items()}
     s, t = (Counter(bucket for found in side for bucket in found) for side in (own.values(), map(buckets, target)))
     s_total, t_total = s.total() + 10_000, t.total() + 10_000
-    gains = {bucket: math.floor(1000 * math.log((t[bucket] + 1) * s_total / ((s[bucket] + 1) * t_total))) for bucket in s}
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * s_total / ((s[b] + 1) * t_total))) for b in s}
     weights = {doc_id: sum(map(gains.get, found)) for doc_id, found in own.items()}
     chances = {doc_id: (int(sha256(f"42:{doc_id}")[:8], 16) + 0.5) / 2**32 for doc_id in texts}
     scores = {doc_id: weights[doc_id] + math.floor(-1000 * math.log(-math.log(chances[doc_id]))) for doc_id in texts}
@@ -138,3 +141,30 @@ def k_means(vectors: dict[int, list[float]], n_clusters: int = 8, rounds: int =
     for distance, number in nearest.values():
         inertias[number] += distance
     return {vec_id: (n, far, inertias[n], inertias.total(), centroids[n]) for vec_id, (far, n) in nearest.items()}
+
+
+def link_scores(weights: dict[tuple[str, str], int], seeds: dict[str, bool], damping: float = 0.85) -> dict[str, tuple]:
+    """Each host's ``(trust, distrust)``, as the solution of their linear equations."""
+    hosts = sorted({*seeds, *(host for pair in weights for host in pair)})
+    links, solutions = np.array([[weights.get((a, b), 0) for b in hosts] for a in hosts]), []
+    for trusted, matrix in (True, links), (False, links.T):
+        passed_on = damping * matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1)
+        put_in = [(1 - damping) * (seeds.get(host) == trusted) for host in hosts]
+        solutions.append(np.linalg.solve(np.eye(len(hosts)) - passed_on.T, put_in))
+    return dict(zip(hosts, zip(*solutions)))
+
+
+def url_verdicts(web: list[tuple[str, list[str]]], rules: list[tuple[str, str, str]]) -> list[tuple]:
+    """The ``(rule, verdict)`` of each page, given its URL and the hosts that it links to."""
+    urls, ruled = [urlsplit(url) for url, _ in web], []
+    for url in urls:
+        fitting = [rule for rule in rules if f".{url.netloc}".endswith(f".{rule[1]}") and url.path.startswith(rule[2])]
+        verdict, host, path = max(fitting, key=lambda rule: len(rule[1] + rule[2]), default=(None, "", ""))
+        ruled.append((host + path or None, verdict))
+    n_pages = Counter(url.hostname for url in urls)
+    votes = Counter((url.hostname, verdict) for url, (_, verdict) in zip(urls, ruled) if verdict)
+    seeds = {host: verdict == "allow" for (host, verdict), n in votes.items() if 2 * n > n_pages[host]}
+    scores = link_scores(Counter((url.hostname, to) for url, (_, linked) in zip(urls, web) for to in linked), seeds)
+    suspects = {host for host, (trust, distrust) in scores.items() if distrust >= 0.01 and distrust > 2 * trust}
+    by_graph = ["block" if url.hostname in suspects else "allow" for url in urls]
+    return [(rule, verdict or other) for (rule, verdict), other in zip(ruled, by_graph)]

@@ -1,4 +1,6 @@
-"""Rules against their SQL, and trust and distrust against dense power iteration."""
+"""Rules against their SQL, and trust and distrust against solving their equations directly."""
+
+import random
 
 import numpy as np
 import pytest
@@ -6,6 +8,7 @@ import pytest
 from forecourt.llm import link_graph
 from forecourt.llm.queries import URL_RULES, stated_sql, url_verdicts
 from forecourt.llm.url_filter import judge_urls, parse_pages, rule_table
+from tests.llm import brute_force
 from tests.llm.support import by_id, pages, prose
 from tests.support import assert_same_rows, frame, recorded_plans, run_in_duckdb, tuples
 
@@ -14,31 +17,43 @@ def links(*hosts):
     return "".join(f'<a href="https://{host}/page">link</a>' for host in hosts)
 
 
-def test_scores_equal_dense_power_iteration_when_a_hub_is_split(spark, as_if_large, monkeypatch):
+def propagated(spark, weights, seeds, **options):
+    edges = frame(spark, "source string, target string, weight bigint", ((*pair, n) for pair, n in weights.items()))
+    return by_id(link_graph.propagate(edges, frame(spark, "host string, trusted boolean", seeds.items()), **options))
+
+
+def assert_solves_the_equations(scores, weights, seeds, damping=0.85):
+    for host, expected in brute_force.link_scores(weights, seeds, damping).items():
+        found = [scores.get(host, {}).get(kind, 0) for kind in ("trust", "distrust")]
+        assert found == pytest.approx(expected, abs=1e-6)
+
+
+def test_scores_solve_their_equations_when_a_hub_is_split(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(link_graph, "HUB_EDGES", 5)
     chance = np.random.default_rng(6)
-    weights = chance.integers(1, 4, (40, 40)) * (chance.random((40, 40)) < 0.04)
-    weights[0], weights[:, 1] = 1, 2
-    np.fill_diagonal(weights, 0)
-    edges = [(str(a), str(b), int(weights[a, b])) for a, b in zip(*weights.nonzero())]
-    seeds = {0: True, 5: True, 1: False, 9: False}
-    scores = by_id(
-        link_graph.propagate(
-            frame(spark, "source string, target string, weight bigint", edges),
-            frame(spark, "host string, trusted boolean", ((str(host), trusted) for host, trusted in seeds.items())),
-            n_steps=7,
-        )
-    )
-    for kind, matrix in ("trust", weights), ("distrust", weights.T):
-        expected = restart = 0.15 * np.array([seeds.get(host) == (kind == "trust") for host in range(40)])
-        for _ in range(7):
-            expected = restart + 0.85 * expected @ (matrix / np.maximum(matrix.sum(axis=1, keepdims=True), 1))
-        assert [scores[str(host)][kind] for host in range(40)] == pytest.approx(expected, abs=1e-8)
+    matrix = chance.integers(1, 4, (40, 40)) * (chance.random((40, 40)) < 0.04)
+    matrix[0], matrix[:, 1] = 1, 2
+    np.fill_diagonal(matrix, 0)
+    weights = {(str(a), str(b)): int(matrix[a, b]) for a, b in zip(*matrix.nonzero())}
+    seeds = {"0": True, "5": True, "1": False, "9": False}
+    assert_solves_the_equations(propagated(spark, weights, seeds, damping=0.2), weights, seeds, 0.2)
+
+
+def test_scores_go_round_cycles_and_down_a_long_chain(spark):
+    weights = {(str(n), str(n + 1)): 1 for n in range(40)} | {("40", "38"): 1, ("3", "0"): 1}
+    seeds = {"0": True, "39": False}
+    scores = propagated(spark, weights, seeds)
+    assert_solves_the_equations(scores, weights, seeds)
+    assert scores["40"]["trust"] > 1e-4
+    with pytest.raises(ArithmeticError, match="after 10 steps"):
+        propagated(spark, weights, seeds, max_steps=10)
 
 
 def test_only_endorsed_links_to_hosts_count(spark):
     html = """<A class=x HREF = 'HTTP://One.org?q'> <a href=//two.org> <a href="/own"> <abbr href="//no.org">
-        <a rel="ugc nofollow" href="//no.org"> <a href="//no.org" rel=nofollow> <a data-href="//no.org">"""
+        <a rel="ugc nofollow" href="//no.org"> <a href="//no.org" rel=nofollow> <a data-href="//no.org">
+        <!-- <a href="//no.org"> --> <script>"<a href='//no.org'>"</script> <img alt="<a href=//no.org>">
+        <a title="1 > 0" href="https://user@one.org.:443/"> <a href="/out?to=http://no.org">"""
     assert tuples(parse_pages(pages(spark, [(1, None, html * 2)])), "linked_hosts") == [(["one.org", "two.org"],)]
 
 
@@ -61,11 +76,27 @@ def test_rules_come_first_then_the_graph_and_odd_rows_have_results(spark):
     ]
     numbered = [(None, cases[3]), (0, cases[0]), *enumerate(cases)]
     with recorded_plans() as plans:
-        judged = judge_urls(pages(spark, ((n, *case[:2]) for n, case in numbered)), rule_table(spark, URL_RULES * 2))
+        given = pages(spark, ((n, *case[:2]) for n, case in numbered))
+        judged = judge_urls(given, rule_table(spark, URL_RULES * 2), mirrors=True)
         assert tuples(judged, "page_id", "host", "path", "rule", "verdict") == [(n, *case[2:]) for n, case in numbered]
     assert plans and not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
 
 
+def test_verdicts_of_a_random_web_equal_those_worked_out_directly(spark):
+    chance, article = random.Random(3), f"<article>{prose(50, 1)}</article>"
+    sites = [f"site{n}.{chance.choice(['com', 'net', 'org', 'org'])}" for n in range(40)]
+    web = []
+    for _ in range(90):
+        at = chance.randrange(40)
+        url = f"http://{sites[at]}{chance.choice(['', '', ':80'])}/{chance.choice(['es', 'fr', 'en'])}/1"
+        web.append((url, chance.sample(sites[at // 8 * 8 + 8 :], chance.randrange(3)) if at < 32 else []))
+    rows = [(n, url, article + links(*(f"{to}:443" for to in linked))) for n, (url, linked) in enumerate(web)]
+    expected = brute_force.url_verdicts(web, URL_RULES)
+    assert {(None, "block"), (None, "allow")} < set(expected)
+    judged = judge_urls(pages(spark, rows), rule_table(spark, URL_RULES))
+    assert [row[1:] for row in tuples(judged, "page_id", "rule", "verdict")] == expected
+
+
 def test_sample_rules_equal_their_sql(spark, data_dir):
     expected = run_in_duckdb(stated_sql("url_rule_matches"), data_dir)
     assert_same_rows(url_verdicts(spark, data_dir).select(expected.column_names).toArrow(), expected)
