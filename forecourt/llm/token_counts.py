@@ -1,18 +1,17 @@
 """Token counts that follow edits without encoding a document again.
 
-A byte-level BPE tokenizer first cuts a text into pre-tokens, and no pre-token runs from a word into
-the white space after it. A text can therefore be cut at such places into *leaves*, each a run of
-whole pre-tokens, whose counts add up to the text's count. Segment trees over the leaves find the
-ones that an edit touches and carry their new counts up to the root. The trees are a column that
-can be stored beside the text for the next round of edits.
+A byte-level BPE tokenizer first cuts a text into pre-tokens, and certain pairs of characters, such as
+a letter and a comma, always have such a cut between them. A text can therefore be divided there into
+*leaves*, each a run of whole pre-tokens, whose counts add up to the text's count. Segment trees over the
+leaves find the ones that an edit touches and carry their new counts up to the root. The trees are a
+column that is stored beside the text for later edits, with a digest of that text and the vocabulary.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import accumulate, pairwise, zip_longest
 from operator import add
@@ -23,24 +22,22 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from forecourt.llm.batches import Columns, map_batches
 
 EDITS_TYPE = "array<struct<start: bigint, length: bigint, replacement: string>>"
-TREE_TYPE = "struct<chars: array<int>, tokens: array<int>>"
+TREE_TYPE = "struct<chars: array<int>, tokens: array<int>, digest: binary>"
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
 # How byte-level BPE vocabularies expect a text to be cut before merging.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A leaf starts with this many words, and edits may double it before it is split.
-LEAF_WORDS = 48
+# A character that ends its pre-token whatever comes before, given the one that follows.
+_LAST_OF_PRE_TOKEN = regex.compile(r"\S(?=\s)|\p{L}(?=\P{L})|\p{N}(?=\P{N})|[^\s\p{L}\p{N}'](?=[\p{L}\p{N}])")
 
-# Unicode's white space, which is what the tokenizer means by it. Python's has four more characters.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_NEW_LEAF, _GROWN_LEAF = (
-    re.compile(rf"(?:[{_SPACE}]*+[^{_SPACE}]++){{1,{n_words}}}|[{_SPACE}]+") for n_words in (LEAF_WORDS, 2 * LEAF_WORDS)
-)
+# A leaf starts with about this many characters, and edits may double it before it is split.
+LEAF_CHARS = 300
 
 # The tokenizer's own pattern matcher runs out of stack on far longer runs of one kind of character.
 _LONG_LEAF_CHARS = 50_000
@@ -49,19 +46,22 @@ _LONG_LEAF_CHARS = 50_000
 def count_tokens(
     docs: DataFrame, edits_col: str | None = None, tree_col: str | None = None, vocabulary: str | None = None
 ) -> DataFrame:
-    """For each row: ``(doc_id, n_tokens_before, n_edits, reencoded_chars, n_tokens, text, token_tree)``.
+    """For each row: ``(doc_id, n_tokens_before, n_edits, reencoded_chars, n_tokens, text, token_tree, reused)``.
 
     ``edits_col`` names a column of ``EDITS_TYPE``. Edits are applied in order, each to the text that
     the one before left, with places in code points from 0. ``tree_col`` names the ``token_tree`` that
-    an earlier call gave for the same text and vocabulary; without one the text is encoded once.
+    an earlier call gave; unless that is ``reused``, the whole text is encoded once before its edits.
     ``vocabulary`` is a file of token ranks, by default the one in the folder ``$TOKENIZER_DIR``.
     The strings of special tokens are ordinary text.
 
     A null text counts as empty and stays null unless it is edited. Null edits and those without a
     start are skipped; a null length or replacement is none, and places outside the text move to its
-    ends. A tree that is null or does not fit the text's length is built anew. Rows are independent,
-    so repeated ones each get a row. Other columns are ignored; an empty table gives an empty result.
+    ends. A tree that is null, or was made for another text or vocabulary, is built anew. A very long text
+    is counted whole. Rows are independent, so repeated ones each get a row and nothing can tie. Other
+    columns are ignored; an empty table gives an empty result.
     """
+    if not (vocabulary or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"pass a vocabulary file, or set TOKENIZER_DIR to the folder that has {DEFAULT_VOCABULARY}")
     ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes()
     rows = docs.select(
         F.col("doc_id").cast("bigint"),
@@ -70,30 +70,36 @@ def count_tokens(
         (F.col(tree_col) if tree_col else F.lit(None)).cast(TREE_TYPE).alias("tree"),
     )
     counts = "n_tokens_before bigint, n_edits bigint, reencoded_chars bigint, n_tokens bigint"
-    return map_batches(rows, partial(_count, ranks), f"doc_id bigint, {counts}, text string, token_tree {TREE_TYPE}")
+    schema = f"doc_id bigint, {counts}, text string, token_tree {TREE_TYPE}, reused boolean"
+    return map_batches(rows, partial(_count, ranks, xxh3_64_intdigest(ranks)), schema)
 
 
 class TokenTree:
     """A text as ``leaves``, with the sums of their ``chars`` and ``tokens`` in two segment trees.
 
     Node 1 is the root, node ``n`` has the children ``2n`` and ``2n + 1``, and the second half of each
-    list holds the leaves. Spare leaves are empty.
+    list holds the leaves. Spare leaves are empty. ``vocabulary`` is a hash of what ``count`` counts with.
     """
 
-    def __init__(self, text: str, count: Callable[[str], int], saved: dict | None = None):
-        self._count = count
-        if saved and saved["chars"] and saved["tokens"] and saved["chars"][1:2] == [len(text)]:
+    def __init__(self, text: str, count: Callable[[str], int], saved: dict | None = None, vocabulary: int = 0):
+        self._count, self._vocabulary = count, vocabulary
+        self.reused = bool(saved) and saved["digest"] == xxh3_128_digest(text.encode(), vocabulary)
+        if self.reused:
             self.chars, self.tokens = saved["chars"], saved["tokens"]
             cuts = accumulate(self.chars[len(self.chars) // 2 :], initial=0)
             self.leaves = [text[start:end] for start, end in pairwise(cuts)]
         else:
-            leaves = _NEW_LEAF.findall(text)
+            leaves = list(_leaves(text, LEAF_CHARS))
             self._plant(leaves, list(map(count, leaves)))
 
     @property
     def n_tokens(self) -> int:
         return self.tokens[1]
 
+    def save(self) -> dict:
+        digest = xxh3_128_digest("".join(self.leaves).encode(), self._vocabulary)
+        return {"chars": self.chars, "tokens": self.tokens, "digest": digest}
+
     def edit(self, start: int, length: int, replacement: str) -> int:
         """Replace ``length`` characters at ``start``, and return how many characters had to be encoded."""
         start = min(max(start, 0), self.chars[1])
@@ -104,13 +110,13 @@ class TokenTree:
         old = "".join(self.leaves[first : last + 1])
         region = old[: start - offset] + replacement + old[end - offset :]
 
-        leaves = _GROWN_LEAF.findall(region)
+        leaves = list(_leaves(region, 2 * LEAF_CHARS))
         if len(leaves) <= last + 1 - first:
             for slot, leaf in zip_longest(range(first, last + 1), leaves, fillvalue=""):
                 self._set(slot, leaf)
         else:
             counted = list(zip(self.leaves, self.tokens[len(self.leaves) :]))
-            counted[first : last + 1] = [(leaf, self._count(leaf)) for leaf in _NEW_LEAF.findall(region)]
+            counted[first : last + 1] = [(leaf, self._count(leaf)) for leaf in _leaves(region, LEAF_CHARS)]
             self._plant([leaf for leaf, _ in counted if leaf], [n for leaf, n in counted if leaf])
         return len(region)
 
@@ -137,6 +143,14 @@ class TokenTree:
             node //= 2
 
 
+def _leaves(text: str, n_chars: int) -> Iterator[str]:
+    start = 0
+    while start < len(text):
+        end = last.end() if (last := _LAST_OF_PRE_TOKEN.search(text, start + n_chars - 1)) else len(text)
+        yield text[start:end]
+        start = end
+
+
 def _subtree_sums(level: list[int]) -> list[int]:
     nodes = level
     while len(level) > 1:
@@ -162,10 +176,10 @@ def token_counter(rank_file: bytes) -> Callable[[str], int]:
     return count
 
 
-def _count(rank_file: bytes, batch: pa.RecordBatch) -> Columns:
+def _count(rank_file: bytes, vocabulary: int, batch: pa.RecordBatch) -> Columns:
     count, results = token_counter(rank_file), []
     for row in batch.to_pylist():
-        tree = TokenTree(row["text"] or "", count, row["tree"])
+        tree = TokenTree(row["text"] or "", count, row["tree"], vocabulary)
         edits = [edit for edit in row["edits"] or [] if edit and edit["start"] is not None]
         results.append(
             {
@@ -175,7 +189,8 @@ def _count(rank_file: bytes, batch: pa.RecordBatch) -> Columns:
                 "reencoded_chars": sum(tree.edit(e["start"], e["length"] or 0, e["replacement"] or "") for e in edits),
                 "n_tokens": tree.n_tokens,
                 "text": "".join(tree.leaves) if edits else row["text"],
-                "token_tree": {"chars": tree.chars, "tokens": tree.tokens},
+                "token_tree": tree.save(),
+                "reused": tree.reused,
             }
         )
     return results
