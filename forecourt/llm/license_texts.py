@@ -4,14 +4,21 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
 def _creative_commons(*kinds: str) -> list[str]:
-    return [f"CC-{kind}-{version}" for kind in kinds for version in ("2.0", "2.5", "3.0", "4.0")]
+    return [f"CC-{kind}{version}" for kind in kinds for version in ("-2.0", "-2.5", "-3.0", "-4.0", "")]
 
 
-# From the least to the most restrictive.
+# The terms of a notice whose wording of rights or conditions was changed.
+MODIFIED = "modified"
+
+# From the least to the most restrictive. An identifier without its version stands for one that is not known.
 TERMS = {
     "public_domain": ["CC0-1.0", "Unlicense"],
     "permissive": ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", *_creative_commons("BY"), "ISC", "MIT"],
-    "copyleft": ["AGPL-3.0", *_creative_commons("BY-SA"), "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"],
+    "copyleft": [
+        *("AGPL-3.0", "AGPL", "GPL-2.0", "GPL-3.0", "GPL", "LGPL-2.1", "LGPL-3.0", "LGPL", "MPL-2.0", "MPL"),
+        *_creative_commons("BY-SA"),
+    ],
+    MODIFIED: [],
     "no_derivatives": _creative_commons("BY-ND"),
     "non_commercial": _creative_commons("BY-NC", "BY-NC-SA", "BY-NC-ND"),
     "proprietary": [ALL_RIGHTS_RESERVED],
@@ -24,7 +31,8 @@ _GNU = {
     "LGPL-3.0": ("GNU Lesser General Public License", "3"),
     "AGPL-3.0": ("GNU Affero General Public License", "3"),
 }
-_CC = [identifier for identifiers in TERMS.values() for identifier in identifiers if identifier.startswith("CC-")]
+_ANY_CC = [identifier for identifiers in TERMS.values() for identifier in identifiers if identifier.startswith("CC-")]
+_CC = [identifier for identifier in _ANY_CC if identifier[-1].isdigit()]
 _CC_WORDS = {
     "CC": "Creative Commons",
     "BY": "Attribution",
@@ -42,8 +50,10 @@ NAMES = {
     "ISC": "ISC License",
     "MIT": "MIT License",
     "MPL-2.0": "Mozilla Public License, version 2.0",
+    "MPL": "Mozilla Public License",
     **{identifier: f"{name}, version {version}" for identifier, (name, version) in _GNU.items()},
-    **{identifier: " ".join(_CC_WORDS.get(part, part) for part in identifier.split("-")) for identifier in _CC},
+    **{identifier.partition("-")[0]: name for identifier, (name, _) in _GNU.items()},
+    **{identifier: " ".join(_CC_WORDS.get(part, part) for part in identifier.split("-")) for identifier in _ANY_CC},
 }
 
 # What states terms without a sentence around it: a license's address, a credit line's code, a reservation of rights.

@@ -12,6 +12,7 @@ import re
 from collections.abc import Iterator, Sequence
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -22,28 +23,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Columns, map_batches
-from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, MARKS, NAMES, NOTICES, TERMS
+from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, MARKS, MODIFIED, NAMES, NOTICES, TERMS
 
-# Every template has one of these cues at least every CONTEXT_CHARS characters.
+# Legal words. A block reaches at least CONTEXT_CHARS beyond them, and further if a template has wider gaps.
 CUES = r"licen[cs]|copyright|rights|permission|redistribut|warrant|liable|damage|domain|commons|unencumbered"
-SHORT_CUES = r"\b(?:[al]?gpl|mpl|bsd|apache|cc0|cc.by)"
+SHORT_CUES = r"\b(?:[al]?gpl|mpl|bsd|apache|cc0|cc.by|(?:under|terms|identifier)\W+(?:mit|isc)\b)"
 FOREIGN_CUES = "vorbehalten|reservados|réservés"
 CONTEXT_CHARS = 400
 
 # A statement has one of these words shortly before the license's name, and no denial.
 GRANTING_WORDS = {"under", "license", "licensed", "identifier", "terms"}
-DENYING_WORDS = {"not", "never", "longer"}
 LEAD_WORDS = 7
+# A denial reaches a name only within its sentence, and only across words of a statement, participles and adverbs.
+DENYING_WORDS = {"not", "never", "longer"}
+STATEMENT_WORDS = GRANTING_WORDS.union(
+    "a and available be been by conditions of subject the to yet".split(),
+    "apache gnu http licenses opensource org www".split(),  # of a license's address
+)
+# Names of one word that are also ordinary words or places.
+AMBIGUOUS_NAMES = {"mit", "isc"}
 # A name that only these words join to a finding is part of the same statement.
 JOINING_WORDS = {"or", "and", "the"}
 
+# What a notice calls its holders and its work. Other words in their place leave the terms as they are,
+PARTY_WORDS = set(
+    "the this copyright holder holders owner author authors contributors and or its program software file".split()
+)
+# unless they include one of these.
+CONDITION_WORDS = set("commercial noncommercial except excluding no not only provided unless without".split())
+
 # Spellings that make no difference.
 SAME_WORDS = {"licence": "license", "licenced": "licensed", "https": "http", "noderivs": "noderivatives"}
 
 _CUE = f"(?i){CUES}|{SHORT_CUES}|{FOREIGN_CUES}"
 _COMPOUND = r"(?i:(non|share|no)[-\s](commercial|alike|derivatives|derivs))\b"
 _WORD = re.compile(rf"{_COMPOUND}|[^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
-_FINDING = "struct<license: string, start: bigint, end: bigint, similarity: double, differences: array<string>>"
+# A stop, a blank line, or a new line that starts like a statement.
+_SENTENCE_END = re.compile(r"[.!?;]\W?\s|\n[^\w\n]*+(?:\n|[A-Z][a-z]*ed\b|License\b)")
+_FINDING = """struct<license: string, terms: string, start: bigint, end: bigint, similarity: double,
+    differences: array<string>>"""
+_TERMS_OF = {identifier: terms for terms, identifiers in TERMS.items() for identifier in identifiers}
 
 
 class Template(NamedTuple):
@@ -58,6 +77,13 @@ class Template(NamedTuple):
     stands_alone: bool = False
 
 
+class _Word(NamedTuple):
+    text: str
+    start: int
+    end: int
+    opens_sentence: bool
+
+
 class _Match(NamedTuple):
     n_agreeing: int
     first: int
@@ -65,6 +91,7 @@ class _Match(NamedTuple):
     similarity: float
     differences: list[str]
     license: str
+    terms: str | None
 
 
 TEMPLATES = (
@@ -80,28 +107,29 @@ def license_report(
 ) -> DataFrame:
     """For each row: ``(doc_id, license, terms, licenses, reworded, findings)``.
 
-    ``findings`` has, in text order, each license with its place in code points, its similarity to the
-    template and the exact differences in wording. Case and punctuation are ignored. ``license`` is the
-    one with the most restrictive ``terms``, or the first of those; "all rights reserved" counts only
+    ``findings`` has, in text order, each license with its terms, its place in code points, its similarity
+    to the template and the exact differences in wording. Case and punctuation are ignored. A notice has the
+    terms ``modified`` if it differs in more than spelling and the names of its holders and work. ``license``
+    is the one with the most restrictive ``terms``, or the first of those; "all rights reserved" counts only
     where no license is granted. Templates that fit equally well are decided by their order.
 
-    A null or empty text has no findings and a null license, like any text without one. Rows are
-    independent, so repeated ones each get a row. Other columns are ignored, and an empty table gives
-    an empty report.
+    A null or empty text has no findings and a null license, like any text without one, and a very long
+    one is scanned whole. Rows are independent, so repeated ones each get a row. Other columns are ignored,
+    and an empty table gives an empty report.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     scan = partial(_scan_batch, tuple(templates), min_similarity)
     found = map_batches(rows, scan, f"doc_id bigint, findings array<{_FINDING}>")
 
-    licenses = F.array_distinct("findings.license")
-    granted = F.array_remove(licenses, ALL_RIGHTS_RESERVED)
-    strictest = [F.get(F.array_intersect(granted, F.lit(group)), 0) for group in reversed(TERMS.values())]
-    return found.withColumn("license", F.coalesce(*strictest, F.get(granted, 0), F.get(licenses, 0))).select(
+    granted = f"filter(findings, finding -> finding.license <> '{ALL_RIGHTS_RESERVED}')"
+    strictest = [f"filter({granted}, finding -> finding.terms = '{terms}')" for terms in reversed(TERMS)]
+    deciding = f"coalesce({', '.join(f'get({findings}, 0)' for findings in [*strictest, granted, 'findings'])})"
+    return found.selectExpr("*", f"{deciding} AS deciding").selectExpr(
         "doc_id",
-        "license",
-        F.coalesce(*(F.when(F.col("license").isin(group), terms) for terms, group in TERMS.items())).alias("terms"),
-        licenses.alias("licenses"),
-        F.expr("exists(findings, finding -> finding.similarity < 1) AS reworded"),
+        "deciding.license",
+        "deciding.terms",
+        "array_distinct(findings.license) AS licenses",
+        "exists(findings, finding -> finding.similarity < 1) AS reworded",
         "findings",
     )
 
@@ -111,21 +139,27 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[Template], min_similarity: float):
         self.min_similarity = min_similarity
-        self.wordings = {template: [word for word, _ in _words(template.text)] for template in templates}
+        self.wordings = {template: [word.text for word in _words(template.text)] for template in templates}
         self.plain = _compressor(None)
         self.primed = {
             template: _compressor(f"licensed under the {' '.join(words)} " if template.is_name else " ".join(words))
             for template, words in self.wordings.items()
         }
+        # A template without any legal word is found by its longest word.
+        uncued = [template.text for template in templates if not re.search(_CUE, template.text)]
+        self.cue = "|".join([_CUE, *(max(re.findall(r"\w+", text), key=len) for text in uncued)])
+        cued = ([0, *(cue.start() for cue in re.finditer(self.cue, text)), len(text)] for _, text, *_ in templates)
+        widest_gap = max((end - start for places in cued for start, end in pairwise(places)), default=0)
+        self.context_chars = max(CONTEXT_CHARS, 3 * widest_gap // 2)
+        self.overlap_words = int(max(map(len, self.wordings.values()), default=0) / min_similarity) + 2 * LEAD_WORDS
 
     def scan(self, text: str) -> list[dict]:
         """The findings in a text. What is left of a block around a finding is a block again."""
-        findings, blocks = [], [(_words(text, start, end), False) for start, end in _candidate_blocks(text)]
+        findings, blocks = [], [(block, False) for block in self._candidate_blocks(text)]
         while blocks:
             block, after_finding = blocks.pop()
-            if block and (match := self._best_match([word for word, _ in block], after_finding)):
-                places = {"start": block[match.first][1][0], "end": block[match.end - 1][1][1]}
-                findings.append(match._asdict() | places)
+            if block and (match := self._best_match(block, after_finding)):
+                findings.append(match._asdict() | {"start": block[match.first].start, "end": block[match.end - 1].end})
                 blocks += (block[: match.first], after_finding), (block[match.end :], True)
         return _without_overlaps(findings)
 
@@ -136,29 +170,48 @@ class LicenseScanner:
         savings = [(alone - len(compressor.compress(block)), template) for template, compressor in self.primed.items()]
         return sorted(savings, key=lambda saving: -saving[0])
 
-    def _best_match(self, words: list[str], after_finding: bool) -> _Match | None:
+    def _candidate_blocks(self, text: str) -> Iterator[list[_Word]]:
+        """The stretches around cues. A long one is cut into blocks that overlap by more than any match is long."""
+        stretches: list[list[int]] = []
+        for cue in re.finditer(self.cue, text):
+            if not stretches or cue.start() - self.context_chars > stretches[-1][1]:
+                stretches.append([max(cue.start() - self.context_chars, 0), 0])
+            stretches[-1][1] = cue.end() + self.context_chars
+        for start, end in stretches:
+            words, stride = _words(text, start, end), 2 * self.overlap_words
+            for first in range(0, max(len(words) - stride, 1), stride):
+                yield words[first : first + 2 * stride]
+
+    def _best_match(self, block: list[_Word], after_finding: bool) -> _Match | None:
         """The best fit among the first template that is confirmed and those that save at least half as much."""
-        matches, least_saving, confirm_name = [], None, partial(self._confirm_name, after_finding=after_finding)
+        words, matches, least_saving = [word.text for word in block], [], None
         for saving, template in self.rank(words):
             if matches and saving < least_saving:
                 break
-            confirm = confirm_name if template.is_name else self._confirm_notice
-            if match := confirm(template, words):
+            if template.is_name:
+                match = self._confirm_name(template, block, words, after_finding)
+            else:
+                match = self._confirm_notice(template, words)
+            if match:
                 least_saving = least_saving if matches else saving // 2
                 matches.append(match)
         return max(matches, key=lambda match: match.n_agreeing, default=None)
 
-    def _confirm_name(self, template: Template, words: list[str], after_finding: bool) -> _Match | None:
-        name = self.wordings[template]
-        for first in (at for at, word in enumerate(words) if word == name[0]):
-            end, lead = first + len(name), words[max(first - LEAD_WORDS, 0) : first]
-            if words[first:end] != name or DENYING_WORDS.intersection(lead):
+    def _confirm_name(self, template: Template, block: list[_Word], words: list[str], follows: bool) -> _Match | None:
+        """``follows`` tells whether the block comes right after a finding."""
+        wording = self.wordings[template]
+        if wording[0] not in words:
+            return None
+        spellings = [wording, [*wording[:-1], "license", wording[-1]]] if wording[-1][0].isdigit() else [wording]
+        for first in (at for at, word in enumerate(words) if word == wording[0]):
+            name = next((name for name in spellings if words[first : first + len(name)] == name), None)
+            if not name or _is_denied(block, first):
                 continue
-            # A name of one word may be an ordinary word, so what grants it has to stand next to it.
-            is_granted = GRANTING_WORDS.intersection(lead if len(name) > 1 else lead[-1:])
-            is_listed = after_finding and first > 0 and JOINING_WORDS.issuperset(words[:first])
+            end, lead = first + len(name), words[max(first - LEAD_WORDS, 0) : first]
+            is_granted = GRANTING_WORDS.intersection(lead[-1:] if AMBIGUOUS_NAMES.issuperset(name) else lead)
+            is_listed = follows and first > 0 and JOINING_WORDS.issuperset(words[:first])
             if template.stands_alone or is_granted or is_listed or _is_closed(name, words[end : end + 1]):
-                return _Match(len(name), first, end, 1.0, [], template.license)
+                return _Match(len(name), first, end, 1.0, [], template.license, _TERMS_OF.get(template.license))
         return None
 
     def _confirm_notice(self, template: Template, words: list[str]) -> _Match | None:
@@ -172,16 +225,33 @@ class LicenseScanner:
         found = words[first:end]
         steps = SequenceMatcher(None, wording, found, autojunk=False).get_opcodes()
         n_same = sum(a_end - a for change, a, a_end, _, _ in steps if change == "equal")
-        differences = [
-            f"{' '.join(wording[a:a_end])} -> {' '.join(found[b:b_end])}".strip()
-            for change, a, a_end, b, b_end in steps
-            if change != "equal"
-        ]
+        changes = [(wording[a:a_end], found[b:b_end]) for change, a, a_end, b, b_end in steps if change != "equal"]
+        differences = [f"{' '.join(old)} -> {' '.join(new)}".strip() for old, new in changes]
+        terms = _TERMS_OF.get(template.license) if all(_is_harmless(*change) for change in changes) else MODIFIED
         n_longer = max(len(wording), len(found))
-        match = _Match(2 * n_same - n_longer, first, end, n_same / n_longer, differences, template.license)
+        match = _Match(2 * n_same - n_longer, first, end, n_same / n_longer, differences, template.license, terms)
         return match if match.similarity >= self.min_similarity else None
 
 
+def _is_denied(block: list[_Word], name_at: int) -> bool:
+    for at in range(name_at, 0, -1):
+        word = block[at - 1].text
+        if block[at].opens_sentence:
+            return False
+        if word in DENYING_WORDS or not (word in STATEMENT_WORDS or word.endswith(("ed", "ly")) and word != "only"):
+            return word in DENYING_WORDS
+    return False
+
+
+def _is_harmless(old: list[str], new: list[str]) -> bool:
+    """Whether a change only names the holders or the work, or is a slip of spelling."""
+    if CONDITION_WORDS.intersection(new):
+        return False
+    if PARTY_WORDS.issuperset(old or new):
+        return True
+    return len(old) == len(new) and SequenceMatcher(None, " ".join(old), " ".join(new)).ratio() >= 0.85
+
+
 def _is_closed(name: list[str], following: list[str]) -> bool:
     """Whether the next word makes a name a statement, as in "MIT licensed" or "MIT License. Copyright ..."."""
     return following == ["licensed"] or (following == ["copyright"] and name[-1] == "license")
@@ -192,23 +262,17 @@ def _compressor(dictionary: str | None) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=5, dict_data=raw)
 
 
-def _words(text: str, start: int = 0, end: int | None = None) -> list[tuple[str, tuple[int, int]]]:
+def _words(text: str, start: int = 0, end: int | None = None) -> list[_Word]:
     """Words and numbers in one spelling, with their places. "v3", "version 3" and "3.0" are all "3"."""
-    matches = _WORD.finditer(text, start, end or len(text))
-    found = ((("".join(match.groups("")) or match[0]).lower(), match.span()) for match in matches)
-    return [(SAME_WORDS.get(word, word).removesuffix(".0"), at) for word, at in found if word not in ("v", "version")]
-
-
-def _candidate_blocks(text: str, max_chars: int = 8_000) -> Iterator[tuple[int, int]]:
-    """The stretches around cues. A long one is cut into halves that overlap by more than any notice is long."""
-    stretches: list[list[int]] = []
-    for cue in re.finditer(_CUE, text):
-        if not stretches or cue.start() - CONTEXT_CHARS > stretches[-1][1]:
-            stretches.append([max(cue.start() - CONTEXT_CHARS, 0), 0])
-        stretches[-1][1] = cue.end() + CONTEXT_CHARS
-    for start, end in stretches:
-        for first in range(start, max(end - max_chars // 2, start + 1), max_chars // 2):
-            yield first, min(first + max_chars, end)
+    words = []
+    for match in _WORD.finditer(text, start, end or len(text)):
+        word = ("".join(match.groups("")) or match[0]).lower()
+        if word not in ("v", "version"):
+            gap = text[start : match.start()]
+            opens_sentence = gap != " " and bool(_SENTENCE_END.search(gap + match[0]))
+            words.append(_Word(SAME_WORDS.get(word, word).removesuffix(".0"), *match.span(), opens_sentence))
+        start = match.end()
+    return words
 
 
 def _without_overlaps(findings: list[dict]) -> list[dict]:
@@ -226,6 +290,6 @@ _scanner = lru_cache(maxsize=1)(LicenseScanner)
 
 def _scan_batch(templates: tuple[Template, ...], min_similarity: float, batch: pa.RecordBatch) -> Columns:
     scanner, findings = _scanner(templates, min_similarity), [[]] * len(batch)
-    for row in np.flatnonzero(pc.match_substring_regex(batch["text"], _CUE).fill_null(False)).tolist():
+    for row in np.flatnonzero(pc.match_substring_regex(batch["text"], scanner.cue).fill_null(False)).tolist():
         findings[row] = scanner.scan(batch["text"][row].as_py())
     return {"doc_id": batch["doc_id"], "findings": findings}

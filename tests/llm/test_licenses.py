@@ -1,11 +1,13 @@
 """License scans on published notices, on notices reworded for the test, and on statements."""
 
+import random
+import re
 import textwrap
 
 import pytest
 
 from forecourt.llm.license_texts import ALL_RIGHTS_RESERVED, MARKS, NAMES, NOTICES
-from forecourt.llm.licenses import TEMPLATES, LicenseScanner, license_report
+from forecourt.llm.licenses import TEMPLATES, LicenseScanner, Template, license_report
 from forecourt.llm.queries import document_licenses
 from tests.llm.support import by_id, documents, prose
 from tests.support import tuples
@@ -62,6 +64,17 @@ def test_marks_need_no_statement():
         ("Available under the Creative Commons Attribution-Share Alike 3.0 license.", ["CC-BY-SA-3.0"]),
         ("Licensed under Creative Commons Attribution Non-Commercial No Derivs 2.5.", ["CC-BY-NC-ND-2.5"]),
         ("TOUS DROITS RÉSERVÉS", [ALL_RIGHTS_RESERVED]),
+        ("DO NOT EDIT.\nSPDX-License-Identifier: AGPL-3.0", ["AGPL-3.0"]),
+        ("# Not maintained\n# License: AGPL-3.0", ["AGPL-3.0"]),
+        ("Do not remove this header. SPDX-License-Identifier: GPL-3.0", ["GPL-3.0"]),
+        ("Not for resale. Licensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+        ("Batteries not included. Licensed under CC BY-NC.", ["CC-BY-NC"]),
+        ("Do not use it except under the GPL.", ["GPL"]),
+        ("Licensed under the GNU General Public License.", ["GPL"]),
+        ("Released under the GPL.", ["GPL"]),
+        ("Released under the GNU LGPL v2.0.", ["LGPL"]),
+        ("Released under the GPL license v3.", ["GPL-3.0"]),
+        ("available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
     ],
 )
 def test_common_ways_to_state_a_license(text, stated):
@@ -73,6 +86,7 @@ def test_mentions_denials_and_other_versions_are_no_findings():
         "She lost her driving license while at MIT.",
         "People argue whether the MIT License is too short.",
         "This file is not released under the MIT License.",
+        "This file is not\n * currently available under the\n * GNU General Public License, version 3.",
         "Licensed under the Apache License, Version 1.1.",
         "All rights and duties are reserved.",
         "Put me on cc by 4 tomorrow.",
@@ -89,6 +103,53 @@ def test_a_reworded_notice_shows_its_differences_and_place():
     assert (finding["license"], finding["start"], finding["end"]) == ("MIT", 3, len(notice) + 2)
 
 
+def test_a_changed_grant_has_terms_of_its_own(spark):
+    changes = [
+        ("without restriction", "for non-commercial purposes only", "modified"),
+        ("modify, merge, ", "", "modified"),
+        ("The above copyright", "It must be used for good. The above copyright", "modified"),
+        ("AUTHORS OR\nCOPYRIGHT HOLDERS", "QUAY FERRY COMPANY", "permissive"),
+        ("MERCHANTABILITY", "MERCHANTIBILITY", "permissive"),
+    ]
+    texts = [f"Released under the GPL or: {NOTICES['MIT'].replace(old, new)}" for old, new, _ in changes]
+    report = by_id(license_report(documents(spark, enumerate(texts))))
+    assert [report[n]["findings"][1]["terms"] for n in range(len(texts))] == [terms for *_, terms in changes]
+    assert [(report[n]["license"], report[n]["terms"]) for n in (0, 4)] == [("MIT", "modified"), ("GPL", "copyleft")]
+
+
+def test_a_template_of_any_length_is_found_even_without_legal_words():
+    long, plain = f"This license {prose(4_300, 'long')}", prose(30, "plain")
+    scanner = LicenseScanner([*TEMPLATES, Template("Long", long), Template("Plain", plain)], 0.8)
+    text = f"{prose(9_000, 1)} {long.replace(long[20_000:20_030], ' ')} {prose(9_000, 2)} {plain}"
+    assert len(long) > 30_000
+    assert [(one["license"], one["terms"]) for one in scanner.scan(text)] == [("Long", "modified"), ("Plain", None)]
+
+
+def test_the_scan_finds_what_trying_every_template_at_every_word_finds():
+    def tried_everywhere(text):
+        plain = text.lower().replace("https", "http").replace("non-commercial", "noncommercial")
+        words = [word.removesuffix(".0") for word in re.findall(r"[^\W\d_]+|\d+(?:\.\d+)*", plain)]
+        words, found, at = [word for word in words if word not in ("v", "version")], [], 0
+        while at < len(words):
+            is_granted = words[at - 1] == "under" and words[at - 3] != "not"
+            fitting = [
+                (len(wording), template.license)
+                for template, wording in SCANNER.wordings.items()
+                if wording[0] == words[at] and words[at : at + len(wording)] == wording
+                if is_granted or not template.is_name or template.stands_alone and words[at - 1] != "under"
+            ]
+            length, license = max(fitting, default=(1, None))
+            found, at = [*found, license], at + length
+        return list(filter(None, found))
+
+    chance = random.Random(2)
+    for _ in range(150):
+        leads = {True: ["Offered under ", "It is not offered under ", "We spoke of "], False: [""]}
+        pieces = [chance.choice(leads[template.is_name]) + template.text for template in chance.sample(TEMPLATES, 4)]
+        text = " ".join(f"{piece}. {prose(chance.choice([8, 30, 200]), piece)}." for piece in pieces)
+        assert [finding["license"] for finding in SCANNER.scan(text)] == tried_everywhere(text)
+
+
 def test_a_long_run_of_notices_gives_each_once():
     identifiers = ["MIT", "BSD-3-Clause", "MIT", "GPL-2.0", "BSD-2-Clause", "Apache-2.0", "GPL-3.0", "ISC"] * 4
     assert licenses("\n".join(map(NOTICES.get, identifiers))) == identifiers
