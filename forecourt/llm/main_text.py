@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.batches import Columns, map_batches
+from forecourt.llm.layouts import training_pages
 from forecourt.llm.page_tree import PARAGRAPH_TAGS, PageTree, describe
 from forecourt.llm.tree_model import Forest, TreeModel, fit
 from forecourt.sources.scratch import materialize
@@ -32,9 +33,9 @@ def extract_main_text(pages: DataFrame, model: TreeModel) -> DataFrame:
     and white space reduced to single spaces. A ``<br>`` ends a block too. ``confidence`` is the mean
     marginal of those blocks, or null without any.
 
-    Null, empty and text-free pages give an empty text, and broken or cut-off markup is read as far as
-    it goes. Rows are independent, so repeated ones each get a row and null ids and URLs pass through.
-    Other columns are ignored, and an empty table gives an empty result.
+    Null, empty and text-free pages give an empty text, a very long page is read whole, and broken or
+    cut-off markup as far as it goes. Rows are independent, so repeated ones each get a row and null ids
+    and URLs pass through. Other columns are ignored, and an empty table gives an empty result.
     """
     rows = pages.select(F.col("page_id").cast("bigint"), "url", F.make_valid_utf8("html").alias("html"))
     schema = "page_id bigint, url string, text string, n_chars bigint, n_blocks bigint, confidence double"
@@ -57,6 +58,12 @@ def train_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES
     return fit(Forest(trees), np.concatenate(described["is_content"].to_numpy()))
 
 
+def default_content_model(pages: DataFrame) -> TreeModel:
+    """A model for ``pages`` that needs no labels: it learns from generated layouts and :func:`label_by_markup`."""
+    generated = pages.sparkSession.createDataFrame(training_pages(), "html string, main_text string")
+    return train_content_model(generated.union(label_by_markup(pages)))
+
+
 def label_by_markup(pages: DataFrame, max_pages: int = 200) -> DataFrame:
     """``(html, main_text)`` for those of a sample of ``max_pages`` whose markup leaves no doubt.
 

@@ -45,6 +45,13 @@ HINT_WORDS = {
     "meta": "author byline meta share sharing social tags",
 }
 _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
+# Words that sites add to those when they name a part. An id with any other word may name a topic.
+LAYOUT_WORDS = frozenset(
+    """a area articles bar block bottom box container inner leave left links list module news our outer page panel
+    posts primary reader right secondary section site slot stories this top unit user wrap wrapper""".split()
+)
+# Hint words that are also the whole title of many an article's section.
+SECTION_TITLES = frozenset("author discussion feedback legal responses search".split())
 _STOCK_PHRASE = re.compile(r"©|cookie|rights reserved|subscribe|newsletter|sign up|advertis|sponsor|comment|reply")
 
 # A tag, a comment or a declaration, each of which may be cut off. Matching takes linear time on any input.
@@ -61,7 +68,10 @@ Features = tuple[str, ...]
 
 @dataclass(slots=True)
 class Node:
-    """A block element, or a run of ``text`` in one. Counts cover the subtree, which ends before node ``end``."""
+    """A block element, or a run of ``text`` in one. Counts cover the subtree, which ends before node ``end``.
+
+    ``names`` are the element's classes and roles, followed by its id, which is also its ``anchor``.
+    """
 
     parent: int
     tag: str
@@ -72,6 +82,7 @@ class Node:
     n_runs: int = 0
     n_controls: int = 0
     end: int = 0
+    anchor: str = ""
 
 
 class PageTree:
@@ -119,9 +130,10 @@ class PageTree:
 
         self._open.append((tag, self._block, self._unseen))
         self._n_open[tag] += 1
-        names = " ".join(filter(None, map(values.get, ("class", "id", "role", "itemprop"))))
+        names = " ".join(filter(None, map(values.get, ("class", "role", "itemprop", "id"))))
         if tag in BLOCK_TAGS and not self._unseen:
             self._start_block(tag, names)
+            self.nodes[-1].anchor = values.get("id", "")
         elif not self._unseen and self._serves_as_box(tag, names):
             self._boxed.add((tag, self._n_open[tag]))
             self._start_block("div", f"{tag} {names}")
@@ -186,8 +198,10 @@ def describe(page: PageTree) -> list[Features]:
     the most prose in paragraphs of its own, and the *lead*, which is the headline with what follows it.
     """
     nodes = page.nodes
-    hints = [_hints(node.tag, node.names) for node in nodes]
-    headline = _headline(page)
+    hints, headline = [_hints(node.tag, node.names) for node in nodes], _headline(page)
+    topics = _topic_anchors(nodes, headline)
+    for index in topics:
+        hints[index] = _hints(nodes[index].tag, nodes[index].names.removesuffix(nodes[index].anchor))
     within = _suspect_parts(nodes, hints, headline)
     core, lead = _core(nodes, within), _lead(nodes, headline)
     n_alike = Counter((node.parent, node.tag, node.names) for node in nodes if node.n_runs > 1)
@@ -202,6 +216,7 @@ def describe(page: PageTree) -> list[Features]:
     for index, node in enumerate(nodes):
         kind = "text" if node.text else "paragraph" if node.tag in PARAGRAPH_TAGS else "box"
         tag = f"text in {nodes[node.parent].tag}" if node.text else node.tag
+        tag = f"suspect {tag}" if within[index] else tag  # a section of comments is no section of the article
         at_core = place(index, core)
         at_lead, at_headline = (place(index, lead), place(index, headline)) if headline else ("no", "no")
         links = -(-3 * node.link_chars // (node.chars or 1))
@@ -222,7 +237,9 @@ def describe(page: PageTree) -> list[Features]:
         )
         if hints[index]:
             features += tuple(f"hint {hint}{where}" for hint in hints[index] for where in ("", f", {at_core} core"))
-        if node.text and node.chars < 300 and _STOCK_PHRASE.search(node.text.lower()):
+        if index in topics:
+            features += (f"{topics[index]} on {kind}", f"{topics[index]}, links {links}, {at_lead} lead")
+        if node.text and node.chars < 300 and node.parent not in topics and _STOCK_PHRASE.search(node.text.lower()):
             features += (f"stock phrase in {tag}, {at_core} core",)
         described.append(features)
     return described
@@ -230,13 +247,52 @@ def describe(page: PageTree) -> list[Features]:
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
     style = attributes.get("style", "").lower().replace(" ", "")
-    return "hidden" in attributes or "display:none" in style or "visibility:hidden" in style.split(";")
+    # Text that is hidden until found is merely collapsed.
+    is_marked = attributes.get("hidden", "until-found").lower() != "until-found"
+    return is_marked or "display:none" in style or "visibility:hidden" in style.split(";")
 
 
 @lru_cache(maxsize=10_000)
 def _hints(tag: str, names: str) -> tuple[str, ...]:
-    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", f"{tag} {names}") if tag != "text" else []
-    return tuple(sorted({_HINT_OF[word] for word in map(str.lower, words) if word in _HINT_OF}))
+    words = _name_words(f"{tag} {names}") if tag != "text" else []
+    return tuple(sorted({_HINT_OF[word] for word in words if word in _HINT_OF}))
+
+
+def _name_words(names: str) -> list[str]:
+    return [word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)]
+
+
+def _topic_anchors(nodes: list[Node], headline: int) -> dict[int, str]:
+    """The elements whose id, though it has a hint word, more likely tells what a section is about, and why.
+
+    Documentation tools make a *slug* of every heading, such as ``side-effects``, and put it on the heading
+    or on the section that it opens. One like ``comments`` still names a part, unless more such sections follow.
+    """
+    headings, slugs = {}, set()
+    for index, node in enumerate(nodes):
+        if node.anchor and index >= headline - 1:
+            opening = next((first for first in nodes[index : min(node.end, index + 4)] if first.text), None)
+            if opening and re.fullmatch("h[1-6]", nodes[opening.parent].tag):
+                headings[index] = words = _name_words(node.anchor)
+                if words and "".join(words) == "".join(_name_words(opening.text)):
+                    slugs.add(index)
+            elif node.tag in ("p", "dt"):
+                headings[index] = _name_words(node.anchor)
+
+    def names_a_part(words: list[str]) -> bool:
+        return all(word in _HINT_OF or word in LAYOUT_WORDS for word in words)
+
+    def level(index: int) -> tuple:
+        return nodes[index].parent, nodes[index].tag
+
+    topics, last_slugs = {}, {level(index): index for index in sorted(slugs) if not names_a_part(headings[index])}
+    for index, words in headings.items():
+        if any(_HINT_OF.get(word, "content") != "content" for word in words):
+            if not names_a_part(words):
+                topics[index] = "slug" if index in slugs else "topic"
+            elif index in slugs and (SECTION_TITLES.issuperset(words) or index < last_slugs.get(level(index), 0)):
+                topics[index] = "plain slug"
+    return topics
 
 
 def _suspect_parts(nodes: list[Node], hints: list[tuple[str, ...]], headline: int) -> list[str]:

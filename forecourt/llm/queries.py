@@ -13,6 +13,7 @@ from forecourt.llm.decontamination import contamination_report
 from forecourt.llm.documents import WORD
 from forecourt.llm.importance import importance_report
 from forecourt.llm.licenses import license_report
+from forecourt.llm.main_text import default_content_model, extract_main_text
 from forecourt.llm.mixing import cyclic_weights, mix_report
 from forecourt.llm.near_duplicates import near_duplicate_report
 from forecourt.llm.quality import quality_report
@@ -86,6 +87,12 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_report(read_documents(spark, data_dir))
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, without menus, notices, adverts, comments and the like."""
+    pages = read_pages(spark, data_dir)
+    return extract_main_text(pages, default_content_model(pages))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rule or else by its host's trust and distrust."""
     return judge_urls(read_pages(spark, data_dir), rule_table(spark, URL_RULES))

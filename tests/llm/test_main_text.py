@@ -61,6 +61,7 @@ def test_named_inline_and_custom_elements_between_blocks_are_boxes():
 def test_text_that_a_style_hides_is_left_out():
     styles = ["DISPLAY: none", "color:red; visibility: hidden", "backface-visibility:hidden"]
     assert runs("".join(f"<p style='{style}'>{n}" for n, style in enumerate(styles))) == ["2"]
+    assert runs("<p hidden>gone<p hidden='until-found'>collapsed") == ["collapsed"]
 
 
 @given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> </a> <b> </b> <li> <td> <h1> <svg> <![ <!-- < & x".split())))
