@@ -58,7 +58,7 @@ class AnchorIndex(NamedTuple):
         return f"shard int, lot int, probes {keys}, keys {keys}, ids array<bigint>, places array<int>, memo array<int>"
 
     def ask(self, lot: Lot, positions: np.ndarray, is_anchor: np.ndarray, memo: np.ndarray = np.empty(0)) -> Columns:
-        """The lot's rows for the shards, about the sequences at ascending ``positions``. ``memo`` comes back as it is."""
+        """The lot's rows for the shards, about the sequences at ascending ``positions``. ``memo`` is sent back."""
         shards, keys = self._fingerprints(lot.words, positions)
         order = np.lexsort((~is_anchor, keys, shards))
         is_first = run_starts(shards[order], keys[order])

@@ -43,8 +43,8 @@ def mix_report(
 
     Null is a source like any other. A source without a positive weight gets nothing, and if all
     others reach their cap the budget is not used up. A null or empty text has size 0 and no copies.
-    Repeated rows each count and are taken together. Other columns are ignored, and an empty table
-    gives an empty report.
+    A very long one is taken whole or not at all. Repeated rows each count, tie in their lot and are taken
+    together. Other columns are ignored, and an empty table gives an empty report.
     """
     sized = materialize(docs.select("doc_id", _source_key(), _lot(seed), word_count().alias("size")))
     drawn = _with_copies(sized, _plan(sized, weights, budget_share, max_epochs), F.col("size") > 0)

@@ -61,9 +61,10 @@ def quality_report(docs: DataFrame, host_col: str = "source", policy: QualityPol
     characters out of ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier
     line; and ``n_repeat_words``, the words in three-word windows that the text has more than once.
 
-    A null or empty text measures 0 throughout and is too short. Rows without a host form one host
-    of their own. Repeated rows each count towards their host and each get a row. Other columns are
-    ignored, and an empty table gives an empty report.
+    A null or empty text measures 0 throughout and is too short; a very long one is measured whole.
+    Rows without a host form one host of their own, and a rate that ties with a limit gets the milder
+    verdict. Repeated rows each count towards their host and each get a row. Other columns are ignored,
+    and an empty table gives an empty report.
     """
     return _judge(docs, host_col, policy).select(
         "doc_id", *MEASURES, "base_failed", "kept", "failed_rules", "host", "host_failure_rate", "host_verdict"

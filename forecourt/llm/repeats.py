@@ -43,9 +43,9 @@ def repeats_report(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """For each row: ``(doc_id, n_removed_words, n_spans, spans, text)``, where ``text`` is what remains.
 
     ``spans`` lists the repeats as word positions from 0: ``first`` to before ``end``. The first
-    occurrence of a passage stays. A null, empty or short text comes back as it is. Repeated rows are
-    one document, so they do not cut each other and each get the same row. Other columns are ignored,
-    and an empty table gives an empty report.
+    occurrence of a passage stays. A null, empty or short text comes back as it is, and a very long one
+    is searched whole. Repeated rows are one document, so they do not cut each other and each get the
+    same row. Other columns are ignored, and an empty table gives an empty report.
     """
     return _cut(docs.select("doc_id", "text"), min_words).selectExpr(
         "row.doc_id",

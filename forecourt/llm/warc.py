@@ -49,10 +49,10 @@ def write_archives(
     that with the smallest id is a response and the others revisit it. Tasks write drafts, and only
     those of tasks that succeeded get their final name, so a lost executor adds and loses no record.
 
-    Null HTML is an empty payload and a null URL is ``about:blank``; spaces and control characters in
-    a URL are percent-encoded. A page without an id is never referred to. Rows that tie for the smallest
-    id, such as repeated ones, are each written as that one response. Other columns are ignored, and an
-    empty table gives an empty folder. A folder that exists is a ``FileExistsError``.
+    Null HTML is an empty payload, and a very long page is one whole record. A null URL is ``about:blank``;
+    spaces and control characters in a URL are percent-encoded. A page without an id is never referred to.
+    Rows that tie for the smallest id, such as repeated ones, are each written as that one response. Other
+    columns are ignored, and an empty table gives an empty folder. One that exists is a ``FileExistsError``.
     """
     target = Location(pages.sparkSession, folder)
     if target.exists():

@@ -1,5 +1,8 @@
 """Quality measures against brute force, and host verdicts against hosts with known failure rates."""
 
+import random
+import statistics
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -43,6 +46,25 @@ def test_the_hosts_record_decides_how_strictly_a_document_is_judged(spark):
     assert kept == {("good",), ("good", "many_symbols"), ("mixed",), ("new",)}
 
 
+def test_random_hosts_keep_what_working_it_out_by_hand_keeps(spark):
+    chance, fine = random.Random(7), prose(60, "fine")
+    hosts = {}
+    for host in map(str, range(40)):
+        badness = chance.betavariate(0.6, 1)
+        shares = [1 - badness, badness / 2, badness / 2]
+        hosts[host] = chance.choices([fine, SYMBOLS, "short"], shares, k=chance.randint(1, 60))
+    rates = {host: 1 - texts.count(fine) / len(texts) for host, texts in hosts.items()}
+    mean, noise = statistics.mean(rates.values()), statistics.mean(1 / len(texts) for texts in hosts.values())
+    strength = max((1 - noise) / (statistics.variance(rates.values()) / (mean * (1 - mean)) - noise) - 1, 2)
+
+    rows, expected = [], []
+    for host, texts in hosts.items():
+        rate = (rates[host] * len(texts) + mean * strength) / (len(texts) + strength)
+        rows += [(len(rows) + n, text, host) for n, text in enumerate(texts)]
+        expected += [rate <= {fine: 0.75, SYMBOLS: 0.1, "short": -1}[text] for text in texts]
+    assert tuples(quality.quality_report(documents(spark, rows)), "doc_id", "kept") == list(enumerate(expected))
+
+
 def test_the_prior_recovers_the_distribution_of_true_rates(spark):
     chance = np.random.default_rng(1)
     sizes = np.append(chance.integers(1, 60, 20_000), 10**6)

@@ -39,7 +39,7 @@ def test_patchwork_texts_at_every_alignment(spark, as_if_large, monkeypatch, min
     for _ in range(150):
         starts = [chance.randrange(380) for _ in range(4)]
         pieces = [stock[start : start + chance.randrange(min_words * 3)] for start in starts]
-        texts.append(" ".join(word for piece in pieces for word in [*piece, *prose(chance.randrange(2), piece).split()]))
+        texts.append(" ".join(" ".join([*piece, prose(chance.randrange(2), piece)]) for piece in pieces))
     chance.shuffle(texts)
     report = by_id(substring_report(documents(spark, enumerate(texts)), min_words))
     assert_equals_brute_force(report, dict(enumerate(texts)), min_words)
@@ -64,7 +64,8 @@ def test_a_phrase_that_fills_the_corpus_is_sent_once_per_lot(spark, as_if_large)
 def test_odd_rows(spark):
     long, passage = prose(200_000, 1), prose(20, 2)
     rows = [(1, None), (2, ""), (3, " \n"), (4, f" {passage}\n"), (4, f" {passage}\n"), (None, f"last\t{passage} ")]
-    rows += [(5, f"a\n\n{passage.replace(' ', '  ')} \tb 🚗"), (6, f"\n{passage}\n"), (7, long), (8, f"new {long} end")]
+    rows += [(5, f"a\n\n{passage.replace(' ', '  ')} \tb 🚗"), (6, f"\n{passage}\n")]
+    rows += [(7, long), (8, f"new {long} end")]
     docs = documents(spark, [*rows, (9, f"x {prose(20, 3)}"), (9, f"y {prose(20, 3)}")])
     found = tuples(substring_report(docs), "doc_id", "n_removed", "text")
     assert found[:-2] == [

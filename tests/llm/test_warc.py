@@ -57,6 +57,20 @@ def test_sample_pages_equal_their_sql(spark, data_dir):
     assert_same_rows(warc_round_trip(spark, data_dir).toArrow(), run_in_duckdb(stated_sql("warc_round_trip"), data_dir))
 
 
+def test_random_pages_come_back_as_a_dictionary_of_payloads_says(spark, tmp_path):
+    chance = random.Random(5)
+    ids = chance.sample(range(999), 300)
+    htmls = {n: chance.choice([None, prose(chance.randrange(30), chance.randrange(3))]) for n in ids}
+    pages(spark, ((n, "u", html) for n, html in htmls.items())).write.parquet(str(tmp_path / "pages.parquet"))
+    firsts, expected = {}, []
+    for page_id in sorted(htmls):
+        payload = (htmls[page_id] or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record, None))
+    assert tuples(warc_round_trip(spark, str(tmp_path))) == expected
+
+
 def test_odd_rows_round_trip(spark, as_if_large, tmp_path):
     folder, hundred, long = tmp_path / "new archives", "é" * 50, prose(400_000, 1)
     rows = [(5, "u", hundred), (None, "u", hundred), (2, "u", hundred), (2, "u", hundred), (3, "a b\r\nX: y", None)]
