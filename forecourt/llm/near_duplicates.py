@@ -10,7 +10,7 @@ verified on the whole texts.
 3. Each document is verified against its hubs. That settles a group of close copies of any size with
    work in proportion to it.
 4. A *stray*, which is not linked to its hub, may still be linked to a neighbour. It is verified
-   against all of them that an exact bound does not rule out.
+   against all of them: on the texts if they are few, and on narrow signatures in a *crowd*.
 
 Verification runs in cells of bounded size and returns just enough links to connect what is
 connected, so neither a task nor a table ever holds all pairs of a large group.
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from forecourt.llm.batches import Columns, map_batches, map_groups
+from forecourt.llm.crowds import LINK, crowd_links
 from forecourt.llm.documents import DOC_KEY_TYPE, doc_key, id_of, packed
 from forecourt.llm.probminhash import band_hashes, may_reach, probability_jaccard, sketch, weighted_shingles
 from forecourt.llm.words import dense_ids
@@ -39,8 +40,9 @@ from forecourt.sources.scratch import keeps_only_result, materialize
 # Each side of a cell holds at most about this many shingles.
 CELL_SHINGLES = 200_000
 
-# From this many documents on, ruling out a neighbourhood's pairs by bounds is cheaper than verifying them.
+# A neighbourhood with this many documents, or with texts for more rows of cells than this, is a crowd.
 CROWD = 200
+CROWD_ROWS = 4
 
 
 @dataclass(frozen=True)
@@ -67,8 +69,9 @@ def near_duplicate_report(docs: DataFrame, similarity: Similarity = Similarity()
 
     A class is named after its document with the smallest id, which is the one ``kept``. Case and
     spacing are ignored. A null or empty text is like no other and a class of its own; a text shorter
-    than a shingle is linked only to the same words. Repeated rows are one document and each get the
-    same row. Other columns are ignored, and an empty table gives an empty report.
+    than a shingle is linked only to the same words, and a very long one is compared whole. Repeated
+    rows are one document and each get the same row. Other columns are ignored, and an empty table
+    gives an empty report.
     """
     return (
         docs.select(doc_key(), "doc_id")
@@ -118,10 +121,14 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     neighbours = _neighbourhoods(firsts)
     candidates = materialize(thin(texts, neighbours.select("doc"))).dropDuplicates(["doc"])
-    with_hubs = neighbours.selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "doc = hub AS probes")
+    with_hubs = neighbours.selectExpr("hub", "doc", "n_shingles", "doc = hub AS probes")
     hub_links = _verify(with_hubs, candidates, similarity)
-    stray_links = _verify(_unsettled(neighbours, hub_links, candidates, similarity), candidates, similarity)
-    return _classes(hub_links.union(stray_links).union(copies.where("doc <> original").select("original", "doc")))
+    unsettled = _unsettled(neighbours, hub_links)
+    few = unsettled.where("NOT crowded").selectExpr("hub", "doc", "n_shingles", "probes")
+    links = hub_links.union(_verify(few, candidates, similarity))
+    if not (crowds := unsettled.where("crowded")).isEmpty():
+        links = links.union(crowd_links(crowds, candidates, similarity.shingle_words, similarity.cutoff))
+    return _classes(links.union(copies.where("doc <> original").select("original", "doc")))
 
 
 def _sketch(similarity: Similarity, batch: pa.RecordBatch) -> Columns:
@@ -151,8 +158,8 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
 
 
 @keeps_only_result
-def _unsettled(neighbours: DataFrame, hub_links: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The groups in which strays have to be verified against their neighbours, in the form that ``_verify`` takes.
+def _unsettled(neighbours: DataFrame, hub_links: DataFrame) -> DataFrame:
+    """The members of the neighbourhoods in which strays, which ``probes`` marks, have to be verified against the rest.
 
     Documents of one ``circle`` are linked to the same hub, so a link between them would add nothing.
     """
@@ -168,75 +175,17 @@ def _unsettled(neighbours: DataFrame, hub_links: DataFrame, texts: DataFrame, si
             "coalesce(min(linked_hub) OVER (PARTITION BY doc), doc) AS circle",
         )
     )
-    summary = "any(probes) AND min(circle) <> max(circle) AS divided", f"count(*) >= {CROWD} AS crowded"
-    members = materialize(with_group_summary(members, ["hub"], ["doc"], *summary, having="divided"))
-    few = members.where("NOT crowded").selectExpr("hub", "0L AS shelf", "doc", "n_shingles", "probes")
-    crowds = members.where("crowded")
-    return few if crowds.isEmpty() else few.unionByName(_thin_crowds(crowds, texts, similarity))
-
-
-def _thin_crowds(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Split large neighbourhoods into ``shelves`` by length, and send a stray only where it can have a link.
-
-    A document has no more in common with another circle than the shingles that it shares with any.
-    That alone removes pages that have just their boilerplate in common. And it is linked to a
-    document of a shelf only if those shingles can make up enough of the shortest one there.
-    """
-    circles = members.groupBy("doc").agg(F.expr("any_value(xxhash64(circle)) AS circle"))
-    in_crowds = thin(texts, members.select("doc")).join(circles.hint("shuffle_hash"), "doc")
-    profiles = _shared_weight(in_crowds, similarity)
-    hopeful = materialize(
-        members.join(profiles.where(F.col("share") >= similarity.cutoff), "doc").selectExpr(
-            "*", "floor(log(1.01, n_shingles)) AS shelf"
-        )
-    )
-    shelves = hopeful.groupBy("hub", "shelf").agg(
-        F.min("n_shingles").alias("fewest"), F.max("weight").alias("heaviest"), F.max("share").alias("best_share")
-    )
-    partner_share = F.expr("least(best_share, 1 - greatest(fewest - n_shared, 0) / heaviest)")
-    seat = ["hub", "shelf", "doc", "n_shingles"]
-    probes = (
-        salted_join(hopeful.where("probes").drop("shelf"), shelves, ["hub"], ["doc"], "inner")
-        .where(may_reach(similarity.cutoff, F.col("share"), partner_share))
-        .select(*seat, "probes")
-    )
-    seats = probes.union(hopeful.select(*seat, F.lit(False)))
-    return seats.groupBy(*seat).agg(F.max("probes").alias("probes"))
-
-
-def _shared_weight(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Per ``doc``: its ``weight``, and the ``share`` of it and number of its shingles that another circle has too."""
-
-    def list_shingles(batch: pa.RecordBatch) -> Columns:
-        owners, hashes, weights, _ = weighted_shingles(batch["text"], similarity.shingle_words)
-        return {
-            "doc": batch["doc"].take(owners),
-            "circle": batch["circle"].take(owners),
-            "shingle": hashes.view(np.int64),
-            "weight": weights,
-        }
-
-    shingles = materialize(
-        map_batches(texts, list_shingles, f"doc {DOC_KEY_TYPE}, circle bigint, shingle bigint, weight bigint")
-    )
-    return (
-        with_group_summary(shingles, ["shingle"], ["doc"], "min(circle) <> max(circle) AS shared")
-        .groupBy("doc")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.expr("sum(if(shared, weight, 0)) / sum(weight) AS share"),
-            F.count_if("shared").alias("n_shared"),
-        )
-    )
+    is_crowd = f"count(*) >= {CROWD} OR least(count(*), sum(n_shingles) / {CELL_SHINGLES}) > {CROWD_ROWS}"
+    summary = "any(probes) AND min(circle) <> max(circle) AS divided", f"{is_crowd} AS crowded"
+    return with_group_summary(members, ["hub"], ["doc"], *summary, having="divided")
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """``(source, target)`` links from each document that ``probes`` to the others of its ``(hub, shelf)``.
+    """``(source, target)`` links from each document that ``probes`` to the others of its ``hub``.
 
     A group is cut into a grid of cells. Its probes are dealt out to the rows and all its documents
     to the columns, so each probe meets each document in exactly one cell.
     """
-    group = ["hub", "shelf"]
     # Few probes are cheap to copy, so their group is cut into narrower columns.
     probing = "sum(if(probes, n_shingles, 0))"
     width = f"least(greatest({probing}, {CELL_SHINGLES // 8}), {CELL_SHINGLES})"
@@ -245,7 +194,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         f"least(ceil(sum(n_shingles) / {width}), count(*)) AS n_columns",
         "count(*) AS n_docs",
     )
-    placed = with_group_summary(seats, group, ["doc"], *grid, having="n_rows > 0 AND n_docs > 1").selectExpr(
+    placed = with_group_summary(seats, ["hub"], ["doc"], *grid, having="n_rows > 0 AND n_docs > 1").selectExpr(
         "*", "pmod(xxhash64(doc, 0), n_rows) AS own_row", "pmod(xxhash64(doc, 1), n_columns) AS own_column"
     )
     down_column = "transform(sequence(0, n_rows - 1), row -> row * n_columns + own_column)"
@@ -254,7 +203,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         texts.join(placed.hint("shuffle_hash"), "doc")
         .selectExpr("*", f"explode(array_union({down_column}, {along_row})) AS cell")
         .selectExpr(
-            *group,
+            "hub",
             "cell",
             "doc",
             "text",
@@ -262,8 +211,7 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
             "cell % n_columns = own_column AS is_probed",
         )
     )
-    linked = f"source {DOC_KEY_TYPE}, target {DOC_KEY_TYPE}"
-    return materialize(map_groups(cells, [*group, "cell"], partial(_link_cell, similarity), linked))
+    return materialize(map_groups(cells, ["hub", "cell"], partial(_link_cell, similarity), LINK))
 
 
 def _link_cell(similarity: Similarity, cell: pa.Table) -> Columns:
