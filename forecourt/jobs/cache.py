@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.cache import new_cache_entries, page_sources, with_cache_key
-from forecourt.sources.files import read_html_pages, read_seed_urls
+from forecourt.sources.files import FILE_KEY, PAGE_SUFFIX, list_pages, read_pages, read_seed_urls
 from forecourt.sources.schemas import PAGE_CACHE, RESPONSES
 from forecourt.sources.scratch import materialize
 from forecourt.sources.store import Store
 from forecourt.sources.tables import read_table
 
+# About how many times smaller pages are in Parquet than as files.
+_COMPRESSION = 4
+
 
 def update_page_cache(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Cache the first successful download of every URL that is not cached yet."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, PAGE_CACHE)
     before = store.read(PAGE_CACHE)
-    added = store.append(PAGE_CACHE, new_cache_entries(before, read_table(spark, input_dir, RESPONSES)))
+    added = cache_downloads(store, read_table(spark, input_dir, RESPONSES))
     cache = before.selectExpr("*", "false AS added").union(added.selectExpr("*", "true"))
     return report("cache updated", cache, cache.selectExpr("count_if(added) AS added", "count(*) AS cached_pages"))
 
@@ -26,7 +31,7 @@ def fetch_url_lists(spark: SparkSession, list_dir: str, input_dir: str, store_di
     """Serve the URLs in a folder of start lists from the cache or their download, and cache the latter."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, PAGE_CACHE)
     requests = materialize(with_cache_key(read_seed_urls(spark, list_dir)))
-    cache = store.read(PAGE_CACHE)
+    cache = store.read(PAGE_CACHE, matching=requests.select("cache_key"))
     downloaded = cache_downloads(store, read_table(spark, input_dir, RESPONSES), requests)
     return report(
         "start lists served",
@@ -39,18 +44,20 @@ def fetch_url_lists(spark: SparkSession, list_dir: str, input_dir: str, store_di
 def compact_page_folder(spark: SparkSession, page_dir: str, store_dir: str, start_from: str | None = None) -> Outcome:
     """Adopt a folder's many small ``<cache_key>.html`` files into ``page_cache``, where crawls and lookups find them.
 
-    An entry that is already cached stays as it is.
+    An entry that is already cached stays as it is. That is told from the names, so only the new files are
+    opened, and each is written by the task that reads it. The result has this folder's files with their text.
     """
-    store = Store(spark, store_dir, start_from)
-    pages = read_html_pages(spark, page_dir).selectExpr("cache_key", "current_timestamp() AS saved_at", "html")
-    added = store.append(PAGE_CACHE, pages.join(store.read(PAGE_CACHE), "cache_key", "left_anti"))
-    files = store.read(PAGE_CACHE).selectExpr(
-        "cache_key || '.html' AS file_name", "cache_key", "html", "bigint(length(html)) AS n_chars"
-    )
-    return report("page folder compacted", files, added.selectExpr("count(*) AS added"))
-
-
-def cache_downloads(store: Store, responses: DataFrame, requests: DataFrame) -> DataFrame:
-    """Cache the first success of each materialized request's ``cache_key`` that is new; returns those entries."""
-    entries = new_cache_entries(store.read(PAGE_CACHE), responses, requests.select("cache_key"))
-    return store.append(PAGE_CACHE, entries)
+    store, listing = Store(spark, store_dir, start_from), list_pages(spark, page_dir)
+    new = listing.only(materialize(store.missing(PAGE_CACHE, listing.files.selectExpr("*", FILE_KEY))))
+    entries = read_pages(new).selectExpr("cache_key", "current_timestamp() AS saved_at", "html")
+    added = store.append(PAGE_CACHE, entries, n_bytes=new.n_bytes // _COMPRESSION)
+    files = added.selectExpr(f"cache_key || '{PAGE_SUFFIX}' AS file_name", "cache_key", "html")
+    if new.n_files < listing.n_files:
+        files = files.union(read_pages(listing.only(materialize(listing.files.join(new.files, "file_name", "anti")))))
+    return report("page folder compacted", files.selectExpr("*", "bigint(length(html)) AS n_chars"), added=new.n_files)
+
+
+def cache_downloads(store: Store, responses: DataFrame, requests: DataFrame | None = None) -> DataFrame:
+    """Cache the first success of each new URL, or of those that the materialized ``requests`` have the key of."""
+    wanted = None if requests is None else requests.select("cache_key")
+    return store.append(PAGE_CACHE, new_cache_entries(partial(store.read, PAGE_CACHE), responses, wanted))

@@ -12,7 +12,6 @@ from forecourt.concurrency import in_parallel
 from forecourt.jobs.cache import cache_downloads
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import detail_listings
-from forecourt.operators.bloom import thin
 from forecourt.operators.cache import with_cache_key
 from forecourt.operators.merge import keep_last
 from forecourt.operators.reports import dataset_stats, parse_yield
@@ -71,19 +70,20 @@ def crawl_ad_frontier(
     that with the greatest cache key wins. The result tells what became of each URL that was tried.
     """
     store = open_store(spark, input_dir, store_dir, SEEN_URLS, PAGE_CACHE, RESPONSES, LISTINGS)
-    known, cache, stored = store.read(SEEN_URLS), store.read(PAGE_CACHE), store.read(LISTINGS)
-    seeds = read_seed_file(spark, seed_file).distinct().join(known, "url", "left_anti")
+    seeds = store.missing(SEEN_URLS, materialize(read_seed_file(spark, seed_file).distinct()))
     added = seeds.select("url", F.lit(discovered).cast("string").alias("discovered"), F.lit(True).alias("is_new"))
-    pending = known.where("NOT fetched").selectExpr("url", "discovered", "false AS is_new")
+    pending = store.read(SEEN_URLS).where("NOT fetched").selectExpr("url", "discovered", "false AS is_new")
     tried = materialize(with_cache_key(added.union(pending)))
 
+    cache = store.read(PAGE_CACHE, matching=tried.select("cache_key"))
     downloaded = cache_downloads(store, read_table(spark, input_dir, RESPONSES), tried)
     pages = cache.selectExpr("*", "'cache' AS source").union(downloaded.selectExpr("*", "'download'"))
     # The cache keeps no URLs, so they are put in once the pages are parsed.
-    pages = spread(thin(pages, tried.select("cache_key")), "cache_key").selectExpr("*", "'' AS url", "'' AS path")
+    pages = spread(pages, "cache_key").selectExpr("*", "'' AS url", "'' AS path")
     parsed = _parse(pages, ["cache_key", "source"], scraped_at).drop("url")
     served = tried.join(parsed, "cache_key", "left").selectExpr("*", "source IS NOT NULL AS fetched")
     winners = materialize(keep_last(served.where("listing_id <> ''"), LISTINGS.key, ["cache_key"]))
+    stored = store.read(LISTINGS, matching=winners.select("listing_id"))
 
     # The frontier goes last: until it is written, a rerun tries the same URLs again.
     listings = store.merge(LISTINGS, winners)

@@ -22,7 +22,7 @@ def register_urls(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
     """Add the unknown URLs of every found batch, and tell how many each batch added."""
     store = open_store(spark, input_dir, store_dir, FOUND_URLS, SEEN_URLS)
     found, known = read_table(spark, input_dir, FOUND_URLS), store.read(SEEN_URLS)
-    added = materialize(frontier.register_urls(known, found))
+    added = materialize(frontier.register_urls(store.read(SEEN_URLS, matching=found.select("url")), found))
     store.append(SEEN_URLS, added.drop("batch_seq"))
     n_known, n_added = known.count(), added.count()
     batches = frontier.registration_report(found, added, n_known)
@@ -32,7 +32,8 @@ def register_urls(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
 def mark_urls_fetched(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Mark the known URLs that were downloaded successfully as fetched."""
     store = open_store(spark, input_dir, store_dir, RESPONSES, SEEN_URLS)
-    marked = materialize(frontier.newly_fetched(store.read(SEEN_URLS), _downloaded_urls(spark, input_dir)))
+    downloaded = materialize(_downloaded_urls(spark, input_dir).distinct())
+    marked = materialize(frontier.newly_fetched(store.read(SEEN_URLS, matching=downloaded), downloaded))
     return report("URLs marked", store.merge(SEEN_URLS, marked), urls_marked=marked.count())
 
 

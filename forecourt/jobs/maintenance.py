@@ -31,7 +31,7 @@ GROWING_TABLES = (
 
 
 def compact_tables(spark: SparkSession, store_dir: str) -> Outcome:
-    """Merge the folders that loads and streams have added, which keeps reading the tables cheap."""
+    """Sort what loads and streams have added into key buckets, which keeps lookups, merges and scans cheap."""
     store = Store(spark, store_dir)
     merged = {table.name: store.compact(table) for table in GROWING_TABLES}
     return report("folders merged", store.read(LISTINGS), **merged)

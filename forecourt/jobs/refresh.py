@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import in_parallel
+from forecourt.jobs.cache import cache_downloads
 from forecourt.jobs.frontier import advance_frontier
 from forecourt.jobs.outcome import Outcome, open_store, report
 from forecourt.operators.ads import identified_listings
-from forecourt.operators.cache import new_cache_entries
 from forecourt.operators.cards import search_listings
 from forecourt.operators.frontier import discover_detail_urls, register_urls
 from forecourt.operators.reports import dataset_stats, search_summary, side_by_side
@@ -48,7 +48,7 @@ def refresh_all_tables(
 
     def load_cache() -> None:
         if PAGE_CACHE in to_do:
-            store.append(PAGE_CACHE, new_cache_entries(store.read(PAGE_CACHE), read_table(spark, input_dir, RESPONSES)))
+            cache_downloads(store, read_table(spark, input_dir, RESPONSES))
 
     def load_ads() -> None:
         if LISTINGS in to_do:

@@ -56,7 +56,7 @@ def ingest_search_sample(
     store = open_store(spark, input_dir, store_dir, SEARCHES, RESPONSES, PAGE_CACHE, SEARCH_LISTINGS)
     plan = materialize(crawl.sample_pages(read_table(spark, input_dir, SEARCHES), draw).drop("url"))
     cache_downloads(store, read_table(spark, input_dir, RESPONSES), plan)
-    pages, stored = thin(store.read(PAGE_CACHE), plan.select("cache_key")), store.read(SEARCH_LISTINGS)
+    pages, stored = store.read(PAGE_CACHE, matching=plan.select("cache_key")), store.read(SEARCH_LISTINGS)
     parsed = _parse(pages, scraped_at)
     cards = _visited(plan, parsed, "inner")
 
@@ -86,11 +86,12 @@ def ingest_search_range(
     """
     store = open_store(spark, input_dir, store_dir, SEARCHES, RESPONSES, PAGE_CACHE)
     plan = materialize(crawl.page_range(read_table(spark, input_dir, SEARCHES), first_page, last_page).drop("url"))
-    cache, planned = store.read(PAGE_CACHE), plan.select("cache_key")
-    downloaded = materialize(new_cache_entries(cache, read_table(spark, input_dir, RESPONSES), planned))
+    planned = plan.select("cache_key")
+    cache = store.read(PAGE_CACHE, matching=planned)
+    downloaded = materialize(new_cache_entries(lambda _: cache, read_table(spark, input_dir, RESPONSES), planned))
 
     # The ids alone tell where each search stops, and only the pages before that are read in full.
-    counts = page_listing_ids(spread(thin(cache, planned).union(downloaded), "cache_key"), ["cache_key"])
+    counts = page_listing_ids(spread(cache.union(downloaded), "cache_key"), ["cache_key"])
     reached = crawl.until_first_empty_page(_visited(plan, materialize(counts.drop("listing_ids"))), *_VISIT_ORDER)
     visits = materialize(crawl.page_yield(reached))
 
@@ -118,7 +119,7 @@ def crawl_page_folder(
     store = open_store(spark, input_dir, store_dir, SEARCHES, SEARCH_LISTINGS)
     adopted = compact_page_folder(spark, page_dir, store_dir).figures["added"]
     plan = materialize(crawl.page_range(read_table(spark, input_dir, SEARCHES)).drop("url"))
-    pages = thin(store.read(PAGE_CACHE), plan.select("cache_key"))
+    pages = store.read(PAGE_CACHE, matching=plan.select("cache_key"))
     store.insert_new(SEARCH_LISTINGS, _visited(plan, _parse(pages, scraped_at), "inner"), _CARD_ORDER)
 
     served = _visited(plan, pages.select("cache_key", "saved_at"))

@@ -14,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import will_be_broadcast
 
 BITS_PER_KEY = 24
+# For a batch of keys against a far larger table. About three other rows in a million get through.
+STRICT_BITS_PER_KEY = 128
 BITS_SET = 8
 WORDS_PER_SHARD = 8_192
 
@@ -43,14 +46,14 @@ def screen_urls(urls: DataFrame, url_filter: DataFrame) -> DataFrame:
     return probes.join(words, "word_no", "left").selectExpr("url", "(word & mask) <=> mask AS maybe_seen")
 
 
-def sift(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def sift(rows: DataFrame, keys: DataFrame, bits_per_key: int = BITS_PER_KEY) -> tuple[DataFrame, DataFrame]:
     """The ``rows`` that may match a row of ``keys``, and those that certainly do not. Neither is shuffled.
 
     ``keys`` is read twice and should be a scan or materialized. If there are too many for a filter to
     rule out much, none is built and every row may match.
     """
     n_keys = keys.count()
-    n_words = min(_words_for(n_keys), MAX_BROADCAST_WORDS)
+    n_words = min(_words_for(n_keys, bits_per_key), MAX_BROADCAST_WORDS)
     if n_keys > MAX_KEYS_PER_WORD * n_words:
         return rows, rows.where("false")
     word_no, mask = _bits(keys.columns, n_words)
@@ -66,16 +69,34 @@ def thin(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def restrict(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Exactly the ``rows`` that match a row of ``keys``. Only what :func:`thin` leaves may be shuffled."""
-    return _semi_join(rows if will_be_broadcast(keys) else thin(rows, keys), keys)
+    """Exactly the ``rows`` that match a row of ``keys``. They stay in their tasks, even if all of them match.
+
+    The few keys that get through the filter by mistake are found from the key columns alone, and their
+    rows are then filtered out in turn. Both inputs are read more than once.
+    """
+    if will_be_broadcast(keys):
+        return _semi_join(rows, keys)
+    likely, _ = sift(rows.dropna(subset=keys.columns), keys, STRICT_BITS_PER_KEY)
+    mistaken = materialize(anti_join(likely.select(keys.columns).distinct(), keys.distinct()))
+    if mistaken.isEmpty():
+        return likely
+    if will_be_broadcast(mistaken):
+        return anti_join(likely, mistaken)
+    doubtful, certain = sift(likely, mistaken, STRICT_BITS_PER_KEY)
+    return certain.union(anti_join(doubtful, mistaken))
+
+
+def anti_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` that match no row of ``keys``, with their columns in order."""
+    return rows.join(keys, keys.columns, "left_anti").selectExpr(*rows.columns)
 
 
 def _semi_join(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(keys, keys.columns, "left_semi").selectExpr(*rows.columns)
 
 
-def _words_for(n_keys: int) -> int:
-    return max(math.ceil(n_keys * BITS_PER_KEY / 64), 1)
+def _words_for(n_keys: int, bits_per_key: int = BITS_PER_KEY) -> int:
+    return max(math.ceil(n_keys * bits_per_key / 64), 1)
 
 
 def _build(keys: DataFrame, n_words: int) -> DataFrame:

@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.bloom import restrict, thin
+from forecourt.operators.bloom import restrict
 from forecourt.operators.skew import salted_join
+from forecourt.sources.buckets import Lookup
 from forecourt.sources.schemas import PAGE_CACHE
 from forecourt.sources.scratch import materialize
 
 # A download counts if it has a 2xx status and a body, even an empty one or a block notice.
-IS_SUCCESS = "status BETWEEN 200 AND 299 AND html IS NOT NULL"
+_IS_2XX = "status BETWEEN 200 AND 299"
+IS_SUCCESS = f"{_IS_2XX} AND html IS NOT NULL"
+
+# A whole cache, or a function that reads its entries for a table of keys and need not open the rest.
+Cache = DataFrame | Callable[[DataFrame], DataFrame]
 
 
 def with_cache_key(rows: DataFrame, url_column: str = "url") -> DataFrame:
@@ -25,26 +32,33 @@ def downloads(responses: DataFrame) -> DataFrame:
     return with_cache_key(successes)
 
 
-def new_cache_entries(cache: DataFrame, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def new_cache_entries(cache: Cache, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The first success of every URL that is not cached yet, or of those whose ``cache_key`` is ``wanted``.
 
-    Failures stay misses. The winners are picked by key and number, and only their bodies are fetched.
+    Failures stay misses. The winners are picked by key and number, and the losers are then filtered out
+    where they are read. The only bodies that are shuffled are those of winners that were delivered twice.
     """
-    successes = downloads(responses)
-    offers = successes.select("cache_key", "response_seq")
-    offers = offers if wanted is None else offers.join(wanted, "cache_key", "left_semi")
-    firsts = offers.groupBy("cache_key").agg(F.expr("min(response_seq) AS response_seq"))
-    winners = materialize(firsts.join(cache, "cache_key", "left_anti").select("response_seq"))
-    return restrict(successes, winners).dropDuplicates(["response_seq"]).selectExpr(*PAGE_CACHE.columns)
+    keyed, response = with_cache_key(responses.where(_IS_2XX)), ["cache_key", "response_seq"]
+    offers = downloads(responses).groupBy(*response).count()
+    firsts = offers.groupBy("cache_key").agg(F.expr("min(struct(response_seq, count)) AS first"))
+    firsts = firsts if wanted is None else firsts.join(wanted, "cache_key", "left_semi")
+    cached = _entries(cache, keyed.select("cache_key") if wanted is None else wanted)
+    winners = materialize(firsts.join(cached, "cache_key", "left_anti").select("cache_key", "first.*"))
+
+    def bodies(deliveries: str) -> DataFrame:
+        chosen = restrict(keyed, winners.where(deliveries).select(*response)).where(IS_SUCCESS)
+        return chosen.selectExpr("cache_key", "fetched_at AS saved_at", "html")
 
+    return bodies("count = 1").union(bodies("count > 1").dropDuplicates(["cache_key"]))
 
-def lookup_cached_pages(requests: DataFrame, cache: DataFrame) -> DataFrame:
+
+def lookup_cached_pages(requests: DataFrame, cache: Cache) -> DataFrame:
     """Add ``cache_key``, ``hit``, ``n_chars`` and ``html`` to every request, which has a ``url``.
 
-    Pages that nobody asks for are dropped where they are read.
+    Pages that nobody asks for are not read, or else are dropped where they are read.
     """
     keyed = materialize(with_cache_key(requests))
-    pages = thin(cache.select("cache_key", "html"), keyed.select("cache_key"))
+    pages = _entries(cache, keyed.select("cache_key")).select("cache_key", "html")
     return salted_join(keyed, pages, ["cache_key"], requests.columns, bulky="html").selectExpr(
         *requests.columns, "cache_key", "html IS NOT NULL AS hit", "coalesce(length(html), 0L) AS n_chars", "html"
     )
@@ -76,3 +90,7 @@ def retry_queue(responses: DataFrame, cache: DataFrame) -> DataFrame:
     )
     failing = with_cache_key(history.where("NOT succeeded"))
     return failing.join(cache, "cache_key", "left_anti").drop("cache_key", "succeeded")
+
+
+def _entries(cache: Cache, keys: DataFrame) -> DataFrame:
+    return cache(keys) if callable(cache) else Lookup(PAGE_CACHE, keys).matches(cache)

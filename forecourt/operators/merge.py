@@ -7,11 +7,15 @@ large share of the input shrinks to one row per task before anything is shuffled
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import STRICT_BITS_PER_KEY, anti_join, sift
+from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import will_be_broadcast
+
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None = None) -> DataFrame:
     """The earliest row of each key, and under ``count_as`` the number of rows that the key had."""
@@ -28,10 +32,21 @@ def new_rows(existing: DataFrame, batch: DataFrame, key: Sequence[str], order_by
     return keep_first(batch, key, order_by).join(existing, list(key), "left_anti")
 
 
-def replace_rows(existing: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``existing`` with ``changes``, which has one row per key, added or put in place."""
-    unchanged = existing.join(changes, list(key), "left_anti").select(existing.columns)
-    return unchanged.union(changes.select(existing.columns))
+def replace_rows(
+    existing: DataFrame, changes: DataFrame, key: Sequence[str], arrange: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """``existing`` with ``changes``, which has one row per key and is read more than once, added or put in place.
+
+    Rows that stay as they are stay in their task, but for the few that a Bloom filter of the changed keys
+    cannot tell from those. Only these and the changes go through ``arrange``, which may shuffle them.
+    """
+    keys, moving = changes.select(*key), changes.select(existing.columns)
+    if will_be_broadcast(keys):
+        staying = anti_join(existing, keys)
+    else:
+        doubtful, staying = sift(existing, keys, STRICT_BITS_PER_KEY)
+        moving = moving.union(anti_join(doubtful, keys))
+    return staying.union(arrange(moving) if arrange else moving)
 
 
 def insert_new(existing: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -41,7 +56,7 @@ def insert_new(existing: DataFrame, batch: DataFrame, key: Sequence[str], order_
 
 def upsert(existing: DataFrame, batch: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Last wins: the batch's latest row replaces an existing one, so a new null erases a value."""
-    return replace_rows(existing, keep_last(batch, key, order_by), key)
+    return replace_rows(existing, materialize(keep_last(batch, key, order_by)), key)
 
 
 def _keep(pick: str, rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import cache as cache_jobs
@@ -41,7 +43,7 @@ def sample_search_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_cached_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cached page of each URL in each found batch, with misses flagged."""
     requests = read_table(spark, data_dir, FOUND_URLS).select("batch_seq", "url").distinct()
-    return cache.lookup_cached_pages(requests, read_table(spark, data_dir, PAGE_CACHE))
+    return cache.lookup_cached_pages(requests, partial(read_table, spark, data_dir, PAGE_CACHE))
 
 
 def update_page_cache(spark: SparkSession, data_dir: str) -> DataFrame:

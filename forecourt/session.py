@@ -12,6 +12,9 @@ BATCH_SIZES = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
 }
 
+# A task that writes to no more buckets than this keeps a file open for each, and need not sort its rows first.
+OPEN_BUCKETS = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 # None of these changes a result.
 TUNING = {
     # The JVM does not compile longer methods, so wide projections are faster split up.
@@ -44,7 +47,7 @@ def prepare_session(spark: SparkSession) -> SparkSession:
     Valid JSON may repeat a key, and Spark rejects that unless told to let the last one win.
     """
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    set_defaults(spark, BATCH_SIZES)
+    set_defaults(spark, BATCH_SIZES | OPEN_BUCKETS)
     return spark
 
 

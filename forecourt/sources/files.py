@@ -2,56 +2,47 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.text import strip
 from forecourt.session import prepare_session
-from forecourt.shipping import ship_library
-from forecourt.sources.filesystem import Location, open_in_task
+from forecourt.sources.listing import Listing, existing, is_hidden_from_spark, list_files, literal_path
 
-# Spark would start a task for every few dozen files, which costs more than reading them.
-FILES_PER_TASK = 2_000
+PAGE_SUFFIX = ".html"
+# SQL for the cache key of a page file.
+FILE_KEY = f"left(file_name, length(file_name) - {len(PAGE_SUFFIX)}) AS cache_key"
 
 _URL = strip("substring_index(line, '#', 1)")
 
 
-def read_text_files(spark: SparkSession, path: str, suffix: str) -> DataFrame:
-    """``(file_name, content)`` for each file directly in a folder whose name ends in ``suffix``, or for one file.
+def list_pages(spark: SparkSession, folder: str) -> Listing:
+    """The ``<cache_key>.html`` files directly in a page folder."""
+    return list_files(prepare_session(spark), folder, PAGE_SUFFIX)
 
-    Spark hides names that start with a dot or an underscore and cannot open those with a colon, so
-    tasks read these by themselves. A file that cannot be read fails the job; none is skipped.
-    """
-    location = _existing(spark, path)
-    if location.is_file():
-        return _read_directly(spark, [location.uri]) if _is_awkward(location) else _scan(spark, location, "*")
-    scanned, awkward = _scan(spark, location, f"*{suffix}"), location.files(f"{{[._],*:}}*{suffix}")
-    return scanned.union(_read_directly(spark, awkward)) if awkward else scanned
+
+def read_pages(listing: Listing) -> DataFrame:
+    """``(file_name, cache_key, html)`` for each listed page file, an empty one too."""
+    return listing.read().selectExpr("file_name", FILE_KEY, "content AS html")
 
 
 def read_html_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """``(file_name, cache_key, html)`` for each ``<cache_key>.html`` file of a page folder."""
-    return read_text_files(prepare_session(spark), folder, ".html").selectExpr(
-        "file_name", "left(file_name, length(file_name) - length('.html')) AS cache_key", "content AS html"
-    )
+    """All pages of a folder; see :func:`read_pages`."""
+    return read_pages(list_pages(spark, folder))
 
 
 def read_seed_urls(spark: SparkSession, path: str) -> DataFrame:
     """The start URLs in a folder of ``.txt`` lists or in one list; see :func:`split_url_lists`."""
-    return split_url_lists(read_text_files(spark, path, ".txt"))
+    return split_url_lists(list_files(spark, path, ".txt").read())
 
 
 def read_seed_file(spark: SparkSession, path: str) -> DataFrame:
     """The ``url`` of each line of one list. They are not numbered, so many tasks can share a long file."""
-    location = _existing(spark, path)
+    location = existing(spark, path)
     if not location.is_file():
         raise IsADirectoryError(f"expected one file of URLs: {path}")
-    if _is_awkward(location):
+    if is_hidden_from_spark(location.uri.rpartition("/")[2]):
         return read_seed_urls(spark, path).select("url")
-    return spark.read.text(_literal(location)).toDF("line").selectExpr(f"{_URL} AS url").where("url <> ''")
+    return spark.read.text(literal_path(location.uri)).toDF("line").selectExpr(f"{_URL} AS url").where("url <> ''")
 
 
 def split_url_lists(lists: DataFrame) -> DataFrame:

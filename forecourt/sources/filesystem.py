@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import uuid
+from collections.abc import Iterator
 from functools import cached_property
 from urllib.parse import quote, urlsplit
 
@@ -34,10 +36,20 @@ class Location:
     def is_file(self) -> bool:
         return self._fs.getFileStatus(self._path).isFile()
 
-    def files(self, pattern: str) -> list[str]:
-        """The URIs of the files directly in this folder whose names match a glob pattern."""
-        matches = self._fs.listStatus(self._path, getattr(self._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
-        return [match.getPath().toString() for match in matches if match.isFile()]
+    def size(self) -> int:
+        return self._fs.getFileStatus(self._path).getLen()
+
+    def children(self) -> Iterator[tuple[str, int | None]]:
+        """The name and size of all that is directly in this folder, fetched on demand. A folder has no size."""
+        if self.uri.startswith("file:"):
+            # On a mounted folder, Hadoop would fetch all entries before it gives the first.
+            with os.scandir(open_in_task(self.uri)[1]) as entries:
+                yield from ((entry.name, entry.stat().st_size if entry.is_file() else None) for entry in entries)
+            return
+        statuses = self._fs.listStatusIterator(self._path)
+        while statuses.hasNext():
+            status = statuses.next()
+            yield status.getPath().getName(), status.getLen() if status.isFile() else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.filesystem import Location
@@ -25,6 +27,9 @@ def read_parquet(spark: SparkSession, table: Table, *paths: str) -> DataFrame:
     return rows if paths else rows.where("false")
 
 
-def write_parquet(rows: DataFrame, path: str) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] | None = None, options: Mapping[str, str] | None = None
+) -> None:
     """Write to a new folder that is read only after this returns, and so needs no marker of success."""
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = rows.write.options(**{"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false", **(options or {})})
+    writer.parquet(path, partitionBy=partition_by)

@@ -25,5 +25,19 @@ def will_be_broadcast(rows: DataFrame, bulky: str | None = None) -> bool:
     return not bulky or rows.selectExpr(f"coalesce(sum(octet_length({bulky})), 0)").first()[0] <= threshold
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """About how large the rows are as Parquet. The optimizer multiplies sizes at a join, so all inputs are a cap."""
+    inputs = _plan(rows).collectLeaves()
+    return min(_estimated_bytes(rows), sum(_bytes_of(inputs.apply(number)) for number in range(inputs.size())))
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return _bytes_of(_plan(rows))
+
+
+def _plan(rows: DataFrame):
+    return rows._jdf.queryExecution().optimizedPlan()
+
+
+def _bytes_of(plan) -> int:
+    return int(str(plan.stats().sizeInBytes()))

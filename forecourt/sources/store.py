@@ -2,7 +2,8 @@
 
 Every write goes to a new folder and then publishes a small manifest naming the folders that make
 up the table. Until then readers see the earlier table, so a job may stop at any point. Nothing is
-overwritten or deleted. A table takes one writer at a time.
+overwritten or deleted. A table takes one writer at a time. Large tables are partitioned into the
+key buckets of :mod:`forecourt.sources.buckets`.
 """
 
 from __future__ import annotations
@@ -16,12 +17,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.concurrency import in_parallel
-from forecourt.operators.bloom import restrict
-from forecourt.operators.merge import keep_last, new_rows, replace_rows
+from forecourt.operators.merge import keep_first, keep_last, new_rows, replace_rows
+from forecourt.sources import buckets
 from forecourt.sources.filesystem import Location
-from forecourt.sources.parquet import find_table, read_parquet, write_parquet
+from forecourt.sources.parquet import find_table, read_parquet
 from forecourt.sources.schemas import Table
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import will_be_broadcast
 
 
 class KeyViolation(ValueError):
@@ -54,28 +56,33 @@ class Store:
         self._known_versions: dict[str, int] = {}
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is now, unaffected by later writes; with ``matching`` only the rows with those keys."""
+        """The table as it is now, unaffected by later writes.
+
+        With ``matching``, which is read more than once, only the rows with those keys: just their buckets
+        are opened, and no row is shuffled.
+        """
 
         def scan(folders: list[str], *more: str) -> DataFrame:
-            rows = self._scan(table, folders) if manifest.version else read_parquet(self.spark, table, *folders)
-            rows = rows.selectExpr("*", *more) if more else rows
-            return rows if matching is None else restrict(rows, matching)
+            if matching is None or not folders:
+                return self._scan(table, folders).selectExpr("*", *more)
+            return lookup.matches(self._scan(table, lookup.buckets(folders)).selectExpr("*", *more))
 
-        manifest = self.manifest(table)
-        parts = scan(manifest.parts if manifest.version else self._starting_paths(table))
+        manifest, lookup = self.manifest(table), buckets.Lookup(table, matching)
+        parts = scan(self._parts(table, manifest))
         if not manifest.patches:
             return parts
         patches = scan(manifest.patches, "_metadata.file_path AS patch_file")
         return replace_rows(parts, keep_last(patches, table.key, ["patch_file"]), table.key)
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Those of a batch's ``rows`` whose key the table lacks. ``rows`` is read twice."""
+        """Those of a batch's ``rows`` whose key the table lacks. ``rows`` is read more than once."""
         return rows.join(self.read(table, matching=rows.select(*table.key)), list(table.key), "left_anti")
 
     def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Replace the whole table. Unknown columns and repeated or null keys are refused."""
+        """Replace the whole table, laid out for lookups. Unknown columns and repeated or null keys are refused."""
         before = self.manifest(table)
-        parts = self._write_folder(table, before, rows)
+        table.check(dict(rows.dtypes))
+        parts = self._write_folder(table, before, buckets.laid_out(rows, table))
         is_bad = " OR ".join(["count > 1", *(f"{column} IS NULL" for column in table.key)])
         if bad := self._scan(table, parts).groupBy(*table.key).count().where(is_bad).first():
             raise KeyViolation(f"{table.name}: null or repeated key, such as {bad.asDict()}")
@@ -89,10 +96,13 @@ class Store:
         self._publish(table, before, parts, note=note)
         return self._scan(table, parts)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys the caller has already made unique and found to be new."""
-        before, parts, added = self._write_addition(table, rows)
-        self._publish(table, before, parts + added, before.patches)
+    def append(self, table: Table, rows: DataFrame, note: dict | None = None, n_bytes: int | None = None) -> DataFrame:
+        """Add rows whose keys the caller has already made unique and found to be new. They are not shuffled.
+
+        ``n_bytes`` is their size on disk, for rows whose plan does not tell it.
+        """
+        before, parts, added = self._write_addition(table, buckets.in_place(rows, table, n_bytes))
+        self._publish(table, before, parts + added, before.patches, note)
         return self._scan(table, added)
 
     def patch(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -102,27 +112,40 @@ class Store:
         return self._scan(table, added)
 
     def merge(self, table: Table, changes: DataFrame) -> DataFrame:
-        """Write the table anew with these materialized, uniquely keyed rows added or put in place."""
-        return self.replace(table, replace_rows(self.read(table), changes, table.key))
+        """Add these materialized, uniquely keyed rows or put them in place, and return the whole table.
+
+        Only the buckets that they fall into are written anew, and only they and the rows that they replace
+        are shuffled. A table with a stream's patches is compacted along the way instead.
+        """
+        before = self.manifest(table)
+        if before.patches:
+            return self.replace(table, buckets.laid_out(replace_rows(self.read(table), changes, table.key), table))
+        untouched, rows = buckets.merged(table, self._parts(table, before), partial(self._scan, table), changes)
+        self._publish(table, before, untouched + self._write_folder(table, before, rows))
+        return self.read(table)
 
-    def append_missing(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append_missing(self, table: Table, rows: DataFrame, note: dict | None = None) -> DataFrame:
         """Add those of a batch's uniquely keyed ``rows`` that the table lacks; doing it twice adds none."""
-        return self.append(table, self.missing(table, rows).select(table.columns))
+        return self.append(table, self.missing(table, rows).select(table.columns), note)
 
     def insert_new(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """First wins: add the earliest row of each key that the table lacks."""
-        return self.append(table, new_rows(self.read(table), batch, table.key, order_by).select(table.columns))
+        if will_be_broadcast(known := self.read(table).select(*table.key)):
+            return self.append(table, new_rows(known, batch, table.key, order_by).select(table.columns))
+        return self.append_missing(table, materialize(keep_first(batch, table.key, order_by).select(table.columns)))
 
     def upsert(self, table: Table, batch: DataFrame, order_by: Sequence[str]) -> DataFrame:
         """Last wins: the latest row of each key replaces any stored one."""
         return self.merge(table, materialize(keep_last(batch, table.key, order_by).select(table.columns)))
 
     def compact(self, table: Table) -> int:
-        """Rewrite a table of several folders as one, and return how many there were."""
+        """Lay out a table anew if it was written to since the last time, and return how many folders it had."""
         before = self.manifest(table)
-        if len(before.parts) < 2 and not before.patches:
+        note = before.note or {}
+        if not before.parts + before.patches or note.get("compacted"):
             return 0
-        self.replace(table, self.read(table).hint("rebalance"))
+        # The rows stay the same, so what the last writer noted about them still holds.
+        self.replace(table, buckets.laid_out(self.read(table), table), note | {"compacted": True})
         return len(before.parts + before.patches)
 
     def manifest(self, table: Table) -> Manifest:
@@ -137,26 +160,29 @@ class Store:
     def _manifest_file(self, table: Table, version: int) -> Location:
         return Location(self.spark, f"{self.root}/{table.name}/version-{version:010d}.json")
 
-    def _starting_paths(self, table: Table) -> list[str]:
-        return list(filter(None, [self.start_from and find_table(self.spark, self.start_from, table)]))
+    def _parts(self, table: Table, manifest: Manifest) -> list[str]:
+        """The table's own folders, or before its first write the URI of the table that it starts from."""
+        if manifest.version or not self.start_from:
+            return manifest.parts
+        return list(filter(None, [find_table(self.spark, self.start_from, table)]))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        return read_parquet(self.spark, table, *(f"{self.root}/{table.name}/{folder}" for folder in folders))
+        paths = (folder if ":/" in folder else f"{self.root}/{table.name}/{folder}" for folder in folders)
+        return read_parquet(self.spark, table, *paths)
 
     def _write_addition(self, table: Table, rows: DataFrame) -> tuple[Manifest, list[str], list[str]]:
-        """The manifest so far, the parts that the table has before ``rows``, and the folder of ``rows``."""
+        """The manifest so far, the parts that the table has before ``rows``, and the folders of ``rows``."""
         before = self.manifest(table)
-        if before.version or not self._starting_paths(table):
-            return before, before.parts, self._write_folder(table, before, rows)
-        writes = (partial(self._write_folder, table, before, own) for own in (self.read(table), rows))
+        if (parts := self._parts(table, before)) == before.parts:
+            return before, parts, self._write_folder(table, before, rows)
+        copied = buckets.in_place(self._scan(table, parts), table)
+        writes = (partial(self._write_folder, table, before, own) for own in (copied, rows))
         return before, *in_parallel(self.spark, *writes)
 
     def _write_folder(self, table: Table, before: Manifest, rows: DataFrame) -> list[str]:
-        table.check(dict(rows.dtypes))
         # Folder names sort by version, which is what orders the patches.
         folder = f"{before.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        write_parquet(rows.selectExpr(*table.columns), f"{self.root}/{table.name}/{folder}")
-        return [folder]
+        return [f"{folder}/{name}" for name in buckets.write_buckets(rows, table, f"{self.root}/{table.name}/{folder}")]
 
     def _publish(
         self, table: Table, before: Manifest, parts: list[str], patches: Sequence[str] = (), note: dict | None = None

@@ -17,9 +17,9 @@ from forecourt.sources.store import Store
 _READ_AS = {("int", "bigint"), ("float", "double"), ("timestamp_ntz", "timestamp")}
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of a data folder or of a store, with its declared schema. One never written is empty."""
-    return Store(prepare_session(spark), data_dir, start_from=data_dir).read(table)
+def read_table(spark: SparkSession, data_dir: str, table: Table, matching: DataFrame | None = None) -> DataFrame:
+    """A table of a data folder or of a store, or its rows with some keys. One never written is empty."""
+    return Store(prepare_session(spark), data_dir, start_from=data_dir).read(table, matching)
 
 
 def read_spread(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
@@ -35,13 +35,18 @@ def check_inputs(spark: SparkSession, data_dir: str, *tables: Table) -> None:
 
     def check(table: Table) -> None:
         if path := find_table(spark, data_dir, table):
-            in_files = dict(spark.read.parquet(path).dtypes)
-            table.check(
-                {
-                    name: declared if (in_files[name], declared) in _READ_AS else in_files[name]
-                    for name, declared in table.types.items()
-                    if name in in_files
-                }
-            )
+            check_files(spark, path, table)
 
     in_parallel(spark, *(partial(check, table) for table in tables))
+
+
+def check_files(spark: SparkSession, path: str, table: Table) -> None:
+    """Raise ``SchemaError`` unless the Parquet files under ``path`` can be read as this table."""
+    in_files = dict(spark.read.parquet(path).dtypes)
+    table.check(
+        {
+            name: declared if (in_files[name], declared) in _READ_AS else in_files[name]
+            for name, declared in table.types.items()
+            if name in in_files
+        }
+    )

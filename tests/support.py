@@ -17,7 +17,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.classic import dataframe as classic
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -103,14 +103,17 @@ def listing(listing_id: str, **columns: object) -> dict:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -155,9 +158,33 @@ def recorded_plans():
 
 def shuffled_bytes(spark: SparkSession) -> int:
     """How much the application has written to shuffles so far."""
+    return _executor_totals(spark).totalShuffleWrite()
+
+
+def read_bytes(spark: SparkSession) -> int:
+    """How much the application's tasks have read from files so far."""
+    return _executor_totals(spark).totalInputBytes()
+
+
+def _executor_totals(spark: SparkSession):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
-    return context.statusStore().executorList(True).head().totalShuffleWrite()
+    return context.statusStore().executorList(True).head()
+
+
+@contextmanager
+def recorded_files():
+    """Gather the files of every Parquet scan that is set up within the block, from any thread."""
+    files, read = set(), DataFrameReader.parquet
+
+    def recorded(reader, *paths, **options):
+        rows = read(reader, *paths, **options)
+        files.update(rows.inputFiles())
+        return rows
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameReader, "parquet", recorded)
+        yield files
 
 
 def run_in_duckdb(sql: str, data_dir: str) -> pa.Table:

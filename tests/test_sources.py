@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from forecourt.jobs.maintenance import compact_tables
+from forecourt.sources import listing
 from forecourt.sources.export import flatten_for_export
 from forecourt.sources.files import read_html_pages, read_seed_file, read_seed_urls
 from forecourt.sources.filesystem import Location
@@ -152,6 +153,37 @@ def test_a_page_folder_gives_its_own_html_files_whole(spark, tmp_path):
     assert tuples(read_html_pages(spark, f"{folder}/")) == expected
 
 
+def test_a_folder_is_listed_once_and_the_driver_passes_its_names_on_as_they_come(spark, tmp_path, monkeypatch):
+    for number in range(25):
+        (tmp_path / f"{number}.html").write_text("x" * number)
+    (tmp_path / "inner").mkdir()
+    events, children, publish = [], Location.children, Location.publish
+    monkeypatch.setattr(listing, "NAMES_AT_A_TIME", 10)
+    monkeypatch.setattr(Location, "children", lambda at: (events.append("n") or child for child in children(at)))
+    monkeypatch.setattr(Location, "publish", lambda *arguments: events.append(" ") or publish(*arguments))
+    listed = listing.list_files(spark, str(tmp_path), ".html")
+    assert events.count("n") == 26 and max(map(len, "".join(events).split())) <= 11
+    assert (listed.n_files, listed.n_bytes) == (25, 300)
+    assert tuples(listed.files) == sorted((f"{number}.html", number) for number in range(25))
+
+
+def test_a_folder_that_only_hadoop_can_open_is_read_through_spark(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(listing, "NAMES_AT_A_TIME", 2)
+    pages = {"a": "é\r\n", "empty": "", "b c+%41 [1]": "text", "c": "third"}
+    for name, html in pages.items():
+        (tmp_path / f"{name}.html").write_bytes(html.encode())
+    (tmp_path / "inner.html").mkdir()
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.saved.link./pages", tmp_path.as_uri())
+    assert tuples(read_html_pages(spark, "viewfs://saved/pages"), "cache_key", "html") == sorted(pages.items())
+    (tmp_path / "_hidden.html").write_text("x")
+    with pytest.raises(OSError, match="_hidden.html"):
+        read_html_pages(spark, "viewfs://saved/pages")
+
+
+def test_an_empty_folder_has_no_pages(spark, tmp_path):
+    assert tuples(read_html_pages(spark, str(tmp_path))) == []
+
+
 def test_url_lists_lose_comments_and_blanks_but_not_repeats(spark, tmp_path):
     (tmp_path / "a.txt").write_bytes("\n  # note\r\nu#top\r\t u\u00a0# why\n \nnot a URL ".encode())
     (tmp_path / "comments.txt").write_text("# nothing here")
