@@ -130,6 +130,11 @@ def card_attributes(pages: DataFrame, keep: Sequence[str], mapping: Mapping[str,
     return pivot_search_params(_identified(pages, keep, _PARAMS_FIELD), mapping).drop("card")
 
 
+def card_ids(pages: DataFrame) -> DataFrame:
+    """The ``listing_id`` of every card with an id."""
+    return _identified(pages, []).select("listing_id")
+
+
 def card_prices(pages: DataFrame, keep: Sequence[str]) -> DataFrame:
     """``item_pos``, ``listing_id`` and ``price_mad`` of every card with an id."""
     cards = _identified(pages, keep, _PRICE_FIELD)

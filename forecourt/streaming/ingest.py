@@ -1,7 +1,7 @@
 """Streams that load pages into the listing tables and the page cache.
 
-The target table is its own state. Each micro-batch is reduced to one row per key and looks up
-only those keys, so it neither shuffles nor rewrites the table.
+Each micro-batch is reduced to one row per key. The search stream has the ids of its table in Spark's
+state store; the others look up only the batch's keys. None shuffles or rewrites its table.
 """
 
 from __future__ import annotations
@@ -9,11 +9,12 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.ads import identified_listings
 from forecourt.operators.cache import downloads
-from forecourt.operators.cards import search_listings
+from forecourt.operators.cards import card_ids, search_listings
 from forecourt.operators.merge import keep_first, keep_last
 from forecourt.sources.schemas import (
     DETAIL_PAGES,
@@ -27,6 +28,7 @@ from forecourt.sources.schemas import (
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
+from forecourt.streaming.first_wins import start_first_wins
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
 # The page that each streamed listing was read from, against which later arrivals are compared.
@@ -47,14 +49,11 @@ def stream_search_ingest(
     pace: Pace = CATCH_UP,
 ) -> StreamingQuery:
     """Add the unseen listings of search pages, which arrive in visit order, to ``search_listings``."""
-    store = Store(spark, store_dir, start_from)
-
-    def commit(visits: DataFrame) -> None:
-        cards = search_listings(spread(visits, "visit_seq"), ["visit_seq"], scraped_at)
-        firsts = materialize(keep_first(cards, ["listing_id"], ["visit_seq", "item_pos"]))
-        store.append_missing(SEARCH_LISTINGS, firsts)
-
-    return start(read_inbox(spark, inbox_dir, SEARCH_VISITS, pace), commit, store, "search_ingest", pace)
+    store, visits = Store(spark, store_dir, start_from), read_inbox(spark, inbox_dir, SEARCH_VISITS, pace)
+    cards = search_listings(visits, ["visit_seq"], scraped_at)
+    if scraped_at is None:
+        cards = cards.withColumn("scraped_at", F.current_timestamp())  # that of the micro-batch, not of the start
+    return start_first_wins(cards, card_ids(visits), ["visit_seq", "item_pos"], store, SEARCH_LISTINGS, pace)
 
 
 def stream_detail_upsert(

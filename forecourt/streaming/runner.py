@@ -43,20 +43,29 @@ def read_inbox(spark: SparkSession, inbox_dir: str, table: Table, pace: Pace) ->
     return reader.parquet(folder.uri)
 
 
-def start(rows: DataFrame, commit: Callable[[DataFrame], None], store: Store, name: str, pace: Pace) -> StreamingQuery:
-    """Start or resume the stream ``name``, which hands each micro-batch's new or updated rows to ``commit``."""
+def progress_folder(store: Store, name: str) -> str:
+    return f"{store.root}/_progress/{name}"
+
+
+def start(
+    rows: DataFrame, commit: Callable[..., None], store: Store, name: str, pace: Pace, numbered: bool = False
+) -> StreamingQuery:
+    """Start or resume the stream ``name``, which hands each micro-batch's new or updated rows to ``commit``.
+
+    If ``numbered``, ``commit`` also gets the number of the micro-batch, which a replay keeps.
+    """
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
 
-    def commit_batch(batch: DataFrame, _batch_id: int) -> None:
+    def commit_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark):
-            commit(batch)
+            commit(*((batch, batch_id) if numbered else (batch,)))
 
     # A stream copies the session's settings when it starts, so they can be put back afterwards.
     borrowed = set_defaults(rows.sparkSession, _state_settings(rows.sparkSession))
     try:
         return (
             rows.writeStream.outputMode("update")
-            .option("checkpointLocation", f"{store.root}/_progress/{name}")
+            .option("checkpointLocation", progress_folder(store, name))
             .trigger(**trigger)
             .foreachBatch(commit_batch)
             .start()

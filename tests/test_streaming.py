@@ -1,10 +1,12 @@
 """Streams under late, repeated and out-of-order input, and stopped between two writes of one batch."""
 
 import os
+import shutil
 from pathlib import Path
 
 import pytest
 
+from forecourt.jobs import search
 from forecourt.operators.ads import identified_listings
 from forecourt.operators.cleaning import clean_listings
 from forecourt.pricing.model import PriceModel
@@ -30,6 +32,7 @@ from tests.support import (
     deliver,
     listing,
     priced_ad_page,
+    read_bytes,
     search_page,
     stop_before_publishing,
     tuples,
@@ -61,6 +64,58 @@ def test_search_ingest_commits_each_batch_and_resumes(inputs, store, catch_up):
     assert store.manifest(SEARCH_LISTINGS).version == 2
 
 
+def test_a_micro_batch_reads_as_much_with_a_large_search_table_as_with_a_small_one(spark, tmp_path):
+    def cost_of_a_later_batch(n_stored):
+        folder = tmp_path / str(n_stored)
+        folder.mkdir()
+        store = Store(spark, str(folder / "store"))
+        deliver(folder, SEARCH_LISTINGS, *(listing(cache_key(str(n))) for n in range(n_stored)))
+        for number in (1, 2):
+            deliver(folder, SEARCH_VISITS, visit(number, search_page(card(cache_key("0"), 5), card(1), card(number))))
+            before = read_bytes(spark)
+            stream = ingest.stream_search_ingest(spark, str(folder), store.root, start_from=str(folder))
+            stream.awaitTermination()
+            cost = read_bytes(spark) - before
+            store.compact(SEARCH_LISTINGS)
+        assert stream.lastProgress.stateOperators[0].numRowsTotal == n_stored + 2
+        assert store.read(SEARCH_LISTINGS).where("price_mad IS NULL").count() == n_stored + 2
+        return cost
+
+    assert cost_of_a_later_batch(50_000) == pytest.approx(cost_of_a_later_batch(1), rel=0.05)
+
+
+def test_a_batch_that_is_replayed_after_its_write_adds_nothing(inputs, store, catch_up, monkeypatch):
+    deliver(inputs, SEARCH_VISITS, visit(1, search_page(card("a", 1))))
+    catch_up(ingest.stream_search_ingest)
+    deliver(inputs, SEARCH_VISITS, visit(2, search_page(card("b", 2), card("b", 3))))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="division by zero"):
+        patch.setattr(Store, "append", lambda *arguments, append=Store.append: (append(*arguments), 1 / 0))
+        catch_up(ingest.stream_search_ingest)
+    deliver(inputs, SEARCH_VISITS, visit(3, search_page(card("a", 4), card("b", 4), card("c", 4))))
+    catch_up(ingest.stream_search_ingest)
+    rows = tuples(store.read(SEARCH_LISTINGS), "scraped_at", "listing_id", "price_mad")
+    assert [row[1:] for row in rows] == [("a", 1), ("b", 2), ("c", 4)] and len({row[0] for row in rows}) == 3
+
+
+def test_the_search_stream_learns_what_other_jobs_added_and_survives_losing_its_state(spark, inputs, store, tmp_path):
+    def catch_up(store_dir):
+        ingest.stream_search_ingest(spark, inputs, store_dir).awaitTermination()
+
+    deliver(inputs, SEARCH_VISITS, visit(1, search_page(card("a", 1), card("pending", 1))))
+    with stop_before_publishing(SEARCH_LISTINGS):
+        catch_up(store.root)
+    deliver(tmp_path, SEARCH_VISITS, visit(2, search_page(card("pending", 2), card("later", 2))))
+    search.ingest_search_visits(spark, str(tmp_path), store.root)
+    deliver(inputs, SEARCH_VISITS, visit(3, search_page(card("later", 3), card("b", 3))))
+    catch_up(store.root)
+    expected = [("a", 1), ("b", 3), ("later", 2), ("pending", 2)]
+    assert tuples(store.read(SEARCH_LISTINGS), "listing_id", "price_mad") == expected
+
+    copy = str(shutil.copytree(tmp_path / "store", tmp_path / "copy", ignore=shutil.ignore_patterns("_progress")))
+    catch_up(copy)
+    assert tuples(read_table(spark, copy, SEARCH_LISTINGS), "listing_id", "price_mad") == expected
+
+
 def test_a_late_ad_page_never_replaces_a_newer_one(inputs, store, catch_up):
     deliver(inputs, LISTINGS, listing("a", price_mad=1, scraped_at=at(999)), listing("kept", price_mad=2))
     deliver(
