@@ -12,7 +12,7 @@ from importlib import import_module
 
 from pyspark.sql import SparkSession
 
-from forecourt.jobs import cache, details, frontier, maintenance, pricing, refresh, search, summaries, tables
+from forecourt.jobs import cache, details, frontier, maintenance, migration, pricing, refresh, search, summaries, tables
 from forecourt.session import build_session
 from forecourt.streaming import frontier as frontier_streams
 from forecourt.streaming import ingest, monitoring
@@ -38,6 +38,8 @@ JOBS = (
     summaries.update_coverage,
     summaries.publish_url_filter,
     tables.import_tables,
+    migration.import_flat_tables,
+    migration.restore_listing_urls,
     maintenance.compact_tables,
     tables.export_flat_tables,
     tables.clean_listings,
@@ -73,6 +75,7 @@ _OPTIONS: dict[str, tuple[Callable, str]] = {
     "seed_file": (str, "file with one URL per line"),
     "discovered": (str, "label that new URLs get in the frontier"),
     "export_dir": (str, "folder in which to create the export"),
+    "dump_dir": (str, "folder with the flat tables as Parquet, such as an export"),
     "scraped_at": (datetime.fromisoformat, "parse time in ISO-8601 (default: now)"),
     "run_name": (str, "name of this run; give it again to skip the tables that it finished"),
     "draw": (int, "number that fixes the sample"),

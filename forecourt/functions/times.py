@@ -37,6 +37,14 @@ def utc_text(timestamp: str) -> str:
     return f"concat(replace(string({clock}), ' ', 'T'), {fraction}, '+00:00')"
 
 
+def read_instant(text: str) -> str:
+    """The instant that ISO-8601 text with a date and a time names, in UTC if it has no offset; otherwise null."""
+    clock = "^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE '{clock}(Z|[+-][0-9]{{2}}:[0-9]{{2}})$' THEN {text}
+        WHEN {text} RLIKE '{clock}$' THEN {text} || 'Z' END AS timestamp_ltz)"""
+
+
 def seconds_between(earlier: str, later: str) -> str:
     """The whole seconds that passed from one instant to a later one."""
     return f"((unix_micros({later}) - unix_micros({earlier})) div 1000000)"

@@ -11,7 +11,7 @@ from forecourt.jobs.outcome import Outcome, report
 from forecourt.operators import cleaning
 from forecourt.operators.reports import table_summary
 from forecourt.sources.export import flatten_for_export
-from forecourt.sources.schemas import LISTINGS, SEARCH_LISTINGS, SEEN_URLS, Table
+from forecourt.sources.schemas import COLLECTION, LISTINGS, SEARCH_LISTINGS, Table
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
 from forecourt.sources.tables import check_inputs, read_table
@@ -40,8 +40,7 @@ UNIFIED_LISTINGS = Table(
 
 def import_tables(spark: SparkSession, input_dir: str, store_dir: str) -> Outcome:
     """Copy both listing tables and the frontier into a store, and describe what is read back."""
-    tables = (LISTINGS, SEARCH_LISTINGS, SEEN_URLS)
-    check_inputs(spark, input_dir, *tables)
+    check_inputs(spark, input_dir, *COLLECTION)
 
     def copy(table: Table) -> DataFrame:
         store = Store(spark, store_dir)
@@ -50,12 +49,12 @@ def import_tables(spark: SparkSession, input_dir: str, store_dir: str) -> Outcom
         summary = table_summary(Store(spark, store_dir).read(table), *table.key)
         return summary.selectExpr(f"'{table.name}' AS table_name", f"{rows_before}L AS rows_before", "*")
 
-    summaries = in_parallel(spark, *(partial(copy, table) for table in tables))
-    return report("tables imported", reduce(lambda above, below: above.union(below), summaries), tables=len(tables))
+    summaries = in_parallel(spark, *(partial(copy, table) for table in COLLECTION))
+    return report("tables imported", reduce(lambda above, below: above.union(below), summaries), tables=len(summaries))
 
 
 def export_flat_tables(spark: SparkSession, store_dir: str, export_dir: str, start_from: str | None = None) -> Outcome:
-    """Write both listing tables in flat form to new Parquet folders under ``export_dir``."""
+    """Write both listing tables and the frontier in flat form to new Parquet folders under ``export_dir``."""
     store = Store(spark, store_dir, start_from)
 
     def export(table: Table) -> DataFrame:
@@ -63,7 +62,7 @@ def export_flat_tables(spark: SparkSession, store_dir: str, export_dir: str, sta
         flat.write.parquet(path)
         return spark.read.schema(flat.schema).parquet(path)
 
-    detail, search = in_parallel(spark, partial(export, LISTINGS), partial(export, SEARCH_LISTINGS))
+    detail, search, _ = in_parallel(spark, *(partial(export, table) for table in COLLECTION))
     totals = detail.selectExpr("count(*) AS listings"), search.selectExpr("count(*) AS search_listings")
     return report("tables exported", detail, *totals)
 

@@ -1,4 +1,4 @@
-"""The flat form of a table, for databases that know only text and numbers."""
+"""The flat form of a table, for databases that know only text and numbers, and the way back from it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,13 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 
 from forecourt.functions.literals import text_literal
-from forecourt.functions.times import utc_text
+from forecourt.functions.times import read_instant, utc_text
+from forecourt.sources.schemas import Table
+
+# What each type that such a database lacks becomes.
+_FLAT_TYPES = {"boolean": "bigint", "timestamp": "string", "array<string>": "string"}
+
+_ELEMENT = r'(?:null|"(?:[^"\\]|\\.)*+")'
 
 
 def flatten_for_export(rows: DataFrame, null_if_empty: Collection[str] = ("equipment",)) -> DataFrame:
@@ -28,7 +34,42 @@ def flatten_for_export(rows: DataFrame, null_if_empty: Collection[str] = ("equip
     return rows.selectExpr(*(f"{flat(name, data_type)} AS {name}" for name, data_type in rows.dtypes))
 
 
+def flat_form(table: Table) -> Table:
+    """The table with the types of its flat form."""
+    columns = (f"{name} {_FLAT_TYPES.get(data_type, data_type)}" for name, data_type in table.types.items())
+    return Table(table.name, table.key, ", ".join(columns))
+
+
+def restore_from_flat(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's typed columns from their flat form, each row's ``problems``, and for those with any its ``flat_row``.
+
+    A problem is a key that is null (or empty, for a listing), or a time, flag or list that cannot be read.
+    Nulls stay null and are no problem.
+    """
+    readers = {"boolean": _read_flag, "timestamp": read_instant, "array<string>": _read_list}
+    typed = {name: readers[data_type](name) for name, data_type in table.types.items() if data_type in readers}
+    key = table.key[0]
+    has_key = f"{key} <> ''" if key == "listing_id" else f"{key} IS NOT NULL"
+    problems = [f"IF({has_key}, NULL, 'no {key}')"]
+    problems += (f"IF({name} IS NULL AND flat.{name} IS NOT NULL, 'unreadable {name}', NULL)" for name in typed)
+    return (
+        rows.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in table.columns), "struct(*) AS flat")
+        .selectExpr("*", f"array_compact(array({', '.join(problems)})) AS problems")
+        .selectExpr("* EXCEPT (flat)", "IF(array_size(problems) > 0, to_json(flat), NULL) AS flat_row")
+    )
+
+
 def _json_list(items: str) -> str:
     """JSON text with a space after each comma between elements, which ``to_json`` omits."""
-    element_and_comma = text_literal(r'\G\[?(?:null|"(?:[^"\\]|\\.)*+"),')
+    element_and_comma = text_literal(rf"\G\[?{_ELEMENT},")
     return f"regexp_replace(to_json({items}), {element_and_comma}, '$0 ')"
+
+
+def _read_list(text: str) -> str:
+    """``from_json`` alone would also take numbers, objects and trailing text."""
+    is_list_of_texts = text_literal(rf"\A\s*\[\s*(?:{_ELEMENT}\s*(?:,\s*{_ELEMENT}\s*)*+)?\]\s*\z")
+    return f"IF({text} RLIKE {is_list_of_texts}, from_json({text}, 'array<string>'), NULL)"
+
+
+def _read_flag(number: str) -> str:
+    return f"CASE {number} WHEN 1 THEN true WHEN 0 THEN false END"

@@ -99,3 +99,6 @@ SEARCH_LISTINGS = Table(
         is_car_checked boolean, n_photos bigint, date_text string, category_id string,
         parse_errors array<string>""",
 )
+
+# What a crawl has collected, apart from the pages themselves.
+COLLECTION = (LISTINGS, SEARCH_LISTINGS, SEEN_URLS)
