@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)`` that works on all that the one before kept.
 ``sf_dir`` is the data folder, which holds ``documents`` and ``benchmark``. All stages but the last
-return the columns they were given; extra columns pass through, and an empty table stays empty.
+return the columns they were given. Extra columns pass through, except that the last stage replaces one
+named ``epoch``. Every stage takes texts of any length whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,37 +19,58 @@ from forecourt.llm.quality import filter_quality
 from forecourt.llm.queries import SOURCE_WEIGHTS, read_benchmark, read_documents
 from forecourt.llm.repeats import remove_repeats
 from forecourt.session import build_session, prepare_session
-from forecourt.sources.scratch import materialize
+from forecourt.sources.parquet import write_parquet
+from forecourt.sources.scratch import scratch_folder, scratch_scope
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the rules and its source's verdict reject. Null and empty texts go; repeated rows stay."""
+    """Drop what the rules and its source's verdict reject.
+
+    Null and empty texts go, and a very long one is measured whole. A source whose rate ties with a limit gets
+    the milder verdict. Repeated rows stay.
+    """
     prepare_session(spark)
     return filter_quality(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class, and one of repeated rows. Null and empty texts are in no class and stay."""
+    """Keep the smallest id of each class of near duplicates.
+
+    Null and empty texts are in no class and stay, and a very long one is compared whole. Texts that tie in
+    their id are ordered by a hash. Of repeated rows one stays.
+    """
     prepare_session(spark)
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur earlier and update ``n_chars``. Only a document that is cut to nothing goes."""
+    """Cut passages that occur earlier and update ``n_chars``. Only a document that is cut to nothing goes.
+
+    Null and empty texts stay, and a very long one is searched whole. Texts that tie in their id are ordered
+    by a hash. Repeated rows do not cut each other.
+    """
     prepare_session(spark)
     return remove_repeats(docs, length_col="n_chars")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that contains a benchmark item. Null and empty texts are clean."""
+    """Drop every row that contains a benchmark item.
+
+    Null and empty texts are clean, and a very long one is searched whole. Ties between items make no
+    difference. Repeated rows stay or go together.
+    """
     prepare_session(spark)
     return decontaminate(docs, read_benchmark(spark, sf_dir))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row as often as the mix takes it, numbered in ``epoch``. Null and empty texts are not taken."""
-    prepare_session(spark)
-    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+    """Give each row as often as the mix takes it, numbered in ``epoch``.
+
+    Weights are dealt to the sources of the folder's documents, so a source that was filtered out shifts none.
+    Null and empty texts are not taken, and a very long one is taken whole. Repeated rows tie and go together.
+    """
+    sources = read_documents(spark, sf_dir).select("source").union(docs.select("source"))
+    return mix_sources(docs, cyclic_weights(sources, SOURCE_WEIGHTS))
 
 
 STAGES = [
@@ -61,10 +83,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read back for the next."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply the stages to the folder's documents.
+
+    Each result is written as Parquet and read back for the next stage, and discarded once that has written its own.
+    """
+    docs, earlier = read_documents(spark, sf_dir), None
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope(spark):
+            kept = stage(spark, docs, sf_dir)
+            write_parquet(kept, f"{folder.uri}/documents")
+        docs = spark.read.schema(kept.schema).parquet(f"{folder.uri}/documents")
+        if earlier:
+            earlier.remove()
+        earlier = folder
     return docs
 
 
