@@ -74,6 +74,7 @@ def archive_pages(spark, rows, folder):
 def test_the_pipeline_loses_and_repeats_no_document(with_retries, tmp_path):
     item, passage = prose(20, "item"), prose(55, "passage")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": [0], "source": ["web"]}), tmp_path / "documents.parquet")
     clean = {n: prose(200, n) for n in range(30)} | {30: f"{prose(90, 30)} {passage}"}
     planted = {40: None, 41: f"{clean[0]} more", 42: f"{passage} {prose(90, 42)}", 43: f"{prose(90, 43)} {item}"}
     rows = [(n, text, "web") for n, text in (clean | planted).items()]

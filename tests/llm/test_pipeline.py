@@ -1,19 +1,23 @@
 """Each stage of the pipeline removes what was planted for it and leaves clean documents alone."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, scratch_path
 from tests.llm.support import documents, prose
 from tests.support import arrow_table, tuples
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM, PASSAGE = prose(20, "item"), prose(55, "passage")
 
 
 @pytest.fixture
 def folder(tmp_path):
     pq.write_table(arrow_table("item_id bigint, text string", [(1, ITEM)]), tmp_path / "benchmark.parquet")
+    pq.write_table(arrow_table(DOCUMENTS, []), tmp_path / "documents.parquet")
     return str(tmp_path)
 
 
@@ -38,8 +42,37 @@ def test_each_stage_takes_effect(spark, folder):
     assert tuples(mixed, "doc_id", "epoch") == [(n, e) for n in (None, 0, 2, 4, 6, 8, 10, 40) for e in (1, 2, 3)]
 
 
-def test_an_empty_corpus_passes_all_stages(spark, folder):
-    schema = "doc_id bigint, text string, lang string, source string, n_chars bigint"
-    pq.write_table(arrow_table(schema, []), f"{folder}/documents.parquet")
+@pytest.mark.parametrize(
+    ("name", "ids"),
+    [
+        ("quality_rules", [None, 3, 3, 4, 4, 5]),
+        ("near_duplicates", [None, None, 1, 2, 3, 4, 4, 5]),
+        ("repeated_passages", [None, None, 1, 2, 3, 3, 4, 4, 5]),
+        ("decontamination", [None, None, 1, 2, 3, 3, 4, 4, 5]),
+        ("source_mix", [None, 3, 3, 4, 4, 5]),
+    ],
+)
+def test_each_stage_alone_on_odd_rows(spark, folder, name, ids):
+    rows = [(None, None), (None, prose(60, 0)), (1, None), (2, ""), *[(3, prose(60, 3))] * 2]
+    rows += [(4, prose(60, 4)), (4, prose(60, "same id")), (5, prose(100_000, 5))]
+    docs = documents(spark, rows)
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    found = tuples(kept, "doc_id", "text")
+    assert sorted(kept.columns) == sorted(docs.columns)
+    assert [doc_id for doc_id, _ in found] == ids and set(found) <= set(rows)
+
+
+def test_a_source_that_was_filtered_out_shifts_no_weight(spark, folder):
+    rows = [(n, prose(50, n), None, "abc"[n % 3]) for n in range(90)]
+    pq.write_table(arrow_table(DOCUMENTS, rows), f"{folder}/documents.parquet")
+    left = spark.read.parquet(f"{folder}/documents.parquet").where("source <> 'a'")
+    mixed = corpus_pipeline.mix_to_weights(spark, left, folder)
+    assert tuples(mixed.groupBy("source").count()) == [("b", 40), ("c", 20)]
+
+
+def test_an_empty_corpus_passes_all_stages_and_only_the_last_result_is_kept(spark, folder):
+    scratch = Path(scratch_path(spark, "probe").removeprefix("file:")).parent
+    before = set(scratch.iterdir())
     mixed = corpus_pipeline.run(spark, folder)
     assert (mixed.columns, mixed.count()) == (["doc_id", "text", "lang", "source", "n_chars", "epoch"], 0)
+    assert [path.name.partition("-")[0] for path in set(scratch.iterdir()) - before if path.is_dir()] == ["source_mix"]
