@@ -13,7 +13,10 @@ MODIFIED = "modified"
 # From the least to the most restrictive. An identifier without its version stands for one that is not known.
 TERMS = {
     "public_domain": ["CC0-1.0", "Unlicense"],
-    "permissive": ["Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", *_creative_commons("BY"), "ISC", "MIT"],
+    "permissive": [
+        *("Apache-2.0", "Apache-License", "BSD-2-Clause", "BSD-3-Clause", "BSD-License", "ISC", "MIT"),
+        *_creative_commons("BY"),
+    ],
     "copyleft": [
         *("AGPL-3.0", "AGPL", "GPL-2.0", "GPL-3.0", "GPL", "LGPL-2.1", "LGPL-3.0", "LGPL", "MPL-2.0", "MPL"),
         *_creative_commons("BY-SA"),
@@ -44,6 +47,7 @@ _CC_WORDS = {
 # What a one-line statement may call a license, besides its identifier.
 NAMES = {
     "Apache-2.0": "Apache License, Version 2.0",
+    "Apache-License": "Apache Software License",
     "BSD-2-Clause": "2-Clause BSD",
     "BSD-3-Clause": "3-Clause BSD",
     "CC0-1.0": "Creative Commons Zero",

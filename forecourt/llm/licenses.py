@@ -35,7 +35,7 @@ CONTEXT_CHARS = 400
 GRANTING_WORDS = {"under", "license", "licensed", "identifier", "terms"}
 LEAD_WORDS = 7
 # A denial reaches a name only within its sentence, and only across words of a statement, participles and adverbs.
-DENYING_WORDS = {"not", "never", "longer"}
+DENYING_WORDS = {"not", "t", "never", "longer"}  # "t" ends "isn't"
 STATEMENT_WORDS = GRANTING_WORDS.union(
     "a and available be been by conditions of subject the to yet".split(),
     "apache gnu http licenses opensource org www".split(),  # of a license's address
@@ -58,6 +58,7 @@ SAME_WORDS = {"licence": "license", "licenced": "licensed", "https": "http", "no
 _CUE = f"(?i){CUES}|{SHORT_CUES}|{FOREIGN_CUES}"
 _COMPOUND = r"(?i:(non|share|no)[-\s](commercial|alike|derivatives|derivs))\b"
 _WORD = re.compile(rf"{_COMPOUND}|[^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*")
+_VERSION = re.compile(r"\d(?:\.\d+)*")
 # A stop, a blank line, or a new line that starts like a statement.
 _SENTENCE_END = re.compile(r"[.!?;]\W?\s|\n[^\w\n]*+(?:\n|[A-Z][a-z]*ed\b|License\b)")
 _FINDING = """struct<license: string, terms: string, start: bigint, end: bigint, similarity: double,
@@ -183,11 +184,15 @@ class LicenseScanner:
                 yield words[first : first + 2 * stride]
 
     def _best_match(self, block: list[_Word], after_finding: bool) -> _Match | None:
-        """The best fit among the first template that is confirmed and those that save at least half as much."""
+        """The best fit among the first template that is confirmed and those that save at least half as much.
+
+        A few bytes do not rank short names well, so all that start like a confirmed one are tried too.
+        """
         words, matches, least_saving = [word.text for word in block], [], None
         for saving, template in self.rank(words):
             if matches and saving < least_saving:
-                break
+                if not (template.is_name and any(words[own.first] == self.wordings[template][0] for own in matches)):
+                    continue
             if template.is_name:
                 match = self._confirm_name(template, block, words, after_finding)
             else:
@@ -208,7 +213,12 @@ class LicenseScanner:
             if not name or _is_denied(block, first):
                 continue
             end, lead = first + len(name), words[max(first - LEAD_WORDS, 0) : first]
-            is_granted = GRANTING_WORDS.intersection(lead[-1:] if AMBIGUOUS_NAMES.issuperset(name) else lead)
+            if template.license.endswith("-License") and _VERSION.fullmatch("".join(words[end : end + 1])):
+                continue  # a version that is not known need not be as permissive as the others
+            if len(name) == 1:
+                # One word is easily a mere mention, so what grants it has to stand next to it.
+                lead = [word for word in lead if name[0] in AMBIGUOUS_NAMES or word not in ("gnu", "of", "the")][-1:]
+            is_granted = GRANTING_WORDS.intersection(lead)
             is_listed = follows and first > 0 and JOINING_WORDS.issuperset(words[:first])
             if template.stands_alone or is_granted or is_listed or _is_closed(name, words[end : end + 1]):
                 return _Match(len(name), first, end, 1.0, [], template.license, _TERMS_OF.get(template.license))

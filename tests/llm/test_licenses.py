@@ -72,6 +72,7 @@ def test_marks_need_no_statement():
         ("Do not use it except under the GPL.", ["GPL"]),
         ("Licensed under the GNU General Public License.", ["GPL"]),
         ("Released under the GPL.", ["GPL"]),
+        ("Released under the BSD license.", ["BSD-License"]),
         ("Released under the GNU LGPL v2.0.", ["LGPL"]),
         ("Released under the GPL license v3.", ["GPL-3.0"]),
         ("available under the Creative Commons Attribution-ShareAlike License 4.0", ["CC-BY-SA-4.0"]),
@@ -88,6 +89,8 @@ def test_mentions_denials_and_other_versions_are_no_findings():
         "This file is not released under the MIT License.",
         "This file is not\n * currently available under the\n * GNU General Public License, version 3.",
         "Licensed under the Apache License, Version 1.1.",
+        "It isn't released under the GPL.",
+        "Check each license before you mix in GPL code.",
         "All rights and duties are reserved.",
         "Put me on cc by 4 tomorrow.",
         "The photos are no longer CC BY-NC 4.0.",
