@@ -18,6 +18,7 @@ MAGNITUDES = "dozen hundred thousand million billion".split()
 NUMBER_WORDS = """
     zero half one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen
     seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
+    first third fourth fifth sixth seventh eighth ninth tenth
 """.split() + MAGNITUDES
 
 # Signs that are a unit wherever they stand, and words that are one after a number.
@@ -48,23 +49,24 @@ MAX_NAME_WORDS = 3
 _WORD_END = r"(?![\p{L}\p{M}])"
 _IN_WORDS = f"(?:{'|'.join(NUMBER_WORDS)}){_WORD_END}"
 _IN_DIGITS = r"(?:[0-9]{1,3}+(?:[\s\p{Z}]++[0-9]{3}(?![0-9])){1,4}+|[0-9]++)(?:[.,/][0-9]++){0,6}+"
-# Such as 1 500, 2.5 million, twenty-five or one hundred and six.
+# Such as 1 500, 3rd, 2.5 million, twenty-five or one hundred and six.
 _NUMBER = (
-    f"{_IN_DIGITS}(?: (?:{'|'.join(MAGNITUDES)}){_WORD_END})?"
+    f"{_IN_DIGITS}(?:(?:st|nd|rd|th| (?:{'|'.join(MAGNITUDES)})){_WORD_END})?"
     rf"|{_IN_WORDS}(?:(?:-| \s*+|(?<=hundred|thousand) and ){_IN_WORDS}){{0,12}}+"
 )
+# What makes one unit of km/h or miles per hour.
+_PER_TIME = f"(?:(?:/| per )(?:hour|hr|h|minute|min|second|sec|s){_WORD_END})?+"
 # One character of a script written without spaces, a whole number, a word, or a sign that serves as a unit.
-TOKEN = rf"[\x{{3040}}-\x{{30FF}}\x{{4E00}}-\x{{9FFF}}]|{_NUMBER}|[\p{{L}}\p{{M}}]++|[{''.join(UNIT_SIGNS)}]"
+TOKEN = rf"[\x{{3040}}-\x{{30FF}}\x{{4E00}}-\x{{9FFF}}]|{_NUMBER}|[\p{{L}}\p{{M}}]++{_PER_TIME}|[{''.join(UNIT_SIGNS)}]"
 
 
 def with_keys(texts: DataFrame) -> DataFrame:
     """Add a text's ``tokens`` in lower case, and their ``keys``: hashes that are equal for interchangeable tokens.
 
-    A plural has the key of its singular, since it changes along with a number.
+    Numbers and units have one key, since "$5" may become "5 euros". A plural has that of its singular.
     """
     key = f"""xxhash64(CASE
-        WHEN {_is_number("word")} THEN '<num>'
-        WHEN word {_one_of(UNIT_SIGNS + UNIT_WORDS)} THEN '<unit>'
+        WHEN {_is_number("word")} OR word {_one_of(UNIT_SIGNS + UNIT_WORDS)} THEN '<quantity>'
         WHEN word {_one_of(PRONOUNS)} THEN '<pronoun>'
         WHEN endswith(word, 's') THEN trim(TRAILING 's' FROM word)
         ELSE word END)"""
@@ -121,6 +123,6 @@ def _one_of(words: list[str]) -> str:
 
 
 def _is_number(token: str) -> str:
-    """Only a number can have a space or a hyphen within one token."""
-    is_compound = f"contains({token}, ' ') OR contains({token}, '-')"
+    """Only a number or a rate can have a space, a hyphen or a slash within one token."""
+    is_compound = " OR ".join(f"contains({token}, '{sign}')" for sign in " -/")
     return f"({token} BETWEEN '0' AND ':' OR {token} {_one_of(NUMBER_WORDS)} OR {is_compound})"

@@ -23,6 +23,7 @@ ORIGINAL = QUESTION.format("Ann", 120, "km", "Omar", 35, "km", "Omar", "Omar", 1
 SHORT = "Name the largest known prime gap"
 FIGURES = "sum up 3 14 15 92 65 35 89 79 32 38 46 26 43 38 32 79"
 TRAIN = "A train travels {} km in {}. What is its average speed?"
+FARE = "The {} bus goes at {} and costs {} a ride. Is that cheap?"
 APPLES = "{0} has {2} and {1} has 7 more. If {0} gives {1} them all, what has {0} left to eat?"
 
 
@@ -65,6 +66,7 @@ def test_forms_of_an_item(spark, as_if_large, max_broadcast):
         "one, spelled out": TRAIN.format(120, "one hour"),
         "a number of two words": TRAIN.format("twenty-five", "2 hours"),
         "a number with a space": TRAIN.format("1 500", "2 hours"),
+        "a rate and a price": FARE.format("5th", "40 miles per hour", "nine dollars"),
         "inner capitals": APPLES.format("DeShawn", "McKenzie", "5 apples"),
         "other names in lower case": APPLES.format("bob", "lena", "5 apples").lower(),
         "longer names and a singular": APPLES.format("Mary Ann", "Bo", "1 apple"),
@@ -79,6 +81,7 @@ def test_forms_of_an_item(spark, as_if_large, max_broadcast):
     cases = [*found.items(), *clean.items()]
     docs = documents(spark, ((n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, (_, text) in enumerate(cases)))
     questions = [TRAIN.format(120, "2 hours"), APPLES.format("Tom", "Sara", "5 apples"), "Who is Ada Quill?"]
+    questions.append(FARE.format("third", "60 km/h", "$2"))
     items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "Yes or no?", *questions]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}), recorded_plans() as plans:
         report = by_id(contamination_report(docs, items))
