@@ -276,7 +276,7 @@ def _topic_anchors(nodes: list[Node], headline: int) -> dict[int, str]:
                 headings[index] = words = _name_words(node.anchor)
                 if words and "".join(words) == "".join(_name_words(opening.text)):
                     slugs.add(index)
-            elif node.tag in ("p", "dt"):
+            elif node.tag in ("dt", "figure", "p", "section", "table"):
                 headings[index] = _name_words(node.anchor)
 
     def names_a_part(words: list[str]) -> bool:
