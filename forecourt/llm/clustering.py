@@ -32,6 +32,9 @@ MAX_NORM = 1_500_000_000
 # Far more than floating point can be off in a bound, as a share of the squared norms in it.
 _SLACK = 1e-9
 
+# Bounds a task's memory even if no centroid is ruled out.
+_DIFFERENCES_AT_A_TIME = 2**22
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -99,18 +102,17 @@ def nearest_centroids(
     points: np.ndarray, sketches: np.ndarray, centroids: np.ndarray, centroid_sketches: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each point's nearest centroid, the squared distance to it, and how many centroids had to be measured."""
-    squared_norms = (sketches**2).sum(axis=1)[:, None] + (centroid_sketches**2).sum(axis=1)
-    bounds = (1 - _SLACK) * squared_norms - 2 * sketches @ centroid_sketches.T
-    guesses = bounds.argmin(axis=1)
-    nearest, distances = guesses.copy(), ((points - centroids[guesses]) ** 2).sum(axis=1)
-    n_verified = np.ones(len(points), np.int32)
-    for number, centroid in enumerate(centroids):
-        rows = np.flatnonzero((bounds[:, number] <= distances) & (guesses != number))
-        exact = ((points[rows] - centroid) ** 2).sum(axis=1)
-        wins = (exact < distances[rows]) | (exact == distances[rows]) & (number < nearest[rows])
-        nearest[rows[wins]], distances[rows[wins]] = number, exact[wins]
-        n_verified[rows] += 1
-    return nearest, distances, n_verified
+    found, at_a_time = [], max(_DIFFERENCES_AT_A_TIME // centroids.size, 1)
+    for start in range(0, len(points), at_a_time):
+        some, sketched = points[start : start + at_a_time], sketches[start : start + at_a_time]
+        squared_norms = (sketched**2).sum(axis=1)[:, None] + (centroid_sketches**2).sum(axis=1)
+        bounds = (1 - _SLACK) * squared_norms - 2 * sketched @ centroid_sketches.T
+        to_likeliest = ((some - centroids[bounds.argmin(axis=1)]) ** 2).sum(axis=1)
+        rows, survivors = np.nonzero(bounds <= to_likeliest[:, None])
+        distances = np.full(bounds.shape, np.iinfo(np.int64).max)
+        distances[rows, survivors] = ((some[rows] - centroids[survivors]) ** 2).sum(axis=1)
+        found.append((distances.argmin(axis=1), distances.min(axis=1), np.bincount(rows)))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _stored_with_sketches(vectors: DataFrame, options: Clustering) -> tuple[DataFrame, Rotation]:

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from forecourt.llm import clustering
 from forecourt.llm.clustering import Clustering, Rotation, cluster_report, nearest_centroids
 from forecourt.llm.queries import embedding_clusters
 from tests.llm import brute_force
@@ -29,7 +30,10 @@ def test_no_rotation_changes_an_assignment_even_among_ties(seed, reach, n_leadin
     chance = np.random.default_rng(seed)
     points, centroids = (chance.integers(-1, 2, (n, 6)) * reach + chance.integers(0, 2, (n, 6)) for n in (80, 9))
     rotation = Rotation(points[0].astype(float), np.linalg.qr(chance.normal(size=(6, 6))).Q, n_leading)
-    nearest, distances, _ = nearest_centroids(points, rotation.sketch(points), centroids, rotation.sketch(centroids))
+    sketches, centroid_sketches = rotation.sketch(points), rotation.sketch(centroids)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(clustering, "_DIFFERENCES_AT_A_TIME", 1_000)
+        nearest, distances, _ = nearest_centroids(points, sketches, centroids, centroid_sketches)
     measured = ((points[:, None] - centroids) ** 2).sum(axis=2)
     assert (nearest == measured.argmin(axis=1)).all() and (distances == measured.min(axis=1)).all()
 

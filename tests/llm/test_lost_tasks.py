@@ -14,9 +14,13 @@ import pytest
 from pyspark import TaskContext
 
 import corpus_pipeline
+from forecourt.llm.clustering import Clustering, cluster_report
+from forecourt.llm.importance import importance_report
+from forecourt.llm.substrings import substring_report
 from forecourt.llm.warc import read_archives, resolve_revisits, write_archives
 from forecourt.session import build_session
 from forecourt.sources.scratch import materialize
+from tests.llm import brute_force
 from tests.llm.support import prose
 from tests.support import at, frame, tuples
 
@@ -71,6 +75,25 @@ def archive_pages(spark, rows, folder):
     return tuples(resolve_revisits(read_archives(spark, folder)), "page_id", "refers_to", "error")
 
 
+def weigh_cut_and_cluster(spark, texts, vectors):
+    docs = frame(spark, "doc_id bigint, text string", texts.items())
+    embeddings = dying_once(frame(spark, "vec_id bigint, embedding array<double>", vectors.items()))
+    return (
+        tuples(importance_report(dying_once(docs), dying_once(docs.where("doc_id = 0"))).drop("n_words")),
+        tuples(substring_report(dying_once(docs)), "doc_id", "text"),
+        tuples(cluster_report(embeddings, Clustering(dimensions=2)).drop("n_verified")),
+    )
+
+
+def test_no_feature_window_or_vector_is_counted_twice(with_retries):
+    texts = {n: f"{prose(n, n)} {prose(30, n % 3)}" for n in range(40)}
+    vectors = {n: [n % 7 / 3, n % 5 / 4] for n in range(40)}
+    weighed, cut, clustered = with_retries(weigh_cut_and_cluster, texts, vectors)
+    assert {n: tuple(rest) for n, *rest in weighed} == brute_force.importance_draw(texts, [texts[0]])
+    assert {n: brute_force.words(text) for n, text in cut} == brute_force.words_left(texts, 20)
+    assert {n: tuple(rest) for n, *rest in clustered} == brute_force.k_means(vectors)
+
+
 def test_the_pipeline_loses_and_repeats_no_document(with_retries, tmp_path):
     item, passage = prose(20, "item"), prose(55, "passage")
     pq.write_table(pa.table({"item_id": [1], "text": [item]}), tmp_path / "benchmark.parquet")
