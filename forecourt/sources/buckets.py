@@ -59,7 +59,7 @@ class Lookup:
     @cached_property
     def _condition(self) -> str | None:
         column, *more_columns = self.keys.columns
-        if more_columns:
+        if more_columns or self.table.types[column] not in ("string", "int", "bigint"):
             return None
         spelled = self.keys.dropna().selectExpr(f"hex(string({column}))").take(MAX_PUSHED_KEYS + 1)
         if len(spelled) > MAX_PUSHED_KEYS:
