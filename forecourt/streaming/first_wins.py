@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ def start_first_wins(
     """Start or resume filling ``table`` from the stream ``rows``, which has its columns and ``order_by``.
 
     ``keys`` is a stream of the same source with just the key of each of those rows. Within a micro-batch
-    the row that is first by ``order_by`` wins, and among micro-batches the earlier one.
+    the row that is first by ``order_by`` wins, and among micro-batches the earlier one. The state forgets
+    no key, so a row that another job removes from the table does not come back.
     """
     name = f"new_{table.name}"
     folder = progress_folder(store, name)
@@ -41,8 +43,12 @@ def start_first_wins(
         note = store.manifest(table).note or {}
         return note["batch"] if note.get("stream") == stream_id else None
 
-    if last_written_batch() is None:
+    @cache
+    def feed_keys_of(_version: int) -> None:
         store.read(table).select(*table.key).write.mode("append").parquet(f"{folder}/stored_keys")
+
+    if last_written_batch() is None:
+        feed_keys_of(store.manifest(table).version)
     stored_keys = store.spark.readStream.schema(keys.schema).parquet(f"{folder}/stored_keys")
     sightings = (
         keys.selectExpr("*", "false AS is_stored")
@@ -57,7 +63,8 @@ def start_first_wins(
         unseen = materialize(_unseen_rows(batch, table, order_by), store.spark)
         written, note = last_written_batch(), {"stream": stream_id, "batch": batch_id}
         if written is None:
-            # A replayed batch was planned before the stored keys were fed in, so the table itself is asked.
+            # This batch may have been planned before the stored keys were fed in, so the table itself is asked.
+            feed_keys_of(store.manifest(table).version)
             store.append_missing(table, unseen, note)
         elif written < batch_id:
             store.append(table, unseen, note)

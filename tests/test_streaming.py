@@ -30,6 +30,7 @@ from tests.support import (
     cache_key,
     card,
     deliver,
+    frame,
     listing,
     priced_ad_page,
     read_bytes,
@@ -116,6 +117,20 @@ def test_the_search_stream_learns_what_other_jobs_added_and_survives_losing_its_
     assert tuples(read_table(spark, copy, SEARCH_LISTINGS), "listing_id", "price_mad") == expected
 
 
+def test_a_running_search_stream_notices_a_load_between_two_of_its_batches(spark, inputs, store):
+    stream = ingest.stream_search_ingest(spark, inputs, store.root, pace=Pace(interval="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        store.append(SEARCH_LISTINGS, frame(spark, SEARCH_LISTINGS.schema, [listing("loaded", price_mad=0)]))
+        for number, listing_id in enumerate(["a", "loaded"], 1):
+            visits = frame(spark, SEARCH_VISITS.schema, [visit(number, search_page(card(listing_id, number)))])
+            visits.write.mode("append").parquet(f"{inputs}/{SEARCH_VISITS.name}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(store.read(SEARCH_LISTINGS), "listing_id", "price_mad") == [("a", 1), ("loaded", 0)]
+
+
 def test_a_late_ad_page_never_replaces_a_newer_one(inputs, store, catch_up):
     deliver(inputs, LISTINGS, listing("a", price_mad=1, scraped_at=at(999)), listing("kept", price_mad=2))
     deliver(
