@@ -33,6 +33,11 @@ def downloads(responses: DataFrame) -> DataFrame:
 
 
 def new_cache_entries(cache: Cache, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """The :func:`first_downloads` as rows of the cache."""
+    return first_downloads(cache, responses, wanted).selectExpr(*PAGE_CACHE.columns)
+
+
+def first_downloads(cache: Cache, responses: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """The first success of every URL that is not cached yet, or of those whose ``cache_key`` is ``wanted``.
 
     Failures stay misses. The winners are picked by key and number, and the losers are then filtered out
@@ -46,8 +51,7 @@ def new_cache_entries(cache: Cache, responses: DataFrame, wanted: DataFrame | No
     winners = materialize(firsts.join(cached, "cache_key", "left_anti").select("cache_key", "first.*"))
 
     def bodies(deliveries: str) -> DataFrame:
-        chosen = restrict(keyed, winners.where(deliveries).select(*response)).where(IS_SUCCESS)
-        return chosen.selectExpr("cache_key", "fetched_at AS saved_at", "html")
+        return downloads(restrict(keyed, winners.where(deliveries).select(*response)))
 
     return bodies("count = 1").union(bodies("count > 1").dropDuplicates(["cache_key"]))
 

@@ -7,15 +7,16 @@ state store; the others look up only the batch's keys. None shuffles or rewrites
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.ads import identified_listings
-from forecourt.operators.cache import downloads
+from forecourt.operators.cache import IS_SUCCESS, first_downloads
 from forecourt.operators.cards import card_ids, search_listings
-from forecourt.operators.merge import keep_first, keep_last
+from forecourt.operators.merge import keep_last
 from forecourt.sources.schemas import (
     DETAIL_PAGES,
     LISTINGS,
@@ -86,11 +87,11 @@ def stream_cache_updates(
     """Add successful downloads, which arrive in order, to ``page_cache`` and list them in ``cache_log``."""
     store = Store(spark, store_dir, start_from)
 
-    def commit(successes: DataFrame) -> None:
-        firsts = materialize(keep_first(successes, ["cache_key"], ["response_seq"]))
-        entries = store.missing(PAGE_CACHE, firsts)
+    def commit(responses: DataFrame) -> None:
+        entries = first_downloads(partial(store.read, PAGE_CACHE), materialize(responses))
+        logged = materialize(entries.selectExpr("* EXCEPT (html)", "bigint(length(html)) AS n_chars"))
         # The log goes first: once an entry is cached, a repeated batch no longer finds it new.
-        store.append_missing(CACHE_LOG, entries.selectExpr("*", "bigint(length(html)) AS n_chars"))
+        store.append_missing(CACHE_LOG, logged)
         store.append(PAGE_CACHE, entries.select(PAGE_CACHE.columns))
 
-    return start(downloads(read_inbox(spark, inbox_dir, RESPONSES, pace)), commit, store, "cache_updates", pace)
+    return start(read_inbox(spark, inbox_dir, RESPONSES, pace).where(IS_SUCCESS), commit, store, "cache_updates", pace)

@@ -14,6 +14,7 @@ from forecourt.sources.schemas import DETAIL_PAGES, FOUND_URLS, LISTINGS, PAGE_C
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import stored_bytes
 from forecourt.sources.store import Store
+from forecourt.streaming import ingest
 from tests.support import (
     at,
     cache_key,
@@ -140,17 +141,23 @@ def test_rows_that_pass_a_filter_by_mistake_are_filtered_out(spark, as_if_large,
     assert tuples(bloom.restrict(rows, keys)) == sorted(("x", n % 900) for n in range(0, 1_000, 3))
 
 
-def test_a_cache_update_shuffles_only_the_pages_that_were_delivered_twice(spark, as_if_large, inputs, store_dir):
+def stream_cache_updates(*arguments):
+    ingest.stream_cache_updates(*arguments).awaitTermination()
+
+
+# The stream reads the two copies in different tasks, so neither is dropped before the shuffle.
+@pytest.mark.parametrize(("job", "n_moved"), [(cache.update_page_cache, 1), (stream_cache_updates, 2)])
+def test_a_cache_update_shuffles_only_pages_delivered_twice(spark, as_if_large, inputs, store_dir, job, n_moved):
     def update():
         with settings(spark, {BUCKET_BYTES_SETTING: str(PAGE_BYTES)}):
-            return cost(shuffled_bytes, spark, lambda: cache.update_page_cache(spark, inputs, store_dir))
+            return cost(shuffled_bytes, spark, lambda: job(spark, inputs, store_dir))
 
     page_bytes = 10 * PAGE_BYTES
     responses = [(n, f"ad/{n % 80}", 200, at(), noise(n, page_bytes)) for n in range(160)]
     deliver(inputs, RESPONSES, *responses[:40])
     assert update() < page_bytes / 4
     deliver(inputs, RESPONSES, *responses[40:], responses[40], (-1, "ad/41", 200, at(), None))
-    assert page_bytes < update() < 1.5 * page_bytes
+    assert page_bytes < update() < (n_moved + 0.5) * page_bytes
     store = Store(spark, store_dir)
     assert tuples(store.read(PAGE_CACHE)) == sorted((cache_key(url), at(), html) for _, url, *_, html in responses[:80])
     assert set(map(digits_of, store.manifest(PAGE_CACHE).parts)) == {1}
