@@ -43,14 +43,11 @@ def flat_form(table: Table) -> Table:
 def restore_from_flat(rows: DataFrame, table: Table) -> DataFrame:
     """The table's typed columns from their flat form, each row's ``problems``, and for those with any its ``flat_row``.
 
-    A problem is a key that is null (or empty, for a listing), or a time, flag or list that cannot be read.
-    Nulls stay null and are no problem.
+    A problem is a null key, or a time, flag or list that cannot be read. Other nulls stay null.
     """
     readers = {"boolean": _read_flag, "timestamp": read_instant, "array<string>": _read_list}
     typed = {name: readers[data_type](name) for name, data_type in table.types.items() if data_type in readers}
-    key = table.key[0]
-    has_key = f"{key} <> ''" if key == "listing_id" else f"{key} IS NOT NULL"
-    problems = [f"IF({has_key}, NULL, 'no {key}')"]
+    problems = [f"IF({key} IS NULL, 'no {key}', NULL)" for key in table.key]
     problems += (f"IF({name} IS NULL AND flat.{name} IS NOT NULL, 'unreadable {name}', NULL)" for name in typed)
     return (
         rows.selectExpr(*(f"{typed.get(name, name)} AS {name}" for name in table.columns), "struct(*) AS flat")

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from functools import partial
 from itertools import batched
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileType
@@ -30,6 +31,7 @@ NAMES_AT_A_TIME = 100_000
 FILES_PER_TASK = 2_000
 BYTES_PER_TASK = 256 * 2**20
 OPEN_FILES = 16
+BYTES_PER_BATCH = 4 * 2**20
 
 _CONTENTS = "file_name string, content binary"
 
@@ -61,7 +63,7 @@ class Listing:
         ship_library(spark)
         busy_cores = min(spark.sparkContext.defaultParallelism, self.n_files // OPEN_FILES + 1)
         n_tasks = math.ceil(max(busy_cores, self.n_files / FILES_PER_TASK, self.n_bytes / BYTES_PER_TASK))
-        names = self.files.select("file_name").repartition(n_tasks, "file_name")
+        names = self.files.repartition(n_tasks, "file_name")
         return names.mapInArrow(partial(_read_files, self.folder), _CONTENTS)
 
     def _read_through_spark(self) -> DataFrame:
@@ -136,5 +138,7 @@ def _read_files(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             raise OSError(f"cannot read {folder}/{name}") from error
 
     with ThreadPoolExecutor(OPEN_FILES) as pool:
-        for names in batched((name for batch in batches for name in batch["file_name"].to_pylist()), 4 * OPEN_FILES):
-            yield pa.record_batch({"file_name": names, "content": list(pool.map(read, names))})
+        for batch in batches:
+            starts = np.flatnonzero(np.diff(batch["n_bytes"].to_numpy().cumsum() // BYTES_PER_BATCH)) + 1
+            for names in np.split(batch["file_name"].to_numpy(zero_copy_only=False), starts):
+                yield pa.record_batch({"file_name": names, "content": list(pool.map(read, names))})

@@ -42,7 +42,7 @@ def test_an_export_is_imported_unchanged_and_only_once(spark, inputs, store_dir,
 def test_unreadable_rows_are_set_aside_with_their_reasons(spark, inputs, store_dir):
     # These values are broken on purpose.
     broken = {
-        "no listing_id": [flat_listing(None), flat_listing(None), flat_listing("")],
+        "no listing_id": [flat_listing(None), flat_listing(None), flat_listing(None, title="other")],
         "unreadable scraped_at": [flat_listing(text, scraped_at=text) for text in ("2025", "2025-02-30T00:00:00Z")],
         "unreadable equipment": [flat_listing(text, equipment=text) for text in ("[1]", '["a"] x', '["a",]', "{}")],
         "unreadable is_urgent, unreadable parse_errors": [flat_listing("both", is_urgent=2, parse_errors="")],
