@@ -41,8 +41,8 @@ def discover_detail_urls(spark: SparkSession, input_dir: str, store_dir: str) ->
     """Add the ad URLs that the cards of the visited search pages link to."""
     store = open_store(spark, input_dir, store_dir, SEARCH_VISITS, SEEN_URLS)
     visits = read_spread(spark, input_dir, SEARCH_VISITS).withColumnRenamed("url", "page_url")
-    cards = card_links(visits, ["visit_seq", "page_url"])
-    added = materialize(frontier.discover_detail_urls(store.read(SEEN_URLS), cards))
+    cards = materialize(card_links(visits, ["visit_seq", "page_url"]))
+    added = materialize(frontier.discover_detail_urls(store.read(SEEN_URLS, matching=cards.select("url")), cards))
     store.append(SEEN_URLS, added.select(SEEN_URLS.columns))
     return report("ad URLs discovered", added, urls_added=added.count())
 

@@ -11,9 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.bloom import thin
 from forecourt.operators.cache import with_cache_key
 from forecourt.operators.skew import salted_join
 from forecourt.operators.windows import over_blocks, running_sum, with_blocks
+from forecourt.sources.sizes import will_be_broadcast
 
 # What a saved search gets where it names no range or sample size, and the usual draw number.
 FIRST_PAGE = 1
@@ -76,10 +78,12 @@ def crawl_progress(
     ``run_visits`` and ``seen`` count the visits and cards of the visit's run so far. ``unique_listings``
     is the size that the ``stored`` table has reached, over all runs. A failed visit has neither of those two.
     """
+    known = stored.select("listing_id")
+    known = known if will_be_broadcast(known) else thin(known, cards.select("listing_id"))
     first_sightings = (
         cards.groupBy("listing_id")
         .agg(F.expr(f"min(struct({', '.join(order_by)})) AS visit"))
-        .join(stored, "listing_id", "left_anti")
+        .join(known, "listing_id", "left_anti")
     )
     gains = first_sightings.select("visit.*").groupBy(*order_by).agg(F.expr("count(*) AS n_new"))
     steps = with_blocks(visits.join(gains, list(order_by), "left"), *order_by)

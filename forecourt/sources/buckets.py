@@ -93,7 +93,8 @@ def in_place(rows: DataFrame, table: Table, n_bytes: int | None = None) -> DataF
 
 def laid_out(rows: DataFrame, table: Table) -> DataFrame:
     """A whole table, shuffled into as many buckets as its size calls for."""
-    return _gathered(table, with_bucket(rows, table, digits_for(rows.sparkSession, stored_bytes(rows))))
+    digits = digits_for(rows.sparkSession, stored_bytes(rows))
+    return _gathered(table, digits, with_bucket(rows, table, digits))
 
 
 def merged(
@@ -114,7 +115,7 @@ def merged(
         reduce(lambda above, below: above.union(below), stored),
         in_buckets(changes.select(table.columns), depths[-1]),
         table.key,
-        partial(_gathered, table) if depths[-1] else None,
+        partial(_gathered, table, depths[-1]) if depths[-1] else None,
     )
     return sorted(set(folders) - set(touched)), rows
 
@@ -127,9 +128,10 @@ def write_buckets(rows: DataFrame, table: Table, path: str) -> list[str]:
     return sorted(name for name, _ in Location(rows.sparkSession, path).children() if name.startswith(BUCKET))
 
 
-def _gathered(table: Table, rows: DataFrame) -> DataFrame:
+def _gathered(table: Table, digits: int, rows: DataFrame) -> DataFrame:
     """Shuffled so that each bucket becomes one file, or a few, in key order."""
-    return rows.hint("rebalance", BUCKET).sortWithinPartitions(BUCKET, *table.key)
+    # With fewer partitions than buckets, each piece of a large partition would write to all of its buckets.
+    return rows.hint("rebalance", 16**digits, BUCKET).sortWithinPartitions(BUCKET, *table.key)
 
 
 def _prefix_of(folder: str) -> str:

@@ -10,7 +10,17 @@ from forecourt.cli import named_queries
 from forecourt.jobs import cache, details, frontier, search
 from forecourt.operators import bloom
 from forecourt.sources.buckets import BUCKET_BYTES_SETTING, digits_of
-from forecourt.sources.schemas import DETAIL_PAGES, FOUND_URLS, LISTINGS, PAGE_CACHE, RESPONSES, SEARCHES, SEEN_URLS
+from forecourt.sources.schemas import (
+    DETAIL_PAGES,
+    FOUND_URLS,
+    LISTINGS,
+    PAGE_CACHE,
+    RESPONSES,
+    SEARCH_LISTINGS,
+    SEARCH_VISITS,
+    SEARCHES,
+    SEEN_URLS,
+)
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import stored_bytes
 from forecourt.sources.store import Store
@@ -31,6 +41,7 @@ from tests.support import (
     shuffled_bytes,
     stop_before_publishing,
     tuples,
+    visit,
 )
 
 PAGE_BYTES = 20_000
@@ -115,6 +126,24 @@ def test_marking_a_few_urls_rewrites_only_their_buckets(spark, as_if_large, inpu
     assert len(after) == 16 and len(set(before) & set(after)) >= 14
 
 
+@pytest.mark.parametrize(
+    "job",
+    [search.ingest_search_visits, search.ingest_search_sample, frontier.register_urls, frontier.discover_detail_urls],
+)
+def test_adding_unseen_keys_does_not_shuffle_those_of_the_table(spark, as_if_large, inputs, store_dir, job):
+    keys = [noise(n, 200) for n in range(5_000)]
+    page = search_page(card(keys[0], href=keys[0]), card("new", href="new"))
+    deliver(inputs, SEARCH_LISTINGS, *map(listing, keys))
+    deliver(inputs, SEEN_URLS, *((key, None, False) for key in keys))
+    deliver(inputs, SEARCH_VISITS, visit(1, page))
+    deliver(inputs, SEARCHES, (1, "s/{page}", 1, 1, None))
+    deliver(inputs, PAGE_CACHE, (cache_key("s/1"), at(), page))
+    deliver(inputs, FOUND_URLS, (1, keys[0], None, at()), (1, "new", None, at()))
+    assert cost(shuffled_bytes, spark, lambda: job(spark, inputs, store_dir)) < 5_000 * 200 / 20
+    store = Store(spark, store_dir, start_from=inputs)
+    assert sorted(store.read(table).count() for table in (SEARCH_LISTINGS, SEEN_URLS)) == [5_000, 5_001]
+
+
 def test_buckets_of_all_sizes_make_up_one_table(spark, inputs, store_dir):
     chance, expected = random.Random(5), {str(n): (str(n), "start", False) for n in range(60)}
     deliver(inputs, SEEN_URLS, *expected.values())
