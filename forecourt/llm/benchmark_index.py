@@ -41,6 +41,10 @@ class MatchPolicy:
     min_consistency: float = 0.8
     min_item_tokens: int = 4
 
+    def __post_init__(self):
+        if not 1 <= self.window < 30:
+            raise ValueError("window must be from 1 to 29, since a shape has a bit for each of its tokens")
+
 
 class BenchmarkIndex(NamedTuple):
     """All are materialized.
