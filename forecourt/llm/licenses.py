@@ -146,8 +146,8 @@ class LicenseScanner:
             template: _compressor(f"licensed under the {' '.join(words)} " if template.is_name else " ".join(words))
             for template, words in self.wordings.items()
         }
-        # A template without any legal word is found by its longest word.
-        uncued = [template.text for template in templates if not re.search(_CUE, template.text)]
+        # A template without any legal word is found by its longest word, an ambiguous name by what grants it.
+        uncued = [own for _, own, *_ in templates if not re.search(_CUE, own) and own.lower() not in AMBIGUOUS_NAMES]
         self.cue = "|".join([_CUE, *(max(re.findall(r"\w+", text), key=len) for text in uncued)])
         cued = ([0, *(cue.start() for cue in re.finditer(self.cue, text)), len(text)] for _, text, *_ in templates)
         widest_gap = max((end - start for places in cued for start, end in pairwise(places)), default=0)
