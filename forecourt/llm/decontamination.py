@@ -214,13 +214,16 @@ def _judge_occurrences(occurrences: DataFrame, policy: MatchPolicy) -> DataFrame
 
     one_per_slot = "filter(fills, (fill, i) -> NOT fill.place <=> get(fills, i - 1).place)"
     slots = f"transform({one_per_slot}, fill -> struct(variables[fill.place] AS item, fill.found AS found))"
-    changed = "filter(slots, slot -> slot.item.value <> slot.found)"
+    # No window shows where a name at the very end stops, only whether the end is verbatim.
+    last = "element_at(variables, -1)"
+    ends_otherwise = f"{last}.is_name AND array_contains(array_except(covered, covered_verbatim), {last}.place)"
+    n_changed = f"greatest(size(filter(slots, slot -> slot.item.value <> slot.found)), int({ends_otherwise}))"
     conflicts = f"{surplus('slots', 'item.variable')} + {surplus('filter(slots, slot -> slot.item.is_name)', 'found')}"
     return (
         occurrences.selectExpr("*", f"explode(array({slots})) AS slots")
         .withColumn("consistent", F.expr(f"size(slots) - ({conflicts}) >= {policy.min_consistency} * size(slots)"))
         .withColumn("matched_tokens", F.expr("size(if(consistent, covered, covered_verbatim))"))
-        .withColumn("changed_slots", F.expr(f"if(consistent, size({changed}), 0)"))
+        .withColumn("changed_slots", F.expr(f"if(consistent, {n_changed}, 0)"))
         .where("matched_tokens >= needed")
         .select("passage", "start", "class", "wording", "item_id", "n_items", "matched_tokens", "changed_slots")
     )

@@ -40,6 +40,9 @@ SENTENCE_OPENERS = """
     and but or so is are was were do does did can will would find calculate compute suppose assume let given
 """.split()
 
+# An item's first word is a verb rather than a name if one of these follows, as in "Name the largest prime".
+ARTICLES = "a an the".split()
+
 # Words that change along with a name. Whom they stand for is not known, so they are never in conflict.
 PRONOUNS = "he she him her his hers himself herself".split()
 
@@ -81,6 +84,7 @@ def with_template(items: DataFrame) -> DataFrame:
         WHEN word {_one_of(UNIT_SIGNS)} THEN '<unit>'
         WHEN word {_one_of(UNIT_WORDS)} AND {_is_number("get(tokens, i - 1)")} THEN '<unit>'
         WHEN word {_one_of(PRONOUNS)} THEN '<pronoun>'
+        WHEN i = 0 AND get(tokens, 1) {_one_of(ARTICLES)} THEN word
         WHEN get(written, i) RLIKE r'^\p{{Lu}}.*\p{{Ll}}' AND word NOT {_one_of(SENTENCE_OPENERS)} THEN '<name>'
         ELSE word END"""
     title = f"array_repeat('<name>', {MAX_NAME_WORDS + 1})"

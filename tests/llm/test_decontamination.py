@@ -70,23 +70,26 @@ def test_forms_of_an_item(spark, as_if_large, max_broadcast):
         "inner capitals": APPLES.format("DeShawn", "McKenzie", "5 apples"),
         "other names in lower case": APPLES.format("bob", "lena", "5 apples").lower(),
         "longer names and a singular": APPLES.format("Mary Ann", "Bo", "1 apple"),
+        "another name at the end": "What is the oldest bridge in New Quay?",
     }
     clean = {
         "slots mixed up": QUESTION.format("Bo", 7, "miles", "Li", 2, "kg", "Eva", "Bo", 1, "hours", "Max", "Ida"),
         "a phrase of it": "and then goes on for another 35 km to the",
         "other figures": "sum up " + " ".join(map(str, range(100, 130))),
+        "another verb": SHORT.replace("Name", "about"),
         "little but a name": "who is Tom Reed",
         "too short an item": "yes or no",
     }
     cases = [*found.items(), *clean.items()]
     docs = documents(spark, ((n, f"{prose(30, n)} {text} {prose(30, -n)}") for n, (_, text) in enumerate(cases)))
     questions = [TRAIN.format(120, "2 hours"), APPLES.format("Tom", "Sara", "5 apples"), "Who is Ada Quill?"]
-    questions.append(FARE.format("third", "60 km/h", "$2"))
+    questions += [FARE.format("third", "60 km/h", "$2"), "What is the oldest bridge in Fez?"]
     items = benchmark(spark, *enumerate([ORIGINAL, SHORT, FIGURES, "Yes or no?", *questions]))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": max_broadcast}), recorded_plans() as plans:
         report = by_id(contamination_report(docs, items))
     assert [name for n, (name, _) in enumerate(cases) if report[n]["contaminated"]] == list(found)
     assert (report[0]["changed_slots"], report[3]["changed_slots"], report[3]["item_ids"]) == (0, 12, [0])
+    assert report[len(found) - 1]["changed_slots"] == 1
     assert [report[n]["short_item_ids"] for n in range(len(cases))] == [[]] * (len(cases) - 1) + [[3]]
     assert plans and not any(node in plan for plan in plans for node in ("Python", "Pandas", "InArrow"))
 
