@@ -1,9 +1,13 @@
-"""The word n-grams of a batch of texts, interned in an open-addressed hash table of numpy arrays."""
+"""The word n-grams of a batch of texts, interned in open-addressed hash tables of numpy arrays.
+
+A word's key is the xxhash64 of its bytes. A longer n-gram's is the xxhash64 of two keys, that of its
+first words and that of its last, and its CRC-32 likewise follows from theirs.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -11,6 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh64_intdigest
 
+from forecourt.llm.joined_hashes import joined_checksums, pair_keys
+
 # A table takes the n-grams that start at this many words, so its size does not depend on the length of a text.
 WORDS_PER_TABLE = 30_000
 
@@ -21,30 +27,33 @@ _FOLDING = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", bytes(range(256)).lower())
 class NgramTable:
     """One slot for each distinct n-gram, with its ``counts`` and ``buckets``; occurrence ``i`` is in ``slots[i]``.
 
-    An occurrence starts at the slot that its xxhash64 key names and moves on by one until it finds
-    a free slot or its own bytes. N-grams whose keys collide therefore still get a slot each.
+    That occurrence is ``length`` of the ``words`` from ``first[i]`` on. It starts at the slot that its key names
+    and moves on by one until it finds a free slot or its own bytes. N-grams whose keys collide therefore still
+    get a slot each. ``checksum`` gives the CRC-32 of some occurrences, and is asked about one per slot.
     """
 
-    def __init__(self, grams: np.ndarray, n_buckets: int):
-        keys = np.fromiter(map(xxh64_intdigest, grams), np.uint64, len(grams))
-        size = 1 << (2 * len(grams)).bit_length()
-        self.slots = (keys % size).astype(np.int64)
-        holders, waiting = np.full(size, -1), np.arange(len(grams))
+    def __init__(
+        self, words: np.ndarray, first: np.ndarray, length: int, keys: np.ndarray, checksum: Callable, n_buckets: int
+    ):
+        size = 1 << (2 * len(keys)).bit_length()
+        self.slots = (keys & (size - 1)).view(np.int64)
+        holders, waiting = np.full(size, -1), np.arange(len(keys))
         while len(waiting):
             tried = self.slots[waiting]
-            is_free = holders[tried] < 0
-            holders[tried[is_free]] = waiting[is_free]
-            met = holders[tried]
-            is_settled = met == waiting
-            same_key = np.flatnonzero(~is_settled & (keys[met] == keys[waiting]))
-            is_settled[same_key] = grams[met[same_key]] == grams[waiting[same_key]]
-            waiting = waiting[~is_settled]
-            self.slots[waiting] = (self.slots[waiting] + 1) % size
+            free = np.flatnonzero(holders[tried] < 0)
+            holders[tried[free]] = waiting[free]
+            waiting = waiting[np.flatnonzero(holders[tried] != waiting)]
+            met = holders[self.slots[waiting]]
+            alike = np.flatnonzero(keys[met] == keys[waiting])
+            for step in range(length):
+                alike = alike[words[first[met[alike]] + step] == words[first[waiting[alike]] + step]]
+            waiting = np.delete(waiting, alike)
+            self.slots[waiting] = (self.slots[waiting] + 1) & (size - 1)
 
         used = np.flatnonzero(holders >= 0)
-        self.counts = np.bincount(self.slots, minlength=size)
-        self.buckets = np.zeros(size, np.int64)
-        self.buckets[used] = np.fromiter(map(crc32, grams[holders[used]]), np.int64, len(used)) % n_buckets
+        self.checksums = np.zeros(size, np.uint32)
+        self.checksums[used] = checksum(holders[used])
+        self.counts, self.buckets = np.bincount(self.slots, minlength=size), self.checksums % np.uint32(n_buckets)
 
 
 class FoldedWords:
@@ -52,20 +61,39 @@ class FoldedWords:
 
     def __init__(self, texts: pa.Array):
         folded = [text.translate(_FOLDING) for text in texts.cast(pa.binary()).fill_null(b"").to_pylist()]
-        pieces = pc.split_pattern(pa.array(folded, pa.binary()), b" ")
+        pieces = pc.ascii_split_whitespace(pa.array(folded, pa.binary()).view(pa.string()))
         is_word = pc.binary_length(pieces.flatten()).to_numpy() > 0
-        self.words = pieces.flatten().filter(is_word)
+        self.words = pieces.flatten().cast(pa.binary()).filter(is_word)
         self.owners = pc.list_parent_indices(pieces).to_numpy()[is_word]
         self.counts = np.bincount(self.owners, minlength=len(texts))
 
     def tables(self, max_words: int, n_buckets: int) -> Iterator[tuple[np.ndarray, NgramTable]]:
         """Tables that together hold every run of one to ``max_words`` words, and the text of each occurrence."""
         for start in range(0, len(self.words), WORDS_PER_TABLE):
-            owners, grams = zip(*(self._runs(start, length) for length in range(1, max_words + 1)))
-            yield np.concatenate(owners), NgramTable(np.concatenate(grams), n_buckets)
-
-    def _runs(self, start: int, length: int) -> tuple[np.ndarray, np.ndarray]:
-        first = np.arange(start, min(start + WORDS_PER_TABLE, len(self.words) - length + 1))
-        first = first[self.owners[first] == self.owners[first + length - 1]]
-        joined = pc.binary_join_element_wise(*(self.words.take(first + step) for step in range(length)), b" ")
-        return self.owners[first], joined.to_numpy(zero_copy_only=False)
+            reach = slice(start, start + WORDS_PER_TABLE + max_words - 1)
+            yield from _tables(self.words[reach], np.append(self.owners[reach], -1), max_words, n_buckets)
+
+
+def _tables(run: pa.Array, owners: np.ndarray, max_words: int, n_buckets: int) -> Iterator[tuple]:
+    encoded = run.dictionary_encode()  # so that Python sees each distinct word once
+    distinct, which = encoded.dictionary.to_numpy(zero_copy_only=False), encoded.indices.to_numpy()
+    words, n_bytes = distinct[which], pc.binary_length(run).to_numpy()
+    word_keys = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))[which]
+    alone = np.fromiter(map(crc32, distinct), np.int64, len(distinct))
+    spaced = joined_checksums(np.full(len(alone), crc32(b" ")), alone, pc.binary_length(encoded.dictionary).to_numpy())
+
+    first = np.arange(min(len(run), WORDS_PER_TABLE))
+    keys = word_keys[first]
+    table = NgramTable(words, first, 1, keys, lambda some: alone[which[some]], n_buckets)
+    yield owners[first], table
+    for length in range(2, max_words + 1):
+        fitting = np.flatnonzero(owners[first] == owners[first + length - 1])
+        first, leads = first[fitting], table.checksums[table.slots[fitting]].astype(np.int64)
+        last = first + length - 1
+
+        def checksum(some: np.ndarray) -> np.ndarray:
+            return joined_checksums(leads[some], spaced[which[last[some]]], n_bytes[last[some]] + 1)
+
+        keys = pair_keys(keys[fitting], word_keys[last])
+        table = NgramTable(words, first, length, keys, checksum, n_buckets)
+        yield owners[first], table

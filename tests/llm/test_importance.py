@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from xxhash import xxh64_intdigest
 
 from forecourt.llm import importance, ngram_table
 from forecourt.llm.importance import Resampling, importance_report, resample
-from forecourt.llm.ngram_table import FoldedWords, NgramTable
+from forecourt.llm.joined_hashes import joined_checksums, pair_keys
+from forecourt.llm.ngram_table import FoldedWords
 from forecourt.llm.queries import importance_resampling
 from tests.llm import brute_force
 from tests.llm.support import documents, prose
@@ -29,24 +31,38 @@ def by_doc(report):
     return {doc_id: tuple(values) for doc_id, *values in tuples(report, *COLUMNS)}
 
 
-@pytest.mark.parametrize("key", [ngram_table.xxh64_intdigest, len, lambda gram: 2**64 - 1])
-@given(grams=st.lists(st.binary(max_size=2) | st.sampled_from([b"a", b"a\0", b"a b"]), max_size=60))
-def test_equal_ngrams_and_no_others_share_a_slot_however_their_keys_collide(key, grams):
+@given(st.lists(st.integers(0, 2**64 - 1), min_size=2, max_size=2))
+def test_the_key_of_two_keys_is_their_xxhash64(pair):
+    keys = np.array(pair, "<u8")
+    assert pair_keys(keys[:1], keys[1:]).tolist() == [xxh64_intdigest(keys.tobytes())]
+
+
+@given(st.binary(), st.binary(), st.sampled_from([1, 1_001]))
+def test_the_checksum_of_two_texts_follows_from_theirs(left, right, times):
+    parts = (np.array([value]) for value in (zlib.crc32(left), zlib.crc32(right * times), len(right) * times))
+    assert joined_checksums(*parts).tolist() == [zlib.crc32(left + right * times)]
+
+
+@pytest.mark.parametrize("word_key", [xxh64_intdigest, len, lambda word: 2**64 - 1])
+@given(words=st.lists(st.text("abé", min_size=1, max_size=2), min_size=1, max_size=60))
+def test_equal_ngrams_and_no_others_share_a_slot_however_their_keys_collide(word_key, words):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ngram_table, "xxh64_intdigest", key)
-        table = NgramTable(np.array(grams, object), 97)
-    assert len(set(table.slots)) == len(set(zip(grams, table.slots))) == len(set(grams))
-    assert list(table.counts[table.slots]) == [grams.count(gram) for gram in grams]
-    assert list(table.buckets[table.slots]) == [zlib.crc32(gram) % 97 for gram in grams]
+        patch.setattr(ngram_table, "xxh64_intdigest", word_key)
+        tables = list(FoldedWords(pa.array([" ".join(words)])).tables(3, 97))
+    for length, (_, table) in enumerate(tables, 1):
+        grams = [" ".join(run).encode() for run in brute_force.windows(words, length)]
+        assert len(set(table.slots)) == len(set(zip(grams, table.slots))) == len(set(grams))
+        assert list(table.counts[table.slots]) == [grams.count(gram) for gram in grams]
+        assert list(table.buckets[table.slots]) == [zlib.crc32(gram) % 97 for gram in grams]
 
 
-@given(st.lists(st.none() | st.text("aZ9É \n_'\0\x7f 🚗", max_size=30), max_size=5))
+@given(st.lists(st.none() | st.text("aZ9É \n_'\0\x7f\xa0🚗", max_size=30), max_size=5))
 def test_tables_hold_every_run_once_and_none_across_texts(texts):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ngram_table, "WORDS_PER_TABLE", 4)
-        tables = list(FoldedWords(pa.array(texts, pa.string())).tables(3, 2**32))
+        tables = list(FoldedWords(pa.array(texts, pa.string())).tables(3, 2**31))
     assert Counter(pair for owners, table in tables for pair in zip(owners, table.buckets[table.slots])) == Counter(
-        (owner, zlib.crc32(" ".join(run).encode()))
+        (owner, zlib.crc32(" ".join(run).encode()) % 2**31)
         for owner, text in enumerate(texts)
         for length in (1, 2, 3)
         for run in brute_force.windows(brute_force.folded_words(text), length)
