@@ -31,9 +31,6 @@ MAX_DIGITS = 4
 # Up to this many keys are given to the Parquet reader, which then skips the row groups and pages without them.
 MAX_PUSHED_KEYS = 500
 
-# Files that are not in key order are ruled out by Parquet's own Bloom filters, here of 16 to 256 KB.
-_FILTER_SIZE = {"parquet.bloom.filter.adaptive.enabled": "true", "parquet.bloom.filter.max.bytes": str(2**18)}
-
 _HEX = "0x"
 
 
@@ -124,7 +121,7 @@ def write_buckets(rows: DataFrame, table: Table, path: str) -> list[str]:
     """Write rows to a new folder, and name its subfolders. Rows that were given no bucket all go into one."""
     table.check({name: data_type for name, data_type in rows.dtypes if name != BUCKET})
     rows = (rows if BUCKET in rows.columns else with_bucket(rows, table, 0)).selectExpr(*table.columns, BUCKET)
-    write_parquet(rows, path, [BUCKET], {f"parquet.bloom.filter.enabled#{table.key[0]}": "true", **_FILTER_SIZE})
+    write_parquet(rows, path, [BUCKET], _parquet_options(table))
     return sorted(name for name, _ in Location(rows.sparkSession, path).children() if name.startswith(BUCKET))
 
 
@@ -134,5 +131,16 @@ def _gathered(table: Table, digits: int, rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", 16**digits, BUCKET).sortWithinPartitions(BUCKET, *table.key)
 
 
+def _parquet_options(table: Table) -> dict[str, str]:
+    return {
+        # A file in key order is skipped by the pages of its key column, and all rows of a matching page are read.
+        "parquet.page.row.count.limit": "32" if "html" in table.types else "2000",
+        # Any other is ruled out by Parquet's own Bloom filter, here of 16 to 256 KB.
+        f"parquet.bloom.filter.enabled#{table.key[0]}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        "parquet.bloom.filter.max.bytes": str(2**18),
+    }
+
+
 def _prefix_of(folder: str) -> str:
     return folder.partition(f"/{BUCKET}=")[2] or _HEX

@@ -44,6 +44,13 @@ def as_if_large(spark):
         yield
 
 
+@pytest.fixture
+def counted_reads(spark):
+    """Make Parquet read in the task's own thread, or else Spark's metrics would count little but footers."""
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        yield
+
+
 @pytest.fixture
 def inputs(tmp_path) -> str:
     """An empty data folder."""

@@ -88,12 +88,13 @@ def test_three_pages_open_three_files_of_a_large_cache(spark, large_cache, input
     assert len([file for file in opened if f"/{PAGE_CACHE.name}/" in file]) == 3
 
 
-def test_one_page_is_read_without_the_rest_of_its_file(spark, store_dir):
+def test_one_page_is_read_without_the_rest_of_its_file(spark, counted_reads, store_dir):
     store = stored_in_buckets(spark, store_dir, PAGE_CACHE, [(str(n), at(), noise(n)) for n in range(2_000)], 1)
     wanted = store.read(PAGE_CACHE, matching=frame(spark, "cache_key string", [("77",), ("77",), (None,), ("it's",)]))
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         assert re.search(r"PushedFilters: \[In\(cache_key", physical_plan(wanted))
-    assert cost(read_bytes, spark, lambda: tuples(wanted)) < 2_000 * PAGE_BYTES / 10
+    whole = cost(read_bytes, spark, store.read(PAGE_CACHE).selectExpr("max(html)").first)
+    assert 10 * cost(read_bytes, spark, lambda: tuples(wanted)) < 0.9 * 2_000 * PAGE_BYTES < whole
     assert tuples(wanted, "html") == [(noise(77),)]
 
 

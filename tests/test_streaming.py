@@ -65,7 +65,7 @@ def test_search_ingest_commits_each_batch_and_resumes(inputs, store, catch_up):
     assert store.manifest(SEARCH_LISTINGS).version == 2
 
 
-def test_a_micro_batch_reads_as_much_with_a_large_search_table_as_with_a_small_one(spark, tmp_path):
+def test_a_micro_batch_reads_as_much_with_a_large_table_as_with_a_small_one(spark, counted_reads, tmp_path):
     def cost_of_a_later_batch(n_stored):
         folder = tmp_path / str(n_stored)
         folder.mkdir()
