@@ -50,10 +50,11 @@ def first_downloads(cache: Cache, responses: DataFrame, wanted: DataFrame | None
     cached = _entries(cache, keyed.select("cache_key") if wanted is None else wanted)
     winners = materialize(firsts.join(cached, "cache_key", "left_anti").select("cache_key", "first.*"))
 
-    def bodies(deliveries: str) -> DataFrame:
-        return downloads(restrict(keyed, winners.where(deliveries).select(*response)))
-
-    return bodies("count = 1").union(bodies("count > 1").dropDuplicates(["cache_key"]))
+    once, repeatedly = (winners.where(deliveries).select(*response) for deliveries in ("count = 1", "count > 1"))
+    bodies = downloads(restrict(keyed, once))
+    if repeatedly.isEmpty():
+        return bodies
+    return bodies.union(downloads(restrict(keyed, repeatedly)).dropDuplicates(["cache_key"]))
 
 
 def lookup_cached_pages(requests: DataFrame, cache: Cache) -> DataFrame:
