@@ -33,6 +33,7 @@ BYTES_PER_TASK = 256 * 2**20
 OPEN_FILES = 16
 BYTES_PER_BATCH = 4 * 2**20
 
+_WORTH_A_TASK = 2**20
 _CONTENTS = "file_name string, content binary"
 
 
@@ -61,7 +62,7 @@ class Listing:
     def _read_in_tasks(self) -> DataFrame:
         spark = self.files.sparkSession
         ship_library(spark)
-        busy_cores = min(spark.sparkContext.defaultParallelism, self.n_files // OPEN_FILES + 1)
+        busy_cores = min(spark.sparkContext.defaultParallelism, self.n_bytes // _WORTH_A_TASK + 1)
         n_tasks = math.ceil(max(busy_cores, self.n_files / FILES_PER_TASK, self.n_bytes / BYTES_PER_TASK))
         names = self.files.repartition(n_tasks, "file_name")
         return names.mapInArrow(partial(_read_files, self.folder), _CONTENTS)

@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 _BUSY_BYTES_PER_CORE = 2 * 1024 * 1024
 
 
-def spread(rows: DataFrame, *key: str) -> DataFrame:
-    """Deal a small input out to all cores before costly row work. A large one is not shuffled."""
+def spread(rows: DataFrame, *key: str, as_large_as: DataFrame | None = None) -> DataFrame:
+    """Deal a small input out to all cores before costly row work. A large one is not shuffled.
+
+    A stream has no size of its own, and is taken to be ``as_large_as`` some table.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *key) if _estimated_bytes(rows) < cores * _BUSY_BYTES_PER_CORE else rows
+    n_bytes = _estimated_bytes(rows if as_large_as is None else as_large_as)
+    return rows.repartition(cores, *key) if n_bytes < cores * _BUSY_BYTES_PER_CORE else rows
 
 
 def will_be_broadcast(rows: DataFrame, bulky: str | None = None) -> bool:

@@ -29,6 +29,7 @@ from forecourt.sources.schemas import (
 from forecourt.sources.scratch import materialize
 from forecourt.sources.sizes import spread
 from forecourt.sources.store import Store
+from forecourt.sources.tables import read_table
 from forecourt.streaming.first_wins import start_first_wins
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -51,6 +52,8 @@ def stream_search_ingest(
 ) -> StreamingQuery:
     """Add the unseen listings of search pages, which arrive in visit order, to ``search_listings``."""
     store, visits = Store(spark, store_dir, start_from), read_inbox(spark, inbox_dir, SEARCH_VISITS, pace)
+    if not pace.interval:  # then no micro-batch is larger than the inbox is now
+        visits = spread(visits, "visit_seq", as_large_as=read_table(spark, inbox_dir, SEARCH_VISITS))
     cards = search_listings(visits, ["visit_seq"], scraped_at)
     if scraped_at is None:
         cards = cards.withColumn("scraped_at", F.current_timestamp())  # that of the micro-batch, not of the start
