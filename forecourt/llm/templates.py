@@ -9,6 +9,8 @@ which of its tokens are left open for a name, and a document is hashed in the sh
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame
 
 from forecourt.functions.literals import text_literal
@@ -50,7 +52,13 @@ PRONOUNS = "he she him her his hers himself herself".split()
 MAX_NAME_WORDS = 3
 
 _WORD_END = r"(?![\p{L}\p{M}])"
-_IN_WORDS = f"(?:{'|'.join(NUMBER_WORDS)}){_WORD_END}"
+# This is tried at every word of the corpus, so most are turned away by their first letters.
+_FIRST_LETTERS = "".join(f"[{''.join(sorted({word[at] for word in NUMBER_WORDS}))}]" for at in range(3))
+_BY_INITIAL = [
+    f"{initial}(?:{'|'.join(word[1:] for word in words)})"
+    for initial, words in groupby(sorted(NUMBER_WORDS), lambda word: word[0])
+]
+_IN_WORDS = f"(?={_FIRST_LETTERS})(?:{'|'.join(_BY_INITIAL)}){_WORD_END}"
 _IN_DIGITS = r"(?:[0-9]{1,3}+(?:[\s\p{Z}]++[0-9]{3}(?![0-9])){1,4}+|[0-9]++)(?:[.,/][0-9]++){0,6}+"
 # Such as 1 500, 3rd, 2.5 million, twenty-five or one hundred and six.
 _NUMBER = (
