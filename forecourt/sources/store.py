stream_frontier: stop reading the stored tables again for each step of a batch

Symptom: stream_frontier read 20.7 million rows to keep a frontier of 305,511 URLs from 630,000 input rows.
Evidence: The event log shows the join of a batch with seen_urls, Bloom filters and patch merge included, running up to six times per micro-batch, and one more filter built to look up a claims table about as large as the batch.
Fix: Write that join once, reduced to the URLs whose row may change, and derive claims and patch from the copy. Join the claims table directly unless it is far larger than the batch.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1947 -> 1258 s, shuffle 2.74 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.61 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 6677 -> 3613 s, shuffle 18.63 -> 8.57 GB, spill 0.00 -> 0.00 GB, read 21.67 -> 11.12 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 1888 -> 1289 s, shuffle 2.72 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 1.62 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -23,7 +23,7 @@ from forecourt.sources.filesystem import Location
 from forecourt.sources.parquet import find_table, read_parquet
 from forecourt.sources.schemas import Table
 from forecourt.sources.scratch import materialize
-from forecourt.sources.sizes import will_be_broadcast
+from forecourt.sources.sizes import stored_bytes, will_be_broadcast
 
 
 class KeyViolation(ValueError):
@@ -148,6 +148,11 @@ class Store:
         self.replace(table, buckets.laid_out(self.read(table), table), note | {"compacted": True})
         return len(before.parts + before.patches)
 
+    def n_bytes(self, table: Table) -> int:
+        """The size of the table's files, patches included. They are listed but not read."""
+        manifest = self.manifest(table)
+        return stored_bytes(self._scan(table, self._parts(table, manifest) + manifest.patches))
+
     def manifest(self, table: Table) -> Manifest:
         """The latest manifest. Versions have no gaps, so a few probes from the last one seen find it."""
         version, stride = self._known_versions.get(table.name, 0), 1

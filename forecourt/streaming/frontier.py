@@ -11,6 +11,7 @@ from forecourt.operators.cache import IS_SUCCESS
 from forecourt.operators.skew import salted_join
 from forecourt.sources.schemas import FOUND_URLS, RESPONSES, SEEN_URLS, Table
 from forecourt.sources.scratch import materialize
+from forecourt.sources.sizes import stored_bytes, will_be_broadcast
 from forecourt.sources.store import Store
 from forecourt.streaming.runner import CATCH_UP, Pace, read_inbox, start
 
@@ -22,6 +23,10 @@ DISCOVERY_LATENCY = Table(
     "discovery_latency", ("url",), "url string, first_found_at timestamp, fetched_at timestamp, wait_seconds bigint"
 )
 
+# Looking up URLs that cannot be broadcast shuffles about this many times their size: the Bloom filter
+# is built twice, and the join that finds its mistakes has two sides.
+LOOKUP_COST = 4
+
 
 def stream_frontier(
     spark: SparkSession, inbox_dir: str, store_dir: str, start_from: str | None = None, pace: Pace = CATCH_UP
@@ -44,16 +49,22 @@ def stream_frontier(
         # The session of a stateful stream has adaptive execution turned off; the store's has not.
         updates = materialize(batch, spark)
         stored = store.read(SEEN_URLS, matching=updates.select("url"))
-        rows = updates.join(stored, "url", "left").where("fetched IS NOT NULL OR first_offer IS NOT NULL")
+        # All later steps read this copy, which has only the URLs whose row may change.
+        rows = materialize(
+            updates.join(stored, "url", "left")
+            .where("fetched IS NOT NULL OR first_offer IS NOT NULL")
+            .selectExpr("url", "discovered", "fetched", "first_offer.discovered AS offered", "downloaded")
+            .where("fetched IS NULL OR downloaded AND NOT fetched OR NOT discovered <=> offered")
+        )
         # URLs are claimed before they are added, so that a repeated batch still knows them as its own.
-        store.append_missing(STREAMED_URLS, rows.where("fetched IS NULL"))
-        own = store.read(STREAMED_URLS, matching=updates.select("url")).selectExpr("url", "true AS is_own")
+        store.append_missing(STREAMED_URLS, materialize(rows.where("fetched IS NULL").select("url")))
+        own = _read_for_join(store, STREAMED_URLS, rows.select("url")).selectExpr("url", "true AS is_own")
         changes = (
             rows.join(own, "url", "left")
             .selectExpr(
                 "url",
                 "struct(discovered, fetched) AS before",
-                "IF(is_own, first_offer.discovered, discovered) AS discovered",
+                "IF(is_own, offered, discovered) AS discovered",
                 "downloaded OR fetched <=> true AS fetched",
             )
             .where("NOT before <=> struct(discovered, fetched)")
@@ -96,3 +107,9 @@ def stream_discovery_latency(
         store.patch(DISCOVERY_LATENCY, waits)
 
     return start(findings.unionByName(successes, allowMissingColumns=True), commit, store, "discovery_latency", pace)
+
+
+def _read_for_join(store: Store, table: Table, urls: DataFrame) -> DataFrame:
+    """At least the rows with these URLs: the whole table as long as shuffling it costs less than looking them up."""
+    lookup_pays = will_be_broadcast(urls) or store.n_bytes(table) > LOOKUP_COST * stored_bytes(urls)
+    return store.read(table, matching=urls if lookup_pays else None)

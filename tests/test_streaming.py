@@ -34,7 +34,9 @@ from tests.support import (
     listing,
     priced_ad_page,
     read_bytes,
+    recorded_plans,
     search_page,
+    settings,
     stop_before_publishing,
     tuples,
     visit,
@@ -51,6 +53,14 @@ def catch_up(spark, inputs, store_dir):
     return lambda stream, **options: stream(spark, inputs, store_dir, **options).awaitTermination()
 
 
+@pytest.fixture(params=["small batch", "large batch", "large batch and far larger table"])
+def any_size(request, monkeypatch):
+    """Run a test once for each way in which the frontier streams meet their own tables."""
+    if request.param != "small batch":
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(frontier, "LOOKUP_COST", 10**6 if request.param == "large batch" else 0)
+
+
 def test_search_ingest_commits_each_batch_and_resumes(inputs, store, catch_up):
     deliver(inputs, SEARCH_LISTINGS, listing("stored", price_mad=1))
     first = visit(1, search_page(card("a"), card("stored", 2)))
@@ -174,6 +184,36 @@ def test_frontier_stream_corrects_only_its_own_labels_and_remembers_early_downlo
     ]
 
 
+def test_a_frontier_batch_reads_the_stored_frontier_once(spark, inputs, store, catch_up):
+    deliver(inputs, FOUND_URLS, (5, "a", "fifth", at()), (5, "b", "fifth", at()))
+    catch_up(frontier.stream_frontier)
+    deliver(inputs, FOUND_URLS, (1, "a", "first", at()), (9, "b", "ninth", at()), (9, "c", "ninth", at()))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), recorded_plans() as plans:
+        catch_up(frontier.stream_frontier)
+    assert len([plan for plan in plans if f"/{SEEN_URLS.name}/" in plan]) == 1
+    assert tuples(store.read(SEEN_URLS), "url", "discovered") == [("a", "first"), ("b", "fifth"), ("c", "ninth")]
+
+
+def test_frontier_stream_takes_null_empty_and_repeated_urls(any_size, inputs, store, catch_up):
+    deliver(inputs, SEEN_URLS, ("known", None, False), ("unflagged", "stored", None), ("unoffered", "stored", None))
+    offers = [(5, url, "fifth", at()) for url in (None, "", "known", "unflagged")] + [(5, "unlabelled", None, at())]
+    deliver(inputs, FOUND_URLS, *offers, *offers)
+    catch_up(frontier.stream_frontier, start_from=inputs)
+    deliver(inputs, FOUND_URLS)
+    catch_up(frontier.stream_frontier, start_from=inputs)
+    deliver(inputs, FOUND_URLS, *offers, (1, "", None, at()), (1, "unlabelled", "", at()))
+    deliver(inputs, RESPONSES, *((n, url, 200, at(), "") for n, url in enumerate([None, "unflagged", "unoffered"])))
+    catch_up(frontier.stream_frontier, start_from=inputs)
+    assert tuples(store.read(SEEN_URLS)) == [
+        (None, None, True),
+        ("", None, False),
+        ("known", None, False),
+        ("unflagged", "fifth", True),
+        ("unlabelled", "", False),
+        ("unoffered", "stored", None),
+    ]
+
+
 def test_a_late_finding_moves_the_wait_to_an_earlier_download(inputs, store, catch_up):
     deliver(inputs, FOUND_URLS, (1, "a", None, at(5)), (1, "b", None, at(5)), (1, "waiting", None, at(5)))
     downloads = [("a", 1), ("a", 3), ("a", 7), ("waiting", 4), ("never found", 9)]
