stream_discovery_latency: keep the cost of a large batch in proportion to its size

Symptom: Ten times the input made stream_discovery_latency shuffle 29 times as much (6.8 and 195 MB) and read 23 times the rows.
Evidence: Once a batch's URLs were too many to broadcast, stages rose from 54 to 168. The URLs were grouped anew for every step of Bloom filters that cost more than the tables they sifted, one of which was empty, and unchanged rows were written again for later batches to read.
Fix: Work out once which URLs can change and patch only those. Join the stream's tables directly unless they are far larger than the batch, and prepare no filter for a table without base rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 490 s, shuffle 1.97 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.09 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 176 -> 202 MB; at 6 GB of input CPU 3127 -> 1195 s, shuffle 12.59 -> 3.31 GB, spill 0.60 -> 0.00 GB, read 11.22 -> 6.47 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 839 -> 705 MB; with hot keys, at 1 GB of input CPU 908 -> 385 s, shuffle 1.97 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 1.71 -> 1.09 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 176 -> 202 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.bloom import STRICT_BITS_PER_KEY, anti_join, sift
 from forecourt.sources.scratch import materialize
-from forecourt.sources.sizes import will_be_broadcast
+from forecourt.sources.sizes import stored_bytes, will_be_broadcast
 
 
 def keep_first(rows: DataFrame, key: Sequence[str], order_by: Sequence[str], count_as: str | None = None) -> DataFrame:
@@ -41,7 +41,8 @@ def replace_rows(
     cannot tell from those. Only these and the changes go through ``arrange``, which may shuffle them.
     """
     keys, moving = changes.select(*key), changes.select(existing.columns)
-    if will_be_broadcast(keys):
+    # A table that only a stream writes is all changes, and a filter would have nothing to sift.
+    if will_be_broadcast(keys) or not stored_bytes(existing):
         staying = anti_join(existing, keys)
     else:
         doubtful, staying = sift(existing, keys, STRICT_BITS_PER_KEY)

@@ -88,18 +88,23 @@ def stream_discovery_latency(
 
     def commit(batch: DataFrame) -> None:
         events = materialize(batch.groupBy("url", "fetched_at").agg(F.expr("min(found_at) AS found_at")))
-        store.append_missing(DOWNLOAD_TIMES, events.where("fetched_at IS NOT NULL"))
-        touched = events.select("url").distinct()
-        found = (
-            store.read(DISCOVERY_LATENCY, matching=touched)
-            .selectExpr("url", "first_found_at AS found_at")
-            .union(events.where("found_at IS NOT NULL").select("url", "found_at"))
-            .groupBy("url")
-            .agg(F.expr("min(found_at) AS first_found_at"))
+        store.append_missing(DOWNLOAD_TIMES, materialize(events.where("fetched_at IS NOT NULL")))
+        touched = events.groupBy("url").agg(
+            F.expr("min(found_at) AS found_at"), F.expr("bool_or(fetched_at IS NOT NULL) AS downloaded")
         )
-        times = store.read(DOWNLOAD_TIMES, matching=touched).unionByName(touched, allowMissingColumns=True)
+        stored = _read_for_join(store, DISCOVERY_LATENCY, touched.select("url"))
+        # A URL's row changes only with its first finding, an earlier one or a download.
+        found = materialize(
+            touched.join(stored.selectExpr("url", "first_found_at AS before"), "url", "left")
+            .selectExpr("*", "least(found_at, before) AS first_found_at")
+            .where("downloaded OR NOT first_found_at <=> before")
+            .select("url", "first_found_at")
+            .dropna()
+        )
+        times = _read_for_join(store, DOWNLOAD_TIMES, found.select("url"))
         waits = (
             salted_join(times, found, ["url"], ["fetched_at"], "inner")
+            .unionByName(found, allowMissingColumns=True)  # a URL without downloads has a row too
             .groupBy("url", "first_found_at")
             .agg(F.expr("min(fetched_at) FILTER (WHERE fetched_at >= first_found_at) AS fetched_at"))
             .selectExpr("*", f"{seconds_between('first_found_at', 'fetched_at')} AS wait_seconds")
@@ -111,5 +116,8 @@ def stream_discovery_latency(
 
 def _read_for_join(store: Store, table: Table, urls: DataFrame) -> DataFrame:
     """At least the rows with these URLs: the whole table as long as shuffling it costs less than looking them up."""
-    lookup_pays = will_be_broadcast(urls) or store.n_bytes(table) > LOOKUP_COST * stored_bytes(urls)
-    return store.read(table, matching=urls if lookup_pays else None)
+    if will_be_broadcast(urls):
+        return store.read(table, matching=urls)
+    if store.n_bytes(table) <= LOOKUP_COST * stored_bytes(urls):
+        return store.read(table)
+    return store.read(table, matching=materialize(urls))
